@@ -1,0 +1,49 @@
+"""Store the staging layer, setting aside under ``quarantine/`` whatever could not be read."""
+
+from pyspark.sql import DataFrame
+
+from macrotide.operators.versions import keep_greatest, upsert
+from macrotide.plans import documents, metadata, staging
+from macrotide.sources.raw_folder import RawFolder
+from macrotide.sources.store import TableStore
+from macrotide.vocabulary import PROVIDER_OBSERVATION
+
+CURRENT_VALUES = "current_values"
+
+
+def stage_observations(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Store the current view of the statistics, and quarantine the records without a readable date."""
+    tables = {
+        "stage_observations": staging.current_observations(staging.typed_records(raw)),
+        "quarantine/observations": staging.undated_records(raw),
+    }
+    return store.write_all(tables)["stage_observations"]
+
+
+def stage_metadata(payloads: DataFrame, store: TableStore) -> DataFrame:
+    """Store each series' newest description, and quarantine the broken documents."""
+    tables = {
+        "stage_metadata": metadata.current_descriptions(payloads),
+        "quarantine/metadata": metadata.broken_documents(payloads),
+    }
+    return store.write_all(tables)["stage_metadata"]
+
+
+def import_files(files: DataFrame, store: TableStore) -> DataFrame:
+    """Put files into the raw folder and return their records, as read from there.
+
+    Broken responses, responses in a bad folder and records without a readable date are quarantined.
+    """
+    delivered = RawFolder(store).land(files)
+    store.write("quarantine/responses", documents.rejected_responses(delivered))
+    return documents.response_records(delivered)
+
+
+def merge_landed(current: DataFrame, files: DataFrame, store: TableStore) -> DataFrame:
+    """Upsert the files' records into a current view of both providers, and store that as ``current_values``.
+
+    Revisions win and batches that arrive after newer ones do not, so merging the same files again
+    changes no value. ``current`` may be the stored table itself, which is replaced atomically.
+    """
+    incoming = keep_greatest(documents.response_records(files), PROVIDER_OBSERVATION, ["ingested_at", "value"])
+    return store.write(CURRENT_VALUES, upsert(current, incoming, PROVIDER_OBSERVATION, "ingested_at"))
