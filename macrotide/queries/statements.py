@@ -1,7 +1,7 @@
 """SQL that states what the queries return, in DuckDB's dialect, over views named like the input tables.
 
 The statements are the tests' second opinion. They favour the plainest formulation over speed, and
-use other means than the Spark code where they can: recursion, self-joins and as-of joins.
+use other means than the Spark code where they can: recursion, self-joins and correlated subqueries.
 """
 
 import re
@@ -9,28 +9,34 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
 _TABLE_NAME = re.compile(r"\b(?:from|join)\s+(\w+)")
+_SUBSTITUTE = re.compile(r"^-- Reads (\w+) in place of (\w+)\.$", re.MULTILINE)
 
 
 def statement_names() -> list[str]:
-    """The results that there is a statement for."""
+    """The results, final or intermediate, that there is a statement for."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def statement(name: str, **replacements: str) -> str:
-    """One self-contained statement: the named one, after those that it reads as table expressions.
+def statement(name: str) -> str:
+    """The named statement, made self-contained by putting those that it reads in front of it.
 
-    ``replacements`` gives other SQL for some of those.
+    A comment such as ``-- Reads b in place of a.`` swaps one of them for another throughout.
     """
     known = set(statement_names())
+    substitutes = {usual: other for other, usual in _SUBSTITUTE.findall(_text(name))}
     bodies: dict[str, str] = {}
 
     def include(part: str) -> None:
-        body = replacements.get(part) or (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-        for table in [] if part in replacements else _TABLE_NAME.findall(body):
+        body = _text(substitutes.get(part, part))
+        for table in _TABLE_NAME.findall(body):
             if table in known and table not in bodies:
                 include(table)
         bodies[part] = body
 
     include(name)
-    definitions = ",\n".join(f"{part} as (\n{body}\n)" for part, body in bodies.items())
+    definitions = ",\n".join(f"{part} as (\n{body})" for part, body in bodies.items())
     return f"with {definitions}\nselect * from {name}"
+
+
+def _text(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
