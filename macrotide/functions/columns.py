@@ -16,7 +16,10 @@ def as_column(expression: Expression) -> Column:
 
 def named(expressions: Mapping[str, Expression] | None = None, /, **more: Expression) -> list[Column]:
     """Aliased columns for ``select`` or ``agg``: ``named(n="count(*)")``."""
-    return [as_column(value).alias(name) for name, value in {**(expressions or {}), **more}.items()]
+    return [
+        F.expr(f"{value} as `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in {**(expressions or {}), **more}.items()
+    ]
 
 
 def derive(df: DataFrame, expressions: Mapping[str, Expression] | None = None, /, **more: Expression) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Calendar-month arithmetic. A month is the date of its first day."""
+"""Calendar-month arithmetic on date expressions. A month is the date of its first day."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macrotide.functions.columns import Expression, as_column
 
-
-def month_of(day: Expression) -> Column:
+def month_of(day: str) -> Column:
     """The month that a date lies in."""
-    return F.trunc(as_column(day), "month")
+    return F.expr(f"trunc({day}, 'month')")
 
 
-def month_number(day: Expression) -> Column:
+def month_number(day: str) -> Column:
     """A number that grows by one with each calendar month."""
-    day = as_column(day)
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"year({day}) * 12 + month({day})")
 
 
-def months_apart(start: Expression, end: Expression) -> Column:
+def months_apart(start: str, end: str) -> Column:
     """Month boundaries crossed from ``start`` to ``end``; negative if ``end`` comes first."""
-    return month_number(end) - month_number(start)
+    return F.expr(f"(year({end}) - year({start})) * 12 + month({end}) - month({start})")

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from macrotide.functions.columns import Expression, as_column
 
 
-def denoise(value: Expression) -> Column:
-    """Keep nine decimals, so that floating-point noise cannot tip a later comparison."""
-    return F.round(as_column(value), 9)
+def denoise(value: str) -> Column:
+    """Keep nine decimals, so that floating-point noise cannot tip a later comparison.
+
+    This is plain arithmetic, where Spark's own function goes through text and a big decimal for each
+    value. From 2 ** 23 on, a double has no tenth decimal to lose. Adding zero turns -0.0 into 0.0.
+    """
+    return F.expr(f"if(abs({value}) < {2**23}, rint(({value}) * 1e9) / 1e9 + 0, {value})")
 
 
 def percent_change(value: Expression, base: Expression) -> Column:

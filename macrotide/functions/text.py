@@ -1,28 +1,42 @@
-"""Strict readers for provider text. Whatever is unreadable becomes null; nothing raises."""
+"""Strict readers for provider text. Whatever is unreadable becomes null; nothing raises.
 
-import math
+Spark's casts do the parsing, but accept more than they should. The extra spellings are ruled out by
+looking at single bytes. That runs on every field of every archived record, where a regular
+expression would cost several times as much as the cast itself.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import Expression, as_column
 
-# Spark's casts also accept text such as '2024-1-5T', 'NaN' and '1d', so the shape is checked first.
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_NUMBER_SHAPE = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+MISSING_MARKER = "."
 
 
-def read_date(text: Expression) -> Column:
-    """The date, if the text is a real date written exactly ``yyyy-MM-dd``."""
-    text = as_column(text)
-    return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
+def read_date(field: str) -> Column:
+    """The date, if the field is a real date written exactly ``yyyy-MM-dd``.
 
+    The cast alone would also take ``2024-1-5``, ``2024-01-05 junk``, signs, padding and the year 0.
+    """
+    return F.expr(f"""
+        case when octet_length({field}) = 10 and {field} >= '0001'
+              and {_byte(field, 5)} = binary('-') and {_byte(field, 8)} = binary('-')
+              and contains(binary('0123456789'), {_byte(field, 10)})
+             then try_cast({field} as date) end""")
 
-def read_number(text: Expression) -> Column:
-    """The number, if the text without outer spaces is a finite decimal numeral."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_SHAPE) & (F.abs(number) < math.inf), number)
+
+def read_number(field: str) -> Column:
+    """The number, if the field without outer spaces is a finite decimal numeral.
+
+    The cast alone would also take ``NaN``, ``1d``, ``0x1p3`` and control characters as padding.
+    """
+    text = f"trim({field})"
+    return F.expr(f"""
+        case when {field} <> '{MISSING_MARKER}' and {text} > ' '
+              and contains(binary('0123456789.'), {_byte(text, -1)})
+              and not contains({field}, 'x') and not contains({field}, 'X')
+              and abs(try_cast({field} as double)) < double('infinity')
+             then try_cast({field} as double) end""")
 
 
 def blank_to_null(text: Expression) -> Column:
@@ -33,3 +47,7 @@ def blank_to_null(text: Expression) -> Column:
 def mask_secret(text: Expression, secret: Expression, mask: str = "***") -> Column:
     """Replace each literal occurrence of ``secret``. A null or empty secret masks nothing."""
     return F.replace(as_column(text), F.coalesce(as_column(secret), F.lit("")), F.lit(mask))
+
+
+def _byte(text: str, position: int) -> str:
+    return f"substr(binary({text}), {position}, 1)"

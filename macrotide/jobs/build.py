@@ -4,12 +4,13 @@ import logging
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from macrotide.operators.reshaping import union_all
 from macrotide.plans.rules import RULE_FIELDS
-from macrotide.plans.warehouse import TABLES, Warehouse
+from macrotide.plans.warehouse import MARTS, TABLES, Warehouse
 from macrotide.quality import suite
 from macrotide.session import concurrently
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
@@ -18,58 +19,67 @@ from macrotide.sources.store import TableStore
 from macrotide.vocabulary import ECONOMY
 
 LOOKUP_TABLES = ("series_catalog", *RULE_FIELDS)
+_TEST_GROUPS = {"rule_tables": tuple(RULE_FIELDS), **{table: (table,) for table in ("observations", *MARTS)}}
 
 _log = logging.getLogger(__name__)
 
 
-def build_warehouse(
-    inputs: Inputs,
-    store: TableStore,
-    settings: SignalSettings = DEFAULT_SIGNALS,
-    timeline: Timeline = DEFAULT_TIMELINE,
-    tables: Collection[str] = (*TABLES, *LOOKUP_TABLES),
-    given: Mapping[str, DataFrame] | None = None,
-) -> Warehouse:
-    """Store the tables, replacing the previous build, and return the warehouse that reads them.
-
-    All tables are started at once, and each waits for the ones that it reads. Each is replaced
-    atomically and depends on the inputs alone, so a stopped build is simply run again.
-    """
-    warehouse = Warehouse(inputs, settings, timeline, store=store, stored=tables, given=given)
-    concurrently(store.spark, *(partial(warehouse.__getitem__, name) for name in tables))
-    return warehouse
+class QualityReport(NamedTuple):
+    """Each economy's verdict on each blocking test, and the offending rows of all tests."""
 
+    verdicts: DataFrame
+    failures: DataFrame
 
-def open_warehouse(inputs: Inputs, store: TableStore, tables: Collection[str]) -> Warehouse:
-    """A warehouse that reads the given tables of an earlier build."""
-    return Warehouse(inputs, given={name: store.read(name) for name in tables})
 
+class Build:
+    """One build of the warehouse in a store, replacing the previous one.
 
-def run_data_tests(warehouse: Warehouse, store: TableStore, run_date: date) -> DataFrame:
-    """Run every data test, and return each economy's verdict on each blocking one.
+    Tables and tests are all started at once, and each waits only for the tables that it reads. Each
+    table is replaced atomically and depends on the inputs alone, so a stopped build is just run again.
 
-    The offending rows are kept in ``reports/blocking_failures`` and ``reports/advisory_failures``,
-    and each failing test is logged.
+    Args:
+        tables: The tables to store. Others are computed on the way where they are needed.
+        given: Tables that exist already and are taken as they are.
     """
 
-    def keep(kind: str, failures: DataFrame) -> DataFrame:
-        stored = store.write(f"reports/{kind}_failures", failures)
-        for test, table, n_rows in sorted(stored.groupBy("test_name", "table_name").count().collect()):
-            _log.warning("%s test %s failed on %s: %d offending rows", kind, test, table, n_rows)
-        return stored
-
-    blocking, _ = concurrently(
-        store.spark,
-        lambda: keep("blocking", suite.blocking_failures(warehouse, run_date)),
-        lambda: keep("advisory", suite.advisory_failures(warehouse)),
-    )
-    sources = (warehouse.inputs[name] for name in ("raw_observations", "price_bars", "series_entries"))
-    return suite.verdicts(union_all(source.select(*ECONOMY) for source in sources).distinct(), blocking)
+    def __init__(
+        self,
+        inputs: Inputs,
+        store: TableStore,
+        settings: SignalSettings = DEFAULT_SIGNALS,
+        timeline: Timeline = DEFAULT_TIMELINE,
+        *,
+        tables: Collection[str] = (*TABLES, *LOOKUP_TABLES),
+        given: Mapping[str, DataFrame] | None = None,
+    ):
+        self.store = store
+        self.tables = tables
+        self.warehouse = Warehouse(inputs, settings, timeline, store=store, stored=tables, given=given)
+
+    def run(self) -> None:
+        """Store the tables."""
+        concurrently(self.store.spark, *(partial(self.warehouse.table, name) for name in self.tables))
+
+    def run_and_test(self, run_date: date) -> QualityReport:
+        """Store the tables and run every data test on them, whatever the others find.
+
+        The offending rows are kept under ``test_failures/``, and each failing test is logged.
+        """
+        tests = (partial(self._test, group, tables, run_date) for group, tables in _TEST_GROUPS.items())
+        _, *kept = concurrently(self.store.spark, self.run, *tests)
+        failures = union_all(kept)
+        for test, table, n_rows in sorted(failures.groupBy("test_name", "table_name").count().collect()):
+            _log.warning("data test %s failed on %s: %d offending rows", test, table, n_rows)
+        return QualityReport(suite.verdicts(self.warehouse.economies, failures), failures)
+
+    def _test(self, group: str, tables: Collection[str], run_date: date) -> DataFrame:
+        failures = union_all(suite.failures_in(self.warehouse, table, run_date) for table in tables)
+        return self.store.write(f"test_failures/{group}", failures)
 
 
 def table_sizes(warehouse: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
     """The rows and the economies in each table."""
     return union_all(
-        warehouse[name].selectExpr(f"'{name}' as table_name", "count(*) as n_rows", "count(distinct economy_id) as n_economies")
+        warehouse.table(name).selectExpr(f"'{name}' as table_name", "count(*) as n_rows", "count(distinct economy_id) as n_economies")
         for name in tables
     )

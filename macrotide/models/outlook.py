@@ -1,8 +1,8 @@
 """Each cycle as a Markov chain, estimated from an economy's own month-to-month moves."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
@@ -24,26 +24,29 @@ def state_outlook(regime: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
         .agg(*named(n="count(*)"))
         .withColumns({"origin": state_index("from_state"), "target": state_index("to_state")})
     )
-    counts = F.array(*(F.array(*(F.expr(f"sum(if(origin = {i} and target = {j}, n, 0))") for j in _STATES)) for i in _STATES))
-    counted = moves.groupBy(*ECONOMY, "cycle").agg(*named(counts=counts, latest="max(case when is_latest then origin end)"))
-    chains = derive(counted.where("latest is not null"), matrix=F.transform("counts", _chances))
+    counted = moves.groupBy(*ECONOMY, "cycle").agg(
+        *named(
+            counts=_per_state(lambda i: _per_state(lambda j: f"sum(if(origin = {i} and target = {j}, n, 0))")),
+            latest="max(case when is_latest then origin end)",
+        )
+    )
+    chains = derive(counted.where("latest is not null"), matrix=_per_state(_chances_from))
 
+    start = _per_state(lambda i: f"double(latest = {i})")
+    step = _per_state(lambda j: " + ".join(f"chance[{i}] * matrix[{i}][{j}]" for i in _STATES))
     projected = derive(
         chains.withColumn("months_ahead", F.explode(F.lit(list(horizons)))),
         state=cycle_states(),
-        probability=F.aggregate(F.array_repeat(F.lit(0), "months_ahead"), _certainly(F.col("latest")), lambda now, _: _step(now)),
+        probability=f"aggregate(array_repeat(0, months_ahead), {start}, (chance, tick) -> {step})",
     )
     return projected.select(*ECONOMY, "cycle", "months_ahead", F.inline(F.arrays_zip("state", "probability")))
 
 
-def _certainly(state: Column) -> Column:
-    return F.array(*((state == index).cast("double") for index in _STATES))
-
-
-def _chances(counts: Column, origin: Column) -> Column:
-    total = sum(counts[index] for index in _STATES)
-    return F.when(total > 0, F.transform(counts, lambda n: n / total)).otherwise(_certainly(origin))
+def _per_state(entry: Callable[[int], str]) -> str:
+    """An array with one entry for each of a cycle's states."""
+    return f"array({', '.join(map(entry, _STATES))})"
 
 
-def _step(now: Column) -> Column:
-    return F.array(*(sum(now[i] * F.expr(f"matrix[{i}][{j}]") for i in _STATES) for j in _STATES))
+def _chances_from(i: int) -> str:
+    moves = " + ".join(f"counts[{i}][{j}]" for j in _STATES)
+    return _per_state(lambda j: f"coalesce(try_divide(counts[{i}][{j}], {moves}), {int(i == j)})")

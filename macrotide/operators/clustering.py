@@ -41,9 +41,9 @@ def k_means(
             break
         assignment, centres = candidate, next_centres
 
-    own_distances = (F.when(F.col("cluster") == cluster, _squared_distance(features, centre)) for cluster, centre in centres.items())
     clustered = derive(points, cluster=assignment.cast("int"))
-    return derive(clustered, distance=F.sqrt(F.coalesce(*own_distances, F.lit(0.0)))), centres
+    own = [F.when(F.col("cluster") == cluster, gap) for cluster, gap in _squared_distances(features, centres).items()]
+    return derive(clustered, distance=F.sqrt(F.coalesce(*own, F.lit(0.0)))), centres
 
 
 def _step(points: DataFrame, features: Sequence[str], before: Column, after: Column) -> tuple[Centres, float]:
@@ -63,7 +63,7 @@ def _reseed(points: DataFrame, features: Sequence[str], centres: Centres, k: int
     """The centres, with a new one for each empty cluster for as long as distinct points are left."""
     seeds = dict(centres)
     for cluster in sorted(set(range(k)) - set(centres)):
-        gap = F.array_min(F.array(*(_squared_distance(features, centre) for centre in seeds.values())))
+        gap = F.array_min(F.array(*_squared_distances(features, seeds).values()))
         farthest = points.agg(F.max(F.struct(gap, *features))).first()[0]
         if farthest[0] <= _SAME_POINT:
             break
@@ -72,9 +72,12 @@ def _reseed(points: DataFrame, features: Sequence[str], centres: Centres, k: int
 
 
 def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    ranked = (F.struct(*named(gap=_squared_distance(features, centre), cluster=F.lit(cluster))) for cluster, centre in centres.items())
-    return F.array_min(F.array(*ranked))["cluster"]
+    ranked = (F.struct(gap, F.lit(cluster)) for cluster, gap in _squared_distances(features, centres).items())
+    return F.array_min(F.array(*ranked))["col2"]
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre, strict=True)))
+def _squared_distances(features: Sequence[str], centres: Centres) -> dict[int, Column]:
+    return {
+        cluster: F.expr(" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre, strict=True)))
+        for cluster, centre in centres.items()
+    }

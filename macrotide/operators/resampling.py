@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.months import month_of, months_apart
-from macrotide.operators.sequences import in_order
+from macrotide.operators.sequences import in_order, throughout
 
 
 def resample_monthly(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,23 +27,26 @@ def resample_monthly(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fill_months(monthly: DataFrame, keys: Sequence[str], start: date, end: str) -> DataFrame:
-    """Give each key one row for every month from ``start`` through its month in the column ``end``.
+def fill_months(monthly: DataFrame, keys: Sequence[str], start: date, through: str) -> DataFrame:
+    """Give each key a row for every month from ``start`` to its last one whose column ``through`` is true.
 
-    ``end`` must name one of the key's own months; a key where it is null gets no rows. Added months
-    are null in all other columns. Each row generates the gap before itself, so no join is needed.
+    Added months are null in all other columns. Each row generates the gap before itself, so there is
+    no calendar to join.
     """
-    first_month = F.lit(start)
-    values = [name for name in monthly.columns if name not in (*keys, "month", end)]
-    numbered = derive(monthly, _own=months_apart(first_month, "month"), _end=months_apart(first_month, end))
-    spans = derive(
+    order = in_order(keys)
+    first_month = f"date '{start}'"
+    values = [name for name in monthly.columns if name not in (*keys, "month", through)]
+    numbered = derive(monthly, _own=months_apart(first_month, "month"))
+    neighboured = derive(
         numbered,
-        _from=F.greatest(F.lag("_own").over(in_order(keys)) + 1, F.lit(0)),
-        _to="least(_own, coalesce(_end, -1))",
+        _previous=F.lag("_own").over(order),
+        _last=F.max(F.expr(f"if({through}, _own, -1)")).over(throughout(order)),
+    )
+    steps = derive(
+        neighboured, _step="explode(case when _own between 0 and _last then sequence(greatest(_previous + 1, 0), _own) end)"
     )
-    steps = derive(spans, _step="explode(case when _from <= _to then sequence(_from, _to) end)")
     own_values = {name: f"case when _step = _own then {name} end" for name in values}
-    return steps.select(*keys, *named(month=F.add_months(first_month, "_step")), *named(own_values))
+    return steps.select(*keys, *named(month=f"add_months({first_month}, _step)"), *named(own_values))
 
 
 def mark_month_gaps(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:

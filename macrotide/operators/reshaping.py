@@ -36,7 +36,10 @@ def stack_columns(
     aggregate by the same keys needs no new shuffle.
     """
     expressions = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    pairs = [F.struct(*named({label: F.lit(name), value: expression})) for name, expression in expressions.items()]
+    pairs = [
+        F.named_struct(F.lit(label), F.lit(name), F.lit(value), as_column(expression))
+        for name, expression in expressions.items()
+    ]
     return df.select(*keep, F.inline(F.array(*pairs)))
 
 

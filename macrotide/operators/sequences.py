@@ -23,6 +23,11 @@ def so_far(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def throughout(order: WindowSpec) -> WindowSpec:
+    """The frame of all of a key's rows. Unlike an unordered window, it shares a pass with ordered ones."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def carry_forward(value: Expression, order: WindowSpec, limit: int | None = None) -> Column:
     """The latest non-null value, looking back at most ``limit`` rows if a limit is given."""
     frame = so_far(order) if limit is None else order.rowsBetween(-limit, Window.currentRow)
@@ -62,17 +67,17 @@ def debounce(df: DataFrame, name: str, reading: str, order: WindowSpec, confirma
     return streaks.withColumn(name, state).drop("_seen", "_before", "_streak_start")
 
 
-def latch(df: DataFrame, name: str, order: WindowSpec, switch_on: Expression, switch_off: Expression) -> DataFrame:
+def latch(df: DataFrame, name: str, order: WindowSpec, switch_on: str, switch_off: str) -> DataFrame:
     """Add a boolean state that starts off, heeds ``switch_on`` while off and ``switch_off`` while on.
 
     The recurrence has a closed form. A row with exactly one of the two conditions fixes the state
     whatever came before, a row with both flips it, and a row with neither keeps it. So the state is
     the last fixed one, flipped once for each flip since. Neither condition may be null.
     """
-    switches = derive(df, _on=switch_on, _off=switch_off)
-    flips = derive(switches, _flips=F.count_if(F.expr("_on and _off")).over(so_far(order)))
-    fixed = derive(flips, _fixed=carry_forward("case when _on <> _off then int(_on) - _flips end", order))
-    return derive(fixed, {name: "(coalesce(_fixed, 0) + _flips) % 2 = 1"}).drop("_on", "_off", "_flips", "_fixed")
+    on, off = f"({switch_on})", f"({switch_off})"
+    flips = derive(df, _flips=F.count_if(F.expr(f"{on} and {off}")).over(so_far(order)))
+    fixed = derive(flips, _fixed=carry_forward(f"case when {on} <> {off} then int({on}) - _flips end", order))
+    return derive(fixed, {name: "(coalesce(_fixed, 0) + _flips) % 2 = 1"}).drop("_flips", "_fixed")
 
 
 def mark_runs(df: DataFrame, state: str, order: WindowSpec, time: str = "month") -> DataFrame:

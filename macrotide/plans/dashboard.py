@@ -9,8 +9,9 @@ from macrotide.functions.columns import derive, named
 from macrotide.functions.numeric import denoise
 from macrotide.operators.sequences import in_order, mark_runs
 from macrotide.operators.versions import keep_greatest
+from macrotide.plans.panel import with_settings
 from macrotide.plans.rules import rules_for
-from macrotide.plans.signals import flags_on, read_season, with_settings
+from macrotide.plans.signals import flags_on, read_season
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
 from macrotide.vocabulary import CYCLES, ECONOMY, FLAGS
 

@@ -1,7 +1,5 @@
 """What the raw folder's responses, metadata documents and manifests hold."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,18 @@ from macrotide.vocabulary import BATCH, ECONOMY, STATISTICS, TARGET
 _RECORD_FIELDS = text_fields(["date", "value", "realtime_start", "realtime_end"])
 RESPONSE_FIELDS = f"observations array<struct<{_RECORD_FIELDS}>>"
 
-_MANIFEST_TEXT = ("symbol", "sha256", "title", "units", "frequency_short", "seasonal_adjustment_short", "last_updated")
-_MANIFEST_FIELDS = text_fields([*_MANIFEST_TEXT, "retrieved_at", "n_observations", "observation_start", "observation_end"])
+# The series id must be exactly one level of the path.
+_IS_PROPER_FOLDER = "ingested_at is not null and series_id <> '' and not contains(series_id, '/')"
+
+_MANIFEST_TEXT = (
+    *("retrieved_at", "sha256", "symbol"),
+    *("title", "units", "frequency_short", "seasonal_adjustment_short", "last_updated"),
+)
+_MANIFEST_FIELDS = text_fields([*_MANIFEST_TEXT, "n_observations", "observation_start", "observation_end"])
 
 
 def batch_documents(files: DataFrame, file_name: str) -> DataFrame:
-    """The located files of one name that lie in a proper batch folder."""
+    """The located files of one name that lie in a batch folder with a real date."""
     return locate(files).where((F.col("file_name") == file_name) & F.isnotnull("ingested_at"))
 
 
@@ -29,8 +33,13 @@ def response_records(files: DataFrame) -> DataFrame:
 
     Series and ingestion date come from the path, never from the document.
     """
+    return records_in(batch_documents(files, RESPONSE).where(_IS_PROPER_FOLDER))
+
+
+def records_in(responses: DataFrame) -> DataFrame:
+    """The typed records of located response documents."""
     elements = F.inline(json_object("file_text", RESPONSE_FIELDS)["observations"])
-    raw = batch_documents(files, RESPONSE).select(*TARGET, "ingested_at", elements)
+    raw = responses.select(*TARGET, "ingested_at", elements)
     typed = typed_records(raw.withColumnsRenamed({"date": "obs_date", "value": "obs_value"}))
     return typed.select(*TARGET, "ingested_at", "observation_date", "value", "realtime_start", "realtime_end")
 
@@ -44,15 +53,24 @@ def rejected_responses(files: DataFrame) -> DataFrame:
     responses = derive(
         locate(files).where(F.col("file_name") == RESPONSE), document=json_object("file_text", RESPONSE_FIELDS)
     )
-    undated = F.filter("document.observations", lambda record: F.isnull(read_date(record["date"])))
-    reasons = derive(
+    judged = derive(
         responses,
-        reason="""case when ingested_at is null then 'bad_folder'
+        reason=f"""case when not ({_IS_PROPER_FOLDER}) then 'bad_folder'
                        when document is null then 'broken_document'
                        else 'unreadable_date' end""",
     )
-    contents = F.when(F.col("reason") == "unreadable_date", F.transform(undated, lambda record: F.to_json(record)))
-    return reasons.select(*ECONOMY, "file_path", "reason", F.explode(contents.otherwise(F.array("file_text"))).alias("content"))
+    # A file that is rejected whole stands in as a single record without a date.
+    records = judged.select(
+        *ECONOMY,
+        "file_path",
+        "reason",
+        *named(
+            whole_file="if(reason = 'unreadable_date', null, file_text)",
+            records="if(reason = 'unreadable_date', document.observations, array(null))",
+        ),
+    )
+    undated = derive(records, record="explode(coalesce(records, array()))").where(F.isnull(read_date("record.date")))
+    return undated.select(*ECONOMY, "file_path", "reason", *named(content="coalesce(whole_file, to_json(record))"))
 
 
 def metadata_documents(files: DataFrame) -> DataFrame:
@@ -61,13 +79,12 @@ def metadata_documents(files: DataFrame) -> DataFrame:
     return documents.select(*BATCH, *named(payload="file_text"))
 
 
-def manifests(files: DataFrame, keep: Sequence[str] = (*TARGET, "ingested_at")) -> DataFrame:
+def manifests(files: DataFrame) -> DataFrame:
     """One typed row per batch manifest. All fields of a broken manifest are null."""
     parsed = derive(batch_documents(files, MANIFEST), manifest=json_object("file_text", _MANIFEST_FIELDS))
     typed = named(
-        retrieved_at="manifest.retrieved_at",
         n_observations="try_cast(manifest.n_observations as bigint)",
         observation_start=read_date("manifest.observation_start"),
         observation_end=read_date("manifest.observation_end"),
     )
-    return parsed.select(*keep, *typed, *(f"manifest.{name}" for name in _MANIFEST_TEXT))
+    return parsed.select(*TARGET, "ingested_at", *typed, *(f"manifest.{name}" for name in _MANIFEST_TEXT))

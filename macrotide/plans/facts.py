@@ -10,7 +10,7 @@ from macrotide.functions.months import month_of
 from macrotide.functions.numeric import denoise, percent_change
 from macrotide.operators.alignment import value_months_before
 from macrotide.operators.resampling import resample_monthly
-from macrotide.operators.sequences import in_order
+from macrotide.operators.sequences import in_order, throughout
 from macrotide.settings import DEFAULT_TIMELINE, Timeline
 from macrotide.vocabulary import ECONOMY, OBSERVATION, SERIES
 
@@ -56,12 +56,11 @@ def growth_columns(observations: DataFrame, timeline: Timeline = DEFAULT_TIMELIN
     """
     order = in_order(SERIES, "observation_date")
     displayed = F.when(F.col("observation_date") >= timeline.history_start, F.col("value"))
-    whole_series = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return derive(
         known_values(observations),
         value_yoy_pct=percent_change("value", value_months_before("value", SERIES, "observation_date", 12)),
         value_pop_pct=percent_change("value", F.lag("value").over(order)),
-        value_indexed=F.try_divide("value", F.first(displayed, ignorenulls=True).over(whole_series)) * 100,
+        value_indexed=F.try_divide("value", F.first(displayed, ignorenulls=True).over(throughout(order))) * 100,
     )
 
 

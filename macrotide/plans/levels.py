@@ -8,11 +8,10 @@ the monthly aggregate and every window after it, up to the stance.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.columns import derive, named
-from macrotide.functions.months import month_of
+from macrotide.functions.columns import Expression, derive, named
 from macrotide.functions.numeric import denoise
 from macrotide.operators.resampling import fill_months
 from macrotide.operators.sequences import carry_forward, in_order
@@ -99,38 +98,35 @@ def levels_by_month(
     inputs: DataFrame, keys: Sequence[str], levels: Mapping[str, Level] = LEVELS, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Summarise ``level_inputs`` by month, close the calendar's gaps and carry slow series forward."""
-    lags = F.create_map(*(F.lit(item) for lag in PUBLICATION_LAGS.items() for item in lag))
+    lag = " + ".join(f"if(series_id = '{code}', {months}, 0)" for code, months in PUBLICATION_LAGS.items())
     readings = inputs.select(
         *keys,
         "observation_date",
         *named(
-            month=F.add_months(month_of("observation_date"), F.zeroifnull(F.try_element_at(lags, F.col("series_id")))),
+            month=f"add_months(trunc(observation_date, 'month'), {lag})",
             sets_horizon=F.col("series_id").isin(*HORIZON_SERIES, SHARE_INDEX, _OTHER_INDEXES),
         ),
         *named({name: _reading(level, keys) for name, level in levels.items()}),
     )
     summaries = {name: _summary(name, level) for name, level in levels.items()}
     monthly = readings.groupBy(*keys, "month").agg(*named(summaries, sets_horizon="any(sets_horizon)"))
+    dense = fill_months(monthly, keys, timeline.panel_start, through="sets_horizon")
 
-    horizon = F.max(F.expr("case when sets_horizon then month end")).over(
-        in_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    dense = fill_months(derive(monthly, horizon=horizon).drop("sets_horizon"), keys, timeline.panel_start, "horizon")
     order = in_order(keys)
-    carried = {name: carry_forward(name, order, level.carry_months) for name, level in levels.items() if level.carry_months != 0}
-    return derive(dense, carried)
+    limits = {name: level.carry_months for name, level in levels.items() if level.carry_months != 0}
+    return derive(dense, {name: carry_forward(name, order, limit) for name, limit in limits.items()})
 
 
-def _reading(level: Level, keys: Sequence[str]) -> Column:
+def _reading(level: Level, keys: Sequence[str]) -> str:
     """A row's value if it counts towards the level, else null."""
-    counts = F.col("series_id") == level.series_id
+    counts = f"series_id = '{level.series_id}'"
     if level.on_days_of:
-        printed = (F.col("series_id") == level.on_days_of) & F.isnotnull("value")
-        counts &= F.max(printed).over(Window.partitionBy(*keys, "observation_date"))
-    return F.when(counts, F.col("value"))
+        same_day = f"partition by {', '.join([*keys, 'observation_date'])}"
+        counts += f" and any(series_id = '{level.on_days_of}' and value is not null) over ({same_day})"
+    return f"case when {counts} then value end"
 
 
-def _summary(name: str, level: Level) -> Column:
+def _summary(name: str, level: Level) -> Expression:
     if level.month_end:
-        return F.expr(f"max_by({name}, case when {name} is not null then observation_date end)")
-    return denoise(F.avg(name))
+        return f"max_by({name}, case when {name} is not null then observation_date end)"
+    return denoise(f"avg({name})")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
@@ -16,11 +16,11 @@ from macrotide.plans.signals import FLAG_COLUMNS
 from macrotide.settings import DEFAULT_TIMELINE, Timeline
 from macrotide.vocabulary import ECONOMY, FLAGS, INDICATORS, SERIES, flag_column
 
-CAP_DEVIATIONS = 6
+_ROBUST_CAP = "med + 6 * mad"
 # A sketch of this accuracy is off by at most 0.1% of the ranks.
 SKETCH_ACCURACY = 1000
 
-# For each scoring rule, when a reading is good (+2) and when it is neutral (0). Anything else scores -2.
+# For each scoring rule, when a reading is good (+2) and when it is fair (0). Anything else scores -2.
 _SCORE_RULES = {
     "le": ("reading <= score_t1", "false"),
     "ge": ("reading >= score_t1", "false"),
@@ -39,11 +39,13 @@ def indicator_monitor(regime: DataFrame, indicator_rules: DataFrame) -> DataFram
         .join(rules_for(indicator_rules, INDICATORS), F.col("indicator") == F.col("key"))
         .where("(month < first_month) is not true")
     )
+    scores = (f"when '{rule}' then if({good}, 2, if({fair}, 0, -2))" for rule, (good, fair) in _SCORE_RULES.items())
+    flags = (f"when '{flag}' then {flag_column(flag)}" for flag in FLAGS)
     shown = derive(
         ruled,
         value="if(unit = 'k', reading / 1000, reading)",
-        score=_score(),
-        flag_on=F.coalesce(*(F.when(F.col("flag_key") == flag, F.col(flag_column(flag))) for flag in FLAGS)),
+        score=f"case score_rule {' '.join(scores)} end",
+        flag_on=f"case flag_key {' '.join(flags)} end",
         in_display_window="true",
     )
     return shown.select(
@@ -63,9 +65,9 @@ def monitor_caps(monitor: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> D
         "last10y": "month > add_months(latest, -120)",
     }
     spreads = robust_spread(tag_matches(clipped, "range_key", ranges), [*ECONOMY, "range_key", "indicator", "ref_lines"])
-    lines = F.transform(F.split("ref_lines", r"\|"), lambda piece: F.coalesce(read_number(piece), F.lit(0.0)))
-    floored = derive(spreads, max_ref=F.coalesce(F.array_max(lines), F.lit(0.0)))
-    capped = derive(floored, cap=F.greatest(denoise(_robust_cap()), "max_ref"))
+    lines = derive(spreads, line=F.explode_outer(F.split("ref_lines", r"\|")))
+    floored = lines.groupBy(*spreads.columns).agg(*named(max_ref=F.max(F.zeroifnull(read_number("line")))))
+    capped = derive(floored, cap=F.greatest(denoise(_ROBUST_CAP), "max_ref"))
     return capped.selectExpr(
         *ECONOMY, "range_key", "indicator", "med", "mad", "observed_max", "max_ref", "cap", "observed_max > cap as is_clipped"
     )
@@ -76,7 +78,7 @@ def series_caps(observations: DataFrame) -> DataFrame:
     spreads = robust_spread(
         known_values(observations), SERIES, median=lambda value: F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
     )
-    return derive(derive(spreads, cap=_robust_cap()), is_clipped="observed_max > cap")
+    return derive(derive(spreads, cap=_ROBUST_CAP), is_clipped="observed_max > cap")
 
 
 def indicator_percentiles(monitor: DataFrame) -> DataFrame:
@@ -89,15 +91,3 @@ def indicator_percentiles(monitor: DataFrame) -> DataFrame:
         )
     )
     return derive(bands, p10="band[0]", p50="band[1]", p90="band[2]").drop("band")
-
-
-def _score() -> Column:
-    scores = (
-        F.when(F.col("score_rule") == rule, F.expr(f"if({good}, 2, if({neutral}, 0, -2))"))
-        for rule, (good, neutral) in _SCORE_RULES.items()
-    )
-    return F.coalesce(*scores)
-
-
-def _robust_cap() -> Column:
-    return F.col("med") + CAP_DEVIATIONS * F.col("mad")

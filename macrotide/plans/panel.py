@@ -3,72 +3,85 @@
 The levels have no gaps, so ``n`` rows back is exactly ``n`` calendar months back.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.columns import Expression, derive
-from macrotide.functions.numeric import denoise, percent_change
+from macrotide.functions.columns import derive, named
+from macrotide.functions.numeric import denoise
 from macrotide.operators.sequences import full_window_mean, in_order
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
 from macrotide.vocabulary import ECONOMY
 
 TREND_MONTHS = 10
 
-Lookback = Callable[[str], Column]
-"""Gives the earlier value that a level is compared with."""
-
-
-def months_back(months: int, keys: Sequence[str] = ECONOMY) -> Lookback:
-    """Look a fixed number of months back."""
+# Rates and their changes are in percentage points, dsp6 is in basis points, and ratios are in percent.
+FORMULAS = {
+    "spr": "y10 - if(spread_source = 'business_day', ff_bd, ff)",
+    "y2ff": "y2 - ff",
+    "ffgap": "ff - lr_ff",
+    "d6_ff": "ff - ff_before",
+    "d6_10": "y10 - y10_before",
+    "eq6": "(try_divide(spx, spx_before) - 1) * 100",
+    "dsp6": "(baa - baa_before) * 100",
+    "claims3": "claims - claims_3m_ago",
+    "ff12": "ff - ff_12m_ago",
+    "y1012": "y10 - y10_12m_ago",
+    "baa12": "baa - baa_12m_ago",
+    "usd12": "(try_divide(usd, usd_12m_ago) - 1) * 100",
+}
+SEASON_AXES = ("d6_ff", "d6_10")
+PHASE_AXES = ("eq6", "dsp6")
+
+# The setting that says how far back ``<level>_before`` lies. The axes keep their names whatever it is.
+WINDOW_OF = {"ff": "season_window", "y10": "season_window", "spx": "phase_window", "baa": "phase_window"}
+_FIXED_LOOKBACKS = {3: ("ff", "y10", "claims"), 12: ("ff", "y10", "baa", "usd")}
+
+
+def with_settings(months: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+    """Attach one set of settings as the columns that formulas and rules read."""
+    return months.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
+
+
+def features(names: Iterable[str]) -> dict[str, Column]:
+    """The named formulas as columns."""
+    return {name: denoise(FORMULAS[name]) for name in names}
+
+
+def add_axes(levels: DataFrame, axes: Iterable[str], settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+    """Add the settings and the axes of one cycle, for results that do not need the whole panel."""
+    looked_back = derive(with_settings(levels, settings), _window_lookbacks(levels, settings, ECONOMY))
+    return derive(looked_back, features(axes))
+
+
+def monthly_panel(
+    levels: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS, keys: Sequence[str] = ECONOMY
+) -> DataFrame:
+    """The levels with all features."""
     order = in_order(keys)
-    return lambda level: F.lag(level, months).over(order)
-
-
-def rate_moves(earlier: Lookback) -> dict[str, Column]:
-    """The axes of the rate season: moves of the policy rate and the ten-year yield, in points."""
-    return _denoised({"d6_ff": _change("ff", earlier), "d6_10": _change("y10", earlier)})
-
-
-def market_moves(earlier: Lookback) -> dict[str, Column]:
-    """The axes of the credit phase: the share move in percent and the spread move in basis points."""
-    return _denoised({"eq6": percent_change("spx", earlier("spx")), "dsp6": _change("baa", earlier) * 100})
-
-
-def term_spread(spread_source: Column) -> dict[str, Column]:
-    """The ten-year yield over the policy rate, by the given averaging convention."""
-    policy_rate = F.when(spread_source == "business_day", F.col("ff_bd")).otherwise(F.col("ff"))
-    return _denoised({"spr": F.col("y10") - policy_rate})
-
-
-def monthly_panel(levels: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS, keys: Sequence[str] = ECONOMY) -> DataFrame:
-    """The levels with all features. Names such as ``d6_ff`` stay when the settings change the window."""
-    quarter_ago, year_ago = months_back(3, keys), months_back(12, keys)
-    features = {
-        **term_spread(F.lit(settings.spread_source)),
-        **_denoised({"y2ff": "y2 - ff", "ffgap": "ff - lr_ff"}),
-        **rate_moves(months_back(settings.season_window, keys)),
-        **market_moves(months_back(settings.phase_window, keys)),
-        **_denoised(
-            {
-                "claims3": _change("claims", quarter_ago),
-                "ff12": _change("ff", year_ago),
-                "y1012": _change("y10", year_ago),
-                "baa12": _change("baa", year_ago),
-                "usd12": percent_change("usd", year_ago("usd")),
-            }
-        ),
-        "ff_3m_ago": quarter_ago("ff"),
-        "y10_3m_ago": quarter_ago("y10"),
-        "sma10": denoise(full_window_mean("spx", in_order(keys), TREND_MONTHS)),
+    fixed_lookbacks = {
+        f"{level}_{months}m_ago": F.lag(level, months).over(order)
+        for months, lagged in _FIXED_LOOKBACKS.items()
+        for level in lagged
+    }
+    looked_back = derive(
+        levels,
+        fixed_lookbacks | _window_lookbacks(levels, settings, keys),
+        trend=full_window_mean("spx", order, TREND_MONTHS),
+        spread_source=F.lit(settings.spread_source),
+    )
+    panel = looked_back.select(
+        *levels.columns, *named(features(FORMULAS)), "ff_3m_ago", "y10_3m_ago", *named(sma10=denoise("trend"))
+    )
+    return derive(panel, spxgap=denoise("(try_divide(spx, sma10) - 1) * 100"))
+
+
+def _window_lookbacks(levels: DataFrame, settings: SignalSettings, keys: Sequence[str]) -> dict[str, Column]:
+    order = in_order(keys)
+    return {
+        f"{level}_before": F.lag(level, getattr(settings, window)).over(order)
+        for level, window in WINDOW_OF.items()
+        if level in levels.columns
     }
-    return derive(derive(levels, features), spxgap=denoise(percent_change("spx", "sma10")))
-
-
-def _change(level: str, earlier: Lookback) -> Column:
-    return F.col(level) - earlier(level)
-
-
-def _denoised(features: Mapping[str, Expression]) -> dict[str, Column]:
-    return {name: denoise(value) for name, value in features.items()}

@@ -30,12 +30,12 @@ RULE_FIELDS = {
 }
 
 
-def _read_integer(text: Column) -> Column:
-    return text.try_cast("int")
+def _read_integer(field: str) -> Column:
+    return F.expr(f"try_cast({field} as int)")
 
 
-def _read_switch(text: Column) -> Column:
-    return F.when(text == "true", 1).otherwise(0)
+def _read_switch(field: str) -> Column:
+    return F.expr(f"if({field} = 'true', 1, 0)")
 
 
 _READERS = {
@@ -54,7 +54,7 @@ def rule_table(rule_entries: DataFrame, list_name: str) -> DataFrame:
     entries = derive(
         rule_entries.where(F.col("list_name") == list_name), entry=json_object("entry_json", text_fields(fields))
     )
-    typed = {name: _READERS.get(name, blank_to_null)(F.col(f"entry.{name}")) for name in fields}
+    typed = {name: _READERS.get(name, blank_to_null)(f"entry.{name}") for name in fields}
     return entries.select(*named(key="entry_key"), *named(typed))
 
 

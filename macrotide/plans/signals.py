@@ -6,7 +6,6 @@ scenario. Both therefore run exactly the same rules.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from macrotide.functions.columns import derive
 from macrotide.functions.months import month_number
 from macrotide.operators.sequences import carry_forward, debounce, held_recently, in_order, latch
+from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, with_settings
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.vocabulary import BREAKDOWN_FLAGS, ECONOMY, FLAGS, RECOVERY_FLAGS, VULNERABILITY_FLAGS, flag_column
 
@@ -39,83 +39,90 @@ _SEASON_QUADRANTS = {(True, True): "spring", (True, False): "summer", (False, Fa
 _PHASE_QUADRANTS = {(True, False): "riskon", (True, True): "leverage", (False, True): "riskoff", (False, False): "repair"}
 
 FLAG_COLUMNS = tuple(flag_column(flag) for flag in FLAGS)
-REGIME_COLUMNS = (
-    *"month season season_carried lvl slp d6_ff d6_10 phase eq6 dsp6 stance n_s n_t n_h s24".split(),
-    *FLAG_COLUMNS,
-    *"ff y2 y10 baa spx sma10 spxgap spr y2ff ffgap claims3 ff12 y1012 baa12 usd12".split(),
-    *"sahm sloos lr_ff claims rec ff_3m_ago y10_3m_ago in_display_window".split(),
+# The panel columns that the mart passes on to dashboards.
+_READINGS = (
+    *("ff", "y2", "y10", "baa", "spx", "sma10", "spxgap", "spr", "y2ff", "ffgap", "claims3"),
+    *("ff12", "y1012", "baa12", "usd12", "sahm", "sloos", "lr_ff", "claims", "rec", "ff_3m_ago", "y10_3m_ago"),
 )
 
 
-def with_settings(panel: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
-    """Attach one set of settings as the columns that the rules read."""
-    return panel.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
-
-
 def read_season(moves: DataFrame) -> DataFrame:
     """Add the curve's shift ``lvl`` and twist ``slp``, and the ``season_reading`` that they give.
 
     There is no reading while neither end of the curve has moved by the gate.
     """
     axes = derive(moves, lvl="(d6_ff + d6_10) / 2", slp="d6_10 - d6_ff")
-    moved = F.expr("abs(d6_ff) >= season_gate or abs(d6_10) >= season_gate")
-    return derive(axes, season_reading=F.when(moved, _quadrant("lvl >= 0", "slp >= 0", _SEASON_QUADRANTS)))
+    moved = "abs(d6_ff) >= season_gate or abs(d6_10) >= season_gate"
+    return derive(axes, season_reading=F.when(F.expr(moved), _quadrant("lvl >= 0", "slp >= 0", _SEASON_QUADRANTS)))
 
 
-def label_seasons(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
+def hold_season(readings: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     """Add ``season``, the latest reading, and ``season_carried`` for months that only inherit it."""
-    held = derive(read_season(panel), season=carry_forward("season_reading", in_order(keys)))
+    held = derive(readings, season=carry_forward("season_reading", in_order(keys)))
     return derive(held, season_carried="season is not null and season_reading is null")
 
 
-def label_phases(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
-    """Add the month's ``phase_reading`` and ``phase``, the latest reading that was confirmed."""
-    readings = derive(panel, phase_reading=_quadrant("eq6 > 0", "dsp6 >= 0", _PHASE_QUADRANTS))
+def read_phase(moves: DataFrame) -> DataFrame:
+    """Add the ``phase_reading`` that the moves of shares and of the credit spread give."""
+    return derive(moves, phase_reading=_quadrant("eq6 > 0", "dsp6 >= 0", _PHASE_QUADRANTS))
+
+
+def confirm_phase(readings: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
+    """Add ``phase``, the latest reading that enough equal ones have confirmed."""
     return debounce(readings, "phase", "phase_reading", in_order(keys), confirmations="phase_confirm")
 
 
-def raise_flags(phases: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
-    """Add the flags, their counts by stage and ``trigger_reduce``.
+def raise_flags(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
+    """Label both cycles, then add the flags, their counts by stage and ``trigger_reduce``.
 
     The trigger is a breakdown in an economy that was vulnerable not long ago. It needs that memory
     because signs such as an inverted curve tend to go away just as the breakdown begins.
     """
+    cycles = confirm_phase(hold_season(read_phase(read_season(panel)), keys), keys)
     flags = {
         flag_column(flag): condition if flag in _MAY_BE_UNKNOWN else f"({condition}) is true"
         for flag, condition in FLAG_CONDITIONS.items()
     }
-    counts = {name: " + ".join(f"int({flag_column(flag)} is true)" for flag in stage) for name, stage in _COUNTED_FLAGS.items()}
+    counts = {
+        name: " + ".join(f"int({flag_column(flag)} is true)" for flag in stage) for name, stage in _COUNTED_FLAGS.items()
+    }
     was_vulnerable = held_recently("n_s >= vulnerability_min", in_order(keys), month_number("month"), "memory_months")
     breaks_down = F.expr("n_t >= breakdown_min and (f_t1 or not require_t1)")
-    return derive(derive(derive(phases, flags), counts), trigger_reduce=breaks_down & was_vulnerable)
+    return derive(derive(derive(cycles, flags), counts), trigger_reduce=breaks_down & was_vulnerable)
 
 
 def walk_stance(flags: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
-    """Add ``stance``. The four states are two latches, so the walk needs no recursion.
+    """Add ``stance``. Each month's state depends on the one before, yet the walk needs no recursion.
 
-    ``reduce`` comes on with the trigger and goes off with enough recovery flags. ``restore`` comes
-    on in the month after ``reduce`` and goes off once no breakdown flag is left. With neither on,
-    the month's own vulnerability decides between ``nochase`` and ``normal``.
+    ``reduce`` is a latch that the trigger switches on and enough recovery flags switch off.
+    ``restore`` takes the month after it, and lasts until a later month has no breakdown flag.
+    Otherwise the month's own vulnerability decides between ``nochase`` and ``normal``.
     """
     order = in_order(keys)
-    reducing = latch(flags, "_reducing", order, switch_on="trigger_reduce", switch_off="n_h >= recovery_min")
-    stepped = derive(reducing, _was_reducing=F.lag("_reducing").over(order))
-    restoring = derive(stepped, _restoring=carry_forward("case when _was_reducing then true when n_t = 0 then false end", order))
+    latched = latch(flags, "_reducing", order, switch_on="trigger_reduce", switch_off="n_h >= recovery_min")
+    dated = derive(
+        latched,
+        _restore_from=carry_forward("case when _reducing then add_months(month, 1) end", order),
+        _last_calm=carry_forward("case when n_t = 0 then month end", order),
+    )
     stance = """case when _reducing then 'reduce'
-                     when _restoring then 'restore'
+                     when _restore_from >= coalesce(_last_calm, _restore_from) then 'restore'
                      when n_s >= vulnerability_min then 'nochase'
                      else 'normal' end"""
-    return derive(restoring, stance=stance).drop("_reducing", "_was_reducing", "_restoring")
+    return derive(dated, stance=stance).drop("_reducing", "_restore_from", "_last_calm")
 
 
 def apply_rules(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     """Run all the rules on a panel that carries its settings."""
-    return walk_stance(raise_flags(label_phases(label_seasons(panel, keys), keys), keys), keys)
+    return walk_stance(raise_flags(panel, keys), keys)
 
 
-def peak_vulnerability(settings: SignalSettings = DEFAULT_SIGNALS, keys: Sequence[str] = ECONOMY) -> Column:
-    """The most vulnerability flags that were on in any month that the trigger still remembers."""
-    return F.max("n_s").over(in_order(keys).rowsBetween(1 - settings.memory_months, Window.currentRow))
+def flagged_months(
+    panel: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS, keys: Sequence[str] = ECONOMY
+) -> DataFrame:
+    """The flags under one set of settings, with ``s24``: the greatest ``n_s`` that the trigger remembers."""
+    remembered = in_order(keys).rowsBetween(1 - settings.memory_months, Window.currentRow)
+    return derive(raise_flags(with_settings(panel, settings), keys), s24=F.max("n_s").over(remembered))
 
 
 def regime(
@@ -128,21 +135,28 @@ def regime(
 
     Recovery flags are shown only while the stance is defensive; ``n_h`` counts them regardless.
     """
-    labelled = apply_rules(with_settings(panel, settings), keys)
-    shown = derive(
-        labelled,
-        {name: f"{name} and stance in ('reduce', 'restore')" for name in map(flag_column, RECOVERY_FLAGS)},
-        s24=peak_vulnerability(settings, keys),
-        in_display_window=F.col("month") >= timeline.display_start,
+    # Every window pass copies each column, so those that only ride along travel as one.
+    packed = derive(panel, readings=F.struct(*_READINGS))
+    masked = (f"{name} and stance in ('reduce', 'restore') as {name}" for name in map(flag_column, RECOVERY_FLAGS))
+    return walk_stance(flagged_months(packed, settings, keys), keys).selectExpr(
+        *keys,
+        "month",
+        *("season", "season_carried", "lvl", "slp", *SEASON_AXES),
+        *("phase", *PHASE_AXES),
+        *("stance", *_COUNTED_FLAGS, "s24"),
+        *map(flag_column, (*VULNERABILITY_FLAGS, *BREAKDOWN_FLAGS)),
+        *masked,
+        "readings.*",
+        f"month >= date '{timeline.display_start}' as in_display_window",
     )
-    return shown.select(*keys, *REGIME_COLUMNS)
 
 
 def flags_on(flags: Sequence[str], separator: str) -> Column:
     """The names of those flags that are on, in the given order, as one text."""
-    return F.concat_ws(separator, *(F.when(F.col(flag_column(flag)), flag) for flag in flags))
+    return F.concat_ws(separator, *(F.expr(f"case when {flag_column(flag)} then '{flag}' end") for flag in flags))
 
 
 def _quadrant(across: str, up: str, labels: dict[tuple[bool, bool], str]) -> Column:
     """The label for the truth of two conditions; null if either is unknown."""
-    return F.coalesce(*(F.when(F.expr(f"({across}) = {x} and ({up}) = {y}"), label) for (x, y), label in labels.items()))
+    cases = " ".join(f"when ({across}) = {x} and ({up}) = {y} then '{label}'" for (x, y), label in labels.items())
+    return F.expr(f"case {cases} end")

@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from macrotide.operators.reshaping import union_all
 from macrotide.plans import catalog, curves, derived, episodes, facts, levels, metadata, monitor, panel, rules, signals, staging
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.sources.inputs import Inputs
@@ -65,7 +66,8 @@ class Warehouse:
         self._tables = dict(given or {})
         self._locks: dict[str, Lock] = {}
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """The table of that name."""
         return self.rule_table(name) if name in rules.RULE_FIELDS else getattr(self, name)
 
     def resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
@@ -83,6 +85,12 @@ class Warehouse:
         """The wanted series on each economy's monthly calendar."""
         return levels.monthly_levels(self.observations, self.stage_prices, wanted, self.timeline)
 
+    @_table
+    def economies(self) -> DataFrame:
+        """Every economy that has records, prices or a configuration."""
+        sources = ("raw_observations", "price_bars", "series_entries")
+        return union_all(self.inputs[name].select(*ECONOMY) for name in sources).distinct()
+
     @_table
     def records(self) -> DataFrame:
         """All archived statistics records that have a readable date, typed."""

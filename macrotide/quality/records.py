@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
-from macrotide.functions.text import read_date, read_number
+from macrotide.functions.text import MISSING_MARKER, read_date, read_number
 from macrotide.operators.reshaping import stack_columns, tag_matches
 from macrotide.plans.staging import typed_records
 from macrotide.vocabulary import BATCH, SERIES
 
-MISSING_MARKER = "."
-
 
 def field_problems(raw: DataFrame) -> DataFrame:
     """Per series and field: how many records are ``null``, ``unreadable`` or a ``missing_marker``, and since when."""

@@ -4,20 +4,20 @@ A failure of a *blocking* test holds back its economy's export. The *advisory* t
 columns, accepted values and the shared rule tables; their failures are reported only.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.columns import Expression, derive, named
+from macrotide.functions.columns import derive, named
 from macrotide.operators.assertions import any_null, any_unaccepted, forbidden_entries, missing_months, orphans, repeated_keys
 from macrotide.operators.reshaping import tag_matches, union_all
 from macrotide.plans.curves import SNAPSHOT_MONTHS
 from macrotide.plans.rules import RULE_FIELDS, rules_for
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality.series import future_dated
-from macrotide.vocabulary import CATALOG_LISTS, CYCLES, ECONOMY, OBSERVATION, PILLARS, SERIES
+from macrotide.vocabulary import CATALOG_LISTS, CYCLES, ECONOMY, INDICATORS, OBSERVATION, PILLARS, SERIES
 
 BLOCKING_TESTS = (
     "series_unique",
@@ -31,14 +31,17 @@ BLOCKING_TESTS = (
     "cap_above_line",
 )
 
-_GRAINS = {
-    "observation_facts": OBSERVATION,
-    "regime": (*ECONOMY, "month"),
-    "indicator_monitor": (*ECONOMY, "month", "indicator"),
-    "stance_episodes": (*ECONOMY, "start_month"),
+_UNIQUE = {
+    "series_dimension": ("series_unique", SERIES),
+    "observation_facts": ("grain", OBSERVATION),
+    "regime": ("grain", (*ECONOMY, "month")),
+    "indicator_monitor": ("grain", (*ECONOMY, "month", "indicator")),
+    "stance_episodes": ("grain", (*ECONOMY, "start_month")),
+    **{name: ("key_unique", ("key",)) for name in RULE_FIELDS},
 }
 
 _REQUIRED = {
+    "observations": ("series_id", "observation_date"),
     "series_dimension": ("series_id",),
     "observation_facts": ("series_id", "observation_date", "value"),
     "regime": ("month", "stance", "n_s", "n_t", "n_h"),
@@ -61,20 +64,22 @@ _ACCEPTED = {
 }
 
 
-def blocking_failures(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """The offending rows of all blocking tests."""
-    return union_all(
-        _describe(find(warehouse[table]), F.lit(test), table) for test, table, find in _blocking_tests(warehouse, run_date)
-    )
-
+def failures_in(warehouse: Warehouse, table: str, run_date: date) -> DataFrame:
+    """The offending rows of all of one table's tests. Those of a shared rule table have no economy.
 
-def advisory_failures(warehouse: Warehouse) -> DataFrame:
-    """The offending rows of all advisory tests. Those of the shared rule tables have no economy."""
-    failures = [_describe(repeated_keys(warehouse[table], ["key"]), "'key_unique'", table) for table in RULE_FIELDS]
-    for table, required in _REQUIRED.items():
-        tests = {"required_columns": any_null(required), "accepted_values": any_unaccepted(_ACCEPTED.get(table, {}))}
-        failures.append(_describe(tag_matches(warehouse[table], "test_name", tests), "test_name", table))
-    return union_all(failures)
+    The tests that judge each row on its own share a single scan.
+    """
+    row_tests = {
+        "required_columns": any_null(_REQUIRED[table]),
+        "accepted_values": any_unaccepted(_ACCEPTED.get(table, {})),
+    }
+    if table == "series_dimension":
+        row_tests["pillar_accepted"] = any_unaccepted({"pillar": PILLARS})
+    if table == "monitor_caps":
+        row_tests["cap_above_line"] = "cap < max_ref"
+    offending = [tag_matches(warehouse.table(table), "test_name", row_tests)]
+    offending += [derive(rows, test_name=F.lit(test)) for test, rows in _table_tests(warehouse, table, run_date)]
+    return union_all(_describe(rows, table) for rows in offending)
 
 
 def verdicts(economies: DataFrame, failures: DataFrame) -> DataFrame:
@@ -85,18 +90,22 @@ def verdicts(economies: DataFrame, failures: DataFrame) -> DataFrame:
     return derive(counted, n_failures="coalesce(n_failures, 0)", passed="n_failures is null")
 
 
-def _blocking_tests(warehouse: Warehouse, run_date: date) -> Iterator[tuple[str, str, Callable[[DataFrame], DataFrame]]]:
-    """Each test's name, the table that it looks at, and how it finds the offending rows there."""
-    yield "series_unique", "series_dimension", lambda rows: repeated_keys(rows, SERIES)
-    yield "pillar_accepted", "series_dimension", lambda rows: rows.where(any_unaccepted({"pillar": PILLARS}))
-    yield "facts_known_series", "observation_facts", lambda rows: orphans(rows, warehouse.series_dimension, SERIES)
-    yield "no_future", "observation_facts", lambda rows: future_dated(rows, run_date)
-    yield "labels_known", "regime", lambda rows: _unlabelled_months(rows, warehouse)
-    for table, grain in _GRAINS.items():
-        yield "grain", table, lambda rows, grain=grain: repeated_keys(rows, grain)
-    yield "month_spine", "regime", lambda rows: missing_months(rows, ECONOMY)
-    yield "restore_order", "regime", lambda rows: forbidden_entries(rows, ECONOMY, "stance", "restore", ["reduce", "restore"])
-    yield "cap_above_line", "monitor_caps", lambda rows: rows.where("cap < max_ref")
+def _table_tests(warehouse: Warehouse, table: str, run_date: date) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the offending rows of each test that compares rows with one another or with another table."""
+    rows = warehouse.table(table)
+    if table in _UNIQUE:
+        test, key = _UNIQUE[table]
+        yield test, repeated_keys(rows, key)
+    if table == "observation_facts":
+        yield "facts_known_series", orphans(rows, warehouse.series_dimension, SERIES)
+        yield "no_future", future_dated(rows, run_date)
+    if table == "regime":
+        yield "labels_known", _unlabelled_months(rows, warehouse)
+        yield "month_spine", missing_months(rows, ECONOMY)
+        yield "restore_order", forbidden_entries(rows, ECONOMY, "stance", "restore", after=["reduce", "restore"])
+    if table == "indicator_monitor":
+        ruled = rules_for(warehouse.rule_table("indicators"), INDICATORS).withColumnRenamed("key", "indicator")
+        yield "indicator_known", orphans(rows, ruled, ["indicator"])
 
 
 def _unlabelled_months(regime: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -109,13 +118,13 @@ def _unlabelled_months(regime: DataFrame, warehouse: Warehouse) -> DataFrame:
     return months.where(unlisted).select(*ECONOMY, "month", *CYCLES)
 
 
-def _describe(offending: DataFrame, test_name: Expression, table: str) -> DataFrame:
+def _describe(offending: DataFrame, table: str) -> DataFrame:
     """Offending rows in the one shape that all tests share, each row as JSON."""
     shown = [name for name in offending.columns if name not in (*ECONOMY, "test_name")]
     return offending.select(
         *named(
             economy_id="economy_id" if "economy_id" in offending.columns else "bigint(null)",
-            test_name=test_name,
+            test_name="test_name",
             table_name=F.lit(table),
             offending_row=F.to_json(F.struct(*shown)),
         )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import backfill, ingest, lookups, staging
-from macrotide.plans import catalog, documents, ingestion
+from macrotide.plans import catalog, documents, ingestion, metadata
 from macrotide.queries.common import RUN_DATE, fresh_store, inputs_in
 from macrotide.settings import MODES, RunOptions
 
@@ -57,3 +57,23 @@ def read_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log without access keys or payloads, fit to be published."""
     return ingestion.redacted_requests(inputs_in(spark, data_dir)["provider_responses"])
+
+
+def catalog_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series each economy's catalog has in each role."""
+    return catalog.count_by_role(catalog.series_catalog(inputs_in(spark, data_dir)["series_entries"]))
+
+
+def unscheduled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configuration entries that are never fetched, because their cadence is missing or unknown."""
+    return catalog.unscheduled_entries(inputs_in(spark, data_dir)["series_entries"])
+
+
+def landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provenance of each landed batch, typed, from its manifest."""
+    return documents.manifests(inputs_in(spark, data_dir)["landed_files"])
+
+
+def landed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest description of each series among the landed metadata documents."""
+    return metadata.current_descriptions(documents.metadata_documents(inputs_in(spark, data_dir)["landed_files"]))

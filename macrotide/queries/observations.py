@@ -45,6 +45,17 @@ def formula_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.formula_series(warehouse.observations, entries)
 
 
+def formula_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured formulas that give no rows, each with the reason."""
+    warehouse = warehouse_over(spark, data_dir)
+    return derived.formula_problems(warehouse.observations, warehouse.inputs["series_entries"])
+
+
+def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current values, fetched and derived, in one long table."""
+    return warehouse_over(spark, data_dir).all_observations
+
+
 def observation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: current and derived values with their recession and display flags."""
     return build_table(spark, data_dir, "observation_facts")
@@ -75,6 +86,11 @@ def approx_series_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.series_caps(warehouse_over(spark, data_dir).observations)
 
 
+def complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily yield curve, on the days on which all six tenors printed."""
+    return warehouse_over(spark, data_dir).complete_days
+
+
 def yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's yield curve now, six months ago and twelve months ago."""
     return warehouse_over(spark, data_dir).yield_curve

@@ -7,7 +7,7 @@ from macrotide.functions.columns import derive, named
 from macrotide.operators.sequences import in_order
 from macrotide.plans import dashboard, monitor, signals
 from macrotide.plans.levels import levels_named
-from macrotide.plans.panel import market_moves, months_back, rate_moves
+from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, add_axes
 from macrotide.queries.common import build_table, warehouse_over
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
 from macrotide.vocabulary import CYCLES, ECONOMY
@@ -26,23 +26,20 @@ def monthly_panel(spark: SparkSession, data_dir: str, settings: SignalSettings =
 def rate_seasons(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """Each month's rate season, from the moves of short and long rates."""
     levels = warehouse_over(spark, data_dir).monthly_levels(levels_named("ff", "y10"))
-    moves = derive(levels, rate_moves(months_back(settings.season_window)))
-    seasons = signals.label_seasons(signals.with_settings(moves, settings))
+    seasons = signals.hold_season(signals.read_season(add_axes(levels, SEASON_AXES, settings)))
     return seasons.select(*ECONOMY, "month", "lvl", "slp", "season", "season_carried")
 
 
 def credit_phases(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """Each month's credit phase, from the moves of shares and the credit spread."""
     levels = warehouse_over(spark, data_dir).monthly_levels(levels_named("spx", "baa"))
-    moves = derive(levels, market_moves(months_back(settings.phase_window)))
-    phases = signals.label_phases(signals.with_settings(moves, settings))
+    phases = signals.confirm_phase(signals.read_phase(add_axes(levels, PHASE_AXES, settings)))
     return phases.select(*ECONOMY, "month", *named(reading="phase_reading"), "phase")
 
 
 def signal_flags(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """Each month's eleven flags, unmasked, with their counts and the trigger for the defensive stance."""
-    panel = signals.with_settings(warehouse_over(spark, data_dir, settings).monthly_panel, settings)
-    flags = derive(signals.raise_flags(signals.label_phases(panel)), s24=signals.peak_vulnerability(settings))
+    flags = signals.flagged_months(warehouse_over(spark, data_dir, settings).monthly_panel, settings)
     return flags.select(*ECONOMY, "month", *signals.FLAG_COLUMNS, "n_s", "n_t", "n_h", "s24", "trigger_reduce")
 
 

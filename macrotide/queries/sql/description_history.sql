@@ -1,6 +1,7 @@
 -- One description per series and ingestion date.
 with documents as (
-    select *, json_extract(if(json_valid(payload), payload, null), '$.seriess[*]') as elements from series_metadata
+    select *, json_extract(if(json_valid(payload), payload, null), '$.seriess[*]') as elements
+    from archived_descriptions
 ), elements as (
     select economy_id, series_id as requested_id, ingested_at,
            unnest(elements) as element, generate_subscripts(elements, 1) as place

@@ -48,6 +48,11 @@ def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.transitions(warehouse_over(spark, data_dir).regime)
 
 
+def state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of one season, phase or stance, with its length and the state before it."""
+    return cycles.state_runs(warehouse_over(spark, data_dir).regime)
+
+
 def episode_entry_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What opened each defensive episode, how soon after the last, and whether a bust was on."""
     warehouse = warehouse_over(spark, data_dir)

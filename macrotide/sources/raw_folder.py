@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import Expression, derive, named
-from macrotide.functions.text import blank_to_null, read_date
+from macrotide.functions.text import read_date
 from macrotide.operators.reshaping import stack_columns, union_all
 from macrotide.session import small_table
 from macrotide.sources.inputs import SCHEMAS
@@ -29,7 +29,7 @@ FILE_COLUMNS = (*ECONOMY, "file_path", "modified_at", "file_text")
 
 _SERIES_PREFIXES = {STATISTICS: "statistics/series_id=", EQUITIES: "equities/symbol="}
 _ANY_PREFIX = "|".join(_SERIES_PREFIXES.values())
-_BATCH_PATH = rf"\A(?:{_ANY_PREFIX})([^/]+)/ingested_at=([^/]*)/[^/]*\z"
+_BATCH_PATH = rf"(?s)\A(?:{_ANY_PREFIX})(.*)/ingested_at=([^/]*)/[^/]*\z"
 _PROVIDER = "substring_index(file_path, '/', 1)"
 
 
@@ -39,14 +39,15 @@ def locate(files: DataFrame) -> DataFrame:
     ``folder`` is null for a path without a slash. ``ingested_at`` is null unless the file lies
     directly in a batch folder with a real date.
     """
-    return derive(
+    parts = derive(
         files,
         folder=F.when(F.expr("contains(file_path, '/')"), F.regexp_replace("file_path", r"/[^/]*\z", "")),
         file_name="substring_index(file_path, '/', -1)",
         provider=_PROVIDER,
-        series_id=blank_to_null(F.regexp_extract("file_path", _BATCH_PATH, 1)),
-        ingested_at=read_date(F.regexp_extract("file_path", _BATCH_PATH, 2)),
+        series_id=F.regexp_extract("file_path", _BATCH_PATH, 1),
+        ingested_at=F.regexp_extract("file_path", _BATCH_PATH, 2),
     )
+    return derive(parts, ingested_at=read_date("ingested_at"))
 
 
 def series_landed_on(files: DataFrame, day: date) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.numeric import denoise
-from macrotide.operators.reshaping import pivot_series, stack_columns
+from macrotide.operators.reshaping import pivot_series
 from macrotide.plans.levels import Level, levels_named
-from macrotide.plans.panel import months_back, rate_moves, term_spread
-from macrotide.plans.signals import label_seasons, with_settings
+from macrotide.plans.panel import SEASON_AXES, add_axes, features
+from macrotide.plans.signals import hold_season, read_season
 from macrotide.settings import DEFAULT_SIGNALS, SPREAD_SOURCES, SignalSettings
 from macrotide.vocabulary import ECONOMY
 
@@ -22,20 +22,17 @@ MONTH_END_LEVELS = levels_named("ff", "y10") | {"ff_end": Level("DFF", month_end
 
 def compare_spreads(levels: DataFrame) -> DataFrame:
     """Both monthly term spreads against the provider's own, in size and in whether the curve is inverted."""
-    spreads = {source: term_spread(F.lit(source))["spr"] for source in SPREAD_SOURCES}
-    months = derive(
-        stack_columns(levels, [*ECONOMY, "published"], "convention", "spread", spreads),
-        gap=denoise("abs(spread - published)"),
-    )
+    conventions = derive(levels, spread_source=F.explode(F.lit(list(SPREAD_SOURCES))))
+    months = derive(derive(conventions, features(["spr"])), gap=denoise("abs(spr - published)"))
     return (
         months.where("gap is not null")
-        .groupBy(*ECONOMY, "convention")
+        .groupBy(*ECONOMY, *named(convention="spread_source"))
         .agg(
             *named(
                 n_months="count(*)",
                 median_gap="median(gap)",
                 max_gap="max(gap)",
-                n_disagree="count_if((spread < 0) <> (published < 0))",
+                n_disagree="count_if((spr < 0) <> (published < 0))",
             )
         )
     )
@@ -61,10 +58,10 @@ def mean_versus_month_end(levels: DataFrame, settings: SignalSettings = DEFAULT_
     """How rates and seasons would differ if a month took its last value instead of its mean."""
 
     def seasons(rates: DataFrame) -> DataFrame:
-        return label_seasons(derive(rates, rate_moves(months_back(settings.season_window))))
+        return hold_season(read_season(add_axes(rates, SEASON_AXES, settings)))
 
     at_month_end = derive(
-        seasons(with_settings(levels, settings)),
+        seasons(levels),
         season_by_mean="season",
         ff_gap=denoise("abs(ff - ff_end)"),
         y10_gap=denoise("abs(y10 - y10_end)"),

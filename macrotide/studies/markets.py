@@ -44,7 +44,7 @@ def declines(prices: DataFrame, threshold_pct: float = DECLINE_PCT) -> DataFrame
     )
     measured = derive(
         falls,
-        drawdown_pct=denoise(percent_change("trough_value", "peak_value")),
+        drawdown_pct=denoise("(trough_value / peak_value - 1) * 100"),
         days_to_recover="datediff(recovery_date, peak_date)",
     )
     return measured.where(F.col("drawdown_pct") <= threshold_pct)

@@ -4,6 +4,7 @@ The panel is computed once. Each of its rows then fans out to the scenarios, who
 columns, and the scenario joins the window key. That needs no join and no further shuffle.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, fields
 
@@ -15,10 +16,11 @@ from macrotide.operators.alignment import interval_join
 from macrotide.operators.reshaping import stack_columns, union_all
 from macrotide.operators.sequences import in_order, mark_runs
 from macrotide.plans.episodes import stance_episodes
-from macrotide.plans.panel import market_moves, months_back, rate_moves, term_spread
-from macrotide.plans.signals import apply_rules, with_settings
+from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, WINDOW_OF, features, with_settings
+from macrotide.plans.signals import apply_rules
 from macrotide.session import materialize
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
+from macrotide.sources.inputs import SCHEMAS
 from macrotide.vocabulary import CYCLES, ECONOMY
 
 Scenarios = Mapping[str, SignalSettings]
@@ -27,8 +29,6 @@ SCENARIO = (*ECONOMY, "scenario")
 # The most scenarios that one task fans out to. Further ones get tasks of their own.
 SCENARIOS_PER_TASK = 32
 
-_WINDOW_OF = {"ff": "season_window", "y10": "season_window", "spx": "phase_window", "baa": "phase_window"}
-
 
 def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
     """The study's parameters, from the hand-written list of scenarios, which does not grow with the data.
@@ -127,18 +127,15 @@ def episodes_by_scenario(panel: DataFrame, scenarios: Scenarios, default: Signal
 
 def _fan_out(panel: DataFrame, scenarios: Sequence[tuple[str, SignalSettings]]) -> DataFrame:
     """The panel per scenario. Each distinct window is looked back over once, before the rows multiply."""
+    order = in_order(ECONOMY)
 
     def by_window(level: str) -> Column:
-        windows = sorted({getattr(settings, _WINDOW_OF[level]) for _, settings in scenarios})
-        return F.create_map(*(part for months in windows for part in (F.lit(months), months_back(months)(level))))
-
-    def earlier(level: str) -> Column:
-        return F.expr(f"{level}_by_window[{_WINDOW_OF[level]}]")
-
-    variants = [
-        F.named_struct(*(F.lit(part) for setting in {"scenario": name, **asdict(settings)}.items() for part in setting))
-        for name, settings in scenarios
-    ]
-    looked_back = derive(panel, {f"{level}_by_window": by_window(level) for level in _WINDOW_OF})
-    fanned = looked_back.select("*", F.inline(F.array(*variants)))
-    return derive(fanned, term_spread(F.col("spread_source")) | rate_moves(earlier) | market_moves(earlier))
+        windows = sorted({getattr(settings, WINDOW_OF[level]) for _, settings in scenarios})
+        return F.map_from_arrays(F.lit(windows), F.array(*(F.lag(level, months).over(order) for months in windows)))
+
+    listed = json.dumps([{"scenario": name, **asdict(settings)} for name, settings in scenarios])
+    variants = F.from_json(F.lit(listed), f"array<struct<{SCHEMAS['scenarios']}>>")
+    looked_back = derive(panel, {f"{level}_by_window": by_window(level) for level in WINDOW_OF})
+    own_windows = {f"{level}_before": f"{level}_by_window[{window}]" for level, window in WINDOW_OF.items()}
+    fanned = derive(looked_back.select("*", F.inline(variants)), own_windows)
+    return derive(fanned, features(["spr", *SEASON_AXES, *PHASE_AXES]))

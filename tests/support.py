@@ -2,17 +2,48 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from macrotide.queries.statements import statement
+from macrotide.session import build_session, small_table
 from macrotide.sources.inputs import SCHEMAS
 
 
+def local_session(catalog_dir: Path) -> SparkSession:
+    """A small session. Its time zone is far from UTC, which no result may depend on."""
+    settings = {
+        "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "Pacific/Apia",
+        "spark.sql.warehouse.dir": str(catalog_dir),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def write_inputs(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Write all input tables to a folder. Those that are not given are empty. Needs a running session."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def sample_dir(scale: str) -> str:
     """The folder of one of the sample data sets."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -62,14 +93,20 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """The frame has the statement's columns and rows. Returns the number of rows."""
+def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """The result has the statement's columns and rows. Returns the number of rows."""
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = connection.sql(sql).to_arrow_table()
-    assert df.columns == expected.column_names, f"found {df.columns}, wanted {expected.column_names}"
-    assert_same_rows(rows(df), rows(expected))
+    assert found.column_names == expected.column_names, f"found {found.column_names}, wanted {expected.column_names}"
+    assert_same_rows(rows(found), rows(expected))
     return expected.num_rows
 
 
+def stated(data_dir: str, name: str) -> pd.DataFrame:
+    """What the named SQL statement gives for the tables in a folder."""
+    return connect(data_dir).sql(statement(name)).to_arrow_table().to_pandas()
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=2e-9)
