@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.numeric import denoise
-from macrotide.operators.alignment import asof_join
-from macrotide.operators.reshaping import pivot_series, stack_columns
+from macrotide.operators.alignment import TERMS_PER_PASS, sum_aligned
+from macrotide.operators.reshaping import pivot_series, stack_columns, union_all
 from macrotide.operators.sequences import carry_forward, in_order
 from macrotide.operators.versions import keep_first
+from macrotide.plans.facts import known_values
+from macrotide.plans.staging import current_values
 from macrotide.vocabulary import ECONOMY, OBSERVATION, SERIES
 
 # The built-in liquidity series, as the weight of each input. No units are converted.
@@ -25,7 +27,7 @@ LIQUIDITY = {
 }
 
 _SUM_OF_IDS = r"\A\w++(?: [+-] \w++)*+\z"
-_TERM = (*SERIES, "input_id")
+_INPUT = (*ECONOMY, "input_id")
 
 
 def linear_combinations(
@@ -48,31 +50,31 @@ def linear_combinations(
     return rows.where("value is not null").select(*keys, "series_id", "observation_date", "value")
 
 
-def formula_series(observations: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every configured sum or difference, each on the calendar of its own inputs.
+def formula_inputs(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """The current values of the series that some formula uses. No other series is staged."""
+    used = _terms(entries).select(*ECONOMY, *named(series_id="input_id"))
+    return known_values(current_values(records.join(used, list(SERIES), "left_semi")))
 
-    Formulas are data here, so they are evaluated in long form. Each term is aligned on its own,
-    which spreads both a formula with many inputs and an input of many formulas over many tasks.
+
+def formula_series(values: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every configured sum or difference of non-null ``values``, each on the calendar of its own inputs.
+
+    Formulas are grouped by the number of passes that they need, which is the logarithm of their
+    length. One long formula thus costs the short ones nothing.
     """
     terms = _terms(entries)
-    values = _input_values(observations, terms).join(terms.select(*_TERM), [*ECONOMY, "input_id"])
-    wanted = values.select(*OBSERVATION).distinct().join(terms, list(SERIES))
-    sums = (
-        asof_join(wanted, values, _TERM, "observation_date")
-        .groupBy(*OBSERVATION)
-        .agg(*named(value=denoise("sum(weight * value)"), is_complete="every(value is not null)"))
-    )
-    return sums.where("is_complete").drop("is_complete")
+    signed = derive(_as_inputs(values).join(terms, list(_INPUT)), value="sign * value")
+    depths = sorted(row.passes for row in terms.select("passes").distinct().collect()) or [1]
+    sums = (sum_aligned(signed.where(f"passes = {passes}"), SERIES, "observation_date", passes) for passes in depths)
+    return derive(union_all(sums), value=denoise("value"))
 
 
-def formula_problems(observations: DataFrame, entries: DataFrame) -> DataFrame:
+def formula_problems(values: DataFrame, entries: DataFrame) -> DataFrame:
     """Why a configured formula gives no rows: an ``invalid_formula``, or an input with ``no_data``."""
     invalid = _formulas(entries).where("not is_valid")
-    terms = _terms(entries)
-    with_data = _input_values(observations, terms).select(*ECONOMY, "input_id").distinct()
-    starved = terms.join(with_data, [*ECONOMY, "input_id"], "left_anti")
+    starved = _terms(entries).join(_as_inputs(values).select(*_INPUT).distinct(), list(_INPUT), "left_anti")
     return invalid.select(*SERIES, *named(problem="'invalid_formula'", detail="formula")).unionByName(
-        starved.select(*SERIES, *named(problem="'no_data'", detail="input_id"))
+        starved.select(*SERIES, *named(problem="'no_data'", detail="input_id")).distinct()
     )
 
 
@@ -83,16 +85,16 @@ def _formulas(entries: DataFrame) -> DataFrame:
 
 
 def _terms(entries: DataFrame) -> DataFrame:
-    """The ``weight`` of each ``input_id`` in each valid formula. A repeated id counts each time."""
+    """Each ``input_id`` of each valid formula, with its ``sign``. A repeated id counts each time."""
     signed = F.regexp_extract_all(F.expr("'+ ' || formula"), F.lit(r"[+-] \w+"), 0)
-    return (
-        derive(_formulas(entries).where("is_valid"), term=F.explode(signed))
-        .groupBy(*SERIES, *named(input_id="substr(term, 3)"))
-        .agg(*named(weight="sum(if(startswith(term, '+'), 1, -1))"))
+    formulas = derive(_formulas(entries).where("is_valid"), n_terms=F.size(signed))
+    return derive(
+        formulas.select(*SERIES, "n_terms", F.posexplode(signed).alias("position", "term")),
+        input_id="substr(term, 3)",
+        sign="if(startswith(term, '+'), 1, -1)",
+        passes=f"greatest(ceil(log({TERMS_PER_PASS}, n_terms - 0.5)), 1)",
     )
 
 
-def _input_values(observations: DataFrame, terms: DataFrame) -> DataFrame:
-    """The values of series that some formula uses. Spark moves this semi join below the staging."""
-    values = observations.select(*ECONOMY, *named(input_id="series_id"), "observation_date", "value")
-    return values.join(terms, [*ECONOMY, "input_id"], "left_semi").where("value is not null")
+def _as_inputs(values: DataFrame) -> DataFrame:
+    return values.withColumnRenamed("series_id", "input_id")

@@ -72,13 +72,14 @@ def monthly_levels(
     timeline: Timeline = DEFAULT_TIMELINE,
 ) -> DataFrame:
     """One row per economy and month, from the panel's start through the economy's latest market data."""
-    return levels_by_month(level_inputs(observations, prices, levels), ECONOMY, levels, timeline)
+    monthly = summarise_months(level_inputs(observations, prices, levels), ECONOMY, levels)
+    return complete_calendar(monthly, ECONOMY, levels, timeline)
 
 
 def level_inputs(
     observations: DataFrame, prices: DataFrame, levels: Mapping[str, Level] = LEVELS, versions: Sequence[str] = ()
 ) -> DataFrame:
-    """The staged rows that the levels need, from both providers, partitioned by economy.
+    """The staged rows that the levels need, with the ``month`` they count in, partitioned by economy.
 
     Indexes other than the main one matter only for the horizon, so they collapse into one series.
     ``versions`` names further key columns, for inputs that hold several versions of a date.
@@ -91,27 +92,29 @@ def level_inputs(
         .groupBy(*grain)
         .agg(*named(value="max(value)"))
     )
-    return statistics.select(*grain, "value").unionByName(indexes).repartition(*ECONOMY)
+    lag = " + ".join(f"if(series_id = '{code}', {months}, 0)" for code, months in PUBLICATION_LAGS.items())
+    both = statistics.select(*grain, "value").unionByName(indexes).repartition(*ECONOMY)
+    return derive(both, month=f"add_months(trunc(observation_date, 'month'), {lag})")
 
 
-def levels_by_month(
-    inputs: DataFrame, keys: Sequence[str], levels: Mapping[str, Level] = LEVELS, timeline: Timeline = DEFAULT_TIMELINE
-) -> DataFrame:
-    """Summarise ``level_inputs`` by month, close the calendar's gaps and carry slow series forward."""
-    lag = " + ".join(f"if(series_id = '{code}', {months}, 0)" for code, months in PUBLICATION_LAGS.items())
+def summarise_months(inputs: DataFrame, keys: Sequence[str], levels: Mapping[str, Level] = LEVELS) -> DataFrame:
+    """One row for each month that has ``level_inputs``, with a column per level."""
     readings = inputs.select(
         *keys,
+        "month",
         "observation_date",
-        *named(
-            month=f"add_months(trunc(observation_date, 'month'), {lag})",
-            sets_horizon=F.col("series_id").isin(*HORIZON_SERIES, SHARE_INDEX, _OTHER_INDEXES),
-        ),
+        *named(sets_horizon=F.col("series_id").isin(*HORIZON_SERIES, SHARE_INDEX, _OTHER_INDEXES)),
         *named({name: _reading(level, keys) for name, level in levels.items()}),
     )
     summaries = {name: _summary(name, level) for name, level in levels.items()}
-    monthly = readings.groupBy(*keys, "month").agg(*named(summaries, sets_horizon="any(sets_horizon)"))
-    dense = fill_months(monthly, keys, timeline.panel_start, through="sets_horizon")
+    return readings.groupBy(*keys, "month").agg(*named(summaries, sets_horizon="any(sets_horizon)"))
 
+
+def complete_calendar(
+    monthly: DataFrame, keys: Sequence[str], levels: Mapping[str, Level] = LEVELS, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """Close the gaps between summarised months, up to the horizon, and carry the slow series forward."""
+    dense = fill_months(monthly, keys, timeline.panel_start, through="sets_horizon")
     order = in_order(keys)
     limits = {name: level.carry_months for name, level in levels.items() if level.carry_months != 0}
     return derive(dense, {name: carry_forward(name, order, limit) for name, limit in limits.items()})

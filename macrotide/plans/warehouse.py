@@ -26,6 +26,8 @@ MARTS = (
 )
 TABLES = (*STAGING_TABLES, *INTERMEDIATE_TABLES, *MARTS)
 
+_STORED_ORDER = {"stance_episodes": (*ECONOMY, "start_month")}
+
 
 def _table(define: Callable[["Warehouse"], DataFrame]) -> property:
     """Make a method the definition of the table of its name."""
@@ -74,7 +76,10 @@ class Warehouse:
         """The table of that name, which is defined, and stored if so wanted, on first use."""
         with self._locks.setdefault(name, Lock()):
             if name not in self._tables:
-                self._tables[name] = self._store.write(name, define()) if name in self._stored else define()
+                rows = define()
+                if name in self._stored:
+                    rows = self._store.write(name, rows, _STORED_ORDER.get(name, ()))
+                self._tables[name] = rows
             return self._tables[name]
 
     def rule_table(self, name: str) -> DataFrame:
@@ -185,5 +190,5 @@ class Warehouse:
 
     @_table
     def stance_episodes(self) -> DataFrame:
-        """Mart: the defensive episodes, in order."""
-        return episodes.stance_episodes(self.regime).orderBy(*ECONOMY, "start_month")
+        """Mart: the defensive episodes."""
+        return episodes.stance_episodes(self.regime)

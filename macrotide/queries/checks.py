@@ -50,7 +50,7 @@ def check_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_mixed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series whose current view mixes values that were fetched under different units."""
     warehouse = warehouse_over(spark, data_dir)
-    return series.mixed_units(warehouse.observations, description_history(warehouse.metadata_documents))
+    return series.mixed_units(warehouse.records, description_history(warehouse.metadata_documents))
 
 
 def check_expected_labels(spark: SparkSession, data_dir: str) -> DataFrame:

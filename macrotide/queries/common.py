@@ -32,4 +32,4 @@ def fresh_store(spark: SparkSession) -> TableStore:
 
 def build_table(spark: SparkSession, data_dir: str, table: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """Compute one of the warehouse's tables straight from the inputs, store it and return it as stored."""
-    return fresh_store(spark).write(table, warehouse_over(spark, data_dir, settings).table(table))
+    return Warehouse(inputs_in(spark, data_dir), settings, store=fresh_store(spark), stored=[table]).table(table)

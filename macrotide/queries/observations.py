@@ -8,6 +8,7 @@ from macrotide.jobs import staging
 from macrotide.plans import curves, derived, facts, monitor, vintages
 from macrotide.plans.staging import of_both_providers
 from macrotide.queries.common import AS_OF_DATE, RUN_DATE, build_table, fresh_store, inputs_in, warehouse_over
+from macrotide.session import materialize
 
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +42,16 @@ def formula_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every derived formula in the configuration. Invalid formulas and inputs without data are reported."""
     warehouse = warehouse_over(spark, data_dir)
     entries = warehouse.inputs["series_entries"]
-    fresh_store(spark).write("reports/formula_problems", derived.formula_problems(warehouse.observations, entries))
-    return derived.formula_series(warehouse.observations, entries)
+    values = materialize(derived.formula_inputs(warehouse.records, entries), "formula-inputs")
+    fresh_store(spark).write("reports/formula_problems", derived.formula_problems(values, entries))
+    return derived.formula_series(values, entries)
 
 
 def formula_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured formulas that give no rows, each with the reason."""
     warehouse = warehouse_over(spark, data_dir)
-    return derived.formula_problems(warehouse.observations, warehouse.inputs["series_entries"])
+    entries = warehouse.inputs["series_entries"]
+    return derived.formula_problems(derived.formula_inputs(warehouse.records, entries), entries)
 
 
 def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,21 +11,17 @@ from macrotide.studies import conventions, cycles, fetching, markets, real_time,
 
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes, defensive months and marked periods hit, under every set of settings."""
-    warehouse = warehouse_over(spark, data_dir)
-    settings = scenarios.read_scenarios(warehouse.inputs["scenarios"])
-    return scenarios.sweep(warehouse.monthly_panel, settings, warehouse.inputs["marked_periods"])
+    return _robustness_study(spark, data_dir).sweep(inputs_in(spark, data_dir)["marked_periods"])
 
 
 def scenario_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months each change of settings relabels."""
-    warehouse = warehouse_over(spark, data_dir)
-    return scenarios.label_changes(warehouse.monthly_panel, scenarios.read_scenarios(warehouse.inputs["scenarios"]))
+    return _robustness_study(spark, data_dir).label_changes()
 
 
 def scenario_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario's defensive episodes, and whether the default settings have them too."""
-    warehouse = warehouse_over(spark, data_dir)
-    return scenarios.episodes_by_scenario(warehouse.monthly_panel, scenarios.read_scenarios(warehouse.inputs["scenarios"]))
+    return _robustness_study(spark, data_dir).episodes()
 
 
 def compare_spread_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +101,8 @@ def fetch_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's records against its estimated distinct series and data points, per month."""
     return fetching.raw_volume(inputs_in(spark, data_dir)["raw_observations"])
+
+
+def _robustness_study(spark: SparkSession, data_dir: str) -> scenarios.RobustnessStudy:
+    warehouse = warehouse_over(spark, data_dir)
+    return scenarios.RobustnessStudy(warehouse.monthly_panel, scenarios.read_scenarios(warehouse.inputs["scenarios"]))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import Expression, derive, named
+from macrotide.functions.months import month_of
 from macrotide.functions.text import read_date
 from macrotide.operators.reshaping import stack_columns, union_all
 from macrotide.session import small_table
@@ -92,23 +93,24 @@ class RawFolder:
     """The raw folder that the ingest jobs write.
 
     A file for each document would mean billions of tiny files. Documents are instead packed into
-    gzipped JSON Lines, one document per line beside its economy, series and path, in a directory
-    per ingestion date. Each run adds one delivery, which appears whole or not at all and replaces
+    gzipped JSON Lines, one document per line beside its economy, series and ingestion date, in a
+    directory per month. Each run adds one delivery, which appears whole or not at all and replaces
     only the batches that it holds.
     """
 
     _TABLE = "raw"
-    _SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date"
+    # One task has to read a gzipped file whole, so no file may grow very large.
+    _DOCUMENTS_PER_FILE = 10_000
+    _SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date, ingested_month date"
 
     def __init__(self, store: TableStore):
         self._store = store
 
     def land(self, files: DataFrame) -> DataFrame:
         """Add a delivery, and return its files as stored."""
-        lines = locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at")
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        packed = lines.hint("rebalance", "ingested_at").sortWithinPartitions("ingested_at", *ECONOMY, "file_path")
-        writer = packed.write.format("json").partitionBy("ingested_at").option("compression", "gzip")
+        lines = locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at", *named(ingested_month=month_of("ingested_at")))
+        writer = lines.write.format("json").partitionBy("ingested_month")
+        writer.options(compression="gzip", maxRecordsPerFile=self._DOCUMENTS_PER_FILE)
         return self._read(self._store.commit(self._TABLE, writer)).select(*FILE_COLUMNS)
 
     def files(self, earlier: DataFrame | None = None) -> DataFrame:
@@ -116,11 +118,10 @@ class RawFolder:
         return self._current(F.lit(True), [] if earlier is None else [earlier])
 
     def batch(self, economy_id: int, series_id: str, ingested_at: date) -> DataFrame:
-        """The current files of one batch. Only that day's directories are read."""
-        return self._current(
-            (F.col("economy_id") == economy_id) & (F.col("series_id") == series_id) & (F.col("ingested_at") == ingested_at),
-            [],
-        )
+        """The current files of one batch. Only the directories of its month are read."""
+        in_month = F.col("ingested_month") == ingested_at.replace(day=1)
+        of_series = (F.col("economy_id") == economy_id) & (F.col("series_id") == series_id)
+        return self._current(in_month & of_series & (F.col("ingested_at") == ingested_at), [])
 
     def _current(self, wanted: Column, earlier: list[DataFrame]) -> DataFrame:
         layers = earlier + [self._read(delivery).where(wanted) for delivery in self._store.versions(self._TABLE)]

@@ -8,13 +8,13 @@ Nothing is ever overwritten or deleted; expiring old versions is left to the sto
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from macrotide.session import concurrently
+from macrotide.session import concurrently, materialize
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
@@ -37,8 +37,11 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace a table with ``df`` as Parquet, and return the stored rows."""
+    def write(self, table: str, df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Replace a table with ``df`` as Parquet, in the given order if any, and return the stored rows."""
+        if order:
+            # A global sort samples its input first, which would compute ``df`` twice.
+            df = materialize(df, "unsorted").orderBy(*order)
         return self.spark.read.schema(df.schema).parquet(self.commit(table, df.write.format("parquet")).folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
 from macrotide.operators.sequences import in_order
 from macrotide.operators.versions import keep_greatest
-from macrotide.plans.levels import level_inputs, levels_by_month
+from macrotide.plans.levels import complete_calendar, level_inputs, summarise_months
 from macrotide.plans.panel import monthly_panel
 from macrotide.plans.signals import regime
 from macrotide.plans.staging import BAR_PRECEDENCE, VALUE_PRECEDENCE, closing_bars, typed_records
@@ -34,20 +34,21 @@ def regime_as_known(
 ) -> DataFrame:
     """The whole regime mart once per ``as_of`` month end, from only what had been fetched by then.
 
-    The archive is read and shuffled once. Each version of a value is then repeated, within its
-    task, for the month ends at which it was the known one, straight into the monthly aggregate.
+    The archive is read once. A month is summarised again only for the month ends by which something
+    new had been fetched for it, and it is these summaries that are repeated for the other ones.
     """
     versions = level_inputs(
         _month_end_winners(typed_records(raw), VALUE_PRECEDENCE),
         _month_end_winners(closing_bars(bars), BAR_PRECEDENCE),
         versions=["known_from"],
     )
-    known = (
-        derive(versions, superseded_at=F.lead("known_from").over(in_order(OBSERVATION, "known_from")))
-        .withColumn("as_of", F.explode(F.lit(list(month_ends))))
-        .where("known_from <= as_of and (superseded_at <= as_of) is not true")
-    )
-    levels = levels_by_month(known, VINTAGE, timeline=timeline)
+    dated = _with_validity(versions, [*ECONOMY, "month", "series_id", "observation_date"])
+    refetched = derive(dated, refetches=F.collect_set("known_from").over(Window.partitionBy(*ECONOMY, "month")))
+    summaries = summarise_months(_known_at(refetched, F.col("refetches")), VINTAGE)
+
+    versioned = _with_validity(summaries.withColumnRenamed("as_of", "known_from"), [*ECONOMY, "month"])
+    monthly = _known_at(versioned, F.lit(list(month_ends)))
+    levels = complete_calendar(monthly, VINTAGE, timeline=timeline)
     return regime(monthly_panel(levels, settings, VINTAGE), settings, timeline, VINTAGE)
 
 
@@ -75,3 +76,13 @@ def calls_in_hindsight(raw: DataFrame, bars: DataFrame, settings: SignalSettings
 def _month_end_winners(records: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """Each date's winning record among those fetched in one month, ``known_from`` that month's end."""
     return keep_greatest(derive(records, known_from=F.last_day("ingested_at")), [*OBSERVATION, "known_from"], precedence)
+
+
+def _with_validity(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return derive(versions, superseded_at=F.lead("known_from").over(in_order(keys, "known_from")))
+
+
+def _known_at(versions: DataFrame, days: Column) -> DataFrame:
+    """Each version once for each of the ``days``, as ``as_of``, on which it was the known one."""
+    repeated = versions.withColumn("as_of", F.explode(days))
+    return repeated.where("known_from <= as_of and (superseded_at <= as_of) is not true").drop("known_from", "superseded_at")

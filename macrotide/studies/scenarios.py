@@ -1,12 +1,14 @@
 """The robustness study: do the signals survive other settings?
 
-The panel is computed once. Each of its rows then fans out to the scenarios, whose settings become
-columns, and the scenario joins the window key. That needs no join and no further shuffle.
+The panel is computed once. Each of its rows then fans out to the distinct sets of settings, the
+*variants*, whose values become columns, and the variant's number joins the window key. That takes
+no join and no further shuffle.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, fields
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,20 +16,18 @@ from pyspark.sql import functions as F
 from macrotide.functions.columns import derive, named
 from macrotide.operators.alignment import interval_join
 from macrotide.operators.reshaping import stack_columns, union_all
-from macrotide.operators.sequences import in_order, mark_runs
+from macrotide.operators.sequences import carry_forward, in_order, so_far
 from macrotide.plans.episodes import stance_episodes
-from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, WINDOW_OF, features, with_settings
+from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, WINDOW_OF, features
 from macrotide.plans.signals import apply_rules
 from macrotide.session import materialize
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.vocabulary import CYCLES, ECONOMY
 
-Scenarios = Mapping[str, SignalSettings]
-
-SCENARIO = (*ECONOMY, "scenario")
-# The most scenarios that one task fans out to. Further ones get tasks of their own.
-SCENARIOS_PER_TASK = 32
+VARIANT = (*ECONOMY, "variant")
+# The most variants that one task fans out to. Further ones get tasks of their own.
+VARIANTS_PER_TASK = 32
 
 
 def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
@@ -43,99 +43,104 @@ def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
     return {row.scenario: SignalSettings(**{name: row[name] for name in names}) for row in usable.collect()}
 
 
-def rerun_rules(panel: DataFrame, scenarios: Scenarios) -> DataFrame:
-    """The panel once per scenario, with that scenario's features, labels, flags and stance."""
-    if not scenarios:
-        return rerun_rules(panel, {"": DEFAULT_SIGNALS}).where("false")
-    listed = sorted(scenarios.items())
-    groups = (listed[start : start + SCENARIOS_PER_TASK] for start in range(0, len(listed), SCENARIOS_PER_TASK))
-    return union_all(apply_rules(_fan_out(panel, group), SCENARIO) for group in groups)
-
-
-def sweep(panel: DataFrame, scenarios: Scenarios, periods: DataFrame) -> DataFrame:
-    """Per scenario and economy: episodes, defensive months, and the marked busts and shocks that they hit."""
-    stepped = derive(rerun_rules(panel, scenarios), previous=F.lag("stance").over(in_order(SCENARIO)))
-    summaries = stepped.groupBy(*SCENARIO).agg(
-        *named(
-            episodes="count_if(stance = 'reduce' and not (previous <=> 'reduce'))",
-            defensive="collect_list(case when stance = 'reduce' then month end)",
-        )
-    )
-    runs = materialize(summaries, "scenario-runs")
-
-    marked = periods.where("period_kind in ('bust', 'shock')")
-    defensive_months = runs.select(*SCENARIO, F.explode("defensive").alias("month"))
-    hit = interval_join(defensive_months, marked, ECONOMY, "month", "start_month", "end_month")
-    is_bust, is_shock = F.expr("period_kind = 'bust'"), F.expr("period_kind = 'shock'")
-    hits = (
-        hit.select(*SCENARIO, "period_id", "period_kind")
-        .distinct()
-        .groupBy(*SCENARIO)
-        .agg(*named(busts_caught=F.count_if(is_bust), shocks_fired=F.count_if(is_shock)))
-    )
-    totals = marked.groupBy(*ECONOMY).agg(*named(n_busts=F.count_if(is_bust), n_shocks=F.count_if(is_shock)))
-    counts = ["n_busts", "busts_caught", "n_shocks", "shocks_fired"]
-    return (
-        runs.join(totals, list(ECONOMY), "left")
-        .join(hits, list(SCENARIO), "left")
-        .fillna(0, counts)
-        .selectExpr("scenario", *ECONOMY, "episodes", "bigint(size(defensive)) as months_defensive", *counts)
-    )
+class RobustnessStudy:
+    """The signal rules, run on one panel under the default settings and under each named scenario.
 
+    Attributes:
+        months: Every month of every variant with its labels and flags. Variant 0 has the defaults.
+    """
 
-def label_changes(panel: DataFrame, scenarios: Scenarios, default: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
-    """Per scenario and cycle, how many months get another label than under the default settings."""
-    with_default = apply_rules(with_settings(panel, default)).select(
-        *panel.columns, *named({f"default_{cycle}": cycle for cycle in CYCLES})
-    )
-    changes = {cycle: f"count_if(not ({cycle} <=> default_{cycle}))" for cycle in CYCLES}
-    economies = rerun_rules(with_default, scenarios).groupBy(*SCENARIO).agg(*named(changes, months="count(*)"))
-    return (
-        stack_columns(economies, ["scenario", "months"], "cycle", "changed", list(CYCLES))
-        .groupBy("scenario", "cycle")
-        .agg(
+    def __init__(
+        self, panel: DataFrame, scenarios: Mapping[str, SignalSettings], default: SignalSettings = DEFAULT_SIGNALS
+    ):
+        self._names: dict[SignalSettings, list[str]] = {default: []}
+        for name, settings in sorted(scenarios.items()):
+            self._names.setdefault(settings, []).append(name)
+        groups = batched(enumerate(self._names), VARIANTS_PER_TASK)
+        self.months = union_all(apply_rules(_fan_out(panel, group), VARIANT) for group in groups)
+
+    def by_scenario(self, rows: DataFrame) -> DataFrame:
+        """Rows of variants, once for each ``scenario`` that has that variant's settings."""
+        names = _constant(list(self._names.values()), "array<array<string>>")
+        return rows.select(F.explode(F.get(names, "variant")).alias("scenario"), "*").drop("variant")
+
+    def sweep(self, periods: DataFrame) -> DataFrame:
+        """Per scenario and economy: episodes, defensive months, and the marked busts and shocks that they hit."""
+        stepped = derive(self.months, previous=F.lag("stance").over(in_order(VARIANT)))
+        summaries = stepped.groupBy(*VARIANT).agg(
             *named(
-                n_months="sum(months)",
-                n_changed="sum(changed)",
-                n_economies_changed="count_if(changed > 0)",
-                max_changed_share="max(changed / months)",
+                episodes="count_if(stance = 'reduce' and not (previous <=> 'reduce'))",
+                defensive="collect_list(case when stance = 'reduce' then month end)",
             )
         )
-    )
-
-
-def episodes_by_scenario(panel: DataFrame, scenarios: Scenarios, default: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
-    """Every scenario's episodes, each the ``same`` as one under the default settings, ``shifted`` or ``new``.
+        runs = materialize(summaries, "scenario-runs")
+
+        marked = periods.where("period_kind in ('bust', 'shock')")
+        busts, shocks = "count_if(period_kind = 'bust')", "count_if(period_kind = 'shock')"
+        totals = marked.groupBy(*ECONOMY).agg(*named(n_busts=busts, n_shocks=shocks))
+        defensive_months = runs.select(*VARIANT, *named(month="explode(defensive)"))
+        hits = (
+            interval_join(defensive_months, marked, ECONOMY, "month", "start_month", "end_month")
+            .select(*VARIANT, "period_id", "period_kind")
+            .distinct()
+            .groupBy(*VARIANT)
+            .agg(*named(busts_caught=busts, shocks_fired=shocks))
+        )
+        counts = ["n_busts", "busts_caught", "n_shocks", "shocks_fired"]
+        scored = runs.join(totals, list(ECONOMY), "left").join(hits, list(VARIANT), "left").fillna(0, counts)
+        return self.by_scenario(
+            scored.selectExpr(*VARIANT, "episodes", "bigint(size(defensive)) as months_defensive", *counts)
+        )
 
-    Each month carries the default episode that it belongs to, so no episodes have to be paired.
-    """
-    runs = mark_runs(apply_rules(with_settings(panel, default)), "stance", in_order(ECONOMY))
-    with_default = runs.select(
-        *panel.columns,
-        *named(
-            default_start="case when stance = 'reduce' then run_start end",
-            default_months=F.count("*").over(Window.partitionBy(*ECONOMY, "run_start")),
-        ),
-    )
-    versus_default = """case when every(default_start <=> run_start) and max(default_months) = count(*) then 'same'
-                             when count(default_start) > 0 then 'shifted'
-                             else 'new' end"""
-    return stance_episodes(rerun_rules(with_default, scenarios), SCENARIO, versus_default=versus_default).select(
-        "scenario", *ECONOMY, "start_month", "exit_month", "months", "spx_change_pct", "worst_drawdown_pct", "versus_default"
-    )
+    def label_changes(self) -> DataFrame:
+        """Per scenario and cycle, how many months get another label than under the default settings."""
+        default_first = so_far(in_order([*ECONOMY, "month"], "variant"))
+        compared = derive(self.months, usual=F.first(F.struct(*CYCLES)).over(default_first))
+        changes = {cycle: f"count_if(not ({cycle} <=> usual.{cycle}))" for cycle in CYCLES}
+        economies = compared.groupBy(*VARIANT).agg(*named(changes, months="count(*)"))
+        cycles = stack_columns(economies, ["variant", "months"], "cycle", "changed", list(CYCLES))
+        totals = named(
+            n_months="sum(months)",
+            n_changed="sum(changed)",
+            n_economies_changed="count_if(changed > 0)",
+            max_changed_share="max(changed / months)",
+        )
+        return self.by_scenario(cycles.groupBy("variant", "cycle").agg(*totals))
+
+    def episodes(self) -> DataFrame:
+        """Every scenario's episodes, each the ``same`` as one under the default settings, ``shifted`` or ``new``."""
+        episodes = derive(stance_episodes(self.months, VARIANT), until="add_months(start_month, int(months))")
+        # With the default episodes sorted in, an overlapping one is the last before or the first after.
+        order = Window.partitionBy(*ECONOMY).orderBy("start_month", "variant")
+        usual = "case when variant = 0 then struct(start_month, until) end"
+        neighboured = derive(
+            episodes,
+            earlier=carry_forward(usual, order),
+            later=carry_forward(usual, order.orderBy(F.desc("start_month"), F.desc("variant"))),
+        )
+        versus_default = """case when earlier = struct(start_month, until) then 'same'
+                                 when earlier.until > start_month or later.start_month < until then 'shifted'
+                                 else 'new' end"""
+        outcome = ("start_month", "exit_month", "months", "spx_change_pct", "worst_drawdown_pct")
+        return self.by_scenario(neighboured.select(*VARIANT, *outcome, *named(versus_default=versus_default)))
 
 
-def _fan_out(panel: DataFrame, scenarios: Sequence[tuple[str, SignalSettings]]) -> DataFrame:
-    """The panel per scenario. Each distinct window is looked back over once, before the rows multiply."""
+def _fan_out(panel: DataFrame, variants: Sequence[tuple[int, SignalSettings]]) -> DataFrame:
+    """The panel per variant. Each distinct window is looked back over once, before the rows multiply."""
     order = in_order(ECONOMY)
 
     def by_window(level: str) -> Column:
-        windows = sorted({getattr(settings, WINDOW_OF[level]) for _, settings in scenarios})
+        windows = sorted({getattr(settings, WINDOW_OF[level]) for _, settings in variants})
         return F.map_from_arrays(F.lit(windows), F.array(*(F.lag(level, months).over(order) for months in windows)))
 
-    listed = json.dumps([{"scenario": name, **asdict(settings)} for name, settings in scenarios])
-    variants = F.from_json(F.lit(listed), f"array<struct<{SCHEMAS['scenarios']}>>")
+    listed = [{"variant": number, **asdict(settings)} for number, settings in variants]
+    settings_table = _constant(listed, f"array<struct<variant int, {SCHEMAS['scenarios']}>>")
     looked_back = derive(panel, {f"{level}_by_window": by_window(level) for level in WINDOW_OF})
     own_windows = {f"{level}_before": f"{level}_by_window[{window}]" for level, window in WINDOW_OF.items()}
-    fanned = derive(looked_back.select("*", F.inline(variants)), own_windows)
+    fanned = derive(looked_back.select("*", F.inline(settings_table)).drop("scenario"), own_windows)
     return derive(fanned, features(["spr", *SEASON_AXES, *PHASE_AXES]))
+
+
+def _constant(value: list, data_type: str) -> Column:
+    """A nested value as one literal, which keeps the plan small however long the value is."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -178,6 +178,8 @@ def _files() -> list[dict]:
         landed("DGS10", FIRST_FETCH, good),
         manifest("DGS10", FIRST_FETCH, 61, sha256=digest.upper(), n_observations=4),
         manifest("DGS5", RUN_DATE, 0),
+        landed("DFF", RUN_DATE, description("DFF", title="Newer"), "series_meta.json.gz"),
+        landed("DFF", date(2025, 1, 1), description("DFF", title="Older", units="Percent"), "series_meta.json.gz"),
         landed("001", THIRD_FETCH, misfit),
         landed("001", THIRD_FETCH, '{"sha256": ', "manifest.json"),
         landed("GSPC", THIRD_FETCH, good, prefix="equities/symbol"),
@@ -224,6 +226,8 @@ def _responses() -> list[dict]:
 
 def _entries() -> list[dict]:
     formulas = ["WALCL - DFF + WALCL", "DFF - DFF", "001", "DFF + ABSENT", "DFF+DGS2", "DFF / DGS2", "DFF\n", "", None]
+    formulas += [" - ".join([*_MONEY, *_SLOW, *_RATES][:length]) for length in (4, 5, 16, 17)]
+    formulas += [" + ".join([*_RATES, "ABSENT"])]
     return [
         *(entry("series", 10 * n, series, freq="D", pillar="credit") for n, series in enumerate([*_RATES, *ODD_IDS])),
         entry("series", 1, "ICSA", "weekly", freq="W", pillar="Growth", title_display=' Spaced, "quoted"\n\\ title '),
@@ -293,6 +297,7 @@ def _rules() -> list[dict]:
 def _scenarios() -> list[dict]:
     changes = {
         "baseline": {},
+        "baseline again": {},
         "eager": {"phase_confirm": 0, "vulnerability_min": 0, "breakdown_min": 1, "recovery_min": 1, "memory_months": 1},
         "slow": {"phase_confirm": 4, "season_window": 13, "phase_window": 2, "season_gate": 0.0, "recovery_min": 4},
         'strict "one"': {"require_t1": True, "spread_source": "business_day", "memory_months": 1000},

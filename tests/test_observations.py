@@ -4,7 +4,7 @@ from datetime import date
 
 from macrotide.models.long_yield import estimate_missing
 from macrotide.plans.curves import TENORS
-from macrotide.plans.derived import formula_problems, formula_series
+from macrotide.plans.derived import formula_inputs, formula_problems, formula_series
 from macrotide.plans.warehouse import Warehouse
 from tests.inputs import SECOND_FETCH, bar, entry, record
 from tests.support import column, month, rows
@@ -39,7 +39,7 @@ def test_liquidity_series_share_a_calendar_and_configured_formulas_do_not(inputs
         ("WORLD_DOLLAR", january(3), 57),
         ("WORLD_DOLLAR", january(8), 57),
     ]
-    configured = (warehouse.observations, tables["series_entries"])
+    configured = (formula_inputs(warehouse.records, tables["series_entries"]), tables["series_entries"])
     assert rows(formula_series(*configured)) == [(1, "NET", january(2), 85), (1, "NET", january(8), 95)]
     assert rows(formula_problems(*configured)) == [
         (1, "RATIO", "invalid_formula", "WALCL / WTREGEN"),

@@ -70,7 +70,7 @@ def test_a_delivery_replaces_its_own_batches_whole_and_no_others(inputs, store):
     assert rows(RawFolder(store).files(), "file_text") == [("abroad",), ("early",), ('new\n"é"',)]
     assert rows(RawFolder(store).batch(1, "001", RUN_DATE), "file_text") == [('new\n"é"',)]
 
-    [packed] = Path(store.root).glob(f"raw/*/ingested_at={FIRST_FETCH}/*.json.gz")
+    [packed] = Path(store.root).glob("raw/*/ingested_month=2026-01-01/*.json.gz")
     assert json.loads(gzip.decompress(packed.read_bytes())).items() >= {"series_id": "001", "file_text": "early"}.items()
 
 
