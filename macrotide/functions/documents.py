@@ -33,9 +33,11 @@ def json_object(text: Expression, fields: str) -> Column:
     def body(parsed: Column) -> Column:
         return F.when(parsed["closed"], parsed["body"])
 
-    first_reading = F.from_json(framed, f"{frame}, misfit string", _STRICT_JSON)
-    second_reading = _once(F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>"), body)
-    return _once(first_reading, lambda parsed: F.when(F.isnull(parsed["misfit"]), body(parsed)).otherwise(second_reading))
+    def body_or_second_reading(parsed: Column) -> Column:
+        lenient = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
+        return F.when(F.isnull(parsed["misfit"]), body(parsed)).otherwise(_once(lenient, body))
+
+    return _once(F.from_json(framed, f"{frame}, misfit string", _STRICT_JSON), body_or_second_reading)
 
 
 def sorted_json(fields: Mapping[str, Expression]) -> Column:

@@ -16,7 +16,6 @@ from macrotide.session import concurrently
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.sources.inputs import Inputs
 from macrotide.sources.store import TableStore
-from macrotide.vocabulary import ECONOMY
 
 LOOKUP_TABLES = ("series_catalog", *RULE_FIELDS)
 _TEST_GROUPS = {"rule_tables": tuple(RULE_FIELDS), **{table: (table,) for table in ("observations", *MARTS)}}
@@ -79,7 +78,5 @@ class Build:
 
 def table_sizes(warehouse: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
     """The rows and the economies in each table."""
-    return union_all(
-        warehouse.table(name).selectExpr(f"'{name}' as table_name", "count(*) as n_rows", "count(distinct economy_id) as n_economies")
-        for name in tables
-    )
+    sizes = named(n_rows="count(*)", n_economies="count(distinct economy_id)")
+    return union_all(warehouse.table(name).agg(F.lit(name).alias("table_name"), *sizes) for name in tables)

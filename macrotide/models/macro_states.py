@@ -25,11 +25,15 @@ def cluster_months(regime: DataFrame) -> MacroStates:
 
     The search starts from the credit phases, so the clusters are at least as tight as those are.
     """
-    months = materialize(regime.select(*ECONOMY, "month", "season", "phase", *FEATURES).dropna(subset=FEATURES), "macro-states")
-    moments = {name: f"struct(avg({name}) as mean, if(min({name}) < max({name}), stddev_pop({name}), 0) as deviation)" for name in FEATURES}
+    complete = regime.select(*ECONOMY, "month", "season", "phase", *FEATURES).dropna(subset=FEATURES)
+    months = materialize(complete, "macro-states")
+    moments = {
+        name: f"struct(avg({name}) as mean, if(min({name}) < max({name}), stddev_pop({name}), 0) as deviation)"
+        for name in FEATURES
+    }
     scaling = months.agg(*named(moments)).first().asDict()
-    standardised = derive(
-        months, {name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in scaling.items()}
+    standardised = months.withColumns(
+        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()}
     )
 
     phases = CYCLES["phase"]

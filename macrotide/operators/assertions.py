@@ -39,7 +39,9 @@ def missing_months(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gaps.select(*keys, *named(month="add_months(month, -back)"))
 
 
-def forbidden_entries(monthly: DataFrame, keys: Sequence[str], column: str, state: str, after: Sequence[str]) -> DataFrame:
+def forbidden_entries(
+    monthly: DataFrame, keys: Sequence[str], column: str, state: str, after: Sequence[str]
+) -> DataFrame:
     """Months in ``state`` that do not directly follow one of the states in ``after``."""
     stepped = derive(monthly.select(*keys, "month", column), previous=F.lag(column).over(in_order(keys)))
     return stepped.where((F.col(column) == state) & (F.isnull("previous") | ~F.col("previous").isin(*after)))

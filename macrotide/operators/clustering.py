@@ -77,7 +77,7 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
 
 
 def _squared_distances(features: Sequence[str], centres: Centres) -> dict[int, Column]:
-    return {
-        cluster: F.expr(" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre, strict=True)))
-        for cluster, centre in centres.items()
-    }
+    def squares(centre: tuple[float, ...]) -> list[str]:
+        return [f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre, strict=True)]
+
+    return {cluster: F.expr(" + ".join(squares(centre))) for cluster, centre in centres.items()}

@@ -16,17 +16,21 @@ def robust_spread(df: DataFrame, keys: Sequence[str], median: Callable[[Column],
     calendar bounds, such as one series; ``distributed_median`` is for groups of any size.
     """
     centred = derive(df, med=median(F.col("value")).over(Window.partitionBy(*keys)))
-    return centred.groupBy(*keys).agg(
-        *named(n_values="count(value)", observed_max="max(value)", med="max(med)", mad=median(F.expr("abs(value - med)")))
-    )
+    mad = median(F.expr("abs(value - med)"))
+    summary = named(n_values="count(value)", observed_max="max(value)", med="max(med)", mad=mad)
+    return centred.groupBy(*keys).agg(*summary)
 
 
-def distributed_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+def distributed_median(
+    df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000, few_keys: bool = False
+) -> DataFrame:
     """The exact ``median`` of each key's non-null values, for groups too large for one task.
 
     A mergeable quantile sketch first brackets the middle of each group. A second pass counts the
     values on either side of the bracket and ranks only the distinct values inside it, which are at
     most ``6 / accuracy`` of the group. ``df`` is read twice, and its keys may not be null.
+
+    Set ``few_keys`` only if the keys come from a short fixed list. The brackets are then broadcast.
     """
     values = df.select(*keys, *named(_value=value)).where("_value is not null")
     margin = 2 / accuracy
@@ -36,7 +40,7 @@ def distributed_median(df: DataFrame, keys: Sequence[str], value: str, accuracy:
     # Each side of the bracket collapses into one bin, represented by its innermost value. In a
     # small group of even size, that value can be one of the middle two.
     binned = derive(
-        values.join(brackets, list(keys)),
+        values.join(F.broadcast(brackets) if few_keys else brackets, list(keys)),
         _side="case when _value < _bracket[0] then -1 when _value > _bracket[1] then 1 else 0 end",
     )
     bins = binned.groupBy(*keys, "_side", *named(_inside="case when _side = 0 then _value end")).agg(

@@ -42,9 +42,8 @@ def fill_months(monthly: DataFrame, keys: Sequence[str], start: date, through: s
         _previous=F.lag("_own").over(order),
         _last=F.max(F.expr(f"if({through}, _own, -1)")).over(throughout(order)),
     )
-    steps = derive(
-        neighboured, _step="explode(case when _own between 0 and _last then sequence(greatest(_previous + 1, 0), _own) end)"
-    )
+    gap_and_own = "sequence(greatest(_previous + 1, 0), _own)"
+    steps = derive(neighboured, _step=f"explode(case when _own between 0 and _last then {gap_and_own} end)")
     own_values = {name: f"case when _step = _own then {name} end" for name in values}
     return steps.select(*keys, *named(month=f"add_months({first_month}, _step)"), *named(own_values))
 
@@ -52,4 +51,5 @@ def fill_months(monthly: DataFrame, keys: Sequence[str], start: date, through: s
 def mark_month_gaps(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``months_skipped``: the months missing between a row and its key's previous one."""
     previous = derive(monthly, _previous=F.lag("month").over(in_order(keys)))
-    return derive(previous, months_skipped=F.greatest(months_apart("_previous", "month") - 1, F.lit(0))).drop("_previous")
+    skipped = F.greatest(months_apart("_previous", "month") - 1, F.lit(0))
+    return derive(previous, months_skipped=skipped).drop("_previous")

@@ -8,7 +8,17 @@ from macrotide.functions.text import blank_to_null
 from macrotide.operators.versions import keep_first
 from macrotide.vocabulary import CADENCES, CATALOG_LISTS, ECONOMY, EQUITIES, SERIES, STATISTICS, TARGET
 
-_CATALOG_COLUMNS = (*SERIES, "title_display", "pillar", "freq", "ingest", "role", "is_derived", "derived_from", "origin")
+_CATALOG_COLUMNS = (
+    *SERIES,
+    "title_display",
+    "pillar",
+    "freq",
+    "ingest",
+    "role",
+    "is_derived",
+    "derived_from",
+    "origin",
+)
 _FREE_TEXT = ("title_display", "pillar", "freq", "ingest", "derived_from", "origin")
 _FETCHED_LISTS = (*CATALOG_LISTS, EQUITIES)
 

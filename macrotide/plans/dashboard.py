@@ -49,6 +49,5 @@ def season_what_if(regime: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS
         d6_10=denoise("y10 + y10_move_bp / 100 - y10_3m_ago"),
     )
     outlook = derive(read_season(with_settings(moved, settings)), next_season="coalesce(season_reading, season)")
-    return outlook.selectExpr(
-        *ECONOMY, "month", "ff_move_bp", "y10_move_bp", "d6_ff", "d6_10", "next_season", "not (next_season <=> season) as changes"
-    )
+    changes = named(changes="not (next_season <=> season)")
+    return outlook.select(*ECONOMY, "month", "ff_move_bp", "y10_move_bp", "d6_ff", "d6_10", "next_season", *changes)

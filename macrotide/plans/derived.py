@@ -18,7 +18,7 @@ from macrotide.operators.sequences import carry_forward, in_order
 from macrotide.operators.versions import keep_first
 from macrotide.plans.facts import known_values
 from macrotide.plans.staging import current_values
-from macrotide.vocabulary import ECONOMY, OBSERVATION, SERIES
+from macrotide.vocabulary import ECONOMY, SERIES
 
 # The built-in liquidity series, as the weight of each input. No units are converted.
 LIQUIDITY = {
@@ -81,7 +81,8 @@ def formula_problems(values: DataFrame, entries: DataFrame) -> DataFrame:
 def _formulas(entries: DataFrame) -> DataFrame:
     """The first derived entry of each series, and whether its formula only adds and subtracts ids."""
     first = keep_first(entries.where("list_name = 'derived'"), SERIES, ["list_pos"])
-    return first.select(*SERIES, "formula", *named(is_valid=F.isnotnull("formula") & F.col("formula").rlike(_SUM_OF_IDS)))
+    is_valid = F.isnotnull("formula") & F.col("formula").rlike(_SUM_OF_IDS)
+    return first.select(*SERIES, "formula", is_valid.alias("is_valid"))
 
 
 def _terms(entries: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def change_table(observations: DataFrame, run_date: date) -> DataFrame:
     anchored = derive(values, latest_date=F.max("observation_date").over(Window.partitionBy(*SERIES)))
 
     def value_back(months: int) -> str:
-        return f"max_by(value, case when observation_date <= add_months(latest_date, -{months}) then observation_date end)"
+        early_enough = f"observation_date <= add_months(latest_date, -{months})"
+        return f"max_by(value, case when {early_enough} then observation_date end)"
 
     changes = {name: f"{value_back(0)} - {value_back(months)}" for name, months in _CHANGE_MONTHS.items()}
     return anchored.groupBy(*SERIES, "latest_date").agg(*named(latest_value=value_back(0)), *named(changes))

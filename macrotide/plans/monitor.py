@@ -49,28 +49,29 @@ def indicator_monitor(regime: DataFrame, indicator_rules: DataFrame) -> DataFram
         in_display_window="true",
     )
     return shown.select(
-        *ECONOMY,
-        *"month indicator monitor_group title unit value score flag_key flag_on".split(),
-        *"score_t1 score_t2 flag_threshold ref_lines clip in_display_window".split(),
+        *(*ECONOMY, "month", "indicator"),
+        *("monitor_group", "title", "unit"),
+        *("value", "score", "flag_key", "flag_on"),
+        *("score_t1", "score_t2", "flag_threshold", "ref_lines", "clip", "in_display_window"),
     )
 
 
 def monitor_caps(monitor: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
     """The axis cap of each clipped indicator in each displayed range, never below its threshold lines."""
     latest = F.max("month").over(Window.partitionBy(*ECONOMY))
-    clipped = derive(monitor.select(*ECONOMY, "month", "indicator", "value", "ref_lines", "clip"), latest=latest).where("clip = 1")
+    clipped = derive(monitor, latest=latest).where("clip = 1")
     ranges = {
         "all": F.col("month") >= timeline.display_start,
         "since2000": F.col("month") >= date(2000, 1, 1),
         "last10y": "month > add_months(latest, -120)",
     }
-    spreads = robust_spread(tag_matches(clipped, "range_key", ranges), [*ECONOMY, "range_key", "indicator", "ref_lines"])
+    ranged = tag_matches(clipped, "range_key", ranges)
+    spreads = robust_spread(ranged, [*ECONOMY, "range_key", "indicator", "ref_lines"])
     lines = derive(spreads, line=F.explode_outer(F.split("ref_lines", r"\|")))
     floored = lines.groupBy(*spreads.columns).agg(*named(max_ref=F.max(F.zeroifnull(read_number("line")))))
     capped = derive(floored, cap=F.greatest(denoise(_ROBUST_CAP), "max_ref"))
-    return capped.selectExpr(
-        *ECONOMY, "range_key", "indicator", "med", "mad", "observed_max", "max_ref", "cap", "observed_max > cap as is_clipped"
-    )
+    caps = capped.select(*ECONOMY, "range_key", "indicator", "med", "mad", "observed_max", "max_ref", "cap")
+    return derive(caps, is_clipped="observed_max > cap")
 
 
 def series_caps(observations: DataFrame) -> DataFrame:

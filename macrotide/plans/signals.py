@@ -36,7 +36,12 @@ _COUNTED_FLAGS = {"n_s": VULNERABILITY_FLAGS, "n_t": BREAKDOWN_FLAGS, "n_h": REC
 
 # The season by (rates rose, curve steepened), and the phase by (shares rose, credit spread widened).
 _SEASON_QUADRANTS = {(True, True): "spring", (True, False): "summer", (False, False): "autumn", (False, True): "winter"}
-_PHASE_QUADRANTS = {(True, False): "riskon", (True, True): "leverage", (False, True): "riskoff", (False, False): "repair"}
+_PHASE_QUADRANTS = {
+    (True, False): "riskon",
+    (True, True): "leverage",
+    (False, True): "riskoff",
+    (False, False): "repair",
+}
 
 FLAG_COLUMNS = tuple(flag_column(flag) for flag in FLAGS)
 # The panel columns that the mart passes on to dashboards.
@@ -84,7 +89,8 @@ def raise_flags(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
         for flag, condition in FLAG_CONDITIONS.items()
     }
     counts = {
-        name: " + ".join(f"int({flag_column(flag)} is true)" for flag in stage) for name, stage in _COUNTED_FLAGS.items()
+        name: " + ".join(f"int({flag_column(flag)} is true)" for flag in stage)
+        for name, stage in _COUNTED_FLAGS.items()
     }
     was_vulnerable = held_recently("n_s >= vulnerability_min", in_order(keys), month_number("month"), "memory_months")
     breaks_down = F.expr("n_t >= breakdown_min and (f_t1 or not require_t1)")

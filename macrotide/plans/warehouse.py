@@ -7,7 +7,20 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from macrotide.operators.reshaping import union_all
-from macrotide.plans import catalog, curves, derived, episodes, facts, levels, metadata, monitor, panel, rules, signals, staging
+from macrotide.plans import (
+    catalog,
+    curves,
+    derived,
+    episodes,
+    facts,
+    levels,
+    metadata,
+    monitor,
+    panel,
+    rules,
+    signals,
+    staging,
+)
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.sources.inputs import Inputs
 from macrotide.sources.store import TableStore

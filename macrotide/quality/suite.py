@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
-from macrotide.operators.assertions import any_null, any_unaccepted, forbidden_entries, missing_months, orphans, repeated_keys
+from macrotide.operators.assertions import (
+    any_null,
+    any_unaccepted,
+    forbidden_entries,
+    missing_months,
+    orphans,
+    repeated_keys,
+)
 from macrotide.operators.reshaping import tag_matches, union_all
 from macrotide.plans.curves import SNAPSHOT_MONTHS
 from macrotide.plans.rules import RULE_FIELDS, rules_for
@@ -112,7 +119,8 @@ def _unlabelled_months(regime: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Months with a state that its cycle's rule table does not list."""
     months = regime.select(*ECONOMY, "month", *CYCLES)
     for cycle, states in CYCLES.items():
-        listed = rules_for(warehouse.rule_table(f"{cycle}s"), states).select(*named({cycle: "key", f"{cycle}_listed": "true"}))
+        rules = rules_for(warehouse.rule_table(f"{cycle}s"), states)
+        listed = rules.selectExpr(f"key as {cycle}", f"true as {cycle}_listed")
         months = months.join(listed, cycle, "left")
     unlisted = " or ".join(f"({cycle} is not null and {cycle}_listed is null)" for cycle in CYCLES)
     return months.where(unlisted).select(*ECONOMY, "month", *CYCLES)

@@ -62,7 +62,8 @@ def check_expected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The first and last value of every configured series."""
     warehouse = warehouse_over(spark, data_dir)
-    return series.coverage(warehouse.fetch_targets, of_both_providers(warehouse.observations, warehouse.stage_prices), run_date)
+    current = of_both_providers(warehouse.observations, warehouse.stage_prices)
+    return series.coverage(warehouse.fetch_targets, current, run_date)
 
 
 def metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ def fresh_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_folder(spark, "query"))
 
 
-def build_table(spark: SparkSession, data_dir: str, table: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def build_table(
+    spark: SparkSession, data_dir: str, table: str, settings: SignalSettings = DEFAULT_SIGNALS
+) -> DataFrame:
     """Compute one of the warehouse's tables straight from the inputs, store it and return it as stored."""
     return Warehouse(inputs_in(spark, data_dir), settings, store=fresh_store(spark), stored=[table]).table(table)

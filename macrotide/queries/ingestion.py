@@ -27,16 +27,20 @@ def rule_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.publish_rule_tables(inputs_in(spark, data_dir)["rule_entries"], fresh_store(spark))["indicators"]
 
 
-def refresh_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, cadence: str | None = None) -> DataFrame:
+def refresh_plan(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, cadence: str | None = None
+) -> DataFrame:
     """A dry run: what each mode of the ingest would fetch or skip, and from which date."""
     options = RunOptions(run_date, cadence)
     inputs = inputs_in(spark, data_dir)
-    return ingestion.refresh_plan(catalog.fetch_targets(inputs["series_entries"]), inputs["landed_files"], options, MODES)
+    targets = catalog.fetch_targets(inputs["series_entries"])
+    return ingestion.refresh_plan(targets, inputs["landed_files"], options, MODES)
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the day's statistics responses with their manifests, and give the status of each target."""
-    return ingest.ingest_statistics(inputs_in(spark, data_dir), fresh_store(spark), RunOptions(run_date)).drop("failure")
+    report = ingest.ingest_statistics(inputs_in(spark, data_dir), fresh_store(spark), RunOptions(run_date))
+    return report.drop("failure")
 
 
 def ingest_equities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.queries.common import fresh_store, inputs_in
+from macrotide.streaming.job import StreamingJob
 from macrotide.streaming.landings import BatchCompleteness, LandedView
 from macrotide.streaming.observations import CurrentView, MonthlyMeans, RegimeRefresh, RevisionLog
 from macrotide.streaming.requests import FetchHealth
@@ -11,36 +12,39 @@ from macrotide.streaming.sources import replay
 
 def stream_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current view of all statistics, kept up to date while records arrive in any order."""
-    return CurrentView(fresh_store(spark)).catch_up(replay(inputs_in(spark, data_dir), "raw_observations"))
+    return _replayed(CurrentView, spark, data_dir)
 
 
 def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means and month-end values, corrected as revisions arrive."""
-    return MonthlyMeans(fresh_store(spark)).catch_up(replay(inputs_in(spark, data_dir), "raw_observations"))
+    return _replayed(MonthlyMeans, spark, data_dir)
 
 
 def stream_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of revised values, corrected as batches arrive out of order."""
-    return RevisionLog(fresh_store(spark)).catch_up(replay(inputs_in(spark, data_dir), "raw_observations"))
+    return _replayed(RevisionLog, spark, data_dir)
 
 
 def stream_regime_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's monthly labels, refreshed as statistics and prices arrive."""
-    inputs = inputs_in(spark, data_dir)
-    stream = RegimeRefresh.combine(replay(inputs, "raw_observations"), replay(inputs, "price_bars"))
-    return RegimeRefresh(fresh_store(spark)).catch_up(stream)
+    return _replayed(RegimeRefresh, spark, data_dir)
 
 
 def stream_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """A current view of both providers, folded from the documents as they land."""
-    return LandedView(fresh_store(spark)).catch_up(replay(inputs_in(spark, data_dir), "landed_files"))
+    return _replayed(LandedView, spark, data_dir)
 
 
 def stream_batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed response paired with its manifest, which exposes landings that stopped halfway."""
-    return BatchCompleteness(fresh_store(spark)).catch_up(replay(inputs_in(spark, data_dir), "landed_files"))
+    return _replayed(BatchCompleteness, spark, data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's attempts, retries and failures per ten minutes."""
-    return FetchHealth(fresh_store(spark)).catch_up(replay(inputs_in(spark, data_dir), "provider_responses"))
+    return _replayed(FetchHealth, spark, data_dir)
+
+
+def _replayed(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = inputs_in(spark, data_dir)
+    return job(fresh_store(spark)).catch_up(*(replay(inputs, table) for table in job.reads))

@@ -36,7 +36,8 @@ def published_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_vs_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rates and seasons would change if months took their last value instead of their mean."""
-    return conventions.mean_versus_month_end(warehouse_over(spark, data_dir).monthly_levels(conventions.MONTH_END_LEVELS))
+    levels = warehouse_over(spark, data_dir).monthly_levels(conventions.MONTH_END_LEVELS)
+    return conventions.mean_versus_month_end(levels)
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def market_declines(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_peak_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the credit spread peaked within three months of each market trough."""
     warehouse = warehouse_over(spark, data_dir)
-    return markets.spread_peak_timing(markets.declines(warehouse.stage_prices), warehouse.monthly_levels(levels_named("baa")))
+    spreads = warehouse.monthly_levels(levels_named("baa"))
+    return markets.spread_peak_timing(markets.declines(warehouse.stage_prices), spreads)
 
 
 def composite_score_at_turns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,9 @@ def stance_real_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return real_time.calls_in_hindsight(inputs["raw_observations"], inputs["price_bars"])
 
 
-def revision_age_profile(spark: SparkSession, data_dir: str, lookback_months: int = RunOptions.lookback_months) -> DataFrame:
+def revision_age_profile(
+    spark: SparkSession, data_dir: str, lookback_months: int = RunOptions.lookback_months
+) -> DataFrame:
     """How often values change by their age at refetch."""
     return fetching.revision_age_profile(fetched_values(warehouse_over(spark, data_dir).records), lookback_months)
 

@@ -11,14 +11,13 @@ Jobs see the folder as a table of files: ``economy_id, file_path, modified_at, f
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import Expression, derive, named
 from macrotide.functions.months import month_of
 from macrotide.functions.text import read_date
-from macrotide.operators.reshaping import stack_columns, union_all
-from macrotide.session import small_table
+from macrotide.operators.reshaping import stack_columns
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.sources.store import TableStore, Version
 from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS
@@ -55,25 +54,17 @@ def series_landed_on(files: DataFrame, day: date) -> DataFrame:
     """Each economy, provider and series that has any file, of whatever kind, in its folder for a day."""
     folder = rf"(?s)\A(?:{_ANY_PREFIX})(.*?)/ingested_at={day.isoformat()}/"
     landed = files.where(F.col("file_path").rlike(folder))
-    return landed.select(*ECONOMY, *named(provider=_PROVIDER, series_id=F.regexp_extract("file_path", folder, 1))).distinct()
+    series = named(provider=_PROVIDER, series_id=F.regexp_extract("file_path", folder, 1))
+    return landed.select(*ECONOMY, *series).distinct()
 
 
 def batch_files(batches: DataFrame, provider: str, texts: Mapping[str, Expression]) -> DataFrame:
     """The files of each batch, given the text for each file name. Batches need a ``retrieved_at``."""
     files = stack_columns(batches, [*BATCH, "retrieved_at"], "file_name", "file_text", texts)
-    path = F.concat(F.lit(_SERIES_PREFIXES[provider]), F.expr("series_id || '/ingested_at=' || ingested_at || '/' || file_name"))
+    path = f"concat('{_SERIES_PREFIXES[provider]}', series_id, '/ingested_at=', ingested_at, '/', file_name)"
     return derive(files, file_path=path, modified_at="retrieved_at").select(*FILE_COLUMNS)
 
 
-def overlay(*layers: DataFrame) -> DataFrame:
-    """Combine tables of files. A folder in a later layer replaces the same folder in earlier ones."""
-    if len(layers) == 1:
-        return layers[0].select(*FILE_COLUMNS)
-    stacked = union_all(layer.select(*FILE_COLUMNS, F.lit(depth).alias("depth")) for depth, layer in enumerate(layers))
-    top = F.max("depth").over(Window.partitionBy(*ECONOMY, F.coalesce("folder", "file_path")))
-    return derive(locate(stacked), top=top).where("depth = top").select(*FILE_COLUMNS)
-
-
 def scan_tree(spark: SparkSession, root: str, economy_id: int) -> DataFrame:
     """The files of one economy's raw folder that is laid out with one file per document."""
     files = spark.read.text(str(root), wholetext=True, recursiveFileLookup=True)
@@ -101,31 +92,44 @@ class RawFolder:
     _TABLE = "raw"
     # One task has to read a gzipped file whole, so no file may grow very large.
     _DOCUMENTS_PER_FILE = 10_000
-    _SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date, ingested_month date"
+    _SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date"
 
     def __init__(self, store: TableStore):
         self._store = store
 
     def land(self, files: DataFrame) -> DataFrame:
         """Add a delivery, and return its files as stored."""
-        lines = locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at", *named(ingested_month=month_of("ingested_at")))
-        writer = lines.write.format("json").partitionBy("ingested_month")
-        writer.options(compression="gzip", maxRecordsPerFile=self._DOCUMENTS_PER_FILE)
-        return self._read(self._store.commit(self._TABLE, writer)).select(*FILE_COLUMNS)
+        lines = locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at")
+        writer = derive(lines, ingested_month=month_of("ingested_at")).write.format("json")
+        writer.partitionBy("ingested_month").options(compression="gzip", maxRecordsPerFile=self._DOCUMENTS_PER_FILE)
+        return self._scan([self._store.commit(self._TABLE, writer)]).select(*FILE_COLUMNS)
 
     def files(self, earlier: DataFrame | None = None) -> DataFrame:
         """The current files, laid over the ``earlier`` ones that reached the folder another way."""
-        return self._current(F.lit(True), [] if earlier is None else [earlier])
+        deliveries = self._store.versions(self._TABLE)
+        if earlier is None:
+            return _newest_delivery(self._scan(deliveries))
+        if not deliveries:
+            return earlier
+        both = derive(earlier, delivery="0").unionByName(self._scan(deliveries), allowMissingColumns=True)
+        return _newest_delivery(both)
 
     def batch(self, economy_id: int, series_id: str, ingested_at: date) -> DataFrame:
         """The current files of one batch. Only the directories of its month are read."""
-        in_month = F.col("ingested_month") == ingested_at.replace(day=1)
+        lines = self._scan(self._store.versions(self._TABLE), f"ingested_month={ingested_at:%Y-%m}")
         of_series = (F.col("economy_id") == economy_id) & (F.col("series_id") == series_id)
-        return self._current(in_month & of_series & (F.col("ingested_at") == ingested_at), [])
+        return _newest_delivery(lines.where(of_series & (F.col("ingested_at") == ingested_at)))
+
+    def _scan(self, deliveries: list[Version], directory: str = "") -> DataFrame:
+        """The packed lines with the number of their ``delivery``, in one scan however many there are."""
+        reader = self._store.spark.read.schema(self._SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
+        lines = reader.json([delivery.folder for delivery in deliveries])
+        path = F.col("_metadata.file_path")
+        number = F.regexp_extract(path, r"/v(\d+)-[^/]+/[^/]+/[^/]+\z", 1).cast("int")
+        return derive(lines.where(path.contains(directory)), delivery=number)
 
-    def _current(self, wanted: Column, earlier: list[DataFrame]) -> DataFrame:
-        layers = earlier + [self._read(delivery).where(wanted) for delivery in self._store.versions(self._TABLE)]
-        return overlay(*layers) if layers else small_table(self._store.spark, [], SCHEMAS["landed_files"])
 
-    def _read(self, delivery: Version) -> DataFrame:
-        return self._store.spark.read.schema(self._SCHEMA).json(delivery.folder, mode="FAILFAST")
+def _newest_delivery(files: DataFrame) -> DataFrame:
+    """Each folder's files from the last delivery that held any."""
+    newest = F.max("delivery").over(Window.partitionBy(*ECONOMY, F.coalesce("folder", "file_path")))
+    return derive(locate(files), newest=newest).where("delivery = newest").select(*FILE_COLUMNS)

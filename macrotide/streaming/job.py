@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from macrotide.operators.reshaping import union_all
 from macrotide.sources.store import TableStore
 
 
@@ -14,16 +15,21 @@ class StreamingJob(ABC):
     No job sets a watermark: a revision may concern a date decades back, and nothing is too late.
     The stream's progress is saved beside the job's tables, so a job that is started again on the same
     store resumes where it stopped.
+
+    Attributes:
+        name: The job's folder under ``streams/`` in the store.
+        reads: The input tables whose streams the job takes, in order.
     """
 
     name: str
+    reads: tuple[str, ...]
 
     def __init__(self, store: TableStore):
         self.store = TableStore(store.spark, f"{store.root}/streams/{self.name}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work. Its new and updated rows form the increments."""
-        return stream
+        return union_all(streams)
 
     @abstractmethod
     def apply(self, rows: DataFrame, increment: int) -> None:
@@ -33,12 +39,12 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last increment."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start following the stream with a Spark trigger, such as ``processingTime="5 minutes"``."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start following the streams with a Spark trigger, such as ``processingTime="5 minutes"``."""
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
         return writer.option("checkpointLocation", f"{self.store.root}/progress").trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
         return self.result()

@@ -21,6 +21,7 @@ class LandedView(StreamingJob):
     """
 
     name = "landed_view"
+    reads = ("landed_files",)
 
     def __init__(self, store: TableStore):
         super().__init__(store)
@@ -50,6 +51,7 @@ class BatchCompleteness(StreamingJob):
     """Whether each landed folder got both its response and its manifest, within an hour of each other."""
 
     name = "batch_completeness"
+    reads = ("landed_files",)
     _KEY = (*ECONOMY, "folder")
 
     def __init__(self, store: TableStore):

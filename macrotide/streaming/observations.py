@@ -32,6 +32,7 @@ class CurrentView(StreamingJob):
     """The current record of each series and date. Records without a readable date are quarantined."""
 
     name = "current_view"
+    reads = ("raw_observations",)
 
     def __init__(self, store: TableStore):
         super().__init__(store)
@@ -62,6 +63,7 @@ class MonthlyMeans(StreamingJob):
     """
 
     name = "monthly_means"
+    reads = ("raw_observations",)
 
     def __init__(self, store: TableStore):
         super().__init__(store)
@@ -92,6 +94,7 @@ class RevisionLog(StreamingJob):
     """
 
     name = "revision_log"
+    reads = ("raw_observations",)
     _KEY = (*OBSERVATION, "revised_at")
 
     def __init__(self, store: TableStore):
@@ -119,13 +122,14 @@ class RevisionLog(StreamingJob):
 
 
 class RegimeRefresh(StreamingJob):
-    """Each economy's monthly labels, from the two streams that ``combine`` puts together.
+    """Each economy's monthly labels, from the streams of statistics and of prices.
 
     One revised value can change every later month, so the economies that an increment touches are
     labelled afresh. Their calendars only ever grow, so no stored month has to be deleted.
     """
 
     name = "regime_refresh"
+    reads = ("raw_observations", "price_bars")
 
     def __init__(self, store: TableStore, settings: SignalSettings = DEFAULT_SIGNALS):
         super().__init__(store)
@@ -144,8 +148,7 @@ class RegimeRefresh(StreamingJob):
             greatest_wins([*ECONOMY, "month"]),
         )
 
-    @staticmethod
-    def combine(raw: DataFrame, bars: DataFrame) -> DataFrame:
+    def prepare(self, raw: DataFrame, bars: DataFrame) -> DataFrame:
         """One stream of both providers' records, so that a single saved progress covers them."""
         return staging.of_both_providers(staging.typed_records(raw).drop("realtime_end"), staging.closing_bars(bars))
 
@@ -177,4 +180,5 @@ def _spans_of(increment: DataFrame, time: Column) -> Transform:
     A fetch covers one stretch of dates, so one row per series describes an increment closely.
     """
     spans = increment.groupBy(*SERIES).agg(*named(first=F.min(time), last=F.max(time)))
-    return lambda stored: stored.join(spans, list(SERIES)).where(time.between(F.col("first"), F.col("last"))).drop("first", "last")
+    within = time.between(F.col("first"), F.col("last"))
+    return lambda stored: stored.join(spans, list(SERIES)).where(within).drop("first", "last")

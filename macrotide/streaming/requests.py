@@ -26,6 +26,7 @@ class FetchHealth(StreamingJob):
     """
 
     name = "fetch_health"
+    reads = ("provider_responses",)
 
     def __init__(self, store: TableStore):
         super().__init__(store)
@@ -33,7 +34,8 @@ class FetchHealth(StreamingJob):
         self.windows = IncrementalTable(self.store, "windows", schema, greatest_wins(["window_start"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = stream.select("response_id", "requested_at", "attempt", "http_status").dropDuplicates(["response_id"])
+        logged = stream.select("response_id", "requested_at", "attempt", "http_status")
+        requests = logged.dropDuplicates(["response_id"])
         counts = requests.groupBy(F.window("requested_at", "10 minutes")).agg(*named(_COUNTS))
         return derive(counts, window_start="window.start")
 

@@ -64,7 +64,8 @@ class IncrementalTable:
         """The latest snapshot, if there is one, and the changes that it does not hold yet."""
         snapshot = self.store.versions(f"{self.name}/snapshots")[-1:]
         covered = snapshot[0].number if snapshot else -1
-        return snapshot, [version for version in self.store.versions(f"{self.name}/changes") if version.number > covered]
+        changes = self.store.versions(f"{self.name}/changes")
+        return snapshot, [version for version in changes if version.number > covered]
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         return self.store.spark.read.schema(self._stored_schema()).parquet(*(version.folder for version in versions))

@@ -17,7 +17,10 @@ POLICY_STEP = 0.25
 
 # The monthly levels that each comparison takes.
 SPREAD_LEVELS = levels_named("ff", "ff_bd", "y10") | {"published": Level(PUBLISHED_SPREAD)}
-MONTH_END_LEVELS = levels_named("ff", "y10") | {"ff_end": Level("DFF", month_end=True), "y10_end": Level("DGS10", month_end=True)}
+MONTH_END_LEVELS = levels_named("ff", "y10") | {
+    "ff_end": Level("DFF", month_end=True),
+    "y10_end": Level("DGS10", month_end=True),
+}
 
 
 def compare_spreads(levels: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def transitions(regime: DataFrame) -> DataFrame:
         .agg(*named(n="count(*)"))
     )
     steps = F.pmod(state_index("to_state") - state_index("from_state"), F.lit(len(_DIRECTIONS)))
-    direction = F.when(F.expr("cycle = 'stance' and from_state <> to_state"), "switch").otherwise(F.get(F.lit(list(_DIRECTIONS)), steps))
+    around = F.get(F.lit(list(_DIRECTIONS)), steps)
+    direction = F.when(F.expr("cycle = 'stance' and from_state <> to_state"), "switch").otherwise(around)
     return counts.select(*ECONOMY, "cycle", "from_state", "to_state", *named(direction=direction), "n")
 
 
@@ -76,8 +77,9 @@ def episode_entries(regime: DataFrame, periods: DataFrame) -> DataFrame:
 
     episode = [*ECONOMY, "start_month"]
     steps = episodes.select(*episode, *named(step="explode(sequence(0, int(months) - 1))"))
-    busts = periods.where("period_kind = 'bust'").select(*ECONOMY, *named(bust_start="start_month", bust_end="end_month"))
-    during_bust = interval_join(derive(steps, month="add_months(start_month, step)"), busts, ECONOMY, "month", "bust_start", "bust_end")
+    months = derive(steps, month="add_months(start_month, step)")
+    busts = periods.where("period_kind = 'bust'").select(*ECONOMY, *named(bust_start="start_month"), "end_month")
+    during_bust = interval_join(months, busts, ECONOMY, "month", "bust_start", "end_month")
     return episodes.join(during_bust.select(*episode, *named(in_bust="true")).distinct(), episode, "left").select(
         *episode,
         "months",
@@ -96,7 +98,9 @@ def recession_leads(regime: DataFrame) -> DataFrame:
     order = in_order(ECONOMY)
     starts = derive(regime, clock=month_number("month"), is_start=(F.col("rec") == 1) & (F.lag("rec").over(order) == 0))
     warning_time = order.rowsBetween(-WARNING_MONTHS_BEFORE, WARNING_MONTHS_AFTER)
-    first_warnings = {flag: F.min(F.when(F.col(column), F.col("clock"))).over(warning_time) for flag, column in flags.items()}
+    first_warnings = {
+        flag: F.min(F.when(F.col(column), F.col("clock"))).over(warning_time) for flag, column in flags.items()
+    }
     months = derive(
         starts,
         {f"lead_{flag}": F.when(F.col("is_start"), F.col("clock") - first) for flag, first in first_warnings.items()},
@@ -110,4 +114,5 @@ def recession_leads(regime: DataFrame) -> DataFrame:
                          count_if({column} and near_start is not true) as n_months_false)"""
         for flag, column in flags.items()
     }
-    return stack_columns(months.agg(*named(records)), [], "flag_key", "record", list(flags)).select("flag_key", "record.*")
+    by_flag = stack_columns(months.agg(*named(records)), [], "flag_key", "record", list(flags))
+    return by_flag.select("flag_key", "record.*")

@@ -61,8 +61,13 @@ def raw_volume(raw: DataFrame) -> DataFrame:
     total = months.agg(
         *named(records="coalesce(sum(records), 0)", series="hll_union_agg(series)", points="hll_union_agg(points)")
     )
-    periods = derive(months, period="date_format(month, 'yyyy-MM')").drop("month").unionByName(derive(total, period="'all'"))
+    labelled = derive(months, period="date_format(month, 'yyyy-MM')").drop("month")
+    periods = labelled.unionByName(derive(total, period="'all'"))
     return periods.select(
         "period",
-        *named(n_records="records", approx_series="hll_sketch_estimate(series)", approx_points="hll_sketch_estimate(points)"),
+        *named(
+            n_records="records",
+            approx_series="hll_sketch_estimate(series)",
+            approx_points="hll_sketch_estimate(points)",
+        ),
     )

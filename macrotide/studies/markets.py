@@ -82,7 +82,12 @@ def composite_at_turns(market_declines: DataFrame, monitor: DataFrame) -> DataFr
         .agg(*named(n_scores="int(count(score))", total="int(sum(score))"))
     )
     peak, trough = month_of("peak_date"), month_of("trough_date")
-    months = {"before_peak": F.add_months(peak, -6), "peak": peak, "trough": trough, "after_trough": F.add_months(trough, 6)}
+    months = {
+        "before_peak": F.add_months(peak, -6),
+        "peak": peak,
+        "trough": trough,
+        "after_trough": F.add_months(trough, 6),
+    }
     moments = stack_columns(_of_main_index(market_declines), [*ECONOMY, "peak_date"], "moment", "month", months)
     composite = F.when(F.col("n_scores") == len(CORE_INDICATORS), F.col("total"))
     return moments.join(scores, [*ECONOMY, "month"], "left").select(
@@ -96,15 +101,17 @@ def returns_by_state(regime: DataFrame) -> DataFrame:
     ahead = {f"return_{months}": percent_change(F.lead("spx", months).over(order), "spx") for months in RETURN_HORIZONS}
     months = materialize(regime.select(*CYCLES, *named(ahead)), "forward-returns")
 
-    by_horizon = stack_columns(months, list(CYCLES), "horizon_months", "pct", dict(zip(RETURN_HORIZONS, ahead, strict=True)))
-    by_state = stack_columns(by_horizon.where("pct is not null"), ["horizon_months", "pct"], "cycle", "state", list(CYCLES))
+    horizons = dict(zip(RETURN_HORIZONS, ahead, strict=True))
+    by_horizon = stack_columns(months, list(CYCLES), "horizon_months", "pct", horizons).where("pct is not null")
+    by_state = stack_columns(by_horizon, ["horizon_months", "pct"], "cycle", "state", list(CYCLES))
     returns = by_state.where("state is not null")
 
     grain = ["cycle", "state", "horizon_months"]
     summary = returns.groupBy(*grain).agg(
         *named(n="count(*)", mean_pct="avg(pct)", worst_pct="min(pct)", loss_share="count_if(pct < 0) / count(*)")
     )
-    return summary.join(distributed_median(returns, grain, "pct"), grain).selectExpr(
+    # Twelve states and three horizons make at most 36 groups, each of which grows with the economies.
+    return summary.join(distributed_median(returns, grain, "pct", few_keys=True), grain).selectExpr(
         *grain, "n", "mean_pct", "median as median_pct", "worst_pct", "loss_share"
     )
 

@@ -75,7 +75,8 @@ def calls_in_hindsight(raw: DataFrame, bars: DataFrame, settings: SignalSettings
 
 def _month_end_winners(records: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """Each date's winning record among those fetched in one month, ``known_from`` that month's end."""
-    return keep_greatest(derive(records, known_from=F.last_day("ingested_at")), [*OBSERVATION, "known_from"], precedence)
+    dated = derive(records, known_from=F.last_day("ingested_at"))
+    return keep_greatest(dated, [*OBSERVATION, "known_from"], precedence)
 
 
 def _with_validity(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,4 +86,5 @@ def _with_validity(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _known_at(versions: DataFrame, days: Column) -> DataFrame:
     """Each version once for each of the ``days``, as ``as_of``, on which it was the known one."""
     repeated = versions.withColumn("as_of", F.explode(days))
-    return repeated.where("known_from <= as_of and (superseded_at <= as_of) is not true").drop("known_from", "superseded_at")
+    known = repeated.where("known_from <= as_of and (superseded_at <= as_of) is not true")
+    return known.drop("known_from", "superseded_at")

@@ -28,6 +28,8 @@ from macrotide.vocabulary import CYCLES, ECONOMY
 VARIANT = (*ECONOMY, "variant")
 # The most variants that one task fans out to. Further ones get tasks of their own.
 VARIANTS_PER_TASK = 32
+# Settings become part of the plan, so a longer list than this has to be studied in parts.
+MAX_SCENARIOS = 10_000
 
 
 def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
@@ -39,8 +41,11 @@ def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
         table.where("least(season_window, phase_window, memory_months) >= 1"),
         spread_source="if(spread_source = 'business_day', spread_source, 'mean_7day')",
     )
+    rows = usable.take(MAX_SCENARIOS + 1)
+    if len(rows) > MAX_SCENARIOS:
+        raise ValueError(f"more than {MAX_SCENARIOS} scenarios; study them in parts")
     names = [field.name for field in fields(SignalSettings)]
-    return {row.scenario: SignalSettings(**{name: row[name] for name in names}) for row in usable.collect()}
+    return {row.scenario: SignalSettings(**{name: row[name] for name in names}) for row in rows}
 
 
 class RobustnessStudy:

@@ -29,9 +29,27 @@ from tests.inputs import (
 )
 from tests.support import month
 
-BAD_DATES = [None, "", "2024-1-05", " 2024-01-05", "2024-01-05 ", "2024-01-5T", "2025-02-30", "20245-1-11", "２０２４-01-05"]
+BAD_DATES = [
+    None,
+    "",
+    "2024-1-05",
+    " 2024-01-05",
+    "2024-01-05 ",
+    "2024-01-5T",
+    "2025-02-30",
+    "20245-1-11",
+    "２０２４-01-05",
+]
 ODD_VALUES = [None, "", ".", " . ", " 1.5 ", "+1.5e0", "-.5", "5.", "1e999", "NaN", "1d", "0x1p3", "\t1", "1\n", "1,5"]
-BROKEN_JSON = ["", "null", "[]", "<html>Back soon</html>", '{"count": 1, "observations": [{"date": "2026-01-01"}', "{} x", "{}}"]
+BROKEN_JSON = [
+    "",
+    "null",
+    "[]",
+    "<html>Back soon</html>",
+    '{"count": 1, "observations": [{"date": "2026-01-01"}',
+    "{} x",
+    "{}}",
+]
 ODD_IDS = ["001", "dff", "DFF ", 'a,"b"\n\\c', "Ünï %2F=", "GSPC", "NET_LIQUIDITY"]
 
 _RATES = ["DFF", "DGS3MO", "DGS2", "DGS5", "DGS10", "DGS30", "T10YFF", "BAA10Y"]
@@ -44,7 +62,11 @@ def awkward_tables() -> dict[str, list[dict]]:
     """All input tables. Economies 1 to 3 have histories, 4 to 7 are degenerate and 8 is small and clean."""
     rng = random.Random(7)
     records, bars = [], []
-    for economy, start, n_months in [(1, date(1984, 10, 1), 110), (2, date(2004, 1, 1), 130), (3, date(2022, 6, 1), 52)]:
+    for economy, start, n_months in [
+        (1, date(1984, 10, 1), 110),
+        (2, date(2004, 1, 1), 130),
+        (3, date(2022, 6, 1), 52),
+    ]:
         records += _history(rng, economy, start, n_months)
         bars += _prices(rng, economy, start, n_months)
     records += _odd_records()
@@ -102,9 +124,14 @@ def _prices(rng: random.Random, economy: int, start: date, n_months: int) -> lis
 def _odd_records() -> list[dict]:
     records = [record("JUNK", text, 1) for text in BAD_DATES * 2]
     records += [record("JUNK", month(number), text) for number, text in enumerate(ODD_VALUES)]
-    records += [record("TIES", "2020-01-01", n, realtime_start=text, realtime_end=None) for n, text in enumerate(BAD_DATES)]
+    records += [
+        record("TIES", "2020-01-01", n, realtime_start=text, realtime_end=None) for n, text in enumerate(BAD_DATES)
+    ]
     records += [record(series, day, -2.5) for series in ODD_IDS for day in ("1990-01-01", "1990-03-09", "2030-01-01")]
-    records += [record("LEAP", day, n) for n, day in enumerate(["2023-02-28", "2023-03-01", "2024-02-29", "2024-03-31", "2025-02-28"])]
+    records += [
+        record("LEAP", day, n)
+        for n, day in enumerate(["2023-02-28", "2023-03-01", "2024-02-29", "2024-03-31", "2025-02-28"])
+    ]
     return records + [
         record("TIES", "2020-02-01", "1.5", realtime_end="2025-01-01"),
         record("TIES", "2020-02-01", "1.50", realtime_end="9999-12-31"),
@@ -128,7 +155,9 @@ def _odd_bars() -> list[dict]:
 
 
 def _metadata() -> list[dict]:
-    two = json.dumps({"seriess": [{"title": "No id"}, None, 3, {"id": "DGS2", "title": "First"}, {"id": "DGS2", "title": "Second"}]})
+    two = json.dumps(
+        {"seriess": [{"title": "No id"}, None, 3, {"id": "DGS2", "title": "First"}, {"id": "DGS2", "title": "Second"}]}
+    )
     documents = [
         ("DFF", FIRST_FETCH, description("DFF", title="Rate", units="Percent", observation_start="1984-10-01")),
         ("DFF", SECOND_FETCH, description("DFF", title="Rate ", frequency_short="NA", observation_end="soon")),
@@ -140,7 +169,9 @@ def _metadata() -> list[dict]:
         ("C", FIRST_FETCH, '{"seriess": {"id": "C"}}'),
         *((f"BROKEN{number}", THIRD_FETCH, text) for number, text in enumerate(BROKEN_JSON)),
     ]
-    return [{"economy_id": 1, "series_id": series, "ingested_at": day, "payload": text} for series, day, text in documents]
+    return [
+        {"economy_id": 1, "series_id": series, "ingested_at": day, "payload": text} for series, day, text in documents
+    ]
 
 
 def _manifests(rng: random.Random, records: list[dict]) -> list[dict]:
@@ -238,7 +269,10 @@ def _entries() -> list[dict]:
         entry("context", 1, "ICSA", "daily"),
         entry("context", 2, "JUNK", "daily "),
         entry("context", 3, "", None),
-        *(entry("derived", n, f"F{n}", "weekly", formula=text, inputs=["WALCL", None, "DFF"]) for n, text in enumerate(formulas)),
+        *(
+            entry("derived", n, f"F{n}", "weekly", formula=text, inputs=["WALCL", None, "DFF"])
+            for n, text in enumerate(formulas)
+        ),
         entry("derived", 20, "F0", "daily", formula="DGS2", inputs=["WTREGEN", "WALCL"], title_display="Again"),
         entry("derived", 21, "BARE", inputs=[]),
         entry("equities", 0, "GSPC", "weekly", symbol="^SLOW", price_source="other"),
@@ -282,7 +316,9 @@ def _rules() -> list[dict]:
         "unlisted": {"clip": True},
     }
     entries = [("indicators", key, json.dumps(fields)) for key, fields in indicators.items()]
-    entries += [(f"{cycle}s", key, json.dumps({"label": key.title()})) for cycle in ("phase", "stance") for key in CYCLES[cycle]]
+    entries += [
+        (f"{cycle}s", key, json.dumps({"label": key.title()})) for cycle in ("phase", "stance") for key in CYCLES[cycle]
+    ]
     entries += [
         ("indicators", "sahm", '{"unit": "k", "clip": true'),
         ("seasons", "spring", '{"label": ""}'),
@@ -298,7 +334,13 @@ def _scenarios() -> list[dict]:
     changes = {
         "baseline": {},
         "baseline again": {},
-        "eager": {"phase_confirm": 0, "vulnerability_min": 0, "breakdown_min": 1, "recovery_min": 1, "memory_months": 1},
+        "eager": {
+            "phase_confirm": 0,
+            "vulnerability_min": 0,
+            "breakdown_min": 1,
+            "recovery_min": 1,
+            "memory_months": 1,
+        },
         "slow": {"phase_confirm": 4, "season_window": 13, "phase_window": 2, "season_gate": 0.0, "recovery_min": 4},
         'strict "one"': {"require_t1": True, "spread_source": "business_day", "memory_months": 1000},
         "unknown source": {"spread_source": "other", "season_window": 5000},

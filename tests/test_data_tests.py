@@ -24,7 +24,9 @@ def test_every_data_test_finds_its_fault_and_spares_the_other_economy(frame):
         "indicator_monitor": frame(
             "economy_id bigint, month date, indicator string, value double, score int", [(1, month(0), "baa", 1.0, 1)]
         ),
-        "monitor_caps": frame("economy_id bigint, range_key string, cap double, max_ref double", [(1, "all", 0.25, 0.5)]),
+        "monitor_caps": frame(
+            "economy_id bigint, range_key string, cap double, max_ref double", [(1, "all", 0.25, 0.5)]
+        ),
         "stances": frame("key string", [("normal",), ("restore",)]),
         "flags": frame("key string, stage string", [("S1", "vulnerability"), ("S1", "later")]),
     }

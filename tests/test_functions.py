@@ -46,7 +46,20 @@ def test_numbers_are_read_only_as_finite_decimal_numerals(evaluate):
         return float(text) if numeral and math.isfinite(float(text)) else None
 
     texts = ["".join(letters) for length in range(5) for letters in itertools.product("07.e+- \tdf", repeat=length)]
-    texts += ["0x1p3", "0X1.8P1", "NaN", "-Infinity", "inf", "1e999", "9" * 400, "1_0", "١", "\x001", "1\x7f", "-1.25E+2"]
+    texts += [
+        "0x1p3",
+        "0X1.8P1",
+        "NaN",
+        "-Infinity",
+        "inf",
+        "1e999",
+        "9" * 400,
+        "1_0",
+        "١",
+        "\x001",
+        "1\x7f",
+        "-1.25E+2",
+    ]
     assert evaluate(read_number("text"), "text string", texts) == [strictly(text) for text in texts]
 
 
@@ -55,7 +68,9 @@ def test_only_one_complete_json_object_is_a_document(evaluate):
         ' {"n": 1, "extra": [2]}\n': {"n": "1", "items": None},
         '{"items": [{"a": "x"}, 3, null]}': {"n": None, "items": [{"a": "x"}, None, None]},
         '{"items": {"a": "x"}, "n": "2"}': {"n": "2", "items": None},
-        **dict.fromkeys(['{"n": 1', '{"items": [{"a": "x"}', '{"n": 1} x', '{"n": 1}}', "{} {}", '{"items": [{},,{}]}']),
+        **dict.fromkeys(
+            ['{"n": 1', '{"items": [{"a": "x"}', '{"n": 1} x', '{"n": 1}}', "{} {}", '{"items": [{},,{}]}']
+        ),
         **dict.fromkeys(["{'n': 1}", '{"n": NaN}', '[{"n": 1}]', "null", '""', "7", "", None]),
     }
     parsed = evaluate(json_object("text", "n string, items array<struct<a string>>"), "text string", list(cases))
@@ -74,7 +89,11 @@ def test_secrets_are_masked_literally(evaluate):
 
 
 def test_months_apart_counts_boundaries_and_not_whole_months(evaluate):
-    pairs = [(date(2020, 1, 31), date(2020, 2, 1)), (date(2020, 1, 1), date(2020, 1, 31)), (date(2020, 1, 1), date(2018, 12, 31))]
+    pairs = [
+        (date(2020, 1, 31), date(2020, 2, 1)),
+        (date(2020, 1, 1), date(2020, 1, 31)),
+        (date(2020, 1, 1), date(2018, 12, 31)),
+    ]
     assert evaluate(months_apart("a", "b"), "a date, b date", pairs) == [1, 0, -13]
 
 
@@ -84,4 +103,5 @@ def test_denoising_keeps_nine_decimals_at_any_magnitude(evaluate):
 
 
 def test_percent_change_of_a_zero_or_missing_base_is_null(evaluate):
-    assert evaluate(percent_change("a", "b"), "a double, b double", [(3.0, 2.0), (1.0, 0.0), (1.0, None)]) == [50, None, None]
+    pairs = [(3.0, 2.0), (1.0, 0.0), (1.0, None)]
+    assert evaluate(percent_change("a", "b"), "a double, b double", pairs) == [50, None, None]

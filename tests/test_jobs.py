@@ -124,9 +124,13 @@ def test_staging_quarantines_what_it_cannot_read(inputs, store):
 
 
 def test_merging_the_same_files_again_changes_no_value(frame, inputs, store):
-    schema = "economy_id bigint, provider string, series_id string, observation_date date, value double, ingested_at date"
+    schema = """
+        economy_id bigint, provider string, series_id string, observation_date date, value double, ingested_at date"""
     current = frame(schema, [(1, "statistics", "A", month(number), 1.0, SECOND_FETCH) for number in range(2)])
-    files = [landed("A", FIRST_FETCH, payload({month(0): 7, month(2): 7})), landed("A", RUN_DATE, payload({month(1): "."}))]
+    files = [
+        landed("A", FIRST_FETCH, payload({month(0): 7, month(2): 7})),
+        landed("A", RUN_DATE, payload({month(1): "."})),
+    ]
     for changes in (["kept", "revised", "inserted"], ["kept", "confirmed", "confirmed"]):
         current = staging.merge_landed(current, inputs(landed_files=files)["landed_files"], store)
         assert rows(current, "observation_date", "value", "ingested_at", "change") == [
@@ -157,7 +161,7 @@ def test_export_writes_nothing_if_a_table_is_not_built(frame, store):
     assert not store.versions("export/regime")
 
 
-def test_a_refresh_that_is_restarted_publishes_the_same_files_for_the_sound_economies(spark, inputs, tmp_path, monkeypatch):
+def test_a_restarted_refresh_publishes_the_same_files_of_the_sound_economies(spark, inputs, tmp_path, monkeypatch):
     tables = inputs(
         series_entries=[entry("series", 0, "DFF", economy_id=economy) for economy in (1, 2, 3)],
         raw_observations=[record("DFF", "2026-05-01", 1, economy_id=economy) for economy in (1, 2, 3)],
@@ -177,7 +181,8 @@ def test_a_refresh_that_is_restarted_publishes_the_same_files_for_the_sound_econ
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh.Build, "run_and_test", stop)
         refresh.scheduled_refresh(tables, interrupted, TODAY)
-    assert cli.main(["refresh", "--inputs", tables.folder, "--store", interrupted.root, "--run-date", str(RUN_DATE)]) == 1
+    again = ["refresh", "--inputs", tables.folder, "--store", interrupted.root, "--run-date", str(RUN_DATE)]
+    assert cli.main([*again, "--reuse-view"]) == 1
 
     for mart in MARTS:
         published = sorted(stored_lines(straight, f"export/{mart}"))

@@ -25,7 +25,14 @@ def test_a_newer_missing_value_hides_a_statistic_but_not_a_price(inputs):
 
 
 def test_liquidity_series_share_a_calendar_and_configured_formulas_do_not(inputs):
-    values = [("WALCL", 1, 100), ("WALCL", 8, 110), ("RRPONTSYD", 2, 10), ("WTREGEN", 1, 5), ("BOGMBASE", 3, 50), ("WMTSECL1", 1, 7)]
+    values = [
+        ("WALCL", 1, 100),
+        ("WALCL", 8, 110),
+        ("RRPONTSYD", 2, 10),
+        ("WTREGEN", 1, 5),
+        ("BOGMBASE", 3, 50),
+        ("WMTSECL1", 1, 7),
+    ]
     formulas = {"NET": "WALCL - RRPONTSYD - WTREGEN", "RATIO": "WALCL / WTREGEN", "STARVED": "WALCL + NET"}
     tables = inputs(
         raw_observations=[record(series, january(day), value) for series, day, value in values],
@@ -52,7 +59,8 @@ def test_curve_snapshots_fall_back_to_the_last_complete_day(inputs):
     records = [record(code, day, 1) for code in codes for day in ("2020-02-28", "2020-03-02", "2020-08-31")]
     records += [record(code, "2020-09-01", 1) for code in codes[1:]]
     curve = Warehouse(inputs(raw_observations=records)).yield_curve
-    assert rows(curve, "snapshot", "snapshot_date") == [("m6", date(2020, 2, 28))] * 6 + [("now", date(2020, 8, 31))] * 6
+    snapshots = rows(curve, "snapshot", "snapshot_date")
+    assert snapshots == [("m6", date(2020, 2, 28))] * 6 + [("now", date(2020, 8, 31))] * 6
 
 
 def test_long_yield_is_estimated_only_from_enough_days_with_a_unique_fit(inputs):
@@ -62,5 +70,7 @@ def test_long_yield_is_estimated_only_from_enough_days_with_a_unique_fit(inputs)
         for n in range(30 if economy == 4 else 31):
             yields = {"DGS2": n / 10, "DGS10": y10(n), "DGS30": 1 + 2 * y10(n) - n / 10 if n else "."}
             records += [record(code, month(n), value, economy_id=economy) for code, value in yields.items()]
-    [(economy, day, estimate, rmse, n_train)] = rows(estimate_missing(Warehouse(inputs(raw_observations=records)).observations))
+    [(economy, day, estimate, rmse, n_train)] = rows(
+        estimate_missing(Warehouse(inputs(raw_observations=records)).observations)
+    )
     assert (economy, day, round(estimate, 9), round(rmse, 9), n_train) == (1, month(0), 1, 0, 30)

@@ -28,16 +28,22 @@ def day(number: int) -> date:
 
 @pytest.fixture
 def monthly(frame):
-    return lambda kind, values: frame(f"key int, month date, x {kind}", [(1, month(n), x) for n, x in enumerate(values)])
+    return lambda kind, values: frame(
+        f"key int, month date, x {kind}", [(1, month(n), x) for n, x in enumerate(values)]
+    )
 
 
 def test_greatest_row_wins_and_null_loses(frame):
-    table = frame("key int, a int, b int", [(1, 1, 9), (1, 2, None), (1, 2, 0), (1, 2, 0), (1, None, 9), (2, None, None)])
+    table = frame(
+        "key int, a int, b int", [(1, 1, 9), (1, 2, None), (1, 2, 0), (1, 2, 0), (1, None, 9), (2, None, None)]
+    )
     assert rows(keep_greatest(table, KEY, ["a", "b"])) == [(1, 2, 0), (2, None, None)]
 
 
 def test_a_return_to_an_earlier_value_is_a_new_version(frame):
-    fetches = frame("key int, day date, value int", [(1, day(2 * n), value) for n, value in enumerate([5, 5, None, None, 5])])
+    fetches = frame(
+        "key int, day date, value int", [(1, day(2 * n), value) for n, value in enumerate([5, 5, None, None, 5])]
+    )
     assert rows(collapse_versions(fetches, KEY, "day")) == [
         (1, 1, 5, day(0), day(3), 2),
         (1, 2, None, day(4), day(7), 2),
@@ -92,8 +98,12 @@ def test_runs_know_their_start_and_what_came_before(monthly):
 
 def test_filled_calendar_runs_from_the_start_to_the_last_marked_month(frame):
     sparse = [(1, -3, 9, True), (1, 1, 1, False), (1, 3, 3, True), (1, 6, 9, False), (2, -1, 9, True), (3, 2, 9, False)]
-    table = frame("key int, month date, x int, marked boolean", [(key, month(n), x, marked) for key, n, x, marked in sparse])
-    assert rows(fill_months(table, KEY, month(0), "marked")) == [(1, month(n), x) for n, x in enumerate([None, 1, None, 3])]
+    table = frame(
+        "key int, month date, x int, marked boolean", [(key, month(n), x, marked) for key, n, x, marked in sparse]
+    )
+    assert rows(fill_months(table, KEY, month(0), "marked")) == [
+        (1, month(n), x) for n, x in enumerate([None, 1, None, 3])
+    ]
 
 
 def test_asof_join_equals_a_search_for_the_latest_earlier_row(frame):
@@ -121,7 +131,12 @@ def test_interval_join_equals_comparing_every_pair(frame):
     rng = random.Random(5)
     points = [(rng.randrange(2), day(50 * rng.randrange(30))) for _ in range(60)]
     spans = [(rng.randrange(2), day(50 * rng.randrange(30)), day(50 * rng.randrange(30))) for _ in range(25)]
-    expected = [(key, at, start, end) for key, at in points for other, start, end in spans if key == other and start <= at <= end]
+    expected = [
+        (key, at, start, end)
+        for key, at in points
+        for other, start, end in spans
+        if key == other and start <= at <= end
+    ]
     intervals = frame("key int, lo date, hi date", [*spans, (0, None, day(900)), (0, day(0), None)])
     assert rows(interval_join(frame("key int, at date", points), intervals, KEY, "at", "lo", "hi")) == sorted(expected)
 

@@ -66,9 +66,9 @@ def test_raw_volume_estimates_are_close_to_the_true_counts(result, data_dir):
 def test_real_time_calls_equal_a_rebuild_from_the_rows_known_then(result, data_dir):
     labels = f"select economy_id, month, season, phase, stance from ({statement('regime')})"
     today = {row[:2]: row[2:] for row in connect(data_dir).sql(labels).fetchall()}
-    months = connect(data_dir).sql("select distinct year(ingested_at), month(ingested_at) from raw_observations").fetchall()
+    months = connect(data_dir).sql("select distinct year(ingested_at), month(ingested_at) from raw_observations")
     expected = []
-    for year, number in months:
+    for year, number in months.fetchall():
         as_of = date(year, number, calendar.monthrange(year, number)[1])
         past = connect(data_dir)
         for table in ("raw_observations", "price_bars"):

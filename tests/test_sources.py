@@ -28,7 +28,9 @@ def test_a_table_can_be_replaced_from_itself(frame, store):
 def test_a_write_that_stops_leaves_the_previous_table(spark, frame, store):
     store.write("numbers", frame("x bigint", [(1,)]))
     with pytest.raises(Exception, match="stopped"):
-        store.write("numbers", spark.range(4, numPartitions=4).selectExpr("if(id = 3, raise_error('stopped'), id) as x"))
+        store.write(
+            "numbers", spark.range(4, numPartitions=4).selectExpr("if(id = 3, raise_error('stopped'), id) as x")
+        )
     Path(store.root, "numbers", "v00000009-abc").mkdir()
     assert rows(store.read("numbers")) == [(1,)]
 
@@ -40,17 +42,28 @@ def test_a_missing_table_is_named(store):
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "a").startswith("hdfs:///shared/macrotide/a-")
+    folder = scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "a")
+    assert folder.startswith("hdfs:///shared/macrotide/a-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "a")
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(frame, store):
     rng = random.Random(8)
-    texts = [None, "", "null", "\\N", *("".join(rng.choices('a,"\\\n\r \t#é\'', k=rng.randrange(1, 6))) for _ in range(3000))]
-    table = frame("text string, day date, x double, last string", [(text, date(1500, 3, 1), 1e-7 / 3, text) for text in texts])
+    texts = [
+        None,
+        "",
+        "null",
+        "\\N",
+        *("".join(rng.choices('a,"\\\n\r \t#é\'', k=rng.randrange(1, 6))) for _ in range(3000)),
+    ]
+    table = frame(
+        "text string, day date, x double, last string", [(text, date(1500, 3, 1), 1e-7 / 3, text) for text in texts]
+    )
     assert rows(write_csv(store, "texts", table)) == rows(table)
 
     read = []
@@ -65,13 +78,20 @@ def test_a_delivery_replaces_its_own_batches_whole_and_no_others(inputs, store):
         RawFolder(store).land(inputs(landed_files=list(files))["landed_files"])
 
     assert RawFolder(store).files().isEmpty()
-    land(landed("001", FIRST_FETCH, "early"), landed("001", RUN_DATE, "old"), landed("001", RUN_DATE, "old", "manifest.json"))
+    land(
+        landed("001", FIRST_FETCH, "early"),
+        landed("001", RUN_DATE, "old"),
+        landed("001", RUN_DATE, "old", "manifest.json"),
+    )
     land(landed("001", RUN_DATE, 'new\n"é"'), landed("001", RUN_DATE, "abroad", economy_id=2))
     assert rows(RawFolder(store).files(), "file_text") == [("abroad",), ("early",), ('new\n"é"',)]
     assert rows(RawFolder(store).batch(1, "001", RUN_DATE), "file_text") == [('new\n"é"',)]
 
     [packed] = Path(store.root).glob("raw/*/ingested_month=2026-01-01/*.json.gz")
-    assert json.loads(gzip.decompress(packed.read_bytes())).items() >= {"series_id": "001", "file_text": "early"}.items()
+    assert json.loads(gzip.decompress(packed.read_bytes())).items() >= {
+        "series_id": "001",
+        "file_text": "early",
+    }.items()
 
 
 def test_a_tree_with_one_file_per_document_can_be_read(spark, tmp_path):

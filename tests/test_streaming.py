@@ -12,7 +12,18 @@ from macrotide.streaming.observations import CurrentView, MonthlyMeans, RegimeRe
 from macrotide.streaming.requests import FetchHealth
 from macrotide.streaming.sources import follow
 from macrotide.streaming.tables import IncrementalTable, greatest_wins
-from tests.inputs import FIRST_FETCH, RUN_DATE, RUN_MORNING, SECOND_FETCH, THIRD_FETCH, bar, landed, payload, record, response
+from tests.inputs import (
+    FIRST_FETCH,
+    RUN_DATE,
+    RUN_MORNING,
+    SECOND_FETCH,
+    THIRD_FETCH,
+    bar,
+    landed,
+    payload,
+    record,
+    response,
+)
 from tests.support import month, rows
 
 
@@ -43,22 +54,30 @@ def test_an_older_batch_that_arrives_later_does_not_win(arrive, store):
     newer = [record("A", month(0), ".", THIRD_FETCH), record("A", "never", 1)]
     CurrentView(store).catch_up(arrive("raw_observations", *newer))
     view = CurrentView(store).catch_up(arrive("raw_observations", record("A", month(0), 1), record("A", month(1), 2)))
-    assert rows(view, "observation_date", "value", "ingested_at") == [(month(0), None, THIRD_FETCH), (month(1), 2, FIRST_FETCH)]
+    assert rows(view, "observation_date", "value", "ingested_at") == [
+        (month(0), None, THIRD_FETCH),
+        (month(1), 2, FIRST_FETCH),
+    ]
     assert rows(CurrentView(store).quarantine.read(), "obs_date") == [("never",)]
 
 
 def test_a_revision_replaces_its_share_of_a_month_and_can_empty_it(arrive, store):
     def means(*records: dict) -> list[tuple]:
-        return rows(MonthlyMeans(store).catch_up(arrive("raw_observations", *records)), "month", "n_values", "mean_value")
+        return rows(
+            MonthlyMeans(store).catch_up(arrive("raw_observations", *records)), "month", "n_values", "mean_value"
+        )
 
     first = [record("A", "2020-01-05", 1), record("A", "2020-01-20", 3), record("A", "2020-02-01", 9)]
     assert means(*first) == [(month(0), 2, 2), (month(1), 1, 9)]
-    assert means(record("A", "2020-01-20", 5, SECOND_FETCH), record("A", "2020-02-01", ".", SECOND_FETCH)) == [(month(0), 2, 3)]
+    second = [record("A", "2020-01-20", 5, SECOND_FETCH), record("A", "2020-02-01", ".", SECOND_FETCH)]
+    assert means(*second) == [(month(0), 2, 3)]
 
 
 def test_a_late_batch_moves_a_logged_revision(arrive, store):
     def log(*records: dict) -> list[tuple]:
-        return rows(RevisionLog(store).catch_up(arrive("raw_observations", *records)), "revised_at", "old_value", "new_value")
+        return rows(
+            RevisionLog(store).catch_up(arrive("raw_observations", *records)), "revised_at", "old_value", "new_value"
+        )
 
     assert log(record("A", month(0), 1), record("A", month(0), 2, THIRD_FETCH)) == [(THIRD_FETCH, 1, 2)]
     assert log(record("A", month(0), 2, SECOND_FETCH)) == [(SECOND_FETCH, 1, 2)]
@@ -76,14 +95,16 @@ def test_a_job_that_stops_within_an_increment_resumes_with_the_same_result(arriv
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(IncrementalTable, "upsert", upsert_then_stop)
-        RevisionLog(store).catch_up(arrive("raw_observations", record("A", month(0), 1), record("A", month(0), ".", RUN_DATE)))
+        RevisionLog(store).catch_up(
+            arrive("raw_observations", record("A", month(0), 1), record("A", month(0), ".", RUN_DATE))
+        )
     assert rows(RevisionLog(store).catch_up(arrive("raw_observations")), "kind") == [("blanked",)]
 
 
 def test_only_the_economies_in_an_increment_are_labelled_again(spark, arrive, store):
     def n_months(records: list[dict], bars: list[dict]) -> list[tuple]:
-        stream = RegimeRefresh.combine(arrive("raw_observations", *records), arrive("price_bars", *bars))
-        return rows(RegimeRefresh(store).catch_up(stream).groupBy("economy_id").count())
+        streams = arrive("raw_observations", *records), arrive("price_bars", *bars)
+        return rows(RegimeRefresh(store).catch_up(*streams).groupBy("economy_id").count())
 
     assert n_months([record("DFF", "1985-02-01", 1, economy_id=economy) for economy in (1, 2)], []) == [(1, 2), (2, 2)]
     assert n_months([], [bar(month(0), 100.0)]) == [(1, 421), (2, 2)]
@@ -109,5 +130,7 @@ def test_an_unpaired_file_is_remembered_across_a_restart(arrive, store):
 def test_a_request_that_is_logged_again_after_a_restart_counts_once(arrive, store):
     first = response(1, "A", None)
     FetchHealth(store).catch_up(arrive("provider_responses", first))
-    health = FetchHealth(store).catch_up(arrive("provider_responses", first, response(2, "A", None, http_status=503, attempt=2)))
+    health = FetchHealth(store).catch_up(
+        arrive("provider_responses", first, response(2, "A", None, http_status=503, attempt=2))
+    )
     assert rows(health) == [(RUN_MORNING, 2, 1, 1, 0, 1, 0)]
