@@ -6,7 +6,7 @@ from macrotide.operators.versions import keep_greatest, upsert
 from macrotide.plans import documents, metadata, staging
 from macrotide.sources.raw_folder import RawFolder
 from macrotide.sources.store import TableStore
-from macrotide.vocabulary import PROVIDER_OBSERVATION
+from macrotide.vocabulary import ECONOMY, PROVIDER_OBSERVATION
 
 CURRENT_VALUES = "current_values"
 
@@ -45,5 +45,8 @@ def merge_landed(current: DataFrame, files: DataFrame, store: TableStore) -> Dat
     Revisions win and batches that arrive after newer ones do not, so merging the same files again
     changes no value. ``current`` may be the stored table itself, which is replaced atomically.
     """
-    incoming = keep_greatest(documents.response_records(files), PROVIDER_OBSERVATION, ["ingested_at", "value"])
-    return store.write(CURRENT_VALUES, upsert(current, incoming, PROVIDER_OBSERVATION, "ingested_at"))
+    # The join sorts the stored rows by this key, so that readers can skip providers and series.
+    key = ["provider", "series_id", *ECONOMY, "observation_date"]
+    incoming = keep_greatest(documents.response_records(files), key, ["ingested_at", "value"])
+    merged = upsert(current, incoming, key, "ingested_at")
+    return store.write(CURRENT_VALUES, merged.select(*PROVIDER_OBSERVATION, "value", "ingested_at", "change"))

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from macrotide.functions.columns import derive, named
 from macrotide.functions.text import read_date, read_number
 from macrotide.operators.versions import keep_greatest
-from macrotide.vocabulary import BATCH, EQUITIES, OBSERVATION, STATISTICS
+from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, OBSERVATION, STATISTICS
 
 # Among the records, or the bars, of one date, the one that is greatest in these columns wins.
 VALUE_PRECEDENCE = ("ingested_at", "realtime_start", "value")
 RECORD_PRECEDENCE = (*VALUE_PRECEDENCE, "realtime_end")
 BAR_PRECEDENCE = ("ingested_at", "bar_time", "close")
 
+# Staging leaves each partition sorted by its key. With the series first, a reader of the stored
+# table that selects a few series skips the Parquet pages of all others.
+_SERIES_FIRST = ("series_id", *ECONOMY, "observation_date")
+
 OBSERVATION_COLUMNS = (*OBSERVATION, "value", "realtime_start", "realtime_end", "ingested_at")
 VALUE_COLUMNS = (*OBSERVATION, "value", "ingested_at")
 PRICE_DECIMALS = 6
@@ -42,12 +46,12 @@ def undated_records(raw: DataFrame) -> DataFrame:
 
 def current_observations(records: DataFrame) -> DataFrame:
     """The winning record of each date. A newer missing value hides an older number."""
-    return keep_greatest(records, OBSERVATION, RECORD_PRECEDENCE).select(*OBSERVATION_COLUMNS)
+    return keep_greatest(records, _SERIES_FIRST, RECORD_PRECEDENCE).select(*OBSERVATION_COLUMNS)
 
 
 def current_values(records: DataFrame) -> DataFrame:
     """``current_observations`` without the validity dates, which spares reading one of them."""
-    return keep_greatest(records, OBSERVATION, VALUE_PRECEDENCE).select(*VALUE_COLUMNS)
+    return keep_greatest(records, _SERIES_FIRST, VALUE_PRECEDENCE).select(*VALUE_COLUMNS)
 
 
 def dated_bars(bars: DataFrame) -> DataFrame:

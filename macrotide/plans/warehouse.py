@@ -131,6 +131,11 @@ class Warehouse:
         """The current close of each index and exchange date."""
         return staging.current_prices(staging.closing_bars(self.inputs["price_bars"]))
 
+    @_table
+    def current_values(self) -> DataFrame:
+        """The current values of both providers together."""
+        return staging.of_both_providers(self.observations, self.stage_prices)
+
     @_table
     def metadata_documents(self) -> DataFrame:
         """The metadata document of each batch."""

@@ -17,3 +17,10 @@ def label_mismatches(regime: DataFrame, periods: DataFrame) -> DataFrame:
     return compared.where("not (period_label <=> actual)").select(
         "period_id", *ECONOMY, "month", "period_kind", *named(expected="period_label"), "actual"
     )
+
+
+def untested_periods(months: DataFrame, periods: DataFrame) -> DataFrame:
+    """The expectations that ``label_mismatches`` passes only because they contain none of the months."""
+    expectations = periods.where(F.col("period_kind").isin(*CYCLES))
+    tested = interval_join(months.select(*ECONOMY, "month"), expectations, ECONOMY, "month", "start_month", "end_month")
+    return expectations.join(tested.select("period_id").distinct(), "period_id", "left_anti")

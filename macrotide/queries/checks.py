@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.plans.metadata import description_history
-from macrotide.plans.staging import of_both_providers
 from macrotide.quality import configuration, deliveries, expectations, records, series
 from macrotide.queries.common import RUN_DATE, inputs_in, warehouse_over
 
@@ -59,11 +58,16 @@ def check_expected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations.label_mismatches(warehouse.regime, warehouse.inputs["marked_periods"])
 
 
+def check_untested_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marked expectations that cover no month of their economy's calendar, and so can never fail."""
+    warehouse = warehouse_over(spark, data_dir)
+    return expectations.untested_periods(warehouse.monthly_levels({}), warehouse.inputs["marked_periods"])
+
+
 def series_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The first and last value of every configured series."""
     warehouse = warehouse_over(spark, data_dir)
-    current = of_both_providers(warehouse.observations, warehouse.stage_prices)
-    return series.coverage(warehouse.fetch_targets, current, run_date)
+    return series.coverage(warehouse.fetch_targets, warehouse.current_values, run_date)
 
 
 def metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:

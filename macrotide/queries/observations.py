@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import staging
 from macrotide.plans import curves, derived, facts, monitor, vintages
-from macrotide.plans.staging import of_both_providers
 from macrotide.queries.common import AS_OF_DATE, RUN_DATE, build_table, fresh_store, inputs_in, warehouse_over
 from macrotide.session import materialize
 
@@ -29,7 +28,7 @@ def stage_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's current view, upsert the landed batches into it, and say what that did to each row."""
     warehouse, store = warehouse_over(spark, data_dir), fresh_store(spark)
-    current = store.write(staging.CURRENT_VALUES, of_both_providers(warehouse.observations, warehouse.stage_prices))
+    current = store.write(staging.CURRENT_VALUES, warehouse.current_values)
     return staging.merge_landed(current, warehouse.inputs["landed_files"], store)
 
 

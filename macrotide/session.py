@@ -24,6 +24,9 @@ _SQL_DEFAULTS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The signal plans are deep: one alone compiles more classes than the default cache holds, and
+    # rendering it in full or noting the call site of each of its expressions takes seconds.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -66,14 +66,19 @@ def batch_files(batches: DataFrame, provider: str, texts: Mapping[str, Expressio
 
 
 def scan_tree(spark: SparkSession, root: str, economy_id: int) -> DataFrame:
-    """The files of one economy's raw folder that is laid out with one file per document."""
+    """The files of one economy's raw folder that is laid out with one file per document.
+
+    The providers' top folders may have any name: ``series_id=`` or ``symbol=`` tells them apart.
+    """
     files = spark.read.text(str(root), wholetext=True, recursiveFileLookup=True)
     # The file's address is a URI, in which a plus sign stands for itself.
     address = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    in_provider = F.substring_index(address, "/", -3)
+    provider = F.when(in_provider.startswith("symbol="), EQUITIES).otherwise(STATISTICS)
     return files.select(
         *named(
             economy_id=F.lit(economy_id).cast("bigint"),
-            file_path=F.substring_index(address, "/", -4),
+            file_path=F.concat_ws("/", provider, in_provider),
             modified_at="convert_timezone('UTC', cast(_metadata.file_modification_time as timestamp_ntz))",
             file_text="value",
         )
@@ -123,7 +128,8 @@ class RawFolder:
     def _scan(self, deliveries: list[Version], directory: str = "") -> DataFrame:
         """The packed lines with the number of their ``delivery``, in one scan however many there are."""
         reader = self._store.spark.read.schema(self._SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
-        lines = reader.json([delivery.folder for delivery in deliveries])
+        # A whole document is one JSON string here, and the parser's default limit on those is 20 MB.
+        lines = reader.option("maxStringLen", 2**31 - 1).json([delivery.folder for delivery in deliveries])
         path = F.col("_metadata.file_path")
         number = F.regexp_extract(path, r"/v(\d+)-[^/]+/[^/]+/[^/]+\z", 1).cast("int")
         return derive(lines.where(path.contains(directory)), delivery=number)

@@ -8,13 +8,11 @@ from macrotide.session import scratch_folder
 from macrotide.sources.inputs import SCHEMAS, ParquetInputs
 
 
-def follow(spark: SparkSession, table: str, folder: str, files_per_increment: int | None = None) -> DataFrame:
-    """The rows of an input table as its Parquet files arrive in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    # By default Spark ignores a file whose timestamp is a week older than that of the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(str(folder))
+def follow(inputs: ParquetInputs, table: str, files_per_increment: int | None = None) -> DataFrame:
+    """The rows of an input table as Parquet files arrive in its directory."""
+    if any(file.endswith(f"/{table}.parquet") for file in inputs[table].inputFiles()):
+        raise ValueError(f"{inputs.path(table)} is a single file, but a stream needs a directory")
+    return _file_stream(inputs.spark, table, inputs.path(table), files_per_increment)
 
 
 def replay(inputs: ParquetInputs, table: str, increments: int = 3) -> DataFrame:
@@ -27,4 +25,12 @@ def replay(inputs: ParquetInputs, table: str, increments: int = 3) -> DataFrame:
         folder = scratch_folder(inputs.spark, f"replay-{table}")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / increments)).parquet(folder)
         rows = inputs.spark.read.schema(rows.schema).parquet(folder)
-    return follow(inputs.spark, table, folder, math.ceil(len(rows.inputFiles()) / increments))
+    return _file_stream(inputs.spark, table, folder, math.ceil(len(rows.inputFiles()) / increments))
+
+
+def _file_stream(spark: SparkSession, table: str, folder: str, files_per_increment: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_increment:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    # By default Spark ignores a file whose timestamp is a week older than that of the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(folder)

@@ -94,8 +94,13 @@ def test_a_delivery_replaces_its_own_batches_whole_and_no_others(inputs, store):
     }.items()
 
 
+def test_a_very_long_document_is_kept_whole(inputs, store):
+    files = inputs(landed_files=[landed("A", RUN_DATE, "x" * 21_000_000)])["landed_files"]
+    assert rows(RawFolder(store).land(files).selectExpr("length(file_text)")) == [(21_000_000,)]
+
+
 def test_a_tree_with_one_file_per_document_can_be_read(spark, tmp_path):
-    for folder in ("statistics/series_id=007", "equities/symbol=A+B C"):
+    for folder in ("bureau/series_id=007", "exchange/symbol=A+B C"):
         batch = tmp_path / folder / "ingested_at=2026-07-02"
         batch.mkdir(parents=True)
         (batch / "response.json.gz").write_bytes(gzip.compress(payload({"2026-01-01": 1.5}).encode()))

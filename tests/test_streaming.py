@@ -7,10 +7,11 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from macrotide.sources.inputs import ParquetInputs
 from macrotide.streaming.landings import BatchCompleteness, LandedView
 from macrotide.streaming.observations import CurrentView, MonthlyMeans, RegimeRefresh, RevisionLog
 from macrotide.streaming.requests import FetchHealth
-from macrotide.streaming.sources import follow
+from macrotide.streaming.sources import follow, replay
 from macrotide.streaming.tables import IncrementalTable, greatest_wins
 from tests.inputs import (
     FIRST_FETCH,
@@ -32,15 +33,24 @@ def arrive(spark, inputs, tmp_path):
     """Let rows of a table arrive as one more file, and return the stream of that table."""
 
     def deliver(table: str, *new_rows: dict):
-        folder = tmp_path / table
+        folder = tmp_path / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
         if new_rows:
             shutil.copy(inputs(**{table: list(new_rows)}).path(table), folder / f"{uuid.uuid4().hex}.parquet")
-        return follow(spark, table, folder, files_per_increment=1)
+        return follow(ParquetInputs(spark, tmp_path), table, files_per_increment=1)
 
     return deliver
 
 
+def test_a_single_file_cannot_be_followed_but_is_replayed_in_several_increments(inputs, store):
+    tables = inputs(provider_responses=[response(number, "A", None) for number in range(6)])
+    with pytest.raises(ValueError, match="needs a directory"):
+        follow(tables, "provider_responses")
+    job = FetchHealth(store)
+    assert rows(job.catch_up(replay(tables, "provider_responses")), "n_requests") == [(6,)]
+    assert len(job.store.versions("windows/changes")) == 3
+
+
 def test_upserts_survive_replays_and_compaction(frame, store):
     table = IncrementalTable(store, "pairs", "key int, x int", greatest_wins(["key"]), compact_every=2)
     assert table.read().isEmpty()
