@@ -11,6 +11,8 @@ from macrotide.session import materialize, small_table
 from macrotide.vocabulary import CYCLES, ECONOMY
 
 FEATURES = ("lvl", "slp", "eq6", "dsp6")
+# The monthly levels behind the features, the season and the phase.
+LEVELS = ("ff", "y10", "spx", "baa")
 
 
 class MacroStates(NamedTuple):

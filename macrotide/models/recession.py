@@ -13,6 +13,8 @@ from macrotide.operators.sequences import in_order
 from macrotide.vocabulary import ECONOMY
 
 FEATURES = ("spr", "y2ff", "baa", "sloos", "spxgap")
+# The monthly levels behind the features and the label.
+LEVELS = ("ff", "y2", "y10", "baa", "sloos", "spx", "rec")
 HORIZON_MONTHS = 12
 TRAIN_END = date(2010, 1, 1)
 

@@ -14,6 +14,7 @@ from macrotide.functions.columns import derive, named
 from macrotide.functions.numeric import denoise
 from macrotide.operators.alignment import TERMS_PER_PASS, sum_aligned
 from macrotide.operators.reshaping import pivot_series, stack_columns, union_all
+from macrotide.operators.selection import Selection
 from macrotide.operators.sequences import carry_forward, in_order
 from macrotide.operators.versions import keep_first
 from macrotide.plans.facts import known_values
@@ -51,9 +52,9 @@ def linear_combinations(
 
 
 def formula_inputs(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """The current values of the series that some formula uses. No other series is staged."""
+    """The current values of the series that some formula uses."""
     used = _terms(entries).select(*ECONOMY, *named(series_id="input_id"))
-    return known_values(current_values(records.join(used, list(SERIES), "left_semi")))
+    return known_values(Selection(used, SERIES).reduced(records, current_values))
 
 
 def formula_series(values: DataFrame, entries: DataFrame) -> DataFrame:

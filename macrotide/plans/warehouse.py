@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from macrotide.functions.columns import derive
 from macrotide.operators.reshaping import union_all
 from macrotide.plans import (
     catalog,
@@ -103,6 +104,16 @@ class Warehouse:
         """The wanted series on each economy's monthly calendar."""
         return levels.monthly_levels(self.observations, self.stage_prices, wanted, self.timeline)
 
+    def reading_only(self, *names: str) -> "Warehouse":
+        """A lazy warehouse whose panel reads only the named levels, for results that depend on no others.
+
+        Spark prunes the columns that a result does not use, but it cannot prune the series behind them.
+        """
+        unread = {name: "double(null)" for name in levels.LEVELS if name not in names}
+        partial = derive(self.monthly_levels(levels.levels_named(*names)), unread)
+        given = {"monthly_panel": panel.monthly_panel(partial, self.settings)}
+        return Warehouse(self.inputs, self.settings, self.timeline, given=given)
+
     @_table
     def economies(self) -> DataFrame:
         """Every economy that has records, prices or a configuration."""

@@ -32,7 +32,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series that have facts but no catalog row."""
     warehouse = warehouse_over(spark, data_dir)
-    return series.orphan_series(warehouse.all_observations, warehouse.series_catalog)
+    return series.orphan_series(warehouse.records, warehouse.derived_series, warehouse.series_catalog)
 
 
 def check_future_observations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -95,4 +95,4 @@ def series_needing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that the current view still shows although the provider no longer delivers their date."""
     warehouse = warehouse_over(spark, data_dir)
-    return deliveries.withdrawn_observations(warehouse.inputs["batch_manifests"], warehouse.observations)
+    return deliveries.withdrawn_observations(warehouse.inputs["batch_manifests"], warehouse.records)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import training
-from macrotide.models import curve_factors, long_yield, outlook
+from macrotide.models import curve_factors, long_yield, macro_states, outlook, recession
 from macrotide.queries.common import fresh_store, warehouse_over
 
 
@@ -14,12 +14,14 @@ def state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's learned macro state beside its rule-based season and phase."""
-    return training.train_macro_states(warehouse_over(spark, data_dir).regime, fresh_store(spark))
+    regime = warehouse_over(spark, data_dir).reading_only(*macro_states.LEVELS).regime
+    return training.train_macro_states(regime, fresh_store(spark))
 
 
 def recession_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's chance of a recession within a year, from a model fitted to the earlier years."""
-    return training.train_recession_model(warehouse_over(spark, data_dir).monthly_panel, fresh_store(spark))
+    panel = warehouse_over(spark, data_dir).reading_only(*recession.LEVELS).monthly_panel
+    return training.train_recession_model(panel, fresh_store(spark))
 
 
 def yield_curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,4 +82,4 @@ def current_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rate moves over the next three months would change each economy's season."""
-    return dashboard.season_what_if(warehouse_over(spark, data_dir).regime)
+    return dashboard.season_what_if(warehouse_over(spark, data_dir).reading_only("ff", "y10").regime)

@@ -76,7 +76,8 @@ def spread_peak_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_score_at_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed score of the core indicators around each market peak and trough."""
     warehouse = warehouse_over(spark, data_dir)
-    return markets.composite_at_turns(markets.declines(warehouse.stage_prices), warehouse.indicator_monitor)
+    core_monitor = warehouse.reading_only("ff", "y10", "baa", "usd").indicator_monitor
+    return markets.composite_at_turns(markets.declines(warehouse.stage_prices), core_monitor)
 
 
 def returns_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.columns import named
 from macrotide.functions.months import month_of
+from macrotide.operators.selection import Selection
 from macrotide.plans import staging
 from macrotide.plans.facts import monthly_summaries
 from macrotide.plans.levels import monthly_levels
@@ -20,7 +21,7 @@ from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.sources.store import TableStore
 from macrotide.streaming.job import StreamingJob
-from macrotide.streaming.tables import IncrementalTable, Transform, greatest_wins
+from macrotide.streaming.tables import IncrementalTable, greatest_wins
 from macrotide.vocabulary import ECONOMY, EQUITIES, OBSERVATION, SERIES, STATISTICS
 
 _SERIES = "economy_id bigint, series_id string"
@@ -150,19 +151,15 @@ class RegimeRefresh(StreamingJob):
 
     def prepare(self, raw: DataFrame, bars: DataFrame) -> DataFrame:
         """One stream of both providers' records, so that a single saved progress covers them."""
-        return staging.of_both_providers(staging.typed_records(raw).drop("realtime_end"), staging.closing_bars(bars))
+        return staging.of_both_providers(raw, bars)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
         new_values, new_prices = concurrently(
             self.store.spark,
-            lambda: self.values.upsert(increment, staging.of_provider(rows, STATISTICS)),
-            lambda: self.prices.upsert(increment, staging.of_provider(rows, EQUITIES)),
+            lambda: self.values.upsert(increment, staging.typed_records(staging.of_provider(rows, STATISTICS))),
+            lambda: self.prices.upsert(increment, staging.closing_bars(staging.of_provider(rows, EQUITIES))),
         )
-        economies = new_values.select(*ECONOMY).union(new_prices.select(*ECONOMY)).distinct()
-
-        def touched(stored: DataFrame) -> DataFrame:
-            return stored.join(economies, list(ECONOMY), "left_semi")
-
+        touched = Selection(new_values.select(*ECONOMY).union(new_prices.select(*ECONOMY)).distinct(), ECONOMY)
         levels = monthly_levels(self.values.read(touched), self.prices.read(touched))
         self.labels.upsert(increment, regime(monthly_panel(levels, self.settings), self.settings))
 
@@ -174,11 +171,10 @@ def _current_values(store: TableStore) -> IncrementalTable:
     return IncrementalTable(store, "values", _VALUE, greatest_wins(OBSERVATION, staging.VALUE_PRECEDENCE))
 
 
-def _spans_of(increment: DataFrame, time: Column) -> Transform:
+def _spans_of(increment: DataFrame, time: Column) -> Selection:
     """Select the rows within each series' span of time in an increment.
 
     A fetch covers one stretch of dates, so one row per series describes an increment closely.
     """
     spans = increment.groupBy(*SERIES).agg(*named(first=F.min(time), last=F.max(time)))
-    within = time.between(F.col("first"), F.col("last"))
-    return lambda stored: stored.join(spans, list(SERIES)).where(within).drop("first", "last")
+    return Selection(spans, SERIES, "inner", where=time.between(F.col("first"), F.col("last")))

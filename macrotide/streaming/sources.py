@@ -23,7 +23,9 @@ def replay(inputs: ParquetInputs, table: str, increments: int = 3) -> DataFrame:
     rows, folder = inputs[table], inputs.path(table)
     if len(rows.inputFiles()) < max(increments, 2):
         folder = scratch_folder(inputs.spark, f"replay-{table}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / increments)).parquet(folder)
+        # Small row groups let all cores share an increment of only a few files.
+        writer = rows.write.option("parquet.block.row.count.limit", 50_000)
+        writer.option("maxRecordsPerFile", math.ceil(rows.count() / increments)).parquet(folder)
         rows = inputs.spark.read.schema(rows.schema).parquet(folder)
     return _file_stream(inputs.spark, table, folder, math.ceil(len(rows.inputFiles()) / increments))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrotide.operators.selection import Selection
 from macrotide.operators.versions import keep_greatest
 from macrotide.sources.store import TableStore, Version
 
@@ -55,10 +56,12 @@ class IncrementalTable:
             self.store.commit(f"{self.name}/snapshots", merged.write.format("parquet"), pending[-1].number)
         return self._scan(applied).drop("increment")
 
-    def read(self, narrow: Transform = _unchanged) -> DataFrame:
-        """The current rows. ``narrow`` selects keys before the merge, so that others are not shuffled."""
+    def read(self, selection: Selection | None = None) -> DataFrame:
+        """The current rows, of all keys or of the selected ones."""
         snapshot, pending = self._parts()
-        return self.merge(narrow(self._scan(snapshot + pending))).to(StructType.fromDDL(self.schema))
+        stored = self._scan(snapshot + pending)
+        merged = selection.reduced(stored, self.merge) if selection else self.merge(stored)
+        return merged.to(StructType.fromDDL(self.schema))
 
     def _parts(self) -> tuple[list[Version], list[Version]]:
         """The latest snapshot, if there is one, and the changes that it does not hold yet."""

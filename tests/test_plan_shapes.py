@@ -5,20 +5,24 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from macrotide.operators import selection
 from macrotide.queries.common import warehouse_over
 from macrotide.queries.registry import all_queries
+from macrotide.queries.statements import statement
+from tests.support import assert_matches_sql, connect
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
-    """The plan that a frame gets when no table is small enough to be broadcast unasked."""
+def plan_of(spark, capsys, monkeypatch):
+    """The plan that a frame gets when no table is small enough to be broadcast for its size."""
 
     def explain(df: DataFrame) -> str:
         df.explain()
         return capsys.readouterr().out
 
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield explain
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -35,7 +39,15 @@ def test_regime_reads_each_input_once_and_shares_one_shuffle_from_months_to_stan
 def test_copies_of_a_record_are_reduced_before_the_shuffle(spark, data_dirs, plan_of):
     plan = plan_of(warehouse_over(spark, data_dirs["sample"]).stage_observations)
     assert plan.count("Exchange") == 1
-    assert re.search(r"Exchange hashpartitioning\(economy_id.*observation_date.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(series_id.*economy_id.*observation_date.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["check_mixed_units", "check_orphan_series", "withdrawn_observations"])
+def test_a_selection_too_large_to_broadcast_still_reduces_records_first(spark, data_dirs, plan_of, name):
+    result = all_queries()[name](spark, data_dirs["awkward"])
+    above_scans = re.split(r"FileScan parquet \[[^\]]*obs_date", plan_of(result))[:-1]
+    assert above_scans and all("Partial" in above.rpartition("Exchange")[2] for above in above_scans)
+    assert_matches_sql(result, connect(data_dirs["awkward"]), statement(name))
 
 
 def test_scenarios_add_no_scan_and_no_shuffle(spark, data_dirs, plan_of):
