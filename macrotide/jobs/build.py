@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import named
-from macrotide.jobs.staging import CURRENT_VALUES, merge_landed
+from macrotide.jobs.landed import CURRENT_VALUES, merge_landed
 from macrotide.operators.reshaping import union_all
 from macrotide.plans.documents import metadata_documents
 from macrotide.plans.rules import RULE_FIELDS
 from macrotide.plans.staging import VALUE_COLUMNS, of_provider
-from macrotide.plans.warehouse import INTERMEDIATE_TABLES, MARTS, TABLES, Warehouse
+from macrotide.plans.warehouse import INTERMEDIATE_TABLES, MARTS, QUARANTINE_TABLES, TABLES, Warehouse
 from macrotide.quality import suite
 from macrotide.session import concurrently
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
@@ -55,7 +55,7 @@ class Build:
         settings: SignalSettings = DEFAULT_SIGNALS,
         timeline: Timeline = DEFAULT_TIMELINE,
         *,
-        tables: Collection[str] = (*TABLES, *LOOKUP_TABLES),
+        tables: Collection[str] = (*TABLES, *LOOKUP_TABLES, *QUARANTINE_TABLES),
         given: Mapping[str, DataFrame] | None = None,
     ):
         self.store = store
@@ -88,7 +88,7 @@ class Build:
             "stage_prices": of_provider(merged, EQUITIES).select(*VALUE_COLUMNS),
             "metadata_documents": archived_metadata.unionByName(landed_metadata),
         }
-        downstream = ("stage_metadata", *INTERMEDIATE_TABLES, *MARTS, *LOOKUP_TABLES)
+        downstream = ("stage_metadata", *INTERMEDIATE_TABLES, *MARTS, *LOOKUP_TABLES, *QUARANTINE_TABLES)
         return cls(inputs, store, settings, tables=downstream, given=given)
 
     def run(self) -> None:

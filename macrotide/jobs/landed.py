@@ -1,41 +1,25 @@
-"""Store the staging layer, setting aside under ``quarantine/`` whatever could not be read."""
+"""Take in the files that have reached the raw folder.
+
+Broken responses, responses in a bad folder and records without a readable date are set aside in
+``quarantined_responses``.
+"""
 
 from pyspark.sql import DataFrame
 
 from macrotide.operators.versions import keep_greatest, upsert
-from macrotide.plans import documents, metadata, staging
+from macrotide.plans import documents
 from macrotide.sources.raw_folder import RawFolder
 from macrotide.sources.store import TableStore
 from macrotide.vocabulary import ECONOMY, PROVIDER_OBSERVATION
 
 CURRENT_VALUES = "current_values"
-
-
-def stage_observations(raw: DataFrame, store: TableStore) -> DataFrame:
-    """Store the current view of the statistics, and quarantine the records without a readable date."""
-    tables = {
-        "stage_observations": staging.current_observations(staging.typed_records(raw)),
-        "quarantine/observations": staging.undated_records(raw),
-    }
-    return store.write_all(tables)["stage_observations"]
-
-
-def stage_metadata(payloads: DataFrame, store: TableStore) -> DataFrame:
-    """Store each series' newest description, and quarantine the broken documents."""
-    tables = {
-        "stage_metadata": metadata.current_descriptions(payloads),
-        "quarantine/metadata": metadata.broken_documents(payloads),
-    }
-    return store.write_all(tables)["stage_metadata"]
+_QUARANTINE = "quarantined_responses"
 
 
 def import_files(files: DataFrame, store: TableStore) -> DataFrame:
-    """Put files into the raw folder and return their records, as read from there.
-
-    Broken responses, responses in a bad folder and records without a readable date are quarantined.
-    """
+    """Put files into the raw folder and return their records, as read from there."""
     delivered = RawFolder(store).land(files)
-    store.write("quarantine/responses", documents.rejected_responses(delivered))
+    store.write(_QUARANTINE, documents.rejected_responses(delivered))
     return documents.response_records(delivered)
 
 
@@ -49,4 +33,8 @@ def merge_landed(current: DataFrame, files: DataFrame, store: TableStore) -> Dat
     key = ["provider", "series_id", *ECONOMY, "observation_date"]
     incoming = keep_greatest(documents.response_records(files), key, ["ingested_at", "value"])
     merged = upsert(current, incoming, key, "ingested_at")
-    return store.write(CURRENT_VALUES, merged.select(*PROVIDER_OBSERVATION, "value", "ingested_at", "change"))
+    tables = {
+        CURRENT_VALUES: merged.select(*PROVIDER_OBSERVATION, "value", "ingested_at", "change"),
+        _QUARANTINE: documents.rejected_responses(files),
+    }
+    return store.write_all(tables)[CURRENT_VALUES]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ def pivot_series(observations: DataFrame, keys: Sequence[str], columns: Mapping[
 
 
 def stack_columns(
-    df: DataFrame, keep: Sequence[str], label: str, value: str, columns: Mapping[str, Expression] | Sequence[str]
+    df: DataFrame, keep: Sequence[str], label: str, value: str, columns: Mapping[Any, Expression] | Sequence[str]
 ) -> DataFrame:
-    """One row per input row and entry of ``columns``, null values included.
+    """One row per input row and entry of ``columns``: its name in ``label``, its value in ``value``, nulls too.
 
     Unlike ``DataFrame.unpivot``, this keeps the input's partitioning, so a following window or
     aggregate by the same keys needs no new shuffle.

@@ -18,7 +18,7 @@ from macrotide.operators.selection import Selection
 from macrotide.operators.sequences import carry_forward, in_order
 from macrotide.operators.versions import keep_first
 from macrotide.plans.facts import known_values
-from macrotide.plans.staging import current_values
+from macrotide.plans.staging import staged_values
 from macrotide.vocabulary import ECONOMY, SERIES
 
 # The built-in liquidity series, as the weight of each input. No units are converted.
@@ -51,10 +51,10 @@ def linear_combinations(
     return rows.where("value is not null").select(*keys, "series_id", "observation_date", "value")
 
 
-def formula_inputs(records: DataFrame, entries: DataFrame) -> DataFrame:
+def formula_inputs(raw: DataFrame, entries: DataFrame) -> DataFrame:
     """The current values of the series that some formula uses."""
     used = _terms(entries).select(*ECONOMY, *named(series_id="input_id"))
-    return known_values(Selection(used, SERIES).reduced(records, current_values))
+    return known_values(Selection(used, SERIES).reduced(raw, staged_values))
 
 
 def formula_series(values: DataFrame, entries: DataFrame) -> DataFrame:

@@ -29,14 +29,16 @@ PRICE_DECIMALS = 6
 
 def typed_records(raw: DataFrame) -> DataFrame:
     """Records with a readable date, typed. Other unreadable fields, and the marker ``.``, become null."""
+    # As a plain column, the date would be parsed twice, and ahead of any later filter on the series.
+    # As a generator's output it is parsed once, and such filters move below it.
+    dated = derive(raw, observation_date=F.explode(F.array(read_date("obs_date"))))
     typed = derive(
-        raw,
-        observation_date=read_date("obs_date"),
+        dated.where("observation_date is not null"),
         value=read_number("obs_value"),
         realtime_start=read_date("realtime_start"),
         realtime_end=read_date("realtime_end"),
     )
-    return typed.where("observation_date is not null").drop("obs_date", "obs_value")
+    return typed.drop("obs_date", "obs_value")
 
 
 def undated_records(raw: DataFrame) -> DataFrame:
@@ -54,6 +56,11 @@ def current_values(records: DataFrame) -> DataFrame:
     return keep_greatest(records, _SERIES_FIRST, VALUE_PRECEDENCE).select(*VALUE_COLUMNS)
 
 
+def staged_values(raw: DataFrame) -> DataFrame:
+    """``current_values`` of records that are still text."""
+    return current_values(typed_records(raw))
+
+
 def dated_bars(bars: DataFrame) -> DataFrame:
     """Bars with the exchange's date and their unadjusted ``close``, which is null unless it is finite."""
     exchange_time = "timestampadd(minute, coalesce(utc_offset_minutes, 0), bar_time)"

@@ -39,6 +39,7 @@ MARTS = (
     "stance_episodes",
 )
 TABLES = (*STAGING_TABLES, *INTERMEDIATE_TABLES, *MARTS)
+QUARANTINE_TABLES = ("quarantined_records", "quarantined_metadata")
 
 _STORED_ORDER = {"stance_episodes": (*ECONOMY, "start_month")}
 
@@ -125,6 +126,11 @@ class Warehouse:
         """All archived statistics records that have a readable date, typed."""
         return staging.typed_records(self.inputs["raw_observations"])
 
+    @_table
+    def quarantined_records(self) -> DataFrame:
+        """The archived records without a readable date, unchanged."""
+        return staging.undated_records(self.inputs["raw_observations"])
+
     @_table
     def stage_observations(self) -> DataFrame:
         """The current record of each series and date."""
@@ -152,6 +158,11 @@ class Warehouse:
         """The metadata document of each batch."""
         return self.inputs["series_metadata"]
 
+    @_table
+    def quarantined_metadata(self) -> DataFrame:
+        """The metadata documents that are broken, unchanged."""
+        return metadata.broken_documents(self.metadata_documents)
+
     @_table
     def stage_metadata(self) -> DataFrame:
         """The provider's newest description of each series."""

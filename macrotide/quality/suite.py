@@ -74,7 +74,7 @@ _ACCEPTED = {
 def failures_in(warehouse: Warehouse, table: str, run_date: date) -> DataFrame:
     """The offending rows of all of one table's tests. Those of a shared rule table have no economy.
 
-    The tests that judge each row on its own share a single scan.
+    The tests that look at each row on its own share a single scan.
     """
     row_tests = {
         "required_columns": any_null(_REQUIRED[table]),

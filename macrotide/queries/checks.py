@@ -32,7 +32,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series that have facts but no catalog row."""
     warehouse = warehouse_over(spark, data_dir)
-    return series.orphan_series(warehouse.records, warehouse.derived_series, warehouse.series_catalog)
+    raw = warehouse.inputs["raw_observations"]
+    return series.orphan_series(raw, warehouse.derived_series, warehouse.series_catalog)
 
 
 def check_future_observations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -48,8 +49,8 @@ def check_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mixed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series whose current view mixes values that were fetched under different units."""
-    warehouse = warehouse_over(spark, data_dir)
-    return series.mixed_units(warehouse.records, description_history(warehouse.metadata_documents))
+    inputs = inputs_in(spark, data_dir)
+    return series.mixed_units(inputs["raw_observations"], description_history(inputs["series_metadata"]))
 
 
 def check_expected_labels(spark: SparkSession, data_dir: str) -> DataFrame:

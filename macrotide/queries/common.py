@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotide.jobs.build import Build
 from macrotide.plans.warehouse import Warehouse
 from macrotide.session import apply_defaults, scratch_folder
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
@@ -31,7 +32,9 @@ def fresh_store(spark: SparkSession) -> TableStore:
 
 
 def build_table(
-    spark: SparkSession, data_dir: str, table: str, settings: SignalSettings = DEFAULT_SIGNALS
+    spark: SparkSession, data_dir: str, table: str, *others: str, settings: SignalSettings = DEFAULT_SIGNALS
 ) -> DataFrame:
-    """Compute one of the warehouse's tables straight from the inputs, store it and return it as stored."""
-    return Warehouse(inputs_in(spark, data_dir), settings, store=fresh_store(spark), stored=[table]).table(table)
+    """Store just the given tables of the warehouse, straight from the inputs, and return the first as stored."""
+    build = Build(inputs_in(spark, data_dir), fresh_store(spark), settings, tables=[table, *others])
+    build.run()
+    return build.warehouse.table(table)

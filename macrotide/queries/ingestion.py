@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.jobs import backfill, ingest, lookups, staging
+from macrotide.jobs import backfill, ingest, landed, lookups
 from macrotide.plans import catalog, documents, ingestion, metadata
 from macrotide.queries.common import RUN_DATE, fresh_store, inputs_in
 from macrotide.settings import MODES, RunOptions
@@ -55,7 +55,7 @@ def backfill_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all landed responses, read from the gzipped raw folder."""
-    return staging.import_files(inputs_in(spark, data_dir)["landed_files"], fresh_store(spark))
+    return landed.import_files(inputs_in(spark, data_dir)["landed_files"], fresh_store(spark))
 
 
 def redact_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

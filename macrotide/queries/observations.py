@@ -4,15 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.jobs import staging
+from macrotide.jobs import landed
 from macrotide.plans import curves, derived, facts, monitor, vintages
 from macrotide.queries.common import AS_OF_DATE, RUN_DATE, build_table, fresh_store, inputs_in, warehouse_over
 from macrotide.session import materialize
 
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently fetched record of each series and date, typed and stored."""
-    return staging.stage_observations(inputs_in(spark, data_dir)["raw_observations"], fresh_store(spark))
+    """The most recently fetched record of each series and date, typed and stored. Undated ones are quarantined."""
+    return build_table(spark, data_dir, "stage_observations", "quarantined_records")
 
 
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,15 +21,15 @@ def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's newest description of each series, stored."""
-    return staging.stage_metadata(inputs_in(spark, data_dir)["series_metadata"], fresh_store(spark))
+    """The provider's newest description of each series, stored. Broken documents are quarantined."""
+    return build_table(spark, data_dir, "stage_metadata", "quarantined_metadata")
 
 
 def merge_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's current view, upsert the landed batches into it, and say what that did to each row."""
     warehouse, store = warehouse_over(spark, data_dir), fresh_store(spark)
-    current = store.write(staging.CURRENT_VALUES, warehouse.current_values)
-    return staging.merge_landed(current, warehouse.inputs["landed_files"], store)
+    current = store.write(landed.CURRENT_VALUES, warehouse.current_values)
+    return landed.merge_landed(current, warehouse.inputs["landed_files"], store)
 
 
 def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +39,18 @@ def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every derived formula in the configuration. Invalid formulas and inputs without data are reported."""
-    warehouse = warehouse_over(spark, data_dir)
-    entries = warehouse.inputs["series_entries"]
-    values = materialize(derived.formula_inputs(warehouse.records, entries), "formula-inputs")
+    inputs = inputs_in(spark, data_dir)
+    entries = inputs["series_entries"]
+    values = materialize(derived.formula_inputs(inputs["raw_observations"], entries), "formula-inputs")
     fresh_store(spark).write("reports/formula_problems", derived.formula_problems(values, entries))
     return derived.formula_series(values, entries)
 
 
 def formula_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured formulas that give no rows, each with the reason."""
-    warehouse = warehouse_over(spark, data_dir)
-    entries = warehouse.inputs["series_entries"]
-    return derived.formula_problems(derived.formula_inputs(warehouse.records, entries), entries)
+    inputs = inputs_in(spark, data_dir)
+    entries = inputs["series_entries"]
+    return derived.formula_problems(derived.formula_inputs(inputs["raw_observations"], entries), entries)
 
 
 def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:

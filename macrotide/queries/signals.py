@@ -20,7 +20,7 @@ def monthly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_panel(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """The stored monthly panel: levels, spreads, changes and the share trend."""
-    return build_table(spark, data_dir, "monthly_panel", settings)
+    return build_table(spark, data_dir, "monthly_panel", settings=settings)
 
 
 def rate_seasons(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
@@ -51,12 +51,12 @@ def stance_walk(spark: SparkSession, data_dir: str, settings: SignalSettings = D
 
 def regime(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """The stored regime mart: each economy's monthly season, phase, flags and stance."""
-    return build_table(spark, data_dir, "regime", settings)
+    return build_table(spark, data_dir, "regime", settings=settings)
 
 
 def stance_episodes(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """The stored defensive episodes, with what the share index did during each."""
-    return build_table(spark, data_dir, "stance_episodes", settings)
+    return build_table(spark, data_dir, "stance_episodes", settings=settings)
 
 
 def indicator_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

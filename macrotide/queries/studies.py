@@ -11,7 +11,7 @@ from macrotide.studies import conventions, cycles, fetching, markets, real_time,
 
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes, defensive months and marked periods hit, under every set of settings."""
-    return _robustness_study(spark, data_dir).sweep(inputs_in(spark, data_dir)["marked_periods"])
+    return _robustness_study(spark, data_dir).of_stance().sweep(inputs_in(spark, data_dir)["marked_periods"])
 
 
 def scenario_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def scenario_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario's defensive episodes, and whether the default settings have them too."""
-    return _robustness_study(spark, data_dir).episodes()
+    return _robustness_study(spark, data_dir).of_stance().episodes()
 
 
 def compare_spread_conventions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ _SQL_DEFAULTS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # No stream drops late rows, so their state only grows and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The signal plans are deep: one alone compiles more classes than the default cache holds, and
     # rendering it in full or noting the call site of each of its expressions takes seconds.
     "spark.sql.ui.explainMode": "simple",

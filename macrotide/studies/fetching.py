@@ -13,7 +13,7 @@ _SKETCH_BITS = 14
 
 
 def revision_age_profile(fetched: DataFrame, lookback_months: int) -> DataFrame:
-    """How often a refetched value had changed, by its age, to judge the length of the refresh window."""
+    """How often a refetched value had changed, by its age, to check the length of the refresh window."""
     refetches = mark_changes(fetched, OBSERVATION, "ingested_at").where("not is_new")
     ages = refetches.groupBy(*named(age_months=months_apart("observation_date", "ingested_at"))).agg(
         *named(

@@ -7,7 +7,8 @@ no join and no further shuffle.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
+from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,20 +50,27 @@ def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
 
 
 class RobustnessStudy:
-    """The signal rules, run on one panel under the default settings and under each named scenario.
-
-    Attributes:
-        months: Every month of every variant with its labels and flags. Variant 0 has the defaults.
-    """
+    """The signal rules, run on one panel under the default settings and under each named scenario."""
 
     def __init__(
         self, panel: DataFrame, scenarios: Mapping[str, SignalSettings], default: SignalSettings = DEFAULT_SIGNALS
     ):
+        self._panel, self._scenarios, self._default = panel, scenarios, default
         self._names: dict[SignalSettings, list[str]] = {default: []}
         for name, settings in sorted(scenarios.items()):
             self._names.setdefault(settings, []).append(name)
+
+    @cached_property
+    def months(self) -> DataFrame:
+        """Every month of every variant, with its labels and flags. Variant 0 has the default settings."""
         groups = batched(enumerate(self._names), VARIANTS_PER_TASK)
-        self.months = union_all(apply_rules(_fan_out(panel, group), VARIANT) for group in groups)
+        return union_all(apply_rules(_fan_out(self._panel, group), VARIANT) for group in groups)
+
+    def of_stance(self) -> "RobustnessStudy":
+        """The study without the season's settings, which never affect the stance. It has fewer variants."""
+        usual = {"season_window": self._default.season_window, "season_gate": self._default.season_gate}
+        scenarios = {name: replace(settings, **usual) for name, settings in self._scenarios.items()}
+        return RobustnessStudy(self._panel, scenarios, self._default)
 
     def by_scenario(self, rows: DataFrame) -> DataFrame:
         """Rows of variants, once for each ``scenario`` that has that variant's settings."""

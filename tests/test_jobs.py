@@ -9,12 +9,14 @@ from pathlib import Path
 import pytest
 
 from macrotide import cli
-from macrotide.jobs import refresh, staging, training
+from macrotide.jobs import refresh, training
 from macrotide.jobs.backfill import backfill
+from macrotide.jobs.build import Build
 from macrotide.jobs.export import export_marts
 from macrotide.jobs.ingest import ingest_equities, ingest_statistics
+from macrotide.jobs.landed import import_files, merge_landed
 from macrotide.jobs.lookups import publish_catalog, publish_rule_tables
-from macrotide.plans.warehouse import MARTS, Warehouse
+from macrotide.plans.warehouse import MARTS, QUARANTINE_TABLES, STAGING_TABLES, Warehouse
 from macrotide.quality.deliveries import audit_files
 from macrotide.settings import RunOptions
 from macrotide.sources.inputs import ParquetInputs
@@ -111,12 +113,13 @@ def test_staging_quarantines_what_it_cannot_read(inputs, store):
             landed("D", RUN_DATE, "{}"),
         ],
     )
-    assert staging.stage_observations(tables["raw_observations"], store).count() == 1
-    assert rows(store.read("quarantine/observations"), "obs_date", "obs_value") == [(None, "3"), ("soon", "2")]
-    assert staging.stage_metadata(tables["series_metadata"], store).isEmpty()
-    assert rows(store.read("quarantine/metadata"), "payload") == [('{"seriess": [',)]
-    assert staging.import_files(tables["landed_files"], store).count() == 1
-    assert rows(store.read("quarantine/responses"), "reason", "content") == [
+    Build(tables, store, tables=(*STAGING_TABLES, *QUARANTINE_TABLES)).run()
+    assert store.read("stage_observations").count() == 1
+    assert rows(store.read("quarantined_records"), "obs_date", "obs_value") == [(None, "3"), ("soon", "2")]
+    assert store.read("stage_metadata").isEmpty()
+    assert rows(store.read("quarantined_metadata"), "payload") == [('{"seriess": [',)]
+    assert import_files(tables["landed_files"], store).count() == 1
+    assert rows(store.read("quarantined_responses"), "reason", "content") == [
         ("bad_folder", RECENT),
         ("broken_document", RECENT[:-1]),
         ("unreadable_date", '{"date":"soon","value":"2"}'),
@@ -132,7 +135,7 @@ def test_merging_the_same_files_again_changes_no_value(frame, inputs, store):
         landed("A", RUN_DATE, payload({month(1): "."})),
     ]
     for changes in (["kept", "revised", "inserted"], ["kept", "confirmed", "confirmed"]):
-        current = staging.merge_landed(current, inputs(landed_files=files)["landed_files"], store)
+        current = merge_landed(current, inputs(landed_files=files)["landed_files"], store)
         assert rows(current, "observation_date", "value", "ingested_at", "change") == [
             (month(0), 1, SECOND_FETCH, changes[0]),
             (month(1), None, RUN_DATE, changes[1]),

@@ -46,7 +46,7 @@ def test_liquidity_series_share_a_calendar_and_configured_formulas_do_not(inputs
         ("WORLD_DOLLAR", january(3), 57),
         ("WORLD_DOLLAR", january(8), 57),
     ]
-    configured = (formula_inputs(warehouse.records, tables["series_entries"]), tables["series_entries"])
+    configured = (formula_inputs(tables["raw_observations"], tables["series_entries"]), tables["series_entries"])
     assert rows(formula_series(*configured)) == [(1, "NET", january(2), 85), (1, "NET", january(8), 95)]
     assert rows(formula_problems(*configured)) == [
         (1, "RATIO", "invalid_formula", "WALCL / WTREGEN"),
