@@ -39,6 +39,12 @@ def read_number(field: str) -> Column:
              then try_cast({field} as double) end""")
 
 
+def read_integer(field: str, data_type: str = "bigint") -> Column:
+    """The number, if it is whole and fits the type. JSON writers spell such numbers ``47.0`` too."""
+    number = read_number(field)
+    return F.when(number % 1 == 0, number.try_cast(data_type))
+
+
 def blank_to_null(text: Expression) -> Column:
     """Null in place of empty text. White space is kept."""
     return F.nullif(as_column(text), F.lit(""))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.documents import json_object, text_fields
-from macrotide.functions.text import read_date
+from macrotide.functions.text import read_date, read_integer
 from macrotide.plans.staging import typed_records
 from macrotide.sources.raw_folder import MANIFEST, METADATA, RESPONSE, locate
 from macrotide.vocabulary import BATCH, ECONOMY, STATISTICS, TARGET
@@ -83,7 +83,7 @@ def manifests(files: DataFrame) -> DataFrame:
     """One typed row per batch manifest. All fields of a broken manifest are null."""
     parsed = derive(batch_documents(files, MANIFEST), manifest=json_object("file_text", _MANIFEST_FIELDS))
     typed = named(
-        n_observations="try_cast(manifest.n_observations as bigint)",
+        n_observations=read_integer("manifest.n_observations"),
         observation_start=read_date("manifest.observation_start"),
         observation_end=read_date("manifest.observation_end"),
     )

@@ -1,11 +1,13 @@
 """The label and threshold lists that all economies share, as tables with fixed columns."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.documents import json_object, text_fields
-from macrotide.functions.text import blank_to_null, read_date, read_number
+from macrotide.functions.text import blank_to_null, read_date, read_integer, read_number
 
 # The fields of each list, in column order. They are text unless ``_READERS`` says otherwise.
 RULE_FIELDS = {
@@ -30,16 +32,12 @@ RULE_FIELDS = {
 }
 
 
-def _read_integer(field: str) -> Column:
-    return F.expr(f"try_cast({field} as int)")
-
-
 def _read_switch(field: str) -> Column:
     return F.expr(f"if({field} = 'true', 1, 0)")
 
 
 _READERS = {
-    "phase_no": _read_integer,
+    "phase_no": partial(read_integer, data_type="int"),
     "score_t1": read_number,
     "score_t2": read_number,
     "flag_threshold": read_number,

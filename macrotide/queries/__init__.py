@@ -1,5 +1,6 @@
 """Every result of the library under one name, as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the input tables. A query that stores tables does so in a new folder under
-``spark.checkpoint.dir``; to keep a warehouse in a place of your own, call ``macrotide.jobs`` instead.
+``spark.checkpoint.dir``, and logs where at level INFO. To keep a warehouse in a place of your own,
+call ``macrotide.jobs`` instead.
 """

@@ -6,6 +6,7 @@ job therefore leaves the previous table in force, and a job may read the table t
 Nothing is ever overwritten or deleted; expiring old versions is left to the storage's retention.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,8 @@ from macrotide.session import concurrently, materialize
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
+_log = logging.getLogger(__name__)
+
 
 class TableNotBuiltError(LookupError):
     """A table was asked for that has no complete version."""
@@ -59,6 +62,7 @@ class TableStore:
             number = max((version.number for version in self.versions(table)), default=0) + 1
         folder = f"{self.root}/{table}/v{number:08d}-{uuid.uuid4().hex[:12]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        _log.info("stored %s in %s", table, folder)
         return Version(number, folder)
 
     def current(self, table: str) -> Version:

@@ -11,7 +11,7 @@ import pytest
 from macrotide.functions.documents import digest, json_object, sorted_json
 from macrotide.functions.months import months_apart
 from macrotide.functions.numeric import denoise, percent_change
-from macrotide.functions.text import mask_secret, read_date, read_number
+from macrotide.functions.text import mask_secret, read_date, read_integer, read_number
 
 
 @pytest.fixture
@@ -63,6 +63,11 @@ def test_numbers_are_read_only_as_finite_decimal_numerals(evaluate):
     assert evaluate(read_number("text"), "text string", texts) == [strictly(text) for text in texts]
 
 
+def test_integers_must_be_whole_and_fit(evaluate):
+    texts = ["47", "47.0", "4.7e1", "47.5", "1e10", "true", None]
+    assert evaluate(read_integer("text", "int"), "text string", texts) == [47, 47, 47, None, None, None, None]
+
+
 def test_only_one_complete_json_object_is_a_document(evaluate):
     cases = {
         ' {"n": 1, "extra": [2]}\n': {"n": "1", "items": None},

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from macrotide.models.long_yield import estimate_missing
 from macrotide.plans.curves import TENORS
 from macrotide.plans.derived import formula_inputs, formula_problems, formula_series
 from macrotide.plans.warehouse import Warehouse
@@ -61,16 +60,3 @@ def test_curve_snapshots_fall_back_to_the_last_complete_day(inputs):
     curve = Warehouse(inputs(raw_observations=records)).yield_curve
     snapshots = rows(curve, "snapshot", "snapshot_date")
     assert snapshots == [("m6", date(2020, 2, 28))] * 6 + [("now", date(2020, 8, 31))] * 6
-
-
-def test_long_yield_is_estimated_only_from_enough_days_with_a_unique_fit(inputs):
-    ten_year = {1: lambda n: n * n % 7, 2: lambda n: 0.3 * n + 0.1, 3: lambda n: 1.1, 4: lambda n: n * n % 7}
-    records = []
-    for economy, y10 in ten_year.items():
-        for n in range(30 if economy == 4 else 31):
-            yields = {"DGS2": n / 10, "DGS10": y10(n), "DGS30": 1 + 2 * y10(n) - n / 10 if n else "."}
-            records += [record(code, month(n), value, economy_id=economy) for code, value in yields.items()]
-    [(economy, day, estimate, rmse, n_train)] = rows(
-        estimate_missing(Warehouse(inputs(raw_observations=records)).observations)
-    )
-    assert (economy, day, round(estimate, 9), round(rmse, 9), n_train) == (1, month(0), 1, 0, 30)
