@@ -17,7 +17,7 @@ from macrotide.plans.rules import RULE_FIELDS
 from macrotide.plans.staging import VALUE_COLUMNS, of_provider
 from macrotide.plans.warehouse import INTERMEDIATE_TABLES, MARTS, QUARANTINE_TABLES, TABLES, Warehouse
 from macrotide.quality import suite
-from macrotide.session import concurrently
+from macrotide.session import concurrently, small_table
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.sources.inputs import Inputs
 from macrotide.sources.raw_folder import RawFolder
@@ -113,6 +113,8 @@ class Build:
 
 
 def table_sizes(warehouse: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
-    """The rows and the economies in each table."""
-    sizes = named(n_rows="count(*)", n_economies="count(distinct economy_id)")
-    return union_all(warehouse.table(name).agg(F.lit(name).alias("table_name"), *sizes) for name in tables)
+    """The rows and the economies in each table, also if it is empty."""
+    rows = union_all(warehouse.table(name).select(F.lit(name).alias("table_name"), *ECONOMY) for name in tables)
+    sizes = rows.groupBy("table_name").agg(*named(n_rows="count(*)", n_economies="count(distinct economy_id)"))
+    names = small_table(rows.sparkSession, [(name,) for name in tables], "table_name string")
+    return names.join(sizes, "table_name", "left").fillna(0)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -47,5 +48,5 @@ def stack_columns(
 def tag_matches(df: DataFrame, label: str, conditions: Mapping[str, Expression]) -> DataFrame:
     """One copy of each row per condition that it meets, with the condition's name in ``label``."""
     tags = [F.when(as_column(condition), F.lit(name)) for name, condition in conditions.items()]
-    matching = df.where(F.isnotnull(F.coalesce(*tags)))
+    matching = df.where(reduce(or_, map(as_column, conditions.values())))
     return matching.withColumn(label, F.explode(F.array(*tags))).where(F.isnotnull(label))

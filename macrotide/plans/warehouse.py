@@ -81,6 +81,7 @@ class Warehouse:
         self._store = store
         self._stored = frozenset(stored)
         self._tables = dict(given or {})
+        self._failures: dict[str, Exception] = {}
         self._locks: dict[str, Lock] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -88,15 +89,24 @@ class Warehouse:
         return self.rule_table(name) if name in rules.RULE_FIELDS else getattr(self, name)
 
     def resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
-        """The table of that name, which is defined, and stored if so wanted, on first use."""
+        """The table of that name, which is defined, and stored if so wanted, on first use.
+
+        A failure is remembered, so that the tables downstream do not each repeat the failed write.
+        """
         with self._locks.setdefault(name, Lock()):
+            if name in self._failures:
+                raise self._failures[name]
             if name not in self._tables:
-                rows = define()
-                if name in self._stored:
-                    rows = self._store.write(name, rows, _STORED_ORDER.get(name, ()))
-                self._tables[name] = rows
+                try:
+                    self._tables[name] = self._keep(name, define())
+                except Exception as failure:
+                    self._failures[name] = failure
+                    raise
             return self._tables[name]
 
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._store.write(name, rows, _STORED_ORDER.get(name, ())) if name in self._stored else rows
+
     def rule_table(self, name: str) -> DataFrame:
         """One of the shared label and threshold tables."""
         return self.resolve(name, lambda: rules.rule_table(self.inputs["rule_entries"], name))

@@ -126,6 +126,22 @@ def test_staging_quarantines_what_it_cannot_read(inputs, store):
     ]
 
 
+def test_a_table_that_fails_is_tried_once_and_independent_tables_are_still_built(inputs, store, monkeypatch):
+    attempts, write = [], store.write
+
+    def write_unless_staging(table, *arguments):
+        attempts.append(table)
+        if table == "stage_observations":
+            raise OSError("disk full")
+        return write(table, *arguments)
+
+    monkeypatch.setattr(store, "write", write_unless_staging)
+    with pytest.raises(OSError, match="disk full"):
+        Build(inputs(), store, tables=["stage_observations", "derived_series", "yield_curve", "stage_prices"]).run()
+    assert sorted(attempts) == ["stage_observations", "stage_prices"]
+    assert store.read("stage_prices").isEmpty()
+
+
 def test_merging_the_same_files_again_changes_no_value(frame, inputs, store):
     schema = """
         economy_id bigint, provider string, series_id string, observation_date date, value double, ingested_at date"""

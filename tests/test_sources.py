@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from macrotide.plans.documents import manifests, response_records
@@ -35,6 +36,12 @@ def test_a_write_that_stops_leaves_the_previous_table(spark, frame, store):
     assert rows(store.read("numbers")) == [(1,)]
 
 
+def test_an_ordered_table_is_in_order_across_its_files(spark, store):
+    store.write("numbers", spark.range(1000).repartition(5), order=["id"])
+    files = sorted(Path(store.current("numbers").folder).glob("part-*"))
+    assert [number for path in files for number in pq.read_table(path)["id"].to_pylist()] == list(range(1000))
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(TableNotBuiltError, match="'regime' has not been built"):
         store.read("regime")
