@@ -13,6 +13,9 @@ from macrotide.sources.store import TableStore, Version
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The number of pending changes at which a new snapshot is written.
+CHANGES_PER_SNAPSHOT = 16
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -34,14 +37,12 @@ class IncrementalTable:
     Attributes:
         schema: The table's columns. Rows also carry the ``increment`` that wrote them.
         merge: Reduces the rows of a key to its current state. Without it, rows just accumulate.
-        compact_every: The number of pending changes at which a new snapshot is written.
     """
 
     store: TableStore
     name: str
     schema: str
     merge: Transform = _unchanged
-    compact_every: int = 16
 
     def upsert(self, increment: int, rows: DataFrame) -> DataFrame:
         """Apply an increment's rows unless that has happened before, and return them as stored."""
@@ -51,7 +52,7 @@ class IncrementalTable:
             stamped = rows.withColumn("increment", F.lit(increment)).to(self._stored_schema())
             applied = [self.store.commit(changes, stamped.write.format("parquet"), increment)]
         snapshot, pending = self._parts()
-        if len(pending) >= self.compact_every:
+        if len(pending) >= CHANGES_PER_SNAPSHOT:
             merged = self.merge(self._scan(snapshot + pending)).to(self._stored_schema())
             self.store.commit(f"{self.name}/snapshots", merged.write.format("parquet"), pending[-1].number)
         return self._scan(applied).drop("increment")

@@ -232,3 +232,17 @@ def test_command_line_reports_through_its_exit_status(provider, store, tmp_path,
     with pytest.raises(SystemExit):
         cli.main(["export", "--store", store.root])
     assert "has not been built" in capsys.readouterr().err
+
+
+def test_an_imported_raw_folder_is_built_into_marts(inputs, store, tmp_path, capsys):
+    batch = tmp_path / "tree" / "statistics" / "series_id=A" / f"ingested_at={RUN_DATE}"
+    batch.mkdir(parents=True)
+    (batch / "response.json.gz").write_bytes(gzip.compress(WHOLE.encode()))
+    where = ["--inputs", inputs(series_entries=[entry("series", 0, "A")]).folder, "--store", store.root]
+
+    assert cli.main(["import-tree", "--tree", str(tmp_path / "tree"), "--economy", "1", "--store", store.root]) == 0
+    assert cli.main(["lookups", *where]) == 0
+    assert cli.main(["build", *where, "--run-date", str(RUN_DATE)]) == 0
+    capsys.readouterr()
+    assert cli.main(["versions", "observation_facts", "--store", store.root]) == 0
+    assert rows(store.spark.read.parquet(capsys.readouterr().out.strip()), "value") == [(1,), (3,)]

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from macrotide import cli
 from macrotide.sources.inputs import ParquetInputs
 from macrotide.streaming.landings import BatchCompleteness, LandedView
 from macrotide.streaming.observations import CurrentView, MonthlyMeans, RegimeRefresh, RevisionLog
@@ -28,6 +29,11 @@ from tests.inputs import (
 from tests.support import month, rows
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr("macrotide.streaming.tables.CHANGES_PER_SNAPSHOT", 2)
+
+
 @pytest.fixture
 def arrive(spark, inputs, tmp_path):
     """Let rows of a table arrive as one more file, and return the stream of that table."""
@@ -52,7 +58,7 @@ def test_a_single_file_cannot_be_followed_but_is_replayed_in_several_increments(
 
 
 def test_upserts_survive_replays_and_compaction(frame, store):
-    table = IncrementalTable(store, "pairs", "key int, x int", greatest_wins(["key"]), compact_every=2)
+    table = IncrementalTable(store, "pairs", "key int, x int", greatest_wins(["key"]))
     assert table.read().isEmpty()
     for increment in (0, 1, 1, 2, 3, 4, 4):
         table.upsert(increment, frame("key int, x int", [(increment % 3, increment)]))
@@ -144,3 +150,9 @@ def test_a_request_that_is_logged_again_after_a_restart_counts_once(arrive, stor
         arrive("provider_responses", first, response(2, "A", None, http_status=503, attempt=2))
     )
     assert rows(health) == [(RUN_MORNING, 2, 1, 1, 0, 1, 0)]
+
+
+def test_the_command_line_lets_a_job_catch_up(arrive, store, tmp_path):
+    arrive("raw_observations", record("A", month(0), 1))
+    assert cli.main(["stream", "current_view", "--inputs", str(tmp_path), "--store", store.root]) == 0
+    assert rows(CurrentView(store).result(), "value") == [(1,)]
