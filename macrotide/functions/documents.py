@@ -24,8 +24,11 @@ def json_object(text: Expression, fields: str) -> Column:
 
     ``from_json`` alone keeps the beginning of a cut-off document and ignores what follows a
     complete one. The text is therefore parsed inside a frame, whose closing field is reached only
-    if the document ends exactly where it should. The few documents that do not fit the schema get
-    a second, slower reading, which tells broken syntax from a field of another shape.
+    if the document is complete. The few documents that do not fit the schema get a second, slower
+    reading, which tells broken syntax from a field of another shape.
+
+    Trailing text that starts with a comma or a brace could pass for more of that frame. So the text must also be
+    the only element of an array, where just a closing bracket could follow it. No trailing text passes both.
     """
     framed = F.concat(F.lit('{"body":'), as_column(text), F.lit(',"closed":true}'))
     frame = f"body struct<{fields}>, closed boolean"
@@ -37,7 +40,15 @@ def json_object(text: Expression, fields: str) -> Column:
         lenient = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
         return F.when(F.isnull(parsed["misfit"]), body(parsed)).otherwise(_once(lenient, body))
 
-    return _once(F.from_json(framed, f"{frame}, misfit string", _STRICT_JSON), body_or_second_reading)
+    stands_alone = F.json_array_length(F.concat(F.lit("["), as_column(text), F.lit("]"))) == 1
+    first_reading = F.from_json(framed, f"{frame}, misfit string", _STRICT_JSON)
+    return F.when(stands_alone, _once(first_reading, body_or_second_reading))
+
+
+def json_kind(text: Expression, field: str) -> Column:
+    """What a top-level field of a document holds, such as ``STRING``, ``BOOLEAN``, ``OBJECT`` or ``ARRAY``."""
+    value = F.try_variant_get(F.try_parse_json(as_column(text)), f"$.{field}", "variant")
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
 
 
 def sorted_json(fields: Mapping[str, Expression]) -> Column:

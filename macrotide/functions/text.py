@@ -12,6 +12,10 @@ from macrotide.functions.columns import Expression, as_column
 
 MISSING_MARKER = "."
 
+_ISO_DAY = r"\d{4}-\d\d-\d\d"
+_ISO_TIME = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+
 
 def read_date(field: str) -> Column:
     """The date, if the field is a real date written exactly ``yyyy-MM-dd``.
@@ -45,6 +49,16 @@ def read_integer(field: str, data_type: str = "bigint") -> Column:
     return F.when(number % 1 == 0, number.try_cast(data_type))
 
 
+def read_moment(field: str) -> Column:
+    """The time in UTC, without a zone, if the field is written in ISO 8601. Text without an offset is UTC already."""
+    return F.expr(f"""
+        timestampadd(microsecond, unix_micros(try_cast(
+            case when {field} rlike r'^{_ISO_DAY}\\z' then {field} || 'T00:00:00Z'
+                 when {field} rlike r'^{_ISO_DAY}{_ISO_TIME}\\z' then {field} || 'Z'
+                 when {field} rlike r'^{_ISO_DAY}{_ISO_TIME}{_ISO_OFFSET}\\z' then {field} end
+            as timestamp_ltz)), timestamp_ntz '1970-01-01')""")
+
+
 def blank_to_null(text: Expression) -> Column:
     """Null in place of empty text. White space is kept."""
     return F.nullif(as_column(text), F.lit(""))

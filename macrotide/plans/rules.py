@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
-from macrotide.functions.documents import json_object, text_fields
+from macrotide.functions.documents import json_kind, json_object, text_fields
 from macrotide.functions.text import blank_to_null, read_date, read_integer, read_number
 
 # The fields of each list, in column order. They are text unless ``_READERS`` says otherwise.
@@ -47,13 +47,21 @@ _READERS = {
 
 
 def rule_table(rule_entries: DataFrame, list_name: str) -> DataFrame:
-    """One list as a table keyed by ``key``. Absent, empty and unreadable fields are null."""
+    """One list as a table keyed by ``key``. Absent, empty and unreadable fields are null.
+
+    No column can hold an object or an array, and only the JSON value ``true``, not that text, turns a switch on.
+    """
     fields = RULE_FIELDS[list_name]
     entries = derive(
         rule_entries.where(F.col("list_name") == list_name), entry=json_object("entry_json", text_fields(fields))
     )
-    typed = {name: _READERS.get(name, blank_to_null)(f"entry.{name}") for name in fields}
-    return entries.select(*named(key="entry_key"), *named(typed))
+
+    def text(name: str) -> Column:
+        unreadable = ["OBJECT", "ARRAY", *(["STRING"] if _READERS.get(name) is _read_switch else [])]
+        return F.when(json_kind("entry_json", name).isin(unreadable), None).otherwise(F.col(f"entry.{name}"))
+
+    texts = entries.select(*named(key="entry_key"), *named({name: text(name) for name in fields}))
+    return derive(texts, {name: _READERS.get(name, blank_to_null)(name) for name in fields})
 
 
 def rules_for(rules: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -7,19 +7,19 @@ with entries as (
     from entries
 )
 select entry_key as key,
-       nullif(entry ->> 'monitor_group', '') as monitor_group,
-       nullif(entry ->> 'title', '') as title,
-       nullif(entry ->> 'unit', '') as unit,
-       nullif(entry ->> 'score_rule', '') as score_rule,
+       if(json_type(entry, 'monitor_group') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'monitor_group', '')) as monitor_group,
+       if(json_type(entry, 'title') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'title', '')) as title,
+       if(json_type(entry, 'unit') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'unit', '')) as unit,
+       if(json_type(entry, 'score_rule') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'score_rule', '')) as score_rule,
        case when regexp_full_match(t1, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
              and isfinite(try_cast(t1 as double)) then try_cast(t1 as double) end as score_t1,
        case when regexp_full_match(t2, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
              and isfinite(try_cast(t2 as double)) then try_cast(t2 as double) end as score_t2,
-       nullif(entry ->> 'flag_key', '') as flag_key,
-       nullif(entry ->> 'flag_rule', '') as flag_rule,
+       if(json_type(entry, 'flag_key') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'flag_key', '')) as flag_key,
+       if(json_type(entry, 'flag_rule') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'flag_rule', '')) as flag_rule,
        case when regexp_full_match(threshold, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
              and isfinite(try_cast(threshold as double)) then try_cast(threshold as double) end as flag_threshold,
-       nullif(entry ->> 'ref_lines', '') as ref_lines,
+       if(json_type(entry, 'ref_lines') in ('OBJECT', 'ARRAY'), null, nullif(entry ->> 'ref_lines', '')) as ref_lines,
        try_cast(regexp_extract(month_text, '^\d{4}-\d\d-\d\d$') as date) as first_month,
-       if((entry ->> 'clip') = 'true', 1, 0) as clip
+       if((entry -> 'clip') = 'true', 1, 0) as clip
 from texts

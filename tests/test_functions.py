@@ -4,14 +4,14 @@ import itertools
 import math
 import random
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from macrotide.functions.documents import digest, json_object, sorted_json
 from macrotide.functions.months import months_apart
 from macrotide.functions.numeric import denoise, percent_change
-from macrotide.functions.text import mask_secret, read_date, read_integer, read_number
+from macrotide.functions.text import mask_secret, read_date, read_integer, read_moment, read_number
 
 
 @pytest.fixture
@@ -68,6 +68,13 @@ def test_integers_must_be_whole_and_fit(evaluate):
     assert evaluate(read_integer("text", "int"), "text string", texts) == [47, 47, 47, None, None, None, None]
 
 
+def test_moments_are_read_as_utc_whatever_the_sessions_zone(evaluate):
+    texts = ["2026-07-02T02:00:00.000+02:00", "2026-07-01T23:00:00-01", "2026-07-02T00:00:00Z", "2026-07-02 00:00:00"]
+    unreadable = ["2026-02-30T00:00:00", "2026-07-02T00:00:00 Europe/Paris", "now", None]
+    moments = evaluate(read_moment("text"), "text string", [*texts, "2026-07-02", *unreadable])
+    assert moments == [datetime(2026, 7, 2)] * 5 + [None] * 4
+
+
 def test_only_one_complete_json_object_is_a_document(evaluate):
     cases = {
         ' {"n": 1, "extra": [2]}\n': {"n": "1", "items": None},
@@ -77,6 +84,7 @@ def test_only_one_complete_json_object_is_a_document(evaluate):
             ['{"n": 1', '{"items": [{"a": "x"}', '{"n": 1} x', '{"n": 1}}', "{} {}", '{"items": [{},,{}]}']
         ),
         **dict.fromkeys(["{'n': 1}", '{"n": NaN}', '[{"n": 1}]', "null", '""', "7", "", None]),
+        **dict.fromkeys(['{"n":1},"x":1', '{"n":1},"closed":true} junk', '{},"body":{"n":1}', '{"n":1}] junk']),
     }
     parsed = evaluate(json_object("text", "n string, items array<struct<a string>>"), "text string", list(cases))
     assert dict(zip(cases, parsed, strict=True)) == cases
