@@ -28,6 +28,9 @@ def k_means(
 
     Returns:
         The points with their ``cluster`` and their ``distance`` from its mean, and those means.
+
+    Raises:
+        RuntimeError: If more than ``tolerance`` of the points still move after ``max_steps``.
     """
     assignment = initial
     centres, _ = _step(points, features, assignment, assignment)
@@ -40,6 +43,8 @@ def k_means(
         if len(seeds) == len(centres) and moved_share <= tolerance:
             break
         assignment, centres = candidate, next_centres
+    else:
+        raise RuntimeError(f"k-means has not converged after {max_steps} steps")
 
     clustered = derive(points, cluster=assignment.cast("int"))
     own = [F.when(F.col("cluster") == cluster, gap) for cluster, gap in _squared_distances(features, centres).items()]

@@ -162,6 +162,11 @@ def test_k_means_refills_empty_clusters_while_distinct_points_are_left(frame, pl
     assert len(centres) == len(set(rows(clustered, "cluster"))) == n_clusters
 
 
+def test_k_means_never_returns_groups_that_have_not_converged(frame):
+    with pytest.raises(RuntimeError, match="not converged"):
+        k_means(frame("x double", [(x,) for x in range(9)]), ["x"], 2, initial=F.lit(0), max_steps=1)
+
+
 def test_each_assertion_finds_its_planted_fault(frame):
     states = [(0, "restore"), (1, "normal"), (4, "restore"), (5, "restore"), (6, None), (6, None)]
     table = frame("key int, month date, x string", [(1, month(number), state) for number, state in states])
