@@ -1,5 +1,6 @@
 """Matching rows across time without comparing every pair of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,3 +74,20 @@ def interval_join(
     by_year = derive(intervals.where(f"{start} <= {end}"), _year=f"explode(sequence(year({start}), year({end})))")
     matched = derive(points, _year=F.year(time)).join(by_year, [*keys, "_year"])
     return matched.where(f"{time} between {start} and {end}").drop("_year")
+
+
+def pair_on_grid(left: DataFrame, left_key: Sequence[str], right: DataFrame, right_key: Sequence[str]) -> DataFrame:
+    """Every left row with every right row, for results that have one row per such pair, partitioned by ``cell``.
+
+    The left rows are dealt to the rows of a square grid and the right ones to its columns, so each pair meets in
+    exactly one cell. Neither side is broadcast, and no task holds the whole of either.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = 2 * math.isqrt(partitions) + 1
+
+    def dealt(rows: DataFrame, key: Sequence[str], own_step: int, other_step: int) -> DataFrame:
+        first = f"pmod(hash({', '.join(key)}), {side}) * {own_step}"
+        cells = f"explode(sequence({first}, {first} + {(side - 1) * other_step}, {other_step}))"
+        return derive(rows, cell=cells).repartition(partitions, "cell")
+
+    return dealt(left, left_key, side, 1).join(dealt(right, right_key, 1, side).hint("merge"), "cell")

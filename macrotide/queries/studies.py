@@ -66,6 +66,12 @@ def market_declines(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.declines(warehouse_over(spark, data_dir).stage_prices)
 
 
+def decline_protection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each decline of the main index: whether the stance stepped aside, how late, and what rebound it missed."""
+    warehouse = warehouse_over(spark, data_dir)
+    return markets.decline_protection(markets.declines(warehouse.stage_prices), warehouse.regime)
+
+
 def spread_peak_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the credit spread peaked within three months of each market trough."""
     warehouse = warehouse_over(spark, data_dir)
@@ -110,4 +116,4 @@ def approx_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _robustness_study(spark: SparkSession, data_dir: str) -> scenarios.RobustnessStudy:
     warehouse = warehouse_over(spark, data_dir)
-    return scenarios.RobustnessStudy(warehouse.monthly_panel, scenarios.read_scenarios(warehouse.inputs["scenarios"]))
+    return scenarios.RobustnessStudy(warehouse.monthly_panel, warehouse.inputs["scenarios"])

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
-from macrotide.functions.months import month_of
+from macrotide.functions.months import month_of, months_apart
 from macrotide.functions.numeric import denoise, percent_change
+from macrotide.operators.alignment import interval_join
 from macrotide.operators.medians import distributed_median
 from macrotide.operators.reshaping import stack_columns
 from macrotide.operators.sequences import carry_forward, in_order, so_far
 from macrotide.operators.versions import keep_first
+from macrotide.plans.episodes import stance_episodes
 from macrotide.session import materialize
 from macrotide.vocabulary import CORE_INDICATORS, CYCLES, ECONOMY, SERIES, SHARE_INDEX
 
@@ -50,6 +52,39 @@ def declines(prices: DataFrame, threshold_pct: float = DECLINE_PCT) -> DataFrame
     return measured.where(F.col("drawdown_pct") <= threshold_pct)
 
 
+def decline_protection(market_declines: DataFrame, regime: DataFrame) -> DataFrame:
+    """The defensive months between each peak and trough of the main index, and the episodes that they belong to.
+
+    The entry is that of the earliest such episode and the exit that of the latest. Their lags are in months after
+    the peak and the trough, and their prices are set against the peak's and the trough's.
+    """
+    months = materialize(regime.select(*ECONOMY, "month", "stance", "spx"), "stances")
+    episodes = stance_episodes(months).selectExpr(
+        *ECONOMY,
+        "struct(start_month, exit_month, spx_in, spx_out) as episode",
+        "explode(sequence(start_month, add_months(start_month, int(months) - 1), interval 1 month)) as month",
+    )
+    falls = derive(_of_main_index(market_declines), since=month_of("peak_date"), until=month_of("trough_date"))
+    labelled = months.join(episodes, [*ECONOMY, "month"], "left")
+    counts = {"n_months": "count(*)", "n_defensive": "count(episode)", "n_episodes": "count(distinct episode)"}
+    covered = (
+        interval_join(labelled, falls, ECONOMY, "month", "since", "until")
+        .groupBy(*ECONOMY, "peak_date")
+        .agg(*named(counts, earliest="min(episode)", latest="max(episode)"))
+    )
+    outcomes = named(
+        {name: f"coalesce({name}, 0)" for name in counts},
+        entry_month="earliest.start_month",
+        exit_month="latest.exit_month",
+        entry_lag=months_apart("since", "earliest.start_month"),
+        exit_lag=months_apart("until", "latest.exit_month"),
+        entry_vs_peak_pct=percent_change("earliest.spx_in", "peak_value"),
+        exit_vs_trough_pct=percent_change("latest.spx_out", "trough_value"),
+    )
+    judged = falls.join(covered, [*ECONOMY, "peak_date"], "left")
+    return judged.select(*ECONOMY, "peak_date", "trough_date", "drawdown_pct", *outcomes)
+
+
 def spread_peak_timing(market_declines: DataFrame, levels: DataFrame) -> DataFrame:
     """When the credit spread peaked around each trough of the main index, searching a year either way."""
     troughs = _of_main_index(market_declines).select(

@@ -1,81 +1,61 @@
 """The robustness study: do the signals survive other settings?
 
-The panel is computed once. Each of its rows then fans out to the distinct sets of settings, the
-*variants*, whose values become columns, and the variant's number joins the window key. That takes
-no join and no further shuffle.
+The panel is computed once, and each economy's is packed into one row. Those rows are paired with the distinct
+sets of settings in the scenario table, the *variants*, on a grid of tasks that splits both sides. The settings
+are then columns and the variant is part of the window key, so the plan is the same for any number of scenarios.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields, replace
+from dataclasses import fields
 from functools import cached_property
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
-from macrotide.operators.alignment import interval_join
-from macrotide.operators.reshaping import stack_columns, union_all
-from macrotide.operators.sequences import carry_forward, in_order, so_far
+from macrotide.operators.alignment import interval_join, pair_on_grid
+from macrotide.operators.reshaping import stack_columns
+from macrotide.operators.sequences import in_order
 from macrotide.plans.episodes import stance_episodes
-from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, WINDOW_OF, features
+from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, WINDOW_OF, features, with_settings
 from macrotide.plans.signals import apply_rules
 from macrotide.session import materialize
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
-from macrotide.sources.inputs import SCHEMAS
 from macrotide.vocabulary import CYCLES, ECONOMY
 
-VARIANT = (*ECONOMY, "variant")
-# The most variants that one task fans out to. Further ones get tasks of their own.
-VARIANTS_PER_TASK = 32
-# Settings become part of the plan, so a longer list than this has to be studied in parts.
-MAX_SCENARIOS = 10_000
+VARIANT = ("cell", *ECONOMY, "variant")
 
+_SETTINGS = tuple(field.name for field in fields(SignalSettings))
+# The panel columns that the rules read and that no setting changes.
+_FIXED_READINGS = (*WINDOW_OF, "ff_bd", "lr_ff", "sloos", "y2ff", "sahm", "sma10", "claims3")
 
-def read_scenarios(table: DataFrame) -> dict[str, SignalSettings]:
-    """The study's parameters, from the hand-written list of scenarios, which does not grow with the data.
+
+class RobustnessStudy:
+    """The signal rules under each row of a scenario table, beside those that the ``panel`` was built with.
 
     Scenarios with a window or a memory below one month are left out.
     """
-    usable = derive(
-        table.where("least(season_window, phase_window, memory_months) >= 1"),
-        spread_source="if(spread_source = 'business_day', spread_source, 'mean_7day')",
-    )
-    rows = usable.take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios; study them in parts")
-    names = [field.name for field in fields(SignalSettings)]
-    return {row.scenario: SignalSettings(**{name: row[name] for name in names}) for row in rows}
 
-
-class RobustnessStudy:
-    """The signal rules, run on one panel under the default settings and under each named scenario."""
-
-    def __init__(
-        self, panel: DataFrame, scenarios: Mapping[str, SignalSettings], default: SignalSettings = DEFAULT_SIGNALS
-    ):
-        self._panel, self._scenarios, self._default = panel, scenarios, default
-        self._names: dict[SignalSettings, list[str]] = {default: []}
-        for name, settings in sorted(scenarios.items()):
-            self._names.setdefault(settings, []).append(name)
+    def __init__(self, panel: DataFrame, scenarios: DataFrame, default: SignalSettings = DEFAULT_SIGNALS):
+        self._panel, self._default = panel, default
+        usable = derive(
+            scenarios.where("least(season_window, phase_window, memory_months) >= 1"),
+            spread_source="if(spread_source = 'business_day', spread_source, 'mean_7day')",
+        )
+        self._scenarios = derive(usable, variant=F.xxhash64(*_SETTINGS))
 
     @cached_property
     def months(self) -> DataFrame:
-        """Every month of every variant, with its labels and flags. Variant 0 has the default settings."""
-        groups = batched(enumerate(self._names), VARIANTS_PER_TASK)
-        return union_all(apply_rules(_fan_out(self._panel, group), VARIANT) for group in groups)
+        """Every month of every variant, with its labels and flags."""
+        return self._under_all_variants(self._panel)
 
     def of_stance(self) -> "RobustnessStudy":
         """The study without the season's settings, which never affect the stance. It has fewer variants."""
-        usual = {"season_window": self._default.season_window, "season_gate": self._default.season_gate}
-        scenarios = {name: replace(settings, **usual) for name, settings in self._scenarios.items()}
-        return RobustnessStudy(self._panel, scenarios, self._default)
+        usual = {name: F.lit(getattr(self._default, name)) for name in ("season_window", "season_gate")}
+        return RobustnessStudy(self._panel, derive(self._scenarios, usual), self._default)
 
     def by_scenario(self, rows: DataFrame) -> DataFrame:
         """Rows of variants, once for each ``scenario`` that has that variant's settings."""
-        names = _constant(list(self._names.values()), "array<array<string>>")
-        return rows.select(F.explode(F.get(names, "variant")).alias("scenario"), "*").drop("variant")
+        return self._scenarios.select("variant", "scenario").join(rows, "variant").drop("variant", "cell")
 
     def sweep(self, periods: DataFrame) -> DataFrame:
         """Per scenario and economy: episodes, defensive months, and the marked busts and shocks that they hit."""
@@ -107,9 +87,9 @@ class RobustnessStudy:
 
     def label_changes(self) -> DataFrame:
         """Per scenario and cycle, how many months get another label than under the default settings."""
-        default_first = so_far(in_order([*ECONOMY, "month"], "variant"))
-        compared = derive(self.months, usual=F.first(F.struct(*CYCLES)).over(default_first))
+        labelled = derive(self._usual_months(), usual=F.struct(*CYCLES))
         changes = {cycle: f"count_if(not ({cycle} <=> usual.{cycle}))" for cycle in CYCLES}
+        compared = self._under_all_variants(labelled, "usual")
         economies = compared.groupBy(*VARIANT).agg(*named(changes, months="count(*)"))
         cycles = stack_columns(economies, ["variant", "months"], "cycle", "changed", list(CYCLES))
         totals = named(
@@ -122,38 +102,24 @@ class RobustnessStudy:
 
     def episodes(self) -> DataFrame:
         """Every scenario's episodes, each the ``same`` as one under the default settings, ``shifted`` or ``new``."""
-        episodes = derive(stance_episodes(self.months, VARIANT), until="add_months(start_month, int(months))")
-        # With the default episodes sorted in, an overlapping one is the last before or the first after.
-        order = Window.partitionBy(*ECONOMY).orderBy("start_month", "variant")
-        usual = "case when variant = 0 then struct(start_month, until) end"
-        neighboured = derive(
-            episodes,
-            earlier=carry_forward(usual, order),
-            later=carry_forward(usual, order.orderBy(F.desc("start_month"), F.desc("variant"))),
-        )
-        versus_default = """case when earlier = struct(start_month, until) then 'same'
-                                 when earlier.until > start_month or later.start_month < until then 'shifted'
-                                 else 'new' end"""
-        outcome = ("start_month", "exit_month", "months", "spx_change_pct", "worst_drawdown_pct")
-        return self.by_scenario(neighboured.select(*VARIANT, *outcome, *named(versus_default=versus_default)))
-
-
-def _fan_out(panel: DataFrame, variants: Sequence[tuple[int, SignalSettings]]) -> DataFrame:
-    """The panel per variant. Each distinct window is looked back over once, before the rows multiply."""
-    order = in_order(ECONOMY)
-
-    def by_window(level: str) -> Column:
-        windows = sorted({getattr(settings, WINDOW_OF[level]) for _, settings in variants})
-        return F.map_from_arrays(F.lit(windows), F.array(*(F.lag(level, months).over(order) for months in windows)))
-
-    listed = [{"variant": number, **asdict(settings)} for number, settings in variants]
-    settings_table = _constant(listed, f"array<struct<variant int, {SCHEMAS['scenarios']}>>")
-    looked_back = derive(panel, {f"{level}_by_window": by_window(level) for level in WINDOW_OF})
-    own_windows = {f"{level}_before": f"{level}_by_window[{window}]" for level, window in WINDOW_OF.items()}
-    fanned = derive(looked_back.select("*", F.inline(settings_table)).drop("scenario"), own_windows)
-    return derive(fanned, features(["spr", *SEASON_AXES, *PHASE_AXES]))
-
-
-def _constant(value: list, data_type: str) -> Column:
-    """A nested value as one literal, which keeps the plan small however long the value is."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+        order, reduces = in_order(ECONOMY), F.col("stance") == "reduce"
+        before, after = (shift(reduces, 1, False).over(order) for shift in (F.lag, F.lead))
+        labelled = derive(self._usual_months(), usual=F.struct(*named(reduces=reduces, before=before, after=after)))
+        versus_default = """
+            case when every(usual.reduces) and not min_by(usual.before, month) and not max_by(usual.after, month)
+                 then 'same' when any(usual.reduces) then 'shifted' else 'new' end"""
+        episodes = stance_episodes(self._under_all_variants(labelled, "usual"), VARIANT, versus_default=versus_default)
+        return self.by_scenario(episodes.drop("spx_in", "spx_out", "is_open"))
+
+    def _usual_months(self) -> DataFrame:
+        return apply_rules(with_settings(self._panel, self._default))
+
+    def _under_all_variants(self, panel: DataFrame, *carried: str) -> DataFrame:
+        """Apply the rules per variant. The calendar bounds a packed panel, and a lookback is an index into it."""
+        month = F.struct("month", *_FIXED_READINGS, *carried)
+        packed = panel.groupBy(*ECONOMY).agg(F.sort_array(F.collect_list(month)).alias("panel"))
+        paired = pair_on_grid(packed, ECONOMY, self._scenarios.select("variant", *_SETTINGS).distinct(), ["variant"])
+        lookbacks = {f"{level}_before": f"get(panel, at - {window}).{level}" for level, window in WINDOW_OF.items()}
+        months = paired.select("*", F.posexplode_outer("panel").alias("at", "readings"))
+        looked_back = months.select(*VARIANT, *_SETTINGS, "readings.*", *named(lookbacks))
+        return apply_rules(derive(looked_back, features(["spr", *SEASON_AXES, *PHASE_AXES])), VARIANT)
