@@ -9,7 +9,6 @@ from macrotide.functions.columns import derive, named
 from macrotide.functions.months import month_of, months_apart
 from macrotide.operators.reshaping import pivot_series, stack_columns
 from macrotide.operators.sequences import carry_forward, in_order
-from macrotide.operators.versions import keep_greatest
 from macrotide.vocabulary import ECONOMY
 
 
@@ -42,22 +41,25 @@ def complete_days(observations: DataFrame) -> DataFrame:
 def curve_snapshots(days: DataFrame) -> DataFrame:
     """The latest curve, and the last ones from at least six and twelve months before it, by tenor."""
     anchored = derive(days, latest=F.max("observation_date").over(Window.partitionBy(*ECONOMY)))
-    offsets = {name: F.lit(months) for name, months in SNAPSHOT_MONTHS.items()}
-    candidates = stack_columns(anchored, anchored.columns, "snapshot", "months_back", offsets).where(
-        "observation_date <= add_months(latest, -months_back)"
-    )
+    day = f"struct(observation_date, {', '.join(TENORS)})"
+    last_days = {
+        name: f"""max(case when observation_date <= add_months(latest, -{months})
+                           then struct({months} as months_back, {day} as day) end)"""
+        for name, months in SNAPSHOT_MONTHS.items()
+    }
+    chosen = anchored.groupBy(*ECONOMY).agg(*named(last_days))
+    snapshots = stack_columns(chosen, ECONOMY, "snapshot", "curve", list(last_days)).where("curve is not null")
     points = [
         F.struct(
             F.lit(tenor.years).alias("tenor_years"),
             F.lit(tenor.label).alias("tenor_label"),
             F.lit(tenor.years == 0).alias("is_policy_rate"),
-            F.col(name).alias("yield"),
+            F.col(f"curve.day.{name}").alias("yield"),
         )
         for name, tenor in TENORS.items()
     ]
-    return keep_greatest(candidates, [*ECONOMY, "snapshot"], ["observation_date"]).select(
-        *ECONOMY, "snapshot", "months_back", *named(snapshot_date="observation_date"), F.inline(F.array(*points))
-    )
+    dated = named(months_back="curve.months_back", snapshot_date="curve.day.observation_date")
+    return snapshots.select(*ECONOMY, "snapshot", *dated, F.inline(F.array(*points)))
 
 
 def curve_history(days: DataFrame) -> DataFrame:
