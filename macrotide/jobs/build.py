@@ -10,19 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import named
-from macrotide.jobs.landed import CURRENT_VALUES, merge_landed
+from macrotide.jobs.landed import View, catch_up
 from macrotide.operators.reshaping import union_all
-from macrotide.plans.documents import metadata_documents
 from macrotide.plans.rules import RULE_FIELDS
-from macrotide.plans.staging import VALUE_COLUMNS, of_provider
 from macrotide.plans.warehouse import INTERMEDIATE_TABLES, MARTS, QUARANTINE_TABLES, TABLES, Warehouse
 from macrotide.quality import suite
 from macrotide.session import concurrently, small_table
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.sources.inputs import Inputs
-from macrotide.sources.raw_folder import RawFolder
 from macrotide.sources.store import TableStore
-from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS
+from macrotide.vocabulary import ECONOMY
 
 LOOKUP_TABLES = ("series_catalog", *RULE_FIELDS)
 _TEST_GROUPS = {"rule_tables": tuple(RULE_FIELDS), **{table: (table,) for table in ("observations", *MARTS)}}
@@ -64,32 +61,27 @@ class Build:
 
     @classmethod
     def with_landed(
-        cls, inputs: Inputs, store: TableStore, settings: SignalSettings = DEFAULT_SIGNALS, reuse_view: bool = False
+        cls,
+        inputs: Inputs,
+        store: TableStore,
+        settings: SignalSettings = DEFAULT_SIGNALS,
+        timeline: Timeline = DEFAULT_TIMELINE,
+        reuse_view: bool = False,
     ) -> "Build":
         """Merge the raw folder's batches into the current view, and return a build that starts from there.
 
         Args:
-            reuse_view: Merge into the current view that the last run stored, instead of staging the whole
-                archive again. This is exact as long as some run sees each batch in the raw folder before
-                it is archived, and no batch is replaced by one with fewer dates.
+            reuse_view: As in ``landed.catch_up``.
         """
-        if reuse_view and store.versions(CURRENT_VALUES):
-            current = store.read(CURRENT_VALUES)
-        else:
-            current = Warehouse(inputs).current_values
-        files = RawFolder(store).files(inputs["landed_files"])
-        merged = merge_landed(current, files, store)
-
-        landed_metadata = metadata_documents(files)
-        archived_metadata = inputs["series_metadata"].join(landed_metadata, list(BATCH), "left_anti")
-        given = {
-            "economies": merged.select(*ECONOMY).union(inputs["series_entries"].select(*ECONOMY)).distinct(),
-            "observations": of_provider(merged, STATISTICS).select(*VALUE_COLUMNS),
-            "stage_prices": of_provider(merged, EQUITIES).select(*VALUE_COLUMNS),
-            "metadata_documents": archived_metadata.unionByName(landed_metadata),
-        }
-        downstream = ("stage_metadata", *INTERMEDIATE_TABLES, *MARTS, *LOOKUP_TABLES, *QUARANTINE_TABLES)
-        return cls(inputs, store, settings, tables=downstream, given=given)
+        return cls.on_view(catch_up(inputs, store, reuse_view), store, settings, timeline)
+
+    @classmethod
+    def on_view(cls, view: View, store: TableStore, settings: SignalSettings, timeline: Timeline) -> "Build":
+        """Store a current view's prices, and return a build of everything that follows from the view."""
+        given = view.tables()
+        given["stage_prices"] = store.write("stage_prices", given["stage_prices"])
+        downstream = ("stage_metadata", "quarantined_metadata", *INTERMEDIATE_TABLES, *MARTS, *LOOKUP_TABLES)
+        return cls(view.archive, store, settings, timeline, tables=downstream, given=given)
 
     def run(self) -> None:
         """Store the tables."""

@@ -26,7 +26,8 @@ class Selection:
 
     def reduced(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The selected rows after ``reduce``, each of whose groups must be selected whole or not at all."""
-        return reduce(self._select(rows)) if self._is_small else self._select(reduce(rows))
+        return reduce(self.of(rows)) if self._is_small else self.of(reduce(rows))
 
-    def _select(self, rows: DataFrame) -> DataFrame:
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The selected rows as they are."""
         return rows.join(self._wanted, self._keys, self._how).where(self._where)

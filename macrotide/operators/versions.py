@@ -67,3 +67,21 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], time: str,
     )
     winner = {value: f"if(change = 'kept', {value}, _value)", time: f"greatest({time}, _time)"}
     return merged.select(*keys, *named(winner), "change")
+
+
+def count_differences(before: DataFrame, after: DataFrame, keys: Sequence[str], decimals: int = 6) -> DataFrame:
+    """Per key, the rows of two versions of a table, and how many are only in the new one or gone from the old.
+
+    Whole rows are compared and repeats count, so a changed row is both new and gone. Null equals only null.
+    """
+    rounded = {name: F.round(name, decimals) for name, kind in before.dtypes if kind == "double"}
+    both = derive(derive(before, _is_after="false").unionByName(derive(after, _is_after="true")), rounded)
+    copies = both.groupBy(*before.columns).agg(*named(_old="count_if(not _is_after)", _new="count_if(_is_after)"))
+    return copies.groupBy(*keys).agg(
+        *named(
+            n_before="sum(_old)",
+            n_after="sum(_new)",
+            n_new="sum(greatest(_new - _old, 0))",
+            n_gone="sum(greatest(_old - _new, 0))",
+        )
+    )

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.documents import json_object, text_fields
-from macrotide.functions.text import read_date, read_integer
+from macrotide.functions.text import read_date, read_integer, read_moment
 from macrotide.plans.staging import typed_records
+from macrotide.sources.inputs import SCHEMAS
 from macrotide.sources.raw_folder import MANIFEST, METADATA, RESPONSE, locate
 from macrotide.vocabulary import BATCH, ECONOMY, STATISTICS, TARGET
 
@@ -17,10 +19,14 @@ RESPONSE_FIELDS = f"observations array<struct<{_RECORD_FIELDS}>>"
 _IS_PROPER_FOLDER = "ingested_at is not null and series_id <> '' and not contains(series_id, '/')"
 
 _MANIFEST_TEXT = (
-    *("retrieved_at", "sha256", "symbol"),
+    *("endpoint", "retrieved_at", "sha256", "symbol"),
     *("title", "units", "frequency_short", "seasonal_adjustment_short", "last_updated"),
 )
-_MANIFEST_FIELDS = text_fields([*_MANIFEST_TEXT, "n_observations", "observation_start", "observation_end"])
+# The parameters of a request for statistics, and then those of one for share prices.
+_REQUEST_FIELDS = text_fields(["series_id", "file_type", "observation_start", "symbol", "start"])
+_MANIFEST_FIELDS = f"""
+    {text_fields([*_MANIFEST_TEXT, "n_observations", "observation_start", "observation_end"])},
+    request_params struct<{_REQUEST_FIELDS}>"""
 
 
 def batch_documents(files: DataFrame, file_name: str) -> DataFrame:
@@ -28,19 +34,29 @@ def batch_documents(files: DataFrame, file_name: str) -> DataFrame:
     return locate(files).where((F.col("file_name") == file_name) & F.isnotnull("ingested_at"))
 
 
+def proper_documents(files: DataFrame, file_name: str) -> DataFrame:
+    """Those ``batch_documents`` whose series id is one level of the path, and not empty."""
+    return batch_documents(files, file_name).where(_IS_PROPER_FOLDER)
+
+
 def response_records(files: DataFrame) -> DataFrame:
     """The typed records of both providers' responses, repeats included.
 
     Series and ingestion date come from the path, never from the document.
     """
-    return records_in(batch_documents(files, RESPONSE).where(_IS_PROPER_FOLDER))
+    return records_in(proper_documents(files, RESPONSE))
 
 
-def records_in(responses: DataFrame) -> DataFrame:
-    """The typed records of located response documents."""
+def text_records_in(responses: DataFrame) -> DataFrame:
+    """The records of located response documents as unchanged text, in the archive's shape and with their provider."""
     elements = F.inline(json_object("file_text", RESPONSE_FIELDS)["observations"])
     raw = responses.select(*TARGET, "ingested_at", elements)
-    typed = typed_records(raw.withColumnsRenamed({"date": "obs_date", "value": "obs_value"}))
+    return raw.withColumnsRenamed({"date": "obs_date", "value": "obs_value"})
+
+
+def records_in(responses: DataFrame) -> DataFrame:
+    """The typed records of located response documents."""
+    typed = typed_records(text_records_in(responses))
     return typed.select(*TARGET, "ingested_at", "observation_date", "value", "realtime_start", "realtime_end")
 
 
@@ -75,16 +91,37 @@ def rejected_responses(files: DataFrame) -> DataFrame:
 
 def metadata_documents(files: DataFrame) -> DataFrame:
     """The statistics' metadata documents, in the shape of the archived ``series_metadata``."""
-    documents = batch_documents(files, METADATA).where(F.col("provider") == STATISTICS)
-    return documents.select(*BATCH, *named(payload="file_text"))
+    return payloads_in(proper_documents(files, METADATA).where(F.col("provider") == STATISTICS))
+
+
+def payloads_in(located: DataFrame) -> DataFrame:
+    """Located metadata documents, in the shape of the archived ``series_metadata``."""
+    return located.select(*BATCH, *named(payload="file_text"))
 
 
 def manifests(files: DataFrame) -> DataFrame:
-    """One typed row per batch manifest. All fields of a broken manifest are null."""
-    parsed = derive(batch_documents(files, MANIFEST), manifest=json_object("file_text", _MANIFEST_FIELDS))
+    """One typed row per batch manifest. If it is not a complete JSON object, all its fields are null."""
+    return manifests_in(proper_documents(files, MANIFEST))
+
+
+def manifests_in(located: DataFrame) -> DataFrame:
+    """The typed fields of located manifests."""
+    parsed = derive(located, manifest=json_object("file_text", _MANIFEST_FIELDS))
     typed = named(
+        is_complete="manifest is not null",
         n_observations=read_integer("manifest.n_observations"),
         observation_start=read_date("manifest.observation_start"),
         observation_end=read_date("manifest.observation_end"),
     )
-    return parsed.select(*TARGET, "ingested_at", *typed, *(f"manifest.{name}" for name in _MANIFEST_TEXT))
+    texts = (f"manifest.{name}" for name in (*_MANIFEST_TEXT, "request_params"))
+    return parsed.select(*TARGET, "ingested_at", *typed, *texts)
+
+
+def archive_rows(files: DataFrame) -> dict[str, DataFrame]:
+    """The files of statistics batches as rows of the archive's three tables."""
+    tables = {
+        "raw_observations": text_records_in(proper_documents(files, RESPONSE)),
+        "series_metadata": metadata_documents(files),
+        "batch_manifests": derive(manifests(files), retrieved_at=read_moment("retrieved_at")),
+    }
+    return {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in tables.items()}

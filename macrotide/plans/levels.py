@@ -65,6 +65,12 @@ def levels_named(*names: str) -> dict[str, Level]:
     return {name: LEVELS[name] for name in names}
 
 
+def statistics_read(levels: Mapping[str, Level] = LEVELS) -> list[str]:
+    """The statistics series that the levels and their calendar depend on."""
+    read = {code for level in levels.values() for code in (level.series_id, level.on_days_of) if code}
+    return sorted({*read, *HORIZON_SERIES} - {SHARE_INDEX})
+
+
 def monthly_levels(
     observations: DataFrame,
     prices: DataFrame,
@@ -84,8 +90,7 @@ def level_inputs(
     Indexes other than the main one matter only for the horizon, so they collapse into one series.
     ``versions`` names further key columns, for inputs that hold several versions of a date.
     """
-    read = {code for level in levels.values() for code in (level.series_id, level.on_days_of) if code}
-    statistics = observations.where(F.col("series_id").isin(sorted({*read, *HORIZON_SERIES} - {SHARE_INDEX})))
+    statistics = observations.where(F.col("series_id").isin(statistics_read(levels)))
     grain = [*ECONOMY, "series_id", "observation_date", *versions]
     indexes = (
         derive(prices, series_id=F.when(F.col("series_id") == SHARE_INDEX, SHARE_INDEX).otherwise(_OTHER_INDEXES))

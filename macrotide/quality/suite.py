@@ -1,13 +1,14 @@
 """The data tests that guard publication.
 
 A failure of a *blocking* test holds back its economy's export. The *advisory* tests cover required
-columns, accepted values and the shared rule tables; their failures are reported only.
+columns, accepted values and the shared rule tables; the scheduled refresh only reports their failures.
+The runs for share prices and backfills are stricter: an unaccepted cell of a rule table holds back everyone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
@@ -38,6 +39,17 @@ BLOCKING_TESTS = (
     "cap_above_line",
 )
 
+RULE_TEST = "rule_accepted"
+
+# The columns that all offending rows share: their types, and the offenders' columns that fill them.
+_FAILURE_COLUMNS = {
+    "item": ("string", ("series_id", "indicator", "key")),
+    "item_date": ("date", ("observation_date", "month", "start_month", "snapshot_date", "max_date")),
+    "n_copies": ("bigint", ("n_rows",)),
+    "value": ("double", ("value", "cap")),
+    "detail": ("string", ("detail",)),
+}
+
 _UNIQUE = {
     "series_dimension": ("series_unique", SERIES),
     "observation_facts": ("grain", OBSERVATION),
@@ -76,17 +88,32 @@ def failures_in(warehouse: Warehouse, table: str, run_date: date) -> DataFrame:
 
     The tests that look at each row on its own share a single scan.
     """
-    row_tests = {
-        "required_columns": any_null(_REQUIRED[table]),
-        "accepted_values": any_unaccepted(_ACCEPTED.get(table, {})),
-    }
+    rows = warehouse.table(table)
+    whole_row = F.to_json(F.struct(*rows.columns))
+    row_tests = {"required_columns": (any_null(_REQUIRED[table]), whole_row)}
+    if table not in RULE_FIELDS:
+        row_tests["accepted_values"] = (any_unaccepted(_ACCEPTED.get(table, {})), whole_row)
     if table == "series_dimension":
-        row_tests["pillar_accepted"] = any_unaccepted({"pillar": PILLARS})
+        row_tests["pillar_accepted"] = (any_unaccepted({"pillar": PILLARS}), F.col("pillar"))
     if table == "monitor_caps":
-        row_tests["cap_above_line"] = "cap < max_ref"
-    offending = [tag_matches(warehouse.table(table), "test_name", row_tests)]
-    offending += [derive(rows, test_name=F.lit(test)) for test, rows in _table_tests(warehouse, table, run_date)]
-    return union_all(_describe(rows, table) for rows in offending)
+        row_tests["cap_above_line"] = ("cap < max_ref", F.col("range_key"))
+    tagged = tag_matches(rows, "test_name", {test: fault for test, (fault, _) in row_tests.items()})
+    details = (F.when(F.col("test_name") == test, detail) for test, (_, detail) in row_tests.items())
+    offending = [derive(tagged, detail=F.coalesce(*details))]
+    offending += [derive(found, test_name=F.lit(test)) for test, found in _table_tests(warehouse, table, run_date)]
+    return union_all(_describe(found, table) for found in offending)
+
+
+def stopping(failures: DataFrame) -> DataFrame:
+    """The offending rows of the blocking tests, and the rule tables' unaccepted cells."""
+    return failures.where(F.col("test_name").isin(*BLOCKING_TESTS, RULE_TEST))
+
+
+def mark_sound(economies: DataFrame, failures: DataFrame) -> DataFrame:
+    """Add ``is_sound``: no ``stopping`` failure concerns the economy or the rule tables that all of them share."""
+    rules_hold = stopping(failures).where("economy_id is null").isEmpty()
+    faulty = derive(stopping(failures).select(*ECONOMY).distinct(), is_sound="false")
+    return derive(economies.join(faulty, list(ECONOMY), "left"), is_sound=F.coalesce("is_sound", F.lit(rules_hold)))
 
 
 def verdicts(economies: DataFrame, failures: DataFrame) -> DataFrame:
@@ -98,18 +125,22 @@ def verdicts(economies: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def _table_tests(warehouse: Warehouse, table: str, run_date: date) -> Iterator[tuple[str, DataFrame]]:
-    """The name and the offending rows of each test that compares rows with one another or with another table."""
+    """The name and the offending rows of each test that does more than look at one row as a whole."""
     rows = warehouse.table(table)
     if table in _UNIQUE:
         test, key = _UNIQUE[table]
         yield test, repeated_keys(rows, key)
+    if table in RULE_FIELDS:
+        for name, values in _ACCEPTED[table].items():
+            yield RULE_TEST, derive(rows.where(any_unaccepted({name: values})), detail=name)
     if table == "observation_facts":
         yield "facts_known_series", orphans(rows, warehouse.series_dimension, SERIES)
         yield "no_future", future_dated(rows, run_date)
     if table == "regime":
         yield "labels_known", _unlabelled_months(rows, warehouse)
         yield "month_spine", missing_months(rows, ECONOMY)
-        yield "restore_order", forbidden_entries(rows, ECONOMY, "stance", "restore", after=["reduce", "restore"])
+        out_of_turn = forbidden_entries(rows, ECONOMY, "stance", "restore", after=["reduce", "restore"])
+        yield "restore_order", derive(out_of_turn, detail="previous")
     if table == "indicator_monitor":
         ruled = rules_for(warehouse.rule_table("indicators"), INDICATORS).withColumnRenamed("key", "indicator")
         yield "indicator_known", orphans(rows, ruled, ["indicator"])
@@ -122,18 +153,16 @@ def _unlabelled_months(regime: DataFrame, warehouse: Warehouse) -> DataFrame:
         rules = rules_for(warehouse.rule_table(f"{cycle}s"), states)
         listed = rules.selectExpr(f"key as {cycle}", f"true as {cycle}_listed")
         months = months.join(listed, cycle, "left")
-    unlisted = " or ".join(f"({cycle} is not null and {cycle}_listed is null)" for cycle in CYCLES)
-    return months.where(unlisted).select(*ECONOMY, "month", *CYCLES)
+    unlisted = (F.when(F.isnull(f"{cycle}_listed"), F.col(cycle)) for cycle in CYCLES)
+    return derive(months, detail=F.concat_ws(",", *unlisted)).where("detail <> ''")
 
 
 def _describe(offending: DataFrame, table: str) -> DataFrame:
-    """Offending rows in the one shape that all tests share, each row as JSON."""
-    shown = [name for name in offending.columns if name not in (*ECONOMY, "test_name")]
-    return offending.select(
-        *named(
-            economy_id="economy_id" if "economy_id" in offending.columns else "bigint(null)",
-            test_name="test_name",
-            table_name=F.lit(table),
-            offending_row=F.to_json(F.struct(*shown)),
-        )
-    )
+    """Offending rows in the one shape that all tests share. What does not apply is null."""
+
+    def first_of(names: Iterable[str], kind: str) -> Column:
+        return next((F.col(name) for name in names if name in offending.columns), F.lit(None)).cast(kind)
+
+    shared = {name: first_of(sources, kind) for name, (kind, sources) in _FAILURE_COLUMNS.items()}
+    where = named(economy_id=first_of(ECONOMY, "bigint"), test_name="test_name", table_name=F.lit(table))
+    return offending.select(*where, *named(shared))

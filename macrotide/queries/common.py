@@ -1,4 +1,7 @@
-"""What the named queries share: their default dates, their inputs and a place for what they store."""
+"""What the named queries share: their default dates, their inputs and a place for what they store.
+
+Every query that stores something takes a ``store``, the root folder under which later jobs will find it.
+"""
 
 from datetime import date
 
@@ -14,6 +17,8 @@ from macrotide.sources.store import TableStore
 # The day that counts as today, and the past day to look back to, unless a caller gives others.
 RUN_DATE = date(2026, 7, 2)
 AS_OF_DATE = date(2026, 3, 31)
+# The last day on which share prices were downloaded.
+PRICE_RUN_DATE = date(2026, 6, 26)
 
 
 def inputs_in(spark: SparkSession, data_dir: str) -> ParquetInputs:
@@ -26,15 +31,15 @@ def warehouse_over(spark: SparkSession, data_dir: str, settings: SignalSettings
     return Warehouse(inputs_in(spark, data_dir), settings)
 
 
-def fresh_store(spark: SparkSession) -> TableStore:
-    """An empty store in the cluster's shared folder, so that no query sees another one's tables."""
-    return TableStore(spark, scratch_folder(spark, "query"))
+def store_at(spark: SparkSession, root: str | None) -> TableStore:
+    """The store under a root. Without one, an empty store in the shared folder, which no other query sees."""
+    return TableStore(spark, scratch_folder(spark, "query") if root is None else root)
 
 
 def build_table(
-    spark: SparkSession, data_dir: str, table: str, *others: str, settings: SignalSettings = DEFAULT_SIGNALS
+    spark: SparkSession, data_dir: str, store: str | None, *tables: str, settings: SignalSettings = DEFAULT_SIGNALS
 ) -> DataFrame:
     """Store just the given tables of the warehouse, straight from the inputs, and return the first as stored."""
-    build = Build(inputs_in(spark, data_dir), fresh_store(spark), settings, tables=[table, *others])
+    build = Build(inputs_in(spark, data_dir), store_at(spark, store), settings, tables=tables)
     build.run()
-    return build.warehouse.table(table)
+    return build.warehouse.table(tables[0])

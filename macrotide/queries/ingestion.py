@@ -4,27 +4,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.jobs import backfill, ingest, landed, lookups
+from macrotide.jobs import archive, backfill, ingest, landed, lookups
 from macrotide.plans import catalog, documents, ingestion, metadata
-from macrotide.queries.common import RUN_DATE, fresh_store, inputs_in
+from macrotide.queries.common import RUN_DATE, inputs_in, store_at
 from macrotide.settings import MODES, RunOptions
 
 
-def fetch_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_targets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The distinct series to fetch, with their cadences. Entries without a known cadence are reported."""
     entries = inputs_in(spark, data_dir)["series_entries"]
-    fresh_store(spark).write("reports/unscheduled_entries", catalog.unscheduled_entries(entries))
+    store_at(spark, store).write("reports/unscheduled_entries", catalog.unscheduled_entries(entries))
     return catalog.fetch_targets(entries)
 
 
-def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_catalog(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each economy's configured series and their unlisted inputs, published as CSV and read back."""
-    return lookups.publish_catalog(inputs_in(spark, data_dir)["series_entries"], fresh_store(spark))
+    return lookups.publish_catalog(inputs_in(spark, data_dir)["series_entries"], store_at(spark, store))
 
 
-def rule_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the five label and threshold tables as CSV, and read the indicators back."""
-    return lookups.publish_rule_tables(inputs_in(spark, data_dir)["rule_entries"], fresh_store(spark))["indicators"]
+    return lookups.publish_rule_tables(inputs_in(spark, data_dir)["rule_entries"], store_at(spark, store))["indicators"]
 
 
 def refresh_plan(
@@ -37,25 +37,32 @@ def refresh_plan(
     return ingestion.refresh_plan(targets, inputs["landed_files"], options, MODES)
 
 
-def ingest_statistics(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_statistics(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Land the day's statistics responses with their manifests, and give the status of each target."""
-    report = ingest.ingest_statistics(inputs_in(spark, data_dir), fresh_store(spark), RunOptions(run_date))
+    report = ingest.ingest_statistics(inputs_in(spark, data_dir), store_at(spark, store), RunOptions(run_date))
     return report.drop("failure")
 
 
-def ingest_equities(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_equities(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land each share-index download as one document with a manifest."""
-    return ingest.ingest_equities(inputs_in(spark, data_dir), fresh_store(spark))
+    return ingest.ingest_equities(inputs_in(spark, data_dir), store_at(spark, store))
 
 
-def backfill_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_full_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land the full-history refetches, and give the history that each series gained or had revised."""
-    return backfill.backfill(inputs_in(spark, data_dir), fresh_store(spark))
+    return backfill.backfill(inputs_in(spark, data_dir), store_at(spark, store))
 
 
-def read_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw_folder(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The typed records of all landed responses, read from the gzipped raw folder."""
-    return landed.import_files(inputs_in(spark, data_dir)["landed_files"], fresh_store(spark))
+    return landed.import_files(inputs_in(spark, data_dir)["landed_files"], store_at(spark, store))
+
+
+def archive_landed_batches(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Take the verified landed statistics into the archive's three tables, and describe every batch in them."""
+    return archive.archive_landed(inputs_in(spark, data_dir), store_at(spark, store))
 
 
 def redact_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

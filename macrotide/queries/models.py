@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import training
 from macrotide.models import curve_factors, long_yield, macro_states, outlook, recession
-from macrotide.queries.common import fresh_store, warehouse_over
+from macrotide.queries.common import store_at, warehouse_over
 
 
 def state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,16 +12,16 @@ def state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.state_outlook(warehouse_over(spark, data_dir).regime)
 
 
-def macro_state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def macro_state_clusters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every month's learned macro state beside its rule-based season and phase."""
     regime = warehouse_over(spark, data_dir).reading_only(*macro_states.LEVELS).regime
-    return training.train_macro_states(regime, fresh_store(spark))
+    return training.train_macro_states(regime, store_at(spark, store))
 
 
-def recession_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def recession_probability(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every month's chance of a recession within a year, from a model fitted to the earlier years."""
     panel = warehouse_over(spark, data_dir).reading_only(*recession.LEVELS).monthly_panel
-    return training.train_recession_model(panel, fresh_store(spark))
+    return training.train_recession_model(panel, store_at(spark, store))
 
 
 def yield_curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,31 +5,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import landed
-from macrotide.plans import curves, derived, facts, monitor, vintages
-from macrotide.queries.common import AS_OF_DATE, RUN_DATE, build_table, fresh_store, inputs_in, warehouse_over
+from macrotide.plans import curves, derived, facts, monitor, provenance, vintages
+from macrotide.queries.common import AS_OF_DATE, RUN_DATE, build_table, inputs_in, store_at, warehouse_over
 from macrotide.session import materialize
 
 
-def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_observations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The most recently fetched record of each series and date, typed and stored. Undated ones are quarantined."""
-    return build_table(spark, data_dir, "stage_observations", "quarantined_records")
+    return build_table(spark, data_dir, store, "stage_observations", "quarantined_records")
 
 
-def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_prices(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The most recently downloaded close of each index and exchange date, stored."""
-    return build_table(spark, data_dir, "stage_prices")
+    return build_table(spark, data_dir, store, "stage_prices")
 
 
-def stage_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_metadata(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The provider's newest description of each series, stored. Broken documents are quarantined."""
-    return build_table(spark, data_dir, "stage_metadata", "quarantined_metadata")
+    return build_table(spark, data_dir, store, "stage_metadata", "quarantined_metadata")
 
 
-def merge_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_landed_batches(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the archive's current view, upsert the landed batches into it, and say what that did to each row."""
-    warehouse, store = warehouse_over(spark, data_dir), fresh_store(spark)
-    current = store.write(landed.CURRENT_VALUES, warehouse.current_values)
-    return landed.merge_landed(current, warehouse.inputs["landed_files"], store)
+    warehouse, tables = warehouse_over(spark, data_dir), store_at(spark, store)
+    current = tables.write(landed.CURRENT_VALUES, warehouse.current_values)
+    return landed.merge_landed(current, warehouse.inputs["landed_files"], tables)
+
+
+def value_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current statistic and share price with the endpoint, request, time and digest of its fetch."""
+    warehouse = warehouse_over(spark, data_dir)
+    files, manifests = warehouse.inputs["landed_files"], warehouse.inputs["batch_manifests"]
+    return provenance.value_provenance(warehouse.current_values, files, manifests)
 
 
 def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +44,12 @@ def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_over(spark, data_dir).derived_series
 
 
-def formula_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def formula_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every derived formula in the configuration. Invalid formulas and inputs without data are reported."""
     inputs = inputs_in(spark, data_dir)
     entries = inputs["series_entries"]
     values = materialize(derived.formula_inputs(inputs["raw_observations"], entries), "formula-inputs")
-    fresh_store(spark).write("reports/formula_problems", derived.formula_problems(values, entries))
+    store_at(spark, store).write("reports/formula_problems", derived.formula_problems(values, entries))
     return derived.formula_series(values, entries)
 
 
@@ -58,9 +65,9 @@ def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_over(spark, data_dir).all_observations
 
 
-def observation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored fact table: current and derived values with their recession and display flags."""
-    return build_table(spark, data_dir, "observation_facts")
+    return build_table(spark, data_dir, store, "observation_facts")
 
 
 def series_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +110,10 @@ def yield_curve_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.curve_history(warehouse_over(spark, data_dir).complete_days)
 
 
-def vintage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every version of every observation with the period in which it was the known value, stored."""
     fetched = vintages.fetched_values(warehouse_over(spark, data_dir).records)
-    return fresh_store(spark).write("vintage_history", vintages.vintage_history(fetched))
+    return store_at(spark, store).write("vintage_history", vintages.vintage_history(fetched))
 
 
 def point_in_time_view(spark: SparkSession, data_dir: str, as_of: date = AS_OF_DATE) -> DataFrame:

@@ -18,9 +18,11 @@ def monthly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_over(spark, data_dir).monthly_levels()
 
 
-def monthly_panel(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def monthly_panel(
+    spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS, store: str | None = None
+) -> DataFrame:
     """The stored monthly panel: levels, spreads, changes and the share trend."""
-    return build_table(spark, data_dir, "monthly_panel", settings=settings)
+    return build_table(spark, data_dir, store, "monthly_panel", settings=settings)
 
 
 def rate_seasons(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
@@ -49,19 +51,23 @@ def stance_walk(spark: SparkSession, data_dir: str, settings: SignalSettings = D
     return months.select(*ECONOMY, "month", *named(previous_stance=F.lag("stance").over(in_order(ECONOMY))), "stance")
 
 
-def regime(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def regime(
+    spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS, store: str | None = None
+) -> DataFrame:
     """The stored regime mart: each economy's monthly season, phase, flags and stance."""
-    return build_table(spark, data_dir, "regime", settings=settings)
+    return build_table(spark, data_dir, store, "regime", settings=settings)
 
 
-def stance_episodes(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def stance_episodes(
+    spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS, store: str | None = None
+) -> DataFrame:
     """The stored defensive episodes, with what the share index did during each."""
-    return build_table(spark, data_dir, "stance_episodes", settings=settings)
+    return build_table(spark, data_dir, store, "stance_episodes", settings=settings)
 
 
-def indicator_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_monitor(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored monitor: each indicator per month beside its thresholds, score and flag."""
-    return build_table(spark, data_dir, "indicator_monitor")
+    return build_table(spark, data_dir, store, "indicator_monitor")
 
 
 def monitor_caps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
--- The landed files that lie in a batch folder with a real date.
+-- The landed files that lie in a batch folder with a proper id and a real date.
 with paths as (
     select *, regexp_extract(file_path,
-                             '(?s)^(?:statistics/series_id|equities/symbol)=(.*)/ingested_at=(\d{4}-\d\d-\d\d)/([^/]*)$',
+                             '(?s)^(?:statistics/series_id|equities/symbol)=([^/]+)/ingested_at=(\d{4}-\d\d-\d\d)/([^/]*)$',
                              ['id', 'day', 'name']) as path
     from landed_files
 )

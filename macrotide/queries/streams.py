@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.queries.common import fresh_store, inputs_in
+from macrotide.queries.common import inputs_in, store_at
 from macrotide.streaming.job import StreamingJob
 from macrotide.streaming.landings import BatchCompleteness, LandedView
 from macrotide.streaming.observations import CurrentView, MonthlyMeans, RegimeRefresh, RevisionLog
@@ -10,41 +10,41 @@ from macrotide.streaming.requests import FetchHealth
 from macrotide.streaming.sources import replay
 
 
-def stream_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_view(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The current view of all statistics, kept up to date while records arrive in any order."""
-    return _replayed(CurrentView, spark, data_dir)
+    return _replayed(CurrentView, spark, data_dir, store)
 
 
-def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_means(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Monthly means and month-end values, corrected as revisions arrive."""
-    return _replayed(MonthlyMeans, spark, data_dir)
+    return _replayed(MonthlyMeans, spark, data_dir, store)
 
 
-def stream_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The log of revised values, corrected as batches arrive out of order."""
-    return _replayed(RevisionLog, spark, data_dir)
+    return _replayed(RevisionLog, spark, data_dir, store)
 
 
-def stream_regime_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_regime_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each economy's monthly labels, refreshed as statistics and prices arrive."""
-    return _replayed(RegimeRefresh, spark, data_dir)
+    return _replayed(RegimeRefresh, spark, data_dir, store)
 
 
-def stream_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_folder(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """A current view of both providers, folded from the documents as they land."""
-    return _replayed(LandedView, spark, data_dir)
+    return _replayed(LandedView, spark, data_dir, store)
 
 
-def stream_batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_completeness(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each landed response paired with its manifest, which exposes landings that stopped halfway."""
-    return _replayed(BatchCompleteness, spark, data_dir)
+    return _replayed(BatchCompleteness, spark, data_dir, store)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The provider's attempts, retries and failures per ten minutes."""
-    return _replayed(FetchHealth, spark, data_dir)
+    return _replayed(FetchHealth, spark, data_dir, store)
 
 
-def _replayed(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed(job: type[StreamingJob], spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
     inputs = inputs_in(spark, data_dir)
-    return job(fresh_store(spark)).catch_up(*(replay(inputs, table) for table in job.reads))
+    return job(store_at(spark, store)).catch_up(*(replay(inputs, table) for table in job.reads))

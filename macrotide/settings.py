@@ -79,12 +79,16 @@ class RunOptions:
         mode: ``incremental`` fetches the trailing window of series without a batch for the day,
             ``overwrite`` that of every series, and ``full`` every series' whole history.
         lookback_months: Length of the trailing window.
+        endpoint: The address that statistics are fetched from, for their manifests.
+        price_endpoint: The same for share prices.
     """
 
     run_date: date
     cadence: str | None = None
     mode: str = "incremental"
     lookback_months: int = 24
+    endpoint: str | None = None
+    price_endpoint: str | None = None
 
     def __post_init__(self) -> None:
         if self.cadence is not None:

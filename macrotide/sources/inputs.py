@@ -1,6 +1,6 @@
 """The warehouse's input tables and their declared schemas."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,25 +47,30 @@ SCHEMAS = {
 }
 
 Inputs = Mapping[str, DataFrame]
-"""Input tables by name. Any mapping will do, such as a dict of catalog tables."""
+"""Input tables by name. Any mapping will do, such as a dict of catalog tables. Jobs need no ``landed_files``."""
 
 
 class ParquetInputs(Mapping[str, DataFrame]):
     """The input tables of a folder that holds one ``<name>.parquet`` file or directory for each."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str] = SCHEMAS):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._schemas = {name: SCHEMAS[name] for name in names}
+
+    def without(self, name: str) -> "ParquetInputs":
+        """The same tables but for one."""
+        return ParquetInputs(self.spark, self.folder, (other for other in self if other != name))
 
     def path(self, name: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(self._schemas)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(self._schemas)

@@ -11,16 +11,19 @@ Jobs see the folder as a table of files: ``economy_id, file_path, modified_at, f
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macrotide.functions.columns import Expression, derive, named
 from macrotide.functions.months import month_of
 from macrotide.functions.text import read_date
-from macrotide.operators.reshaping import stack_columns
+from macrotide.operators.reshaping import stack_columns, union_all
+from macrotide.operators.selection import Selection
+from macrotide.session import materialize
 from macrotide.sources.inputs import SCHEMAS
-from macrotide.sources.store import TableStore, Version
-from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS
+from macrotide.sources.store import TableStore
+from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS, TARGET
 
 RESPONSE = "response.json.gz"
 METADATA = "series_meta.json.gz"
@@ -88,54 +91,106 @@ def scan_tree(spark: SparkSession, root: str, economy_id: int) -> DataFrame:
 class RawFolder:
     """The raw folder that the ingest jobs write.
 
-    A file for each document would mean billions of tiny files. Documents are instead packed into
-    gzipped JSON Lines, one document per line beside its economy, series and ingestion date, in a
-    directory per month. Each run adds one delivery, which appears whole or not at all and replaces
-    only the batches that it holds.
+    A file for each document would mean billions of tiny files. Documents are instead put into *packs* of
+    gzipped JSON Lines, one document per line, in a directory per month. Each run adds one delivery, which
+    appears whole or not at all and replaces only the batches that it holds.
+
+    A Parquet index, also by month, has an entry for each document: its address, its delivery and its pack.
+    What has landed, and what replaces what, is settled there, and only the packs that are needed are opened.
     """
 
-    _TABLE = "raw"
-    # One task has to read a gzipped file whole, so no file may grow very large.
-    _DOCUMENTS_PER_FILE = 10_000
-    _SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date"
+    _PACKS, _INDEX = "raw", "raw_index"
+    _PACK_SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date"
+    _INDEX_SCHEMA = """
+        economy_id bigint, provider string, series_id string, ingested_at date, folder string, file_path string,
+        delivery int, pack string, is_full_fetch boolean"""
 
     def __init__(self, store: TableStore):
         self._store = store
 
-    def land(self, files: DataFrame) -> DataFrame:
-        """Add a delivery, and return its files as stored."""
-        lines = locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at")
-        writer = derive(lines, ingested_month=month_of("ingested_at")).write.format("json")
-        writer.partitionBy("ingested_month").options(compression="gzip", maxRecordsPerFile=self._DOCUMENTS_PER_FILE)
-        return self._scan([self._store.commit(self._TABLE, writer)]).select(*FILE_COLUMNS)
-
-    def files(self, earlier: DataFrame | None = None) -> DataFrame:
-        """The current files, laid over the ``earlier`` ones that reached the folder another way."""
-        deliveries = self._store.versions(self._TABLE)
-        if earlier is None:
-            return _newest_delivery(self._scan(deliveries))
-        if not deliveries:
+    def land(self, files: DataFrame, is_full_fetch: bool = False) -> DataFrame:
+        """Add a delivery, and return its files as stored. It counts once its index is written.
+
+        The batches of a full fetch also take the place of those that the archive holds for the same days.
+        """
+        lines = derive(locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at"), _month())
+        # One task has to read a gzipped pack whole. Rebalancing cuts the delivery into packs of a bounded size.
+        writer = lines.hint("rebalance", *_month()).write.format("json").partitionBy(*_month())
+        delivery = self._store.commit(self._PACKS, writer.option("compression", "gzip"))
+
+        stored = self._scan([delivery.folder])
+        entries = derive(_addressed(stored), delivery=F.lit(delivery.number), is_full_fetch=F.lit(is_full_fetch))
+        writer = derive(entries.to(StructType.fromDDL(self._INDEX_SCHEMA)), _month()).write.format("parquet")
+        self._store.commit(self._INDEX, writer.partitionBy(*_month()), delivery.number)
+        return stored.select(*FILE_COLUMNS)
+
+    def last_delivery(self) -> int:
+        """The number of the latest delivery, or 0 if there is none."""
+        return max((version.number for version in self._store.versions(self._INDEX)), default=0)
+
+    def index(self, day: date | None = None) -> DataFrame:
+        """The entries of all deliveries, or only those of one ingestion date."""
+        if day is None:
+            parts = self._store.versions(self._INDEX)
+        else:
+            parts = self._store.partitions(self._INDEX, [day.replace(day=1).isoformat()])
+        reader = self._store.spark.read.schema(self._INDEX_SCHEMA)
+        entries = reader.parquet(*(part.folder for part in parts), recursiveFileLookup=True)
+        return entries if day is None else entries.where(F.col("ingested_at") == day)
+
+    def current(self, day: date | None = None) -> DataFrame:
+        """Each folder's entries from the last delivery that held any. Once fetched in full, it stays marked so."""
+        folder = Window.partitionBy(*ECONOMY, "folder")
+        newest, in_full = F.max("delivery").over(folder), F.max("is_full_fetch").over(folder)
+        return derive(self.index(day), newest=newest, is_full_fetch=in_full).where("delivery = newest").drop("newest")
+
+    def paths_on(self, day: date, earlier: DataFrame | None = None) -> DataFrame:
+        """The economy and path of the day's files, and of all ``earlier`` ones. No pack is opened."""
+        listings = [self.index(day), *([] if earlier is None else [earlier])]
+        return union_all(listing.select(*ECONOMY, "file_path") for listing in listings)
+
+    def series_replaced_after(self, delivery: int, earlier: DataFrame | None = None) -> DataFrame:
+        """The series of which a later delivery has replaced a batch, or that it has fetched in full."""
+        new, old = self.index().where(f"delivery > {delivery}"), self.index().where(f"delivery <= {delivery}")
+        holders = [old, new.where("is_full_fetch"), *([] if earlier is None else [_addressed(earlier)])]
+        held = union_all(holder.select(*ECONOMY, "folder") for holder in holders)
+        return new.join(held, [*ECONOMY, "folder"], "left_semi").select(*TARGET).distinct()
+
+    def files(self, earlier: DataFrame | None = None, entries: DataFrame | None = None) -> DataFrame:
+        """The files of all current or the given ``entries``, unpacked once into the shared folder.
+
+        They are laid over the ``earlier`` files, which reached the raw folder another way.
+        """
+        if earlier is not None and not self.last_delivery():
             return earlier
-        both = derive(earlier, delivery="0").unionByName(self._scan(deliveries), allowMissingColumns=True)
-        return _newest_delivery(both)
+        own = materialize(self._open(self.current() if entries is None else entries), "raw-files")
+        if earlier is None:
+            return own
+        elsewhere = Selection(self.index().select(*ECONOMY, "folder").distinct(), [*ECONOMY, "folder"], "left_anti")
+        return own.unionByName(elsewhere.of(_addressed(earlier)).select(*FILE_COLUMNS))
 
     def batch(self, economy_id: int, series_id: str, ingested_at: date) -> DataFrame:
-        """The current files of one batch. Only the directories of its month are read."""
-        lines = self._scan(self._store.versions(self._TABLE), f"ingested_month={ingested_at:%Y-%m}")
+        """The current files of one batch. Only their own pack is opened."""
         of_series = (F.col("economy_id") == economy_id) & (F.col("series_id") == series_id)
-        return _newest_delivery(lines.where(of_series & (F.col("ingested_at") == ingested_at)))
+        return self._open(self.current(ingested_at).where(of_series))
 
-    def _scan(self, deliveries: list[Version], directory: str = "") -> DataFrame:
-        """The packed lines with the number of their ``delivery``, in one scan however many there are."""
-        reader = self._store.spark.read.schema(self._SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
+    def _open(self, entries: DataFrame) -> DataFrame:
+        address = [*ECONOMY, "file_path", "pack"]
+        packs = [f"{self._store.root}/{self._PACKS}/{row.pack}" for row in entries.select("pack").distinct().collect()]
+        return Selection(entries.select(*address), address).of(self._scan(packs)).select(*FILE_COLUMNS)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """The lines of packs, each with the ``pack``'s path below the raw folder."""
+        reader = self._store.spark.read.schema(self._PACK_SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
         # A whole document is one JSON string here, and the parser's default limit on those is 20 MB.
-        lines = reader.option("maxStringLen", 2**31 - 1).json([delivery.folder for delivery in deliveries])
-        path = F.col("_metadata.file_path")
-        number = F.regexp_extract(path, r"/v(\d+)-[^/]+/[^/]+/[^/]+\z", 1).cast("int")
-        return derive(lines.where(path.contains(directory)), delivery=number)
+        lines = reader.option("maxStringLen", 2**31 - 1).json(paths)
+        return derive(lines, pack="substring_index(_metadata.file_path, '/', -3)")
+
+
+def _month() -> dict[str, Column]:
+    return {"ingested_month": month_of("ingested_at")}
 
 
-def _newest_delivery(files: DataFrame) -> DataFrame:
-    """Each folder's files from the last delivery that held any."""
-    newest = F.max("delivery").over(Window.partitionBy(*ECONOMY, F.coalesce("folder", "file_path")))
-    return derive(locate(files), newest=newest).where("delivery = newest").select(*FILE_COLUMNS)
+def _addressed(files: DataFrame) -> DataFrame:
+    """Located files, where one outside any folder counts as a folder of its own."""
+    return derive(locate(files), folder="coalesce(folder, file_path)")

@@ -3,16 +3,18 @@
 Each write goes to a new numbered folder, ``<root>/<table>/v<number>-<token>``, which counts only
 once Spark has put its ``_SUCCESS`` marker there. Readers take the highest such folder. A stopped
 job therefore leaves the previous table in force, and a job may read the table that it replaces.
+Tables that other tools read are then *published*: their folder is renamed to a fixed path.
 Nothing is ever overwritten or deleted; expiring old versions is left to the storage's retention.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from macrotide.session import concurrently, materialize
@@ -33,6 +35,14 @@ class Version(NamedTuple):
     folder: str
 
 
+class Partition(NamedTuple):
+    """One partition folder of a complete version."""
+
+    number: int
+    value: str
+    folder: str
+
+
 class TableStore:
     """The tables under one root folder."""
 
@@ -40,21 +50,22 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def write(self, table: str, df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    def write(self, table: str, df: DataFrame, order: Sequence[str] = (), number: int | None = None) -> DataFrame:
         """Replace a table with ``df`` as Parquet, in the given order if any, and return the stored rows."""
         if order:
             # A global sort samples its input first, which would compute ``df`` twice.
             df = materialize(df, "unsorted").orderBy(*order)
-        return self.spark.read.schema(df.schema).parquet(self.commit(table, df.write.format("parquet")).folder)
+        return self.spark.read.schema(df.schema).parquet(self.commit(table, df.write.format("parquet"), number).folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables at the same time, and return the stored rows of each."""
         stored = concurrently(self.spark, *(partial(self.write, table, df) for table, df in tables.items()))
         return dict(zip(tables, stored, strict=True))
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a Parquet table."""
-        return self.spark.read.parquet(self.current(table).folder)
+    def read(self, table: str, number: int | None = None) -> DataFrame:
+        """The rows of a Parquet table: the current ones, or those of the version with that number."""
+        folder = self.current(table).folder if number is None else dict(self.versions(table))[number]
+        return self.spark.read.parquet(folder)
 
     def commit(self, table: str, writer: DataFrameWriter, number: int | None = None) -> Version:
         """Save a configured writer as a new version, by default under the next number."""
@@ -78,12 +89,57 @@ class TableStore:
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, names))
         return sorted(Version(int(match[1]), f"{self.root}/{table}/{match[0]}") for match in matches)
 
-    def size(self, table: str) -> int:
-        """The bytes in the current data files of a table without partition folders."""
-        return sum(file.getLen() for file in self._glob(f"{self.current(table).folder}/part-*"))
+    def partitions(
+        self, table: str, values: Collection[str] | None = None, number: int | None = None
+    ) -> list[Partition]:
+        """The partition folders of complete versions, oldest first, perhaps only of some values or one version."""
+        if values is not None and not values:
+            return []
+        versions = {version.folder.rpartition("/")[2]: version for version in self.versions(table)}
+        in_version = "v*" if number is None else f"v{number:08d}-*"
+        of_value = "*" if values is None else "{" + ",".join(values) + "}"
+        found = self._glob(f"{self.root}/{table}/{in_version}/*={of_value}")
+        places = (str(entry.getPath()).split("/")[-2:] for entry in found)
+        return sorted(
+            Partition(versions[version].number, name.partition("=")[2], f"{versions[version].folder}/{name}")
+            for version, name in places
+            if version in versions
+        )
+
+    def publish(self, table: str, writer: DataFrameWriter) -> None:
+        """Save a configured writer, and only then let its files take the place of those in ``<root>/<table>``.
+
+        The previous files move to ``superseded/``. That takes two renames, between which the path is absent.
+        """
+        version, folder = self.commit(f"staged/{table}", writer), f"{self.root}/{table}"
+        if self._glob(folder):
+            self._rename(folder, f"{self.root}/superseded/{table}/{uuid.uuid4().hex}")
+        self._rename(version.folder, folder)
+
+    def published(self, table: str) -> str | None:
+        """The fixed folder of a table, if it has been published. Finishes a publication that stopped halfway."""
+        folder = f"{self.root}/{table}"
+        if not self._glob(folder):
+            if not (staged := self.versions(f"staged/{table}")):
+                return None
+            self._rename(staged[-1].folder, folder)
+        return folder
+
+    def published_size(self, table: str) -> int:
+        """The bytes in the data files of a published table."""
+        return sum(file.getLen() for file in self._glob(f"{self.root}/{table}/part-*"))
 
     def _glob(self, pattern: str) -> list:
         """File statuses from Hadoop's client, as Spark's own readers hide marker files."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return list(path.getFileSystem(configuration).globStatus(path) or [])
+        return list(self._file_system().globStatus(self._path(pattern)) or [])
+
+    def _rename(self, source: str, target: str) -> None:
+        files = self._file_system()
+        if not (files.mkdirs(self._path(target).getParent()) and files.rename(self._path(source), self._path(target))):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def _file_system(self) -> JavaObject:
+        return self._path(self.root).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _path(self, path: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)

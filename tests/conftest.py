@@ -33,14 +33,20 @@ def store(spark: SparkSession, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
+class _DataDirs(dict):
+    """Looks for the sample data only when a test asks for it, so that the hand-made cases run without it."""
+
+    def __missing__(self, name: str) -> str:
+        return {"sample": sample_dir("sf0.001")}[name]
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of input tables: the sample data, an awkward set and one without any rows."""
-    return {
-        "sample": sample_dir("sf0.001"),
-        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _DataDirs(
+        awkward=write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_inputs(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from macrotide.queries.statements import statement
 from macrotide.session import build_session
 from macrotide.sources.inputs import SCHEMAS
+from macrotide.sources.store import TableStore
 
 
 def local_session(catalog_dir: Path) -> SparkSession:
@@ -45,7 +48,9 @@ def write_inputs(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of one of the sample data sets."""
+    """The folder of one of the sample data sets. A test that needs one is skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data sets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -70,6 +75,12 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in result.columns), strict=True))
 
 
+def csv_rows(store: TableStore, table: str) -> list[dict[str, str]]:
+    """What a plain reader finds in all CSV files under a published table's fixed folder."""
+    files = sorted(Path(store.root, table).rglob("*.csv"))
+    return [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
+
+
 def column(df: DataFrame, name: str, order: str = "month") -> list:
     """One column's values in the order of another."""
     return [value for _, value in rows(df, order, name)]

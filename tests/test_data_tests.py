@@ -3,6 +3,7 @@
 from macrotide.operators.reshaping import union_all
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
+from macrotide.session import materialize
 from tests.inputs import RUN_DATE
 from tests.support import month, rows
 
@@ -32,11 +33,11 @@ def test_every_data_test_finds_its_fault_and_spares_the_other_economy(frame):
     }
     no_rules = dict.fromkeys(["seasons", "phases", "indicators"], frame("key string"))
     warehouse = Warehouse({}, given=broken | no_rules)
-    failures = union_all(suite.failures_in(warehouse, table, RUN_DATE) for table in broken)
+    failures = materialize(union_all(suite.failures_in(warehouse, table, RUN_DATE) for table in broken), "failures")
 
     assert rows(failures.groupBy("economy_id", "table_name", "test_name").count()) == [
-        (None, "flags", "accepted_values", 1),
         (None, "flags", "key_unique", 1),
+        (None, "flags", "rule_accepted", 1),
         (1, "indicator_monitor", "accepted_values", 1),
         (1, "indicator_monitor", "indicator_known", 1),
         (1, "monitor_caps", "cap_above_line", 1),
@@ -51,5 +52,22 @@ def test_every_data_test_finds_its_fault_and_spares_the_other_economy(frame):
         (1, "series_dimension", "pillar_accepted", 1),
         (1, "series_dimension", "series_unique", 1),
     ]
-    verdicts = suite.verdicts(frame("economy_id bigint", [(1,), (2,)]), failures)
+    assert rows(suite.stopping(failures).drop("economy_id", "table_name")) == [
+        ("cap_above_line", None, None, None, 0.25, "all"),
+        ("facts_known_series", "B", month(0), None, None, None),
+        ("facts_known_series", "B", month(0), None, 1, None),
+        ("grain", "B", month(0), 2, None, None),
+        ("labels_known", None, month(0), None, None, "spring"),
+        ("month_spine", None, month(1), None, None, None),
+        ("month_spine", None, month(2), None, None, None),
+        ("no_future", "A", month(100), None, None, None),
+        ("pillar_accepted", "A", None, None, None, "Growth"),
+        ("restore_order", None, month(3), None, None, "normal"),
+        ("rule_accepted", "S1", None, None, None, "later"),
+        ("series_unique", "A", None, 2, None, None),
+    ]
+    economies = frame("economy_id bigint", [(1,), (2,)])
+    assert rows(suite.mark_sound(economies, failures)) == [(1, False), (2, False)]
+    assert rows(suite.mark_sound(economies, failures.where("table_name <> 'flags'"))) == [(1, False), (2, True)]
+    verdicts = suite.verdicts(economies, failures)
     assert rows(verdicts, "economy_id", "passed") == [(1, False)] * 9 + [(2, True)] * 9

@@ -32,7 +32,7 @@ RECENT, WHOLE = payload({"2026-06-01": 2}), payload({"1990-01-01": 1, "2026-06-0
 
 def stored_lines(store: TableStore, table: str) -> list[str]:
     """The lines of a CSV table's files in their order, without the headers."""
-    files = sorted(Path(store.current(table).folder).glob("part-*"))
+    files = sorted(Path(store.root, table).glob("part-*"))
     return [line for path in files for line in path.read_text().splitlines()[1:]]
 
 
@@ -126,6 +126,19 @@ def test_staging_quarantines_what_it_cannot_read(inputs, store):
     ]
 
 
+@pytest.mark.parametrize("trailing", [',"x":1', ',"closed":true} junk'])
+def test_a_document_with_trailing_text_is_neither_landed_nor_trusted(inputs, store, trailing):
+    tables = inputs(
+        series_entries=[entry("series", 0, "A")],
+        provider_responses=[response(1, "A", RECENT + trailing)],
+        landed_files=[landed("B", RUN_DATE, RECENT + trailing), landed("B", RUN_DATE, "{}" + trailing, "manifest.json")],
+    )
+    assert rows(ingest_statistics(tables, store, TODAY), "status") == [("failed",)]
+    assert import_files(tables["landed_files"], store).isEmpty()
+    assert rows(store.read("quarantined_responses"), "reason") == [("broken_document",)]
+    assert rows(audit_files(tables["landed_files"]), "status") == [("bad_manifest",)]
+
+
 def test_a_table_that_fails_is_tried_once_and_independent_tables_are_still_built(inputs, store, monkeypatch):
     attempts, write = [], store.write
 
@@ -177,7 +190,7 @@ def test_export_writes_nothing_if_a_table_is_not_built(frame, store):
     store.write("regime", frame("economy_id bigint", [(1,)]))
     with pytest.raises(TableNotBuiltError, match="yield_curve"):
         export_marts(store, ["regime", "yield_curve"])
-    assert not store.versions("export/regime")
+    assert not store.published("export/regime")
 
 
 def test_a_restarted_refresh_publishes_the_same_files_of_the_sound_economies(spark, inputs, tmp_path, monkeypatch):
@@ -225,6 +238,10 @@ def test_command_line_reports_through_its_exit_status(provider, store, tmp_path,
     run = ["--inputs", provider.folder, "--store", store.root, "--run-date", str(RUN_DATE)]
     assert cli.main(["plan", *run]) == 0
     assert "2024-07-02" in capsys.readouterr().out and not Path(store.root).exists()
+    assert cli.main(["plan", *run, "--output", str(tmp_path / "plan")]) == 0
+    assert rows(store.spark.read.parquet(str(tmp_path / "plan")), "series_id") == [("A",), ("B",)]
+    assert cli.main(["query", "stage_observations", *run[:4]]) == 0
+    assert store.read("stage_observations").count() == 2
     assert cli.main(["ingest", *run, "--cadence", "daily"]) == 0
     assert cli.main(["ingest", *run, "--cadence", "weekly"]) == 1
     assert cli.main(["query", "fetch_targets", "--inputs", provider.folder, "--output", str(tmp_path / "targets")]) == 0

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the library scales."""
 
 import re
+from dataclasses import asdict
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from macrotide.operators import selection
 from macrotide.queries.common import warehouse_over
 from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
+from macrotide.settings import SignalSettings
+from tests.inputs import record
 from tests.support import assert_matches_sql, connect
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
@@ -50,10 +53,22 @@ def test_a_selection_too_large_to_broadcast_still_reduces_records_first(spark, d
     assert_matches_sql(result, connect(data_dirs["awkward"]), statement(name))
 
 
-def test_scenarios_add_no_scan_and_no_shuffle(spark, data_dirs, plan_of):
-    plan = plan_of(all_queries()["scenario_episodes"](spark, data_dirs["sample"]))
-    assert plan.count("FileScan") == 2
-    assert plan[: plan.index("Union")].count("Exchange") == 1
+@pytest.mark.parametrize("name", ["formula_series", "formula_problems", "backfill_full_history", "archive_landed_batches"])
+def test_a_selection_too_large_to_broadcast_gives_the_same_rows(spark, data_dirs, plan_of, name):
+    assert_matches_sql(all_queries()[name](spark, data_dirs["awkward"]), connect(data_dirs["awkward"]), statement(name))
+
+
+def test_the_plan_is_the_same_for_any_number_of_scenarios(spark, inputs, plan_of):
+    def study(count: int) -> DataFrame:
+        listed = [{"scenario": str(n), **asdict(SignalSettings(memory_months=n + 1))} for n in range(count)]
+        tables = inputs(scenarios=listed, raw_observations=[record("DFF", "1985-02-01", 1)])
+        return all_queries()["scenario_label_changes"](spark, tables.folder)
+
+    few, many = study(17), study(12_000)
+    shapes = [re.findall(r"FileScan|Window \[|\w*Exchange|\w+Join|Cartesian", plan_of(one)) for one in (few, many)]
+    assert shapes[0] == shapes[1] and shapes[0].count("FileScan") == 4
+    assert set(shapes[0]) == {"FileScan", "Window [", "Exchange", "SortMergeJoin"}
+    assert many.count() == 3 * 12_000
 
 
 @pytest.mark.parametrize(

@@ -175,6 +175,8 @@ def test_export_summary_gives_the_shape_of_each_mart(result, data_dir):
         "recession_probability": 0,
         "yield_curve_factors": 0,
         "scenario_sweep": 0,
+        "archive_landed_batches": 0,
+        "decline_protection": 0,
         "stance_real_time": 0,
         "stream_monthly_means": 0,
     }.items(),

@@ -17,7 +17,7 @@ from macrotide.sources.csv_files import write_csv
 from macrotide.sources.raw_folder import RawFolder, scan_tree
 from macrotide.sources.store import TableNotBuiltError
 from tests.inputs import FIRST_FETCH, RUN_DATE, landed, payload
-from tests.support import rows
+from tests.support import csv_rows, rows
 
 
 def test_a_table_can_be_replaced_from_itself(frame, store):
@@ -74,12 +74,30 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(frame, store):
     assert rows(write_csv(store, "texts", table)) == rows(table)
 
     read = []
-    for path in Path(store.current("texts").folder).glob("part-*"):
+    for path in Path(store.root, "texts").glob("part-*"):
         with path.open(newline="", encoding="utf-8") as file:
             read += [(row["text"], row["day"], row["last"]) for row in csv.DictReader(file)]
     assert sorted(read) == sorted((text or "", "1500-03-01", text or "") for text in texts)
 
 
+def test_a_publication_that_stops_between_its_renames_is_finished_later(frame, store, monkeypatch):
+    def rename_once(source: str, target: str) -> None:
+        assert "superseded" in target, "stopped"
+        rename(source, target)
+
+    write_csv(store, "numbers", frame("x int", [(1,)]))
+    rename = store._rename
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+        patch.setattr(store, "_rename", rename_once)
+        write_csv(store, "numbers", frame("x int", [(2,)]))
+    assert store.published("numbers") and csv_rows(store, "numbers") == [{"x": "2"}]
+
+
+def test_ids_that_are_empty_or_have_a_slash_name_no_batch(inputs):
+    files = [landed(series, RUN_DATE, "{}", "manifest.json") for series in ("", "A/B", "C")]
+    assert rows(manifests(inputs(landed_files=files)["landed_files"]), "series_id") == [("C",)]
+
+
 def test_a_delivery_replaces_its_own_batches_whole_and_no_others(inputs, store):
     def land(*files: dict) -> None:
         RawFolder(store).land(inputs(landed_files=list(files))["landed_files"])
