@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from macrotide.operators.reshaping import union_all
+from macrotide.session import apply_defaults
 from macrotide.sources.store import TableStore
 
 
@@ -14,7 +15,7 @@ class StreamingJob(ABC):
 
     No job sets a watermark: a revision may concern a date decades back, and nothing is too late.
     The stream's progress is saved beside the job's tables, so a job that is started again on the same
-    store resumes where it stopped.
+    store resumes where it stopped. Spark's own state goes to RocksDB unless the session has chosen a store.
 
     Attributes:
         name: The job's folder under ``streams/`` in the store.
@@ -25,7 +26,7 @@ class StreamingJob(ABC):
     reads: tuple[str, ...]
 
     def __init__(self, store: TableStore):
-        self.store = TableStore(store.spark, f"{store.root}/streams/{self.name}")
+        self.store = TableStore(apply_defaults(store.spark), f"{store.root}/streams/{self.name}")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work. Its new and updated rows form the increments."""

@@ -9,7 +9,7 @@ from macrotide.session import concurrently
 from macrotide.sources.raw_folder import MANIFEST, RESPONSE, locate
 from macrotide.sources.store import TableStore
 from macrotide.streaming.job import StreamingJob
-from macrotide.streaming.tables import IncrementalTable, greatest_wins
+from macrotide.streaming.tables import DEFAULT_PARTITIONING, IncrementalTable, Partitioning, greatest_wins
 from macrotide.vocabulary import ECONOMY, PROVIDER_OBSERVATION
 
 
@@ -23,7 +23,7 @@ class LandedView(StreamingJob):
     name = "landed_view"
     reads = ("landed_files",)
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, partitioning: Partitioning = DEFAULT_PARTITIONING):
         super().__init__(store)
         self.view = IncrementalTable(
             self.store,
@@ -31,6 +31,7 @@ class LandedView(StreamingJob):
             """economy_id bigint, provider string, series_id string, observation_date date,
                value double, ingested_at date, batches array<date>""",
             _merge_deliveries,
+            partitioning.by_economy_and("observation_date"),
         )
         self.quarantine = IncrementalTable(
             self.store, "quarantine", "economy_id bigint, file_path string, reason string, content string"
@@ -54,13 +55,14 @@ class BatchCompleteness(StreamingJob):
     reads = ("landed_files",)
     _KEY = (*ECONOMY, "folder")
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, partitioning: Partitioning = DEFAULT_PARTITIONING):
         super().__init__(store)
         self.folders = IncrementalTable(
             self.store,
             "folders",
             "economy_id bigint, folder string, response_at timestamp_ntz, manifest_at timestamp_ntz, status string",
             greatest_wins(self._KEY),
+            partitioning.by_economy(),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

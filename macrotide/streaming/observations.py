@@ -1,7 +1,8 @@
 """Jobs over the stream of fetched records. Their results do not depend on the order of arrival.
 
 Their state is the stored tables and not Spark's state store, which would hold a second copy of
-every observation for ever.
+every observation for ever. It is partitioned by economy and date, and an increment opens only the
+partitions that it touches: a refetch of two years leaves the decades before them unread.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from macrotide.functions.months import month_of
 from macrotide.operators.selection import Selection
 from macrotide.plans import staging
 from macrotide.plans.facts import monthly_summaries
-from macrotide.plans.levels import monthly_levels
+from macrotide.plans.levels import monthly_levels, statistics_read
 from macrotide.plans.panel import monthly_panel
 from macrotide.plans.signals import regime
 from macrotide.plans.vintages import fetched_values, revisions
@@ -21,7 +22,7 @@ from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.sources.store import TableStore
 from macrotide.streaming.job import StreamingJob
-from macrotide.streaming.tables import IncrementalTable, greatest_wins
+from macrotide.streaming.tables import DEFAULT_PARTITIONING, IncrementalTable, Partitioning, greatest_wins
 from macrotide.vocabulary import ECONOMY, EQUITIES, OBSERVATION, SERIES, STATISTICS
 
 _SERIES = "economy_id bigint, series_id string"
@@ -35,13 +36,14 @@ class CurrentView(StreamingJob):
     name = "current_view"
     reads = ("raw_observations",)
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, partitioning: Partitioning = DEFAULT_PARTITIONING):
         super().__init__(store)
         self.view = IncrementalTable(
             self.store,
             "view",
             f"{_OBSERVATION}, value double, realtime_start date, realtime_end date, ingested_at date",
             greatest_wins(OBSERVATION, staging.RECORD_PRECEDENCE),
+            partitioning.by_economy_and("observation_date"),
         )
         self.quarantine = IncrementalTable(self.store, "quarantine", SCHEMAS["raw_observations"])
 
@@ -66,22 +68,24 @@ class MonthlyMeans(StreamingJob):
     name = "monthly_means"
     reads = ("raw_observations",)
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, partitioning: Partitioning = DEFAULT_PARTITIONING):
         super().__init__(store)
-        self.values = _current_values(self.store)
+        self.values = _current_values(self.store, partitioning.by_economy_and("observation_date"))
         self.months = IncrementalTable(
             self.store,
             "months",
             f"{_SERIES}, month date, n_values bigint, mean_value double, last_value double, last_date date",
             greatest_wins([*SERIES, "month"]),
+            partitioning.by_economy_and("month"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return staging.typed_records(stream).drop("realtime_end")
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        touched = _spans_of(self.values.upsert(increment, rows), month_of("observation_date"))
-        self.months.upsert(increment, monthly_summaries(self.values.read(touched)))
+        new, partitions = self.values.upsert(increment, rows)
+        touched = _spans_of(new, month_of("observation_date"))
+        self.months.upsert(increment, monthly_summaries(self.values.read(touched, partitions)))
 
     def result(self) -> DataFrame:
         return self.months.read().where("n_values > 0")
@@ -98,24 +102,27 @@ class RevisionLog(StreamingJob):
     reads = ("raw_observations",)
     _KEY = (*OBSERVATION, "revised_at")
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, partitioning: Partitioning = DEFAULT_PARTITIONING):
         super().__init__(store)
-        self.fetched = IncrementalTable(self.store, "fetched", _VALUE, fetched_values)
+        by_date = partitioning.by_economy_and("observation_date")
+        self.fetched = IncrementalTable(self.store, "fetched", _VALUE, fetched_values, by_date)
         self.log = IncrementalTable(
             self.store,
             "log",
             f"{_OBSERVATION}, revised_at date, old_value double, new_value double, kind string",
             greatest_wins(self._KEY, ["increment", "kind"]),
+            by_date,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return staging.typed_records(stream).drop("realtime_end")
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        touched = _spans_of(self.fetched.upsert(increment, rows), F.col("observation_date"))
+        new, partitions = self.fetched.upsert(increment, rows)
+        touched = _spans_of(new, F.col("observation_date"))
         # A retraction is a row without a kind. It loses to a fresh row of the same increment.
-        retractions = self.log.read(touched).where("kind is not null").select(*self._KEY)
-        fresh = revisions(self.fetched.read(touched))
+        retractions = self.log.read(touched, partitions).where("kind is not null").select(*self._KEY)
+        fresh = revisions(self.fetched.read(touched, partitions))
         self.log.upsert(increment, fresh.unionByName(retractions, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
@@ -126,32 +133,40 @@ class RegimeRefresh(StreamingJob):
     """Each economy's monthly labels, from the streams of statistics and of prices.
 
     One revised value can change every later month, so the economies that an increment touches are
-    labelled afresh. Their calendars only ever grow, so no stored month has to be deleted.
+    labelled afresh. Only the series that the signals read are stored and count as touching.
+    Calendars only ever grow, so no stored month has to be deleted.
     """
 
     name = "regime_refresh"
     reads = ("raw_observations", "price_bars")
 
-    def __init__(self, store: TableStore, settings: SignalSettings = DEFAULT_SIGNALS):
+    def __init__(
+        self,
+        store: TableStore,
+        settings: SignalSettings = DEFAULT_SIGNALS,
+        partitioning: Partitioning = DEFAULT_PARTITIONING,
+    ):
         super().__init__(store)
         self.settings = settings
-        self.values = _current_values(self.store)
+        self.values = _current_values(self.store, partitioning.by_economy())
         self.prices = IncrementalTable(
             self.store,
             "prices",
             f"{_OBSERVATION}, value double, ingested_at date, bar_time timestamp_ntz, close double",
             greatest_wins(OBSERVATION, staging.BAR_PRECEDENCE),
+            partitioning.by_economy(),
         )
         self.labels = IncrementalTable(
             self.store,
             "labels",
             "economy_id bigint, month date, season string, phase string, stance string, n_s int, n_t int, n_h int",
             greatest_wins([*ECONOMY, "month"]),
+            partitioning.by_economy(),
         )
 
     def prepare(self, raw: DataFrame, bars: DataFrame) -> DataFrame:
         """One stream of both providers' records, so that a single saved progress covers them."""
-        return staging.of_both_providers(raw, bars)
+        return staging.of_both_providers(raw.where(F.col("series_id").isin(statistics_read())), bars)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
         new_values, new_prices = concurrently(
@@ -159,16 +174,17 @@ class RegimeRefresh(StreamingJob):
             lambda: self.values.upsert(increment, staging.typed_records(staging.of_provider(rows, STATISTICS))),
             lambda: self.prices.upsert(increment, staging.closing_bars(staging.of_provider(rows, EQUITIES))),
         )
-        touched = Selection(new_values.select(*ECONOMY).union(new_prices.select(*ECONOMY)).distinct(), ECONOMY)
-        levels = monthly_levels(self.values.read(touched), self.prices.read(touched))
+        economies = new_values.rows.select(*ECONOMY).union(new_prices.rows.select(*ECONOMY)).distinct()
+        touched, partitions = Selection(economies, ECONOMY), new_values.partitions | new_prices.partitions
+        levels = monthly_levels(self.values.read(touched, partitions), self.prices.read(touched, partitions))
         self.labels.upsert(increment, regime(monthly_panel(levels, self.settings), self.settings))
 
     def result(self) -> DataFrame:
         return self.labels.read()
 
 
-def _current_values(store: TableStore) -> IncrementalTable:
-    return IncrementalTable(store, "values", _VALUE, greatest_wins(OBSERVATION, staging.VALUE_PRECEDENCE))
+def _current_values(store: TableStore, partition: str) -> IncrementalTable:
+    return IncrementalTable(store, "values", _VALUE, greatest_wins(OBSERVATION, staging.VALUE_PRECEDENCE), partition)
 
 
 def _spans_of(increment: DataFrame, time: Column) -> Selection:

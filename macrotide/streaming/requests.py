@@ -22,7 +22,7 @@ class FetchHealth(StreamingJob):
     """Attempts, retries and failures per ten minutes.
 
     A row that is logged twice counts once, however late the repeat is. Spark's state therefore keeps
-    every response id, spread over the partitions; use the RocksDB state store for a long log.
+    every response id, spread over the partitions and on disk.
     """
 
     name = "fetch_health"
@@ -31,7 +31,8 @@ class FetchHealth(StreamingJob):
     def __init__(self, store: TableStore):
         super().__init__(store)
         schema = ", ".join(["window_start timestamp_ntz", *(f"{name} bigint" for name in _COUNTS)])
-        self.windows = IncrementalTable(self.store, "windows", schema, greatest_wins(["window_start"]))
+        latest = greatest_wins(["window_start"])
+        self.windows = IncrementalTable(self.store, "windows", schema, latest, partition="year(window_start)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         logged = stream.select("response_id", "requested_at", "attempt", "http_status")

@@ -1,7 +1,9 @@
 """Stored tables that a stream updates one increment at a time."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from macrotide.operators.selection import Selection
 from macrotide.operators.versions import keep_greatest
-from macrotide.sources.store import TableStore, Version
+from macrotide.sources.store import TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The number of pending changes at which a new snapshot is written.
+# The number of pending changes at which a partition gets a new snapshot.
 CHANGES_PER_SNAPSHOT = 16
 
 
@@ -26,53 +28,93 @@ def greatest_wins(keys: Sequence[str], by: Sequence[str] = ("increment",)) -> Tr
     return lambda rows: keep_greatest(rows, keys, by)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a job's state is cut up: into ``buckets`` of economies, and spans of so many ``years``.
+
+    Finer cuts make small increments cheaper and large ones write more files. Keep them fixed for a given store.
+    """
+
+    buckets: int = 4
+    years: int = 5
+
+    def by_economy(self) -> str:
+        """The partition of a row by its economy alone."""
+        return f"pmod(hash(economy_id), {self.buckets})"
+
+    def by_economy_and(self, day: str) -> str:
+        """The partition of a row by its economy and a date column."""
+        return f"concat({self.by_economy()}, '-', year({day}) div {self.years} * {self.years})"
+
+
+DEFAULT_PARTITIONING = Partitioning()
+
+
+class Applied(NamedTuple):
+    """An increment's rows as stored, and the partitions that they fell into."""
+
+    rows: DataFrame
+    partitions: frozenset[str]
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A Parquet table with upserts, kept as a snapshot and the changes since.
+    """A Parquet table with upserts. Each partition is kept as a snapshot and the changes since.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Readers merge the
-    pending changes into the snapshot, and every so often an upsert stores that as the next snapshot.
+    An upsert writes only its own rows, and a reader opens only the partitions that it asks for and merges their
+    pending changes. Every so often an upsert stores that as the next snapshot of a partition that it touches.
     Changes are filed under the number of their increment, which makes a replayed one a no-op.
 
     Attributes:
         schema: The table's columns. Rows also carry the ``increment`` that wrote them.
         merge: Reduces the rows of a key to its current state. Without it, rows just accumulate.
+        partition: A SQL expression that all rows of a key agree on. By default, neighbouring increments share one.
     """
 
     store: TableStore
     name: str
     schema: str
     merge: Transform = _unchanged
-
-    def upsert(self, increment: int, rows: DataFrame) -> DataFrame:
-        """Apply an increment's rows unless that has happened before, and return them as stored."""
-        changes = f"{self.name}/changes"
-        applied = [version for version in self.store.versions(changes) if version.number == increment]
-        if not applied:
-            stamped = rows.withColumn("increment", F.lit(increment)).to(self._stored_schema())
-            applied = [self.store.commit(changes, stamped.write.format("parquet"), increment)]
-        snapshot, pending = self._parts()
-        if len(pending) >= CHANGES_PER_SNAPSHOT:
-            merged = self.merge(self._scan(snapshot + pending)).to(self._stored_schema())
-            self.store.commit(f"{self.name}/snapshots", merged.write.format("parquet"), pending[-1].number)
-        return self._scan(applied).drop("increment")
-
-    def read(self, selection: Selection | None = None) -> DataFrame:
-        """The current rows, of all keys or of the selected ones."""
-        snapshot, pending = self._parts()
-        stored = self._scan(snapshot + pending)
+    partition: str = f"increment div {CHANGES_PER_SNAPSHOT}"
+
+    def upsert(self, increment: int, rows: DataFrame) -> Applied:
+        """Apply an increment's rows unless that has happened before."""
+        if all(version.number != increment for version in self.store.versions(f"{self.name}/changes")):
+            self._write("changes", rows.withColumn("increment", F.lit(increment)), increment)
+        applied = self.store.partitions(f"{self.name}/changes", number=increment)
+        touched = frozenset(part.value for part in applied)
+
+        due = [
+            folder
+            for snapshot, pending in self._folders(touched)
+            if len(pending) >= CHANGES_PER_SNAPSHOT
+            for folder in snapshot + pending
+        ]
+        if due:
+            self._write("snapshots", self.merge(self._scan(due)), increment)
+        return Applied(self._scan(part.folder for part in applied).drop("increment"), touched)
+
+    def read(self, selection: Selection | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all or the given partitions, and within them of all keys or of the selected ones."""
+        stored = self._scan(folder for snapshot, pending in self._folders(partitions) for folder in snapshot + pending)
         merged = selection.reduced(stored, self.merge) if selection else self.merge(stored)
         return merged.to(StructType.fromDDL(self.schema))
 
-    def _parts(self) -> tuple[list[Version], list[Version]]:
-        """The latest snapshot, if there is one, and the changes that it does not hold yet."""
-        snapshot = self.store.versions(f"{self.name}/snapshots")[-1:]
-        covered = snapshot[0].number if snapshot else -1
-        changes = self.store.versions(f"{self.name}/changes")
-        return snapshot, [version for version in changes if version.number > covered]
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        return self.store.spark.read.schema(self._stored_schema()).parquet(*(version.folder for version in versions))
+    def _folders(self, partitions: Collection[str] | None) -> list[tuple[list[str], list[str]]]:
+        """For each partition, its latest snapshot, if it has one, and the changes that this does not hold yet."""
+        snapshots = {part.value: part for part in self.store.partitions(f"{self.name}/snapshots", partitions)}
+        pending = defaultdict(list, {value: [] for value in snapshots})
+        for part in self.store.partitions(f"{self.name}/changes", partitions):
+            if part.value not in snapshots or part.number > snapshots[part.value].number:
+                pending[part.value].append(part.folder)
+        return [([snapshots[value].folder] if value in snapshots else [], pending[value]) for value in pending]
+
+    def _write(self, kind: str, rows: DataFrame, number: int) -> None:
+        placed = rows.to(self._stored_schema()).withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        self.store.commit(f"{self.name}/{kind}", placed.write.format("parquet").partitionBy("part"), number)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.store.spark.read.schema(self._stored_schema()).parquet(*folders, recursiveFileLookup=True)
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, increment bigint")

@@ -3,17 +3,19 @@
 import shutil
 import uuid
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from macrotide import cli
 from macrotide.sources.inputs import ParquetInputs
+from macrotide.sources.store import TableStore
 from macrotide.streaming.landings import BatchCompleteness, LandedView
 from macrotide.streaming.observations import CurrentView, MonthlyMeans, RegimeRefresh, RevisionLog
 from macrotide.streaming.requests import FetchHealth
 from macrotide.streaming.sources import follow, replay
-from macrotide.streaming.tables import IncrementalTable, greatest_wins
+from macrotide.streaming.tables import DEFAULT_PARTITIONING, IncrementalTable, greatest_wins
 from tests.inputs import (
     FIRST_FETCH,
     RUN_DATE,
@@ -34,6 +36,11 @@ def frequent_snapshots(monkeypatch):
     monkeypatch.setattr("macrotide.streaming.tables.CHANGES_PER_SNAPSHOT", 2)
 
 
+@pytest.fixture(params=[1000, -1], ids=["few keys", "too many keys to broadcast"])
+def either_selection(request, monkeypatch):
+    monkeypatch.setattr("macrotide.operators.selection.MAX_BROADCAST_ROWS", request.param)
+
+
 @pytest.fixture
 def arrive(spark, inputs, tmp_path):
     """Let rows of a table arrive as one more file, and return the stream of that table."""
@@ -58,7 +65,7 @@ def test_a_single_file_cannot_be_followed_but_is_replayed_in_several_increments(
 
 
 def test_upserts_survive_replays_and_compaction(frame, store):
-    table = IncrementalTable(store, "pairs", "key int, x int", greatest_wins(["key"]))
+    table = IncrementalTable(store, "pairs", "key int, x int", greatest_wins(["key"]), partition="0")
     assert table.read().isEmpty()
     for increment in (0, 1, 1, 2, 3, 4, 4):
         table.upsert(increment, frame("key int, x int", [(increment % 3, increment)]))
@@ -66,6 +73,28 @@ def test_upserts_survive_replays_and_compaction(frame, store):
     assert [version.number for version in store.versions("pairs/snapshots")] == [1, 3]
 
 
+@pytest.mark.parametrize("job", [MonthlyMeans, RevisionLog])
+def test_a_small_increment_reads_and_compacts_only_its_own_partitions(arrive, store, job):
+    history = [record("A", day, 1, economy_id=economy) for day in ("1990-01-01", "2026-01-01") for economy in range(9)]
+    job(store).catch_up(arrive("raw_observations", *history))
+    [(own,)] = store.spark.sql(f"select {DEFAULT_PARTITIONING.by_economy()} from values (1L) t (economy_id)").collect()
+    others = [path for path in Path(store.root).rglob("*.parquet") if path.parent.name != f"part={own}-2025"]
+    for path in others:
+        path.write_bytes(b"deliberately corrupted")
+
+    job(store).catch_up(arrive("raw_observations", record("A", "2026-01-01", 2, SECOND_FETCH)))
+    assert len(others) > 3
+    assert {path.name for path in Path(store.root).glob("**/snapshots/*/part=*")} == {f"part={own}-2025"}
+
+
+def test_state_goes_to_disk_unless_the_session_has_chosen_a_store(spark, tmp_path):
+    key, chosen, silent = "spark.sql.streaming.stateStore.providerClass", spark.newSession(), spark.newSession()
+    chosen.conf.set(key, "my.Provider")
+    for session in (chosen, silent):
+        FetchHealth(TableStore(session, tmp_path))
+    assert chosen.conf.get(key) == "my.Provider" and "RocksDB" in silent.conf.get(key)
+
+
 def test_an_older_batch_that_arrives_later_does_not_win(arrive, store):
     newer = [record("A", month(0), ".", THIRD_FETCH), record("A", "never", 1)]
     CurrentView(store).catch_up(arrive("raw_observations", *newer))
@@ -77,7 +106,7 @@ def test_an_older_batch_that_arrives_later_does_not_win(arrive, store):
     assert rows(CurrentView(store).quarantine.read(), "obs_date") == [("never",)]
 
 
-def test_a_revision_replaces_its_share_of_a_month_and_can_empty_it(arrive, store):
+def test_a_revision_replaces_its_share_of_a_month_and_can_empty_it(arrive, store, either_selection):
     def means(*records: dict) -> list[tuple]:
         return rows(
             MonthlyMeans(store).catch_up(arrive("raw_observations", *records)), "month", "n_values", "mean_value"
@@ -89,7 +118,7 @@ def test_a_revision_replaces_its_share_of_a_month_and_can_empty_it(arrive, store
     assert means(*second) == [(month(0), 2, 3)]
 
 
-def test_a_late_batch_moves_a_logged_revision(arrive, store):
+def test_a_late_batch_moves_a_logged_revision(arrive, store, either_selection):
     def log(*records: dict) -> list[tuple]:
         return rows(
             RevisionLog(store).catch_up(arrive("raw_observations", *records)), "revised_at", "old_value", "new_value"
@@ -117,13 +146,13 @@ def test_a_job_that_stops_within_an_increment_resumes_with_the_same_result(arriv
     assert rows(RevisionLog(store).catch_up(arrive("raw_observations")), "kind") == [("blanked",)]
 
 
-def test_only_the_economies_in_an_increment_are_labelled_again(spark, arrive, store):
+def test_only_the_economies_in_an_increment_are_labelled_again(spark, arrive, store, either_selection):
     def n_months(records: list[dict], bars: list[dict]) -> list[tuple]:
         streams = arrive("raw_observations", *records), arrive("price_bars", *bars)
         return rows(RegimeRefresh(store).catch_up(*streams).groupBy("economy_id").count())
 
     assert n_months([record("DFF", "1985-02-01", 1, economy_id=economy) for economy in (1, 2)], []) == [(1, 2), (2, 2)]
-    assert n_months([], [bar(month(0), 100.0)]) == [(1, 421), (2, 2)]
+    assert n_months([record("REGIONAL", month(0), 1, economy_id=2)], [bar(month(0), 100.0)]) == [(1, 421), (2, 2)]
     assert rows(RegimeRefresh(store).store.read("labels/changes").select("economy_id").distinct()) == [(1,)]
 
 
