@@ -33,7 +33,14 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
 _BLOCKS = _HEADINGS | _PARAGRAPHS | _ITEMS | _BOXES | _FURNITURE
 _CONTAINERS = frozenset("article body div main td".split())
-_SELF_ENDING = frozenset("dd dt li p td th tr".split())
+# The blocks that need no end tag, and the start tags that end each of them.
+_ENDED_BY = {
+    "p": _BLOCKS - {"br"},
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
+}
 
 # Words in a class, id or role that mark furniture, and those that turn a class into a mere remark about the layout.
 _FURNITURE_WORDS = frozenset(
@@ -155,9 +162,8 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
         if closing and open_names[name]:
             close(name)
         elif not closing or name in ("br", "p"):
-            unclosed = stack[-1].block
-            if open_names[unclosed] and unclosed in _SELF_ENDING and _ends(unclosed, name):
-                close(unclosed)
+            while name in _ENDED_BY.get(stack[-1].block, ()):
+                close(stack[-1].block)
             element = _Element(name, attributes, stack[-1], has_title=name in ("h1", "main"))
             element.block = name if name in _BLOCKS else stack[-1].block
             elements.append(element)
@@ -169,11 +175,6 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
     return elements, events
 
 
-def _ends(unclosed: str, opening: str) -> bool:
-    """Whether a start tag implies the end of the innermost open block."""
-    return opening == unclosed or (unclosed == "p" and opening in _BLOCKS and opening != "br")
-
-
 def _token(element: _Element, text: str | None) -> Token | None:
     """Nothing for what lies inside furniture. Furniture's own two tags stay, as a gap in the page."""
     if text is None:
