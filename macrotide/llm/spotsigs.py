@@ -122,14 +122,15 @@ def likeness(left: Column, right: Column, at_least: float = 0.0) -> Column:
 
     Pairs whose lengths already rule that out are pruned without comparing their signatures.
     """
-    shorter, longer = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
 
-    def jaccard(common: Column) -> Column:
-        share = common / (shorter + longer - common)
-        return F.when(share >= at_least, share).otherwise(0.0)
+    def compare(pair: Column) -> Column:
+        sizes = F.size(pair["left"]), F.size(pair["right"])
+        shorter, longer = F.least(*sizes), F.greatest(*sizes)
+        share = let(F.size(F.array_intersect(pair["left"], pair["right"])), lambda both: both / (sum(sizes) - both))
+        reached = let(share, lambda jaccard: F.when(jaccard >= at_least, jaccard).otherwise(0.0))
+        return F.when(longer == 0, 1.0).when(shorter / longer < at_least, 0.0).otherwise(reached)
 
-    compared = let(F.size(F.array_intersect(left, right)), jaccard)
-    return F.when(longer == 0, 1.0).when(shorter / longer < at_least, 0.0).otherwise(compared)
+    return let(F.struct(left.alias("left"), right.alias("right")), compare)
 
 
 def mark_matches(docs: DataFrame, method: SpotSigs = DEFAULT_SPOTSIGS) -> DataFrame:
