@@ -131,7 +131,10 @@ def test_a_document_with_trailing_text_is_neither_landed_nor_trusted(inputs, sto
     tables = inputs(
         series_entries=[entry("series", 0, "A")],
         provider_responses=[response(1, "A", RECENT + trailing)],
-        landed_files=[landed("B", RUN_DATE, RECENT + trailing), landed("B", RUN_DATE, "{}" + trailing, "manifest.json")],
+        landed_files=[
+            landed("B", RUN_DATE, RECENT + trailing),
+            landed("B", RUN_DATE, "{}" + trailing, "manifest.json"),
+        ],
     )
     assert rows(ingest_statistics(tables, store, TODAY), "status") == [("failed",)]
     assert import_files(tables["landed_files"], store).isEmpty()

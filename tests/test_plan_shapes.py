@@ -53,7 +53,9 @@ def test_a_selection_too_large_to_broadcast_still_reduces_records_first(spark, d
     assert_matches_sql(result, connect(data_dirs["awkward"]), statement(name))
 
 
-@pytest.mark.parametrize("name", ["formula_series", "formula_problems", "backfill_full_history", "archive_landed_batches"])
+@pytest.mark.parametrize(
+    "name", ["formula_series", "formula_problems", "backfill_full_history", "archive_landed_batches"]
+)
 def test_a_selection_too_large_to_broadcast_gives_the_same_rows(spark, data_dirs, plan_of, name):
     assert_matches_sql(all_queries()[name](spark, data_dirs["awkward"]), connect(data_dirs["awkward"]), statement(name))
 

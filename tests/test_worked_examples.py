@@ -178,7 +178,8 @@ def test_episodes_set_against_a_decline(monthly, frame):
     ]
     protection = [row[4:] for row in rows(markets.decline_protection(declines, regime))]
     assert_same_rows(protection, [(5, 3, 2, month(1), month(6), 1, 2, -10.0, 50.0), (2, 0, 0, *[None] * 6)])
-    assert rows(markets.spread_peak_timing(declines, regime), "offset_months", "within_three") == [(0, True), (4, False)]
+    timing = markets.spread_peak_timing(declines, regime)
+    assert rows(timing, "offset_months", "within_three") == [(0, True), (4, False)]
 
     busts = frame(SCHEMAS["marked_periods"], [(1, 1, "bust", None, month(5), month(8))])
     entries = rows(cycles.episode_entries(regime, busts), "months", "entry_flags", "months_since_exit", "in_bust")
