@@ -51,7 +51,8 @@ def groups_by_brute_force(sets: dict[int, set], numerator: int = 3, denominator:
     groups = {doc_id: doc_id for doc_id in sets}
     for one, left in sets.items():
         for other, right in sets.items():
-            if groups[one] != groups[other] and left and denominator * len(left & right) >= numerator * len(left | right):
+            apart = groups[one] != groups[other]
+            if apart and left and denominator * len(left & right) >= numerator * len(left | right):
                 low, high = sorted((groups[one], groups[other]))
                 groups = {doc_id: low if group == high else group for doc_id, group in groups.items()}
     return groups

@@ -30,7 +30,8 @@ def by_brute_force(text, items):
 @pytest.mark.parametrize("max_broadcast_windows", [8, 1000])
 def test_planted_and_odd_texts(frame, numbered, max_broadcast_windows):
     words = QUESTION.split()
-    items = [(1, QUESTION), (2, " ".join(words[10:26])), (10, "Two, spaces"), (3, "ÄÖÜ"), (4, None), (5, "?!"), (1, QUESTION)]
+    items = [(1, QUESTION), (2, " ".join(words[10:26])), (10, "Two, spaces"), (3, "ÄÖÜ")]
+    items += [(4, None), (5, "?!"), (1, QUESTION)]
     texts = [
         *ODD_TEXTS,
         "äöü two",
@@ -64,7 +65,8 @@ def test_hit_words_are_cut_out_of_the_text(frame, numbered):
 def test_empty_tables_and_extra_columns(frame, numbered, carries_extra_columns):
     items = frame(ITEMS, [(1, "a")])
     assert rows(mark_contamination(numbered([]), items)) == []
-    assert rows(mark_contamination(numbered(["a b"]), frame(ITEMS)), "n_words", "n_hit", "contaminated") == [(2, 0, False)]
+    without_items = mark_contamination(numbered(["a b"]), frame(ITEMS))
+    assert rows(without_items, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
     assert carries_extra_columns(numbered(["a", "b"]), lambda docs: mark_contamination(docs, items))
 
 

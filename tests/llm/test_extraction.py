@@ -18,7 +18,8 @@ WEIGHTS = ExtractionModel().weights()
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 2)}</a></li>' for number in range(6))
 
 LAYOUTS = {
-    "landmarks": """<header><h1>Site</h1></header><nav><ul>{links}</ul></nav><main><article><header><h1>{title}</h1></header>
+    "landmarks": """<header><h1>Site</h1></header><nav><ul>{links}</ul></nav>
+        <main><article><header><h1>{title}</h1></header>
         <p>{one}</p><aside>{noise}</aside><p>{two}</p><footer>{noise}</footer></article>
         <section id="comments"><article><p>{comment}</p></article></section></main><footer>{noise}</footer>""",
     "class names": """<body class="has-sidebar"><div id="cookieNotice">{noise}</div><div class="content-sidebar-wrap">
@@ -57,9 +58,11 @@ def test_layouts(layout):
     "source, expected",
     [
         ("plain &amp; simple", "plain & simple"),
-        ("<article><p> a\n b&nbsp;&#99;&#x64; <b>e</b><i>f</i> <a href=x>g</a>.<p>1 < 2 &lt;p&gt;", "a b cd ef g.\n1 < 2 <p>"),
+        ("<article><p> a\n b&nbsp;&#99;&#x64; <b>e</b><i>f</i> <a href=x>g</a>.", "a b cd ef g."),
+        ("<article><p>1 < 2<p>&lt;p&gt;", "1 < 2\n<p>"),
         ("<ARTICLE><P title='a>b'>one<!-- <p>no</p> --><SCRIPT>x='</p>'</SCRIPT><style>p{}</style> two", "one two"),
-        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>no<p>e<button>no</button>", "a\nb\nc\nd\ne"),
+        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),
+        ("<article>a<p hidden>no<p>b<button>no</button>", "a\nb"),
         ("<title>no</title><article><p>cut off <a href='x", "cut off"),
         ("<article><p>a<svg><path d='x'/></svg>b</div></span>c", "abc"),
         (f"<nav>{LINKS}</nav><footer>all rights reserved</footer>", ""),
@@ -108,7 +111,8 @@ def test_null_repeated_and_long_pages(frame, carries_extra_columns):
 
 def test_query_on_the_sample_and_its_weights_on_other_layouts(spark, corpus_dir):
     def article(source):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+        blocks = re.split(r"</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = read_table(spark, corpus_dir, "pages")

@@ -64,12 +64,14 @@ def test_recursions_agree_with_all_segmentations(words):
     lattice = Lattice(piece_trie(PIECES), pa.array(words))
     marginals = [math.log(sum(weight for _, weight in weighed(word, TOY.scores))) for word in words]
     assert lattice.log_marginals(TOY.scores) == pytest.approx(marginals)
-    assert lattice.expected_counts(TOY.scores, np.full(len(words), 3)) == pytest.approx(3 * expected_counts(words, TOY.scores))
+    thrice = lattice.expected_counts(TOY.scores, np.full(len(words), 3))
+    assert thrice == pytest.approx(3 * expected_counts(words, TOY.scores))
 
 
 @pytest.mark.parametrize("table_rows, em_steps, trained_below", [(0, 2, 12), (6, 0, 12), (1000, 1, 0)])
 def test_scores_of_odd_and_repeated_rows(frame, table_rows, em_steps, trained_below):
-    docs = [*enumerate([*ODD_TEXTS[:7], *(prose(seed, 12, "abAé") for seed in range(9))]), (3, "ab AB"), (3, "ab AB"), (None, "ab")]
+    texts = [*ODD_TEXTS[:7], *(prose(seed, 12, "abAé") for seed in range(9))]
+    docs = [*enumerate(texts), (3, "ab AB"), (3, "ab AB"), (None, "ab")]
     training = [text for doc_id, text in docs if doc_id is not None and doc_id < trained_below]
     options = ScoringSettings(em_steps=em_steps, table_rows=table_rows)
     scored = score_documents(frame(DOCS, docs), TOY, F.col("doc_id") < trained_below, options)
@@ -90,8 +92,8 @@ def test_empty_table_and_extra_columns(numbered, carries_extra_columns):
 def test_fitting_makes_held_out_documents_likelier(spark, corpus_dir, piece_model):
     vocabulary, held_out = UnigramVocabulary.of(piece_model), is_held_out(SCORING_FOLDS)
     assert np.exp(vocabulary.scores).sum() == pytest.approx(1)
-    given = score_documents(read_table(spark, corpus_dir, "documents"), vocabulary, ~held_out, ScoringSettings(em_steps=0))
-    before, after = (
-        scored.where(held_out).agg(F.sum("score")).first()[0] for scored in (given, document_likelihoods(spark, corpus_dir))
-    )
+    docs = read_table(spark, corpus_dir, "documents")
+    given = score_documents(docs, vocabulary, ~held_out, ScoringSettings(em_steps=0))
+    fitted = document_likelihoods(spark, corpus_dir)
+    before, after = (scored.where(held_out).agg(F.sum("score")).first()[0] for scored in (given, fitted))
     assert 0.9 * before < after < 0

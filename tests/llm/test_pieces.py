@@ -46,7 +46,8 @@ def test_a_vocabulary_that_crosses_words_is_refused(numbered, piece_model):
 
 def test_the_broadcast_part_of_a_word_table_is_bounded(frame):
     words = frame("word string, n long", [("x" * 100, 99), ("a", 50), ("b", 7), ("c", 7), ("d", 1)])
-    assert [rows(most_frequent(words, limit), "word") for limit in (0, 2, 3)] == [[], [("a",)], [("a",), ("b",), ("c",)]]
+    chosen = [rows(most_frequent(words, limit), "word") for limit in (0, 2, 3)]
+    assert chosen == [[], [("a",)], [("a",), ("b",), ("c",)]]
 
 
 def test_empty_table_and_extra_columns(numbered, piece_model, carries_extra_columns):

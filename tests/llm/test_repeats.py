@@ -36,7 +36,8 @@ def by_brute_force(texts, width):
 
 
 def marked(docs, **options):
-    return [row[1:] for row in rows(mark_repeats(docs, RepeatSettings(**options)), "doc_id", "repeated_spans", "kept_bytes")]
+    result = mark_repeats(docs, RepeatSettings(**options))
+    return [row[1:] for row in rows(result, "doc_id", "repeated_spans", "kept_bytes")]
 
 
 @settings(deadline=None, database=None)
@@ -73,7 +74,7 @@ def test_planted_and_odd_texts(numbered):
         base,
         edited(base, 1, 40),
         f"{prose(1, 30)} {passage} {prose(2, 30)} {passage}",
-        *("<" + "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN".ljust(length, "_") + end for length in (98, 99) for end in "12"),
+        *("<just below and at the limit>".ljust(length, "_") + end for length in (99, 100) for end in "12"),
         prose("long", 60_000),
     ]
     assert marked(numbered(texts)) == by_brute_force(texts, 100)

@@ -70,7 +70,8 @@ def test_growing_moves_only_the_new_shards_share_and_shrinking_moves_it_back(spa
 
 def test_groups_stay_together_unless_they_exceed_a_shard(spark, table, tmp_path):
     texts = [prose(seed % 400, 20 + seed % 400) for seed in range(1000)] + [prose("hot", 200)] * 500 + ODD_TEXTS
-    before = Layout.adopt(spark, table(texts[::3], texts[1::3], texts[2::3], shard="mine", found=1, origin=2, file=3), 2)
+    path = table(texts[::3], texts[1::3], texts[2::3], shard="mine", found=1, origin=2, file=3)
+    before = Layout.adopt(spark, path, 2)
     after = reshard(before, [1] * 6, str(tmp_path / "new"), group=F.col("text")).layout
     sizes, placed = shard_bytes(after).values(), after.rows()
     assert len(sizes) == 6 and max(sizes) < 1.02 * min(sizes)
@@ -82,7 +83,8 @@ def test_groups_stay_together_unless_they_exceed_a_shard(spark, table, tmp_path)
 def test_empty_and_balanced_tables_move_nothing(spark, table, tmp_path):
     path = table([], ["a"] * 10)
     assert rows(reshard(Layout.adopt(spark, path, 1), [1], str(tmp_path / "same")).transfers) == []
-    assert rows(reshard(Layout.adopt(spark, f"{path}/00.parquet", 2), [1, 1], str(tmp_path / "none")).layout.rows()) == []
+    empty = Layout.adopt(spark, f"{path}/00.parquet", 2)
+    assert rows(reshard(empty, [1, 1], str(tmp_path / "none")).layout.rows()) == []
 
 
 def test_query_on_the_sample(spark, corpus_dir):

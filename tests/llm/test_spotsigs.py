@@ -10,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from macrotide.llm.spotsigs import ANCHORS, FUNCTION_WORDS, SpotSigs, fingerprint, fingerprint_text, likeness, mark_matches
+from macrotide.llm.spotsigs import (
+    ANCHORS,
+    FUNCTION_WORDS,
+    SpotSigs,
+    fingerprint,
+    fingerprint_text,
+    likeness,
+    mark_matches,
+)
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, groups_by_brute_force, prose
 from tests.support import rows
 
@@ -21,8 +29,8 @@ def signatures(text, distance=1, chain_length=3):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
     spots = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
     content = [(at, word) for at, word in enumerate(words) if word not in ANCHORS + FUNCTION_WORDS]
-    following = ([word for at, word in content if at > spot] for spot in spots)
-    chains = Counter((words[spot], *rest[distance - 1 :: distance][:chain_length]) for spot, rest in zip(spots, following))
+    following = {spot: [word for at, word in content if at > spot] for spot in spots}
+    chains = Counter((words[spot], *rest[distance - 1 :: distance][:chain_length]) for spot, rest in following.items())
     return {(chain, repeat) for chain, count in chains.items() for repeat in range(count)}
 
 
@@ -42,7 +50,8 @@ def test_fingerprints_overlap_as_the_signatures_do(left, right, distance, chain_
 def test_likeness_ignores_menus_and_prunes_by_length(frame):
     text = story(1, 8)
     others = [f"Home | Login | Shop\n{text}", story(1, 6), story(1, 2), story(2, 8), None]
-    pairs = frame("n int, one string, other string", [*((n, text, other) for n, other in enumerate(others)), (5, None, "?")])
+    listed = [*((n, text, other) for n, other in enumerate(others)), (5, None, "?")]
+    pairs = frame("n int, one string, other string", listed)
     one, other = fingerprint("one"), fingerprint("other")
     compared = pairs.select("n", likeness(one, other).alias("exact"), likeness(one, other, 0.75).alias("pruned"))
     assert rows(compared) == [(0, 1, 1), (1, 0.75, 0.75), (2, 0.25, 0), (3, 0, 0), (4, 0, 0), (5, 1, 1)]
