@@ -7,9 +7,10 @@ earlier in the corpus. No machine can index a whole corpus, so Spark first bring
    anchors, and some tens of neighbouring windows share one.
 2. Windows whose anchor occurs once are dropped. Each other anchor gets a *home*, one of the pieces of text that
    it occurs in. Neighbouring anchors mostly have the same home, so their windows travel there as one *stretch*.
-3. A crowded anchor would overload its home. Equal stretches under it are combined first, and the rest are dealt
-   out again by longer anchors, at last by the whole window. That bounds the size of every home.
-4. Each task indexes a few homes at a time, streams their matching statistics, and marks the long matches.
+3. Each task indexes a few homes at a time, streams their matching statistics, and marks the long matches.
+4. A *crowded* anchor would overload its home, so it is split over several, each of which leaves one copy of a
+   window unmarked. These survivors go through another pass with longer anchors, at last the whole window, until
+   no anchor is crowded. That bounds the size of every home, and each pass shrinks a crowd by that bound.
 
 Hashes only decide where bytes go. What is removed is decided on the bytes themselves.
 """
@@ -17,6 +18,7 @@ Hashes only decide where bytes go. What is removed is decided on the bytes thems
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,21 +44,21 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class RepeatSettings:
     """What counts as a repeat (``min_bytes``), and how the work is cut up, which changes no result.
 
-    Documents are cut into pieces of ``piece_windows`` windows. An anchor is crowded beyond ``crowd`` occurrences.
+    Documents are cut into pieces of ``piece_windows`` windows. A home gets between one and two times ``crowd``
+    occurrences of a crowded anchor.
     """
 
     min_bytes: int = 100
     piece_windows: int = 4096
-    crowd: int = 256
+    crowd: int = 128
 
     def __post_init__(self) -> None:
-        if not all(0 < setting <= _MAX_LENGTH for setting in (self.min_bytes, self.piece_windows, self.crowd)):
-            raise ValueError(f"min_bytes, piece_windows and crowd must lie between 1 and {_MAX_LENGTH}")
+        if not (0 < self.min_bytes <= _MAX_LENGTH and 0 < self.piece_windows <= _MAX_LENGTH and self.crowd > 1):
+            raise ValueError(f"min_bytes and piece_windows must lie between 1 and {_MAX_LENGTH}, and crowd above 1")
 
-    @property
-    def anchor_lengths(self) -> list[int]:
-        """A third of the window, two thirds, and all of it."""
-        return sorted({max(1, self.min_bytes * thirds // 3) for thirds in (1, 2, 3)})
+    def anchor_lengths(self) -> Iterator[int]:
+        """For each pass: a third of the window, two thirds, and from then on all of it."""
+        return (max(1, self.min_bytes * min(number, 3) // 3) for number in count(1))
 
 
 DEFAULT_REPEATS = RepeatSettings()
@@ -90,24 +92,15 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = DEFAULT_REPEATS)
     """The ``key`` of each document that has repeats, and the ``spans`` that they cover. Runs at once."""
     bound_batches(docs.sparkSession)
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        pieces = _pieces(docs, settings)
-        housed, copies = [], []
-        for anchor_bytes in settings.anchor_lengths:
-            stretches = scratch.table(_stretches(pieces, anchor_bytes, settings, scratch))
-            housed.append(stretches.where("not crowded"))
-            crowded = stretches.where("crowded")
-            if crowded.isEmpty():
+        pieces, marks = _pieces(docs, settings), []
+        for anchor_bytes in settings.anchor_lengths():
+            runs = scratch.table(_judge(_stretches(pieces, anchor_bytes, settings, scratch), settings))
+            marks.append(runs.where("data is null"))
+            pieces = runs.where("data is not null").withColumnRenamed("start", "offset")
+            if pieces.isEmpty():
                 break
-            earliest = F.min(F.struct("key", "offset", "home", "crowded")).alias("earliest")
-            pieces = scratch.table(crowded.groupBy("data").agg(earliest).select("earliest.*", "data"))
-            later = crowded.selectExpr("key", "offset", "offset + length(data) as stop")
-            copies.append(later.join(pieces, ["key", "offset"], "left_anti").withColumnRenamed("offset", "start"))
-        else:
-            housed.append(pieces)
-
-        marks = reduce(DataFrame.unionByName, copies, _long_matches(reduce(DataFrame.unionByName, housed), settings))
         spans = merge_spans(F.collect_set(F.struct("start", "stop")))
-        return scratch.result(marks.groupBy("key").agg(spans.alias("spans")))
+        return scratch.result(reduce(DataFrame.unionByName, marks).groupBy("key").agg(spans.alias("spans")))
 
 
 def _pieces(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
@@ -126,12 +119,12 @@ def _stretches(pieces: DataFrame, anchor_bytes: int, settings: RepeatSettings, s
     anchors = pieces.select("piece", "data").mapInArrow(find, "anchor long, piece long, start int, stop int, uses int")
     anchors = scratch.table(anchors)
 
-    shared = anchors.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.min("piece").alias("home")).where("uses > 1")
-    crowded = F.col("uses") > settings.crowd
-    home = F.when(crowded, F.col("anchor")).otherwise(F.col("home"))
-    routes = (
-        anchors.join(shared.select("anchor", home.alias("home"), crowded.alias("crowded")), "anchor")
-        .groupBy("piece", "home", "crowded")
+    shared = anchors.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.min("piece").alias("host")).where("uses > 1")
+    # With a power of two of homes, neighbouring anchors that are about as crowded split alike and stay together.
+    homes = F.expr(f"shiftleft(1L, int(log2(greatest(uses div {settings.crowd}, 1))))")
+    routes = scratch.table(
+        anchors.join(scratch.table(shared.select("anchor", "host", homes.alias("homes"))), "anchor")
+        .groupBy("piece", F.expr("xxhash64(host, homes, pmod(piece, homes)) as home"), F.expr("homes > 1 as crowded"))
         .agg(merge_spans(F.collect_set(F.struct("start", "stop"))).alias("windows"))
         .select("piece", "home", "crowded", F.inline("windows"))
     )
@@ -206,12 +199,15 @@ def _sliding(combine: Callable, values: np.ndarray, covered: int, width: int) ->
     return values
 
 
-def _long_matches(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The byte ranges (``key``, ``start``, ``stop``) of the windows that match an earlier one in their home."""
-    homes = stretches.select("home", "key", "offset", "data").repartition("home")
+def _judge(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Runs of windows as byte ranges (``key``, ``start``, ``stop``).
+
+    Those that match an earlier window in their home have no ``data``. Those that survive in a crowded one have.
+    """
     key_type = stretches.schema["key"].dataType.simpleString()
     mark = partial(_mark_shards, window_bytes=settings.min_bytes)
-    return homes.sortWithinPartitions("home").mapInArrow(mark, f"key {key_type}, start int, stop int")
+    homes = stretches.repartition("home").sortWithinPartitions("home")
+    return homes.mapInArrow(mark, f"key {key_type}, start int, stop int, data binary")
 
 
 def _mark_shards(batches: Iterator[pa.RecordBatch], window_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -229,10 +225,31 @@ def _mark_shards(batches: Iterator[pa.RecordBatch], window_bytes: int) -> Iterat
 
 
 def _mark_shard(shard: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
-    """Long matches chain all occurrences of a window together. All but the earliest of each chain are marked."""
     index = RunLengthIndex(*flat_bytes(shard["data"]))
-    pointers, lengths = index.matching_statistics(window_bytes)
+    offsets, sizes = shard["offset"].to_numpy(), np.diff(index.offsets)
+    keys = np.column_stack([field.cast(pa.int64()) for field in shard["key"].flatten()])
+    document_ranks = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
+    is_repeat = _has_earlier_match(index, ranges(document_ranks << 32 | offsets, sizes), window_bytes)
+
+    survives = np.repeat(shard["crowded"].to_numpy(zero_copy_only=False), sizes) & ~is_repeat
+    survives[ranges(index.offsets[1:] - window_bytes, np.full(len(shard), window_bytes))] = False
+
+    def runs(windows: np.ndarray, with_data: bool) -> pa.RecordBatch:
+        edges = np.flatnonzero(np.diff(windows, prepend=False))
+        starts, stops = edges[::2], edges[1::2] + window_bytes - 1
+        row = np.searchsorted(index.offsets, starts, "right") - 1
+        bounds = zip(starts, stops, strict=True)
+        data = [index.text[start:stop].astype(np.uint8).tobytes() if with_data else None for start, stop in bounds]
+        starts, stops = ((edge - index.offsets[row] + offsets[row]).astype(np.int32) for edge in (starts, stops))
+        columns = {"key": shard["key"].take(row), "start": starts, "stop": stops, "data": pa.array(data, pa.binary())}
+        return pa.record_batch(columns)
 
+    return pa.concat_batches([runs(is_repeat, with_data=False), runs(survives, with_data=True)])
+
+
+def _has_earlier_match(index: RunLengthIndex, corpus_order: np.ndarray, window_bytes: int) -> np.ndarray:
+    """Long matches chain all occurrences of a window together. True for all but the earliest of each chain."""
+    pointers, lengths = index.matching_statistics(window_bytes)
     chain_ends = np.where(lengths == window_bytes, pointers, np.arange(len(pointers)))
     moving = np.flatnonzero(lengths == window_bytes)
     while len(moving):
@@ -240,18 +257,9 @@ def _mark_shard(shard: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
         chain_ends[moving] = further = chain_ends[reached]
         moving = moving[further != reached]
 
-    offsets = shard["offset"].to_numpy()
-    keys = np.column_stack([field.cast(pa.int64()) for field in shard["key"].flatten()])
-    document_ranks = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
-    corpus_order = ranges(document_ranks << 32 | offsets, np.diff(index.offsets))
     earliest = corpus_order.copy()
     np.minimum.at(earliest, chain_ends, corpus_order)
-
-    edges = np.flatnonzero(np.diff(corpus_order > earliest[chain_ends], prepend=False))
-    starts, stops = edges[::2], edges[1::2] + window_bytes - 1
-    row = np.searchsorted(index.offsets, starts, "right") - 1
-    starts, stops = ((edge - index.offsets[row] + offsets[row]).astype(np.int32) for edge in (starts, stops))
-    return pa.record_batch({"key": shard["key"].take(row), "start": starts, "stop": stops})
+    return corpus_order > earliest[chain_ends]
 
 
 def _cut(spans: Column, whole_characters: bool) -> Column:

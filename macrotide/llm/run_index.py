@@ -71,28 +71,47 @@ class RunLengthIndex:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The positions of all suffixes in sorted order, by prefix doubling. The last symbol must be unique.
 
-    A suffix's rank is the first row of the group that it is still tied with. Each step sorts only the ties.
+    A suffix's rank is the first row of the group that it is still tied with. The first step sorts by as many
+    symbols as fit into a key, and each later one sorts only the ties, by the rank of a suffix further on.
     """
     size = len(symbols)
-    ranks = offsets_of(np.bincount(symbols))[symbols]
-    suffixes = np.empty(size, np.int64)
+    codes = (np.cumsum(np.bincount(symbols) > 0) - 1)[symbols]
+    code_bits = max(1, int(codes.max()).bit_length())
+    depth = max(1, (63 - size.bit_length()) // code_bits)
+    keys = np.zeros(size, np.int64)
+    for step in range(min(depth, size)):
+        keys[: size - step] |= codes[step:] << (code_bits * (depth - 1 - step))
+
+    suffixes, ranks = np.empty(size, np.int64), np.empty(size, np.int64)
     rows = tied = np.arange(size)
-    depth = 1
-    while len(tied):
-        keys, tied = _sort_pairs(ranks[tied] * size + ranks.take(tied + depth, mode="clip"), tied, size)
+    while True:
+        keys, tied = _sort_pairs(keys, tied, size)
         opens = changes(keys)
         suffixes[rows] = tied
-        ranks[tied] = np.maximum.accumulate(rows * opens)
-        still_tied = ~(opens & np.append(opens[1:], True))
-        rows, tied = rows[still_tied], tied[still_tied]
+        ranks[tied] = groups = np.maximum.accumulate(np.where(opens, rows, 0))
+        still_tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        if not len(still_tied):
+            return suffixes
+        rows, tied, groups = rows[still_tied], tied[still_tied], groups[still_tied]
+        keys = groups << size.bit_length() | ranks[_next_forks(ranks, tied, groups) + depth]
         depth *= 2
-    return suffixes
+
+
+def _next_forks(ranks: np.ndarray, tied: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each tied suffix, the first position from it on whose group parts ways one symbol later.
+
+    Up to there its own group stays tied, so a long repeat is crossed in one step however long it is.
+    """
+    is_fork = np.zeros(len(ranks), bool)
+    is_fork[groups[changes(ranks[tied + 1]) & ~changes(groups)]] = True
+    forks = np.flatnonzero(is_fork[ranks])
+    return np.repeat(forks, np.diff(forks, prepend=-1))[tied]
 
 
 def _sort_pairs(keys: np.ndarray, positions: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys below ``size`` squared in order, with their positions. One plain sort does it if both fit an integer."""
+    """The keys in order, with their positions below ``size``. One plain sort does it if both fit an integer."""
     bits = size.bit_length()
-    if 3 * bits > 63:
+    if int(keys.max()).bit_length() + bits > 63:
         order = np.argsort(keys)
         return keys[order], positions[order]
     packed = keys << bits | positions

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.session import materialize, scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Switched on while a job runs: release shuffle files as each step ends, and split the partitions of a hot join key
+# even where the next operator then has to shuffle again.
+_SWITCHES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin")
 
 
 class Scratch:
     """A folder of the job's own under ``spark.checkpoint.dir``, removed when the ``with`` block ends.
 
-    Every step is written there and read back, so a lost executor costs one step at most. No shuffle is read
-    again after its step, so within the block Spark is told to release shuffle files as each step ends.
+    Every step is written there and read back, so a lost executor costs one step at most, and no shuffle is
+    needed beyond its own step.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -23,12 +25,14 @@ class Scratch:
         self._tables = 0
 
     def __enter__(self) -> Self:
-        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        self._switched = [key for key in _SWITCHES if self._spark.conf.get(key, None) is None]
+        for key in self._switched:
+            self._spark.conf.set(key, "true")
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        for key in self._switched:
+            self._spark.conf.unset(key)
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
