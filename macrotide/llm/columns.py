@@ -61,6 +61,14 @@ def look_up(df: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, st
     return df.join(table.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left"), name
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that is to be joined back on its own key, rid of its partitioning by that key.
+
+    Spark splits a hot key of a join over several tasks only if it shuffles both sides for that join.
+    """
+    return aggregate.hint("rebalance")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if the body reads it inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,33 +1,68 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components: union-find within tasks, and large-star and small-star steps (Kiveris, 2014) between them."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.llm.columns import splittable
 from macrotide.llm.scratch import Scratch
 
+# A task joins up about this many links at a time.
+BLOCK_LINKS = 200_000
+
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Turn links (``node``, ``root``) into stars: one link from each node to the least node of its component.
 
     The least node has no row itself. The number of steps grows with the logarithm of a component's size, the
-    links never grow in number, and a node's neighbours are only ever reduced to their minimum, not gathered.
+    links never grow in number, and no task holds more than a block of them, however large a component is.
     """
-    downward = links.selectExpr("greatest(node, root) as node", "least(node, root) as root").where("node != root")
-    links = scratch.table(downward.distinct())
-    while not _are_stars(links):
-        links = scratch.table(_small_star(_large_star(links)))
-    return links
+    while True:
+        links = scratch.table(links)
+        blocks = links.coalesce(max(1, math.ceil(links.count() / block_links)))
+        links = scratch.table(blocks.mapInArrow(partial(_contract, block_links), "node long, root long"))
+        if _are_stars(links):
+            return links
+        links = _small_star(_large_star(links))
+
+
+def _contract(block_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = []
+    for batch in batches:
+        block.append(batch)
+        if sum(map(len, block)) >= block_links:
+            yield _stars_of(pa.concat_batches(block))
+            block = []
+    if block:
+        yield _stars_of(pa.concat_batches(block))
+
+
+def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The components of one block. Roots hook on to their least neighbouring root until no link joins two."""
+    nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    is_leaf = nodes != nodes[roots]
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots][is_leaf]})
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands the nodes that link to it on to the least node that it links to itself."""
-    parents = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    parents = splittable(links.groupBy("node").agg(F.min("root")).toDF("root", "least"))
     return links.join(parents, "root", "left").selectExpr("node", "coalesce(least, root) as root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node keeps its link to the least of its roots, and links its other roots to that one."""
-    parents = links.groupBy("node").agg(F.min("root").alias("least"))
+    parents = splittable(links.groupBy("node").agg(F.min("root").alias("least")))
     return links.join(parents, "node").selectExpr("if(root = least, node, root) as node", "least as root").distinct()
 
 
@@ -35,4 +70,4 @@ def _are_stars(links: DataFrame) -> bool:
     """No node has two roots, and no root links on to another."""
     ends = links.selectExpr("stack(2, node, true, root, false) as (id, is_leaf)")
     roles = ends.groupBy("id").agg(F.count_if("is_leaf").alias("roots"), F.count("*").alias("links"))
-    return roles.where("roots > 0 and links > 1").isEmpty()
+    return roles.where("roots > 0 and links > 1").count() == 0

@@ -32,7 +32,7 @@ from macrotide.llm.batches import (
     struct_array,
     text_function,
 )
-from macrotide.llm.columns import document_key, id_in, look_up, unused_name
+from macrotide.llm.columns import document_key, id_in, look_up, splittable, unused_name
 from macrotide.llm.components import connected_components
 from macrotide.llm.scratch import Scratch
 
@@ -128,20 +128,19 @@ def similar_groups(docs: DataFrame, matcher: Matcher) -> DataFrame:
     with Scratch(docs.sparkSession, "groups") as scratch:
         numbered = texts.select("key", F.monotonically_increasing_id().alias("row"), summarise("text").alias("set"))
         rows = scratch.table(numbered.select("key", "row", "set.*"))
-        filled = rows.where("size > 0")
-        nodes = scratch.table(filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("key").alias("first")))
-        standing = filled.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
+        alike = (F.any_value(name).alias(name) for name in ("size", "least_overlap", "retained"))
+        equal_sets = rows.where("size > 0").groupBy("digest")
+        nodes = scratch.table(equal_sets.agg(F.min("row").alias("node"), F.min("key").alias("key"), *alike))
 
-        members = scratch.table(_members(standing, matcher))
-        wanted = standing.select("key", "node").join(members, "node", "left_semi")
-        chosen = texts.join(wanted, "key").dropDuplicates(["key"])
-        sets = scratch.table(chosen.select("node", full_set("text").alias("values")))
-        stars = _link_homes(members, sets, matcher, scratch)
+        travellers = scratch.table(_homes_of(nodes, scratch))
+        chosen = texts.join(travellers, "key").dropDuplicates(["key"])
+        sets = scratch.table(chosen.select("node", "size", "homes", full_set("text").alias("values")))
+        stars = _link_homes(sets, matcher, scratch)
 
-        rooted = nodes.join(stars, "node", "left").selectExpr("digest", "first", "coalesce(root, node) as root")
-        firsts = rooted.select("digest", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
-        labelled = rows.select("key", "size", "digest").distinct().join(firsts, "digest", "left")
-        return scratch.result(labelled.selectExpr("key", "size", "coalesce(first, key) as first"))
+        rooted = nodes.join(stars, "node", "left").selectExpr("digest", "key", "coalesce(root, node) as root")
+        firsts = rooted.drop("key").join(splittable(rooted.groupBy("root").agg(F.min("key").alias("first"))), "root")
+        labelled = rows.join(firsts.select("digest", "first"), "digest", "left")
+        return scratch.result(labelled.selectExpr("key", "size", "coalesce(first, key) as first").distinct())
 
 
 def _summaries(matcher: Matcher, texts: pa.Array) -> pa.Array:
@@ -154,42 +153,46 @@ def _summaries(matcher: Matcher, texts: pa.Array) -> pa.Array:
     )
 
 
-def _members(nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    """The homes that each node goes to (``home``, ``node``, ``weight``), after the prefix filter.
+def _homes_of(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that pass the prefix filter, each with the ``homes`` that it goes to.
 
     Values that no other node has are the rarest of all and lead nowhere, so only the shared ones are ranked.
     """
     postings = nodes.select("node", F.explode("retained").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("home")).where("length > 1")
-    shared = postings.join(lists, "value").groupBy("node").agg(
-        F.collect_list(F.struct("length", "value", "home")).alias("lists")
-    )
-    hopeful = shared.join(nodes.select("node", "size", "least_overlap"), "node").where("size(lists) >= least_overlap")
-    homes = F.expr("explode(array_distinct(slice(sort_array(lists), 1, size(lists) - least_overlap + 1).home))")
-    placed = hopeful.select("node", "size", homes.alias("home"))
-    placed = placed.withColumn("partition", F.explode(matcher.partitions(F.col("size"))))
-    return placed.selectExpr("xxhash64(home, partition) as home", "node", f"size + {_NODE_WEIGHT} as weight")
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("home"))
+    shared = postings.join(scratch.table(lists.where("length > 1")), "value").groupBy("node")
+    shared = shared.agg(F.collect_list(F.struct("length", "value", "home")).alias("lists"))
+    hopeful = shared.join(nodes, "node").where("size(lists) >= least_overlap")
+    homes = "array_distinct(slice(sort_array(lists), 1, size(lists) - least_overlap + 1).home) as homes"
+    return hopeful.selectExpr("node", "key", "size", homes)
 
 
-def _link_homes(members: DataFrame, sets: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+def _link_homes(sets: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
     """The components, as stars, of all links between nodes that share a home."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(sets, "node").repartition("tile").sortWithinPartitions("tile", "node")
-        return loaded.mapInArrow(partial(_link_tiles, matcher), "node long, root long")
+        loaded = tiles.join(sets.select("node", "values"), "node").repartition("tile")
+        linking = partial(_link_tiles, matcher)
+        return loaded.sortWithinPartitions("tile", "node").mapInArrow(linking, "node long, root long")
 
     def blocks_for(weight: Column) -> Column:
         return F.ceil(weight / matcher.tile_weight)
 
+    placed = sets.withColumn("part", F.explode(matcher.partitions(F.col("size"))))
+    placed = placed.withColumn("home", F.explode("homes"))
+    members = placed.selectExpr("xxhash64(home, part) as home", "node", f"size + {_NODE_WEIGHT} as weight")
     homes = members.groupBy("home").agg(blocks_for(F.sum("weight")).alias("blocks"), F.count("*").alias("nodes"))
-    members = members.join(homes.where("nodes > 1"), "home")
+    members = members.join(scratch.table(homes.where("nodes > 1")), "home")
     cuts = members.selectExpr("*", "explode(sequence(1, least(blocks, 2))) as cut")
     tile = "xxhash64(home, cut, pmod(xxhash64(node, cut), blocks)) as tile"
     stars = connected_components(links_in(cuts.selectExpr(tile, "node", "node as root")), scratch)
 
-    rooted = members.where("blocks > 1").join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    remaining = scratch.table(_remaining_tiles(rooted.select("home", "node", "root", "weight"), blocks_for))
-    return stars if remaining.isEmpty() else connected_components(stars.unionByName(links_in(remaining)), scratch)
+    of_large_homes = members.where("blocks > 1")
+    if of_large_homes.isEmpty():
+        return stars
+    rooted = of_large_homes.join(stars, "node", "left").selectExpr("home", "node", "nvl(root, node) as root", "weight")
+    remaining = links_in(_remaining_tiles(scratch.table(rooted), blocks_for))
+    return connected_components(stars.unionByName(remaining), scratch)
 
 
 def _remaining_tiles(members: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFrame:
@@ -204,7 +207,7 @@ def _remaining_tiles(members: DataFrame, blocks_for: Callable[[Column], Column])
         blocks_for(F.sum("weight") - F.max("weight")).alias("outside"),
         blocks_for(F.max("weight")).alias("inside"),
     )
-    placed = members.join(layouts.where("outside > 0"), "home").selectExpr(
+    placed = members.join(splittable(layouts.where("outside > 0")), "home").selectExpr(
         "home",
         "node",
         "root",
