@@ -10,6 +10,7 @@ broadcast. The rare rest is completed beside the texts, again once for each dist
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -21,7 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from macrotide.llm.batches import bound_batches, flat_bytes, flat_lists, list_array, text_function
+from macrotide.llm.batches import (
+    BatchFunction,
+    bound_batches,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    struct_array,
+    text_function,
+)
+from macrotide.llm.columns import with_fields
 from macrotide.llm.scratch import Scratch
 from macrotide.llm.word_tables import MAX_BROADCAST_WORDS, WORD_SLICE_BYTES, broadcast_rows, count_words, most_frequent
 
@@ -66,18 +76,8 @@ def encode(
     A null text is empty. ``table_rows`` bounds the broadcast part of the chunk table and changes no result.
     A vocabulary whose pieces cross words is refused.
     """
-    if not model.keeps_words_apart():
-        raise ValueError("this vocabulary has pieces that cross white space, so texts cannot be encoded by chunks")
-    segment = text_function(lambda: partial(_segment, model.segmenter()), "array<int>")
-    counts = count_words(docs, lambda: partial(_chunks, model.processor()))
-    with Scratch(docs.sparkSession, "chunks") as scratch:
-        chunks = scratch.table(counts.groupBy("word").agg(F.sum("n").alias("n")))
-        table = broadcast_rows(most_frequent(chunks, table_rows).select("word", segment("word").alias("ids")))
-
-    def prepare() -> partial:
-        return partial(_join_ids, model.processor(), model.segmenter(), table.value, add_end)
-
-    return docs.withColumn("ids", text_function(prepare, "array<int>", WORD_SLICE_BYTES)("text"))
+    encoder = text_function(_encoder(docs, model, add_end, table_rows), "array<int>", WORD_SLICE_BYTES)
+    return docs.withColumn("ids", encoder("text"))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -85,14 +85,40 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     bound_batches(encoded.sparkSession)
 
     def texts_of(id_lists: pa.Array) -> pa.Array:
-        processor = model.processor()
-        ids, offsets = flat_lists(id_lists)
-        texts = [processor.decode(one) if len(one) else "" for one in np.split(ids, offsets[1:-1])]
-        return pa.array(texts, pa.string())
+        return _decode(model.processor(), id_lists)
 
     return encoded.withColumn("decoded", F.arrow_udf(texts_of, "string")("ids"))
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode`` after ``encode`` in one Python worker per task, where the two in a row would start two."""
+    make_encoder = _encoder(docs, model, True, MAX_BROADCAST_WORDS)
+
+    def prepare() -> BatchFunction:
+        ids_of, processor = make_encoder(), model.processor()
+        return lambda texts: struct_array(ids=(ids := ids_of(texts)), decoded=_decode(processor, ids))
+
+    both = text_function(prepare, "ids array<int>, decoded string", WORD_SLICE_BYTES)
+    return with_fields(docs, both("text"), "ids", "decoded")
+
+
+def _encoder(docs: DataFrame, model: PieceModel, add_end: bool, table_rows: int) -> Callable[[], BatchFunction]:
+    """Build the corpus's chunk table, and return what sets a task up to encode with it."""
+    if not model.keeps_words_apart():
+        raise ValueError("this vocabulary has pieces that cross white space, so texts cannot be encoded by chunks")
+    segment = text_function(lambda: partial(_segment, model.segmenter()), "array<int>")
+    counts = count_words(docs, lambda: partial(_chunks, model.processor()))
+    with Scratch(docs.sparkSession, "chunks") as scratch:
+        chunks = scratch.table(counts.groupBy("word").agg(F.sum("n").alias("n")))
+        table = broadcast_rows(most_frequent(chunks, table_rows).select("word", segment("word").alias("ids")))
+    return lambda: partial(_join_ids, model.processor(), model.segmenter(), table.value, add_end)
+
+
+def _decode(processor: SentencePieceProcessor, id_lists: pa.Array) -> pa.Array:
+    ids, offsets = flat_lists(id_lists)
+    return pa.array([processor.decode(one) if len(one) else "" for one in np.split(ids, offsets[1:-1])], pa.string())
+
+
 def _chunks(processor: SentencePieceProcessor, texts: pa.Array) -> pa.ListArray:
     """Normalise and mark the texts, and cut them before each run of markers."""
     data, offsets = flat_bytes(pa.array([processor.normalize(text) for text in texts.to_pylist()], pa.string()))

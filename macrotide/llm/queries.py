@@ -13,7 +13,7 @@ from macrotide.llm.extraction import extract_text, train_extraction_model
 from macrotide.llm.language import LanguageModel, identify_language, train_language_model
 from macrotide.llm.likelihood import UnigramVocabulary, score_documents
 from macrotide.llm.minhash import mark_near_duplicates
-from macrotide.llm.pieces import PieceModel, decode, encode
+from macrotide.llm.pieces import PieceModel, round_trip
 from macrotide.llm.repeats import mark_repeats
 from macrotide.llm.reputation import Rule, judge_urls, url_path
 from macrotide.llm.resharding import Layout, reshard, row_bytes
@@ -99,8 +99,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, closed by the end id, and the text that they decode to."""
-    model = PieceModel.load(PIECE_MODEL)
-    return decode(encode(read_table(spark, data_dir, "documents"), model), model).selectExpr(
+    return round_trip(read_table(spark, data_dir, "documents"), PieceModel.load(PIECE_MODEL)).selectExpr(
         "doc_id",
         "cast(size(ids) as long) as n_tokens",
         "sha2(array_join(cast(ids as array<string>), ' '), 256) as ids_sha256",
