@@ -7,10 +7,11 @@ return the columns that they were given. Empty tables pass through, and extra co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotide.llm.columns import whole_text
 from macrotide.llm.decontamination import drop_contaminated
 from macrotide.llm.language import keep_languages
 from macrotide.llm.minhash import drop_near_duplicates
-from macrotide.llm.pieces import PieceModel, encode
+from macrotide.llm.pieces import PieceModel, round_trip
 from macrotide.llm.queries import PIECE_MODEL, corpus_language_model, read_table
 from macrotide.llm.repeats import remove_repeats
 from macrotide.session import materialize
@@ -38,8 +39,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids``, the SentencePiece ids of the text and the end id, and ``n_tokens``. A null text is empty."""
-    return encode(docs, PieceModel.load(PIECE_MODEL)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add the SentencePiece ``ids`` with the end id, ``n_tokens``, and whether they decode to the text (``lossless``).
+
+    A null text is empty. The ``decoded`` text itself is not kept.
+    """
+    summaries = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == whole_text()}
+    return round_trip(docs, PieceModel.load(PIECE_MODEL)).withColumns(summaries).drop("decoded")
 
 
 STAGES = [
