@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from macrotide.llm.columns import look_up, unused_name, whole_text
 from macrotide.llm.flow import cheapest_transfers
 from macrotide.llm.scratch import Scratch
+from macrotide.operators.selection import MAX_BROADCAST_ROWS
 from macrotide.session import materialize, small_table
 
 # The flow network is solved in one process and has the square of this many edges.
@@ -62,6 +63,7 @@ class Layout:
         table = files.sparkSession.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
         origin = unused_name(table, "origin")
         table = table.withColumn(origin, table.metadataColumn("_metadata"))
+        files = F.broadcast(files) if len(paths) <= MAX_BROADCAST_ROWS else files
         rows, place = look_up(table, F.col(origin)["file_path"], files.withColumn("key", F.col("file")))
         return rows.withColumn(place, F.col(place).withField("row", F.col(origin)["row_index"])).drop(origin), place
 
@@ -160,9 +162,11 @@ def _rewrite(layout: Layout, moves: DataFrame, folder: str) -> DataFrame:
     rows, place = layout.placed(layout.files.join(affected, "file", "left_semi"))
     at = F.col(place)
     address = F.struct(at["file"].alias("file"), at["row"].alias("row"))
-    rows, move = look_up(rows, address, moves.select(F.struct("file", "row").alias("key"), "shard"))
+    # The moves grow with the table, and are far larger in memory than on disk, so they are never broadcast.
+    rows, move = look_up(rows, address, moves.select(F.struct("file", "row").alias("key"), "shard").hint("merge"))
     shard = unused_name(rows, "shard")
-    routed = rows.withColumn(shard, F.coalesce(F.col(move)["shard"], at["shard"])).drop(place, move)
+    routed = rows.withColumn(shard, F.coalesce(F.col(move)["shard"], at["shard"]))
+    routed = routed.sortWithinPartitions(shard, at["file"], at["row"]).drop(place, move)
     routed.write.partitionBy(shard).parquet(folder)
 
     written = spark.read.schema(routed.schema).parquet(folder)
