@@ -57,8 +57,10 @@ def look_up(df: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, st
 
     Returns the joined rows and the name of the struct's column.
     """
-    name = unused_name(df, "found")
-    return df.join(table.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left"), name
+    # As a column of its own, the key is computed before the shuffle, which then need not carry the text behind it.
+    sought, name = unused_name(df, "key"), unused_name(df, "found")
+    rows = table.select(F.struct("*").alias(name))
+    return df.withColumn(sought, key).join(rows, F.col(sought) == F.col(name)["key"], "left").drop(sought), name
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
