@@ -12,6 +12,8 @@ from macrotide.operators.sequences import carry_forward, in_order
 
 _DAY_SLOTS_PER_MONTH = 31
 TERMS_PER_PASS = 4
+# An interval join files all earlier and all later years under these two, so that an end in 9999 costs little.
+_FIRST_YEAR, _LAST_YEAR = 1900, 2100
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -71,8 +73,12 @@ def interval_join(
     An interval is entered under each year that it touches, so a point meets only the intervals of
     its own year and a hot key spreads over the years. Null or reversed bounds contain nothing.
     """
-    by_year = derive(intervals.where(f"{start} <= {end}"), _year=f"explode(sequence(year({start}), year({end})))")
-    matched = derive(points, _year=F.year(time)).join(by_year, [*keys, "_year"])
+
+    def year(day: str) -> str:
+        return f"least(greatest(year({day}), {_FIRST_YEAR}), {_LAST_YEAR})"
+
+    by_year = derive(intervals.where(f"{start} <= {end}"), _year=f"explode(sequence({year(start)}, {year(end)}))")
+    matched = derive(points, _year=year(time)).join(by_year, [*keys, "_year"])
     return matched.where(f"{time} between {start} and {end}").drop("_year")
 
 

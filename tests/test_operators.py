@@ -131,6 +131,8 @@ def test_interval_join_equals_comparing_every_pair(frame):
     rng = random.Random(5)
     points = [(rng.randrange(2), day(50 * rng.randrange(30))) for _ in range(60)]
     spans = [(rng.randrange(2), day(50 * rng.randrange(30)), day(50 * rng.randrange(30))) for _ in range(25)]
+    points += [(0, date(1850, 1, 1)), (0, date(2500, 1, 1))]
+    spans += [(0, date(1851, 1, 1), date(9999, 12, 31)), (0, date(1700, 1, 1), date(2499, 1, 1))]
     expected = [
         (key, at, start, end)
         for key, at in points

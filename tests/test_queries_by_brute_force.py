@@ -3,8 +3,10 @@
 import calendar
 import hashlib
 import json
+from collections import Counter
 from datetime import date
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -183,3 +185,77 @@ def test_export_summary_gives_the_shape_of_each_mart(result, data_dir):
 )
 def test_empty_inputs_are_no_error(result, n_rows):
     assert result.num_rows == n_rows
+
+
+def with_table(data_dir: str, **tables: str) -> duckdb.DuckDBPyConnection:
+    """A connection in which some input tables are what a statement over the given ones returns."""
+    given, changed = connect(data_dir), connect(data_dir)
+    for name, sql in tables.items():
+        changed.from_arrow(given.sql(sql).to_arrow_table()).create_view(name)
+    return changed
+
+
+def unsound(connection: duckdb.DuckDBPyConnection, run_date: str) -> set[int | None]:
+    failures = statement("data_test_failures").replace("2026-07-02", run_date)
+    return {economy for (economy,) in connection.sql(f"select distinct economy_id from ({failures})").fetchall()}
+
+
+@of_query("refresh_share_prices")
+def test_the_share_price_run_equals_two_rebuilds(result, data_dir):
+    answered = "select distinct economy_id, series_id, ingested_at from price_bars where isfinite(close_price)"
+    targets = f"""select economy_id, series_id, ingested_at from ({statement("fetch_targets")})
+                  left join ({answered} and ingested_at = '2026-06-26') using (economy_id, series_id)
+                  where provider = 'equities'"""
+    complete = f"{targets} qualify bool_and(ingested_at is not null) over (partition by economy_id)"
+    history = "select * from price_bars where ingested_at <> '2026-06-26'"
+    used = f"select * from price_bars semi join ({complete}) using (economy_id, series_id, ingested_at)"
+    builds = [with_table(data_dir, price_bars=bars) for bars in (history, f"{history} union all {used}")]
+    labels = f"select economy_id, month, spx, phase, stance from ({statement('regime')})"
+    old_closes, closes = ({row[:3]: row[3] for row in one.sql(statement("stage_prices")).fetchall()} for one in builds)
+    old_months, months = ({row[:2]: row[2:] for row in one.sql(labels).fetchall()} for one in builds)
+    faulty = unsound(builds[1], "2026-06-26")
+
+    expected = []
+    counts = f"select economy_id, count(ingested_at), count(*) - count(ingested_at) from ({targets}) group by all"
+    for economy, n_landed, n_failed in connect(data_dir).sql(counts).fetchall():
+        days, own_months = ([key for key in keyed if key[0] == economy] for keyed in (closes, months))
+        changes = (
+            sum(key not in old_closes for key in days),
+            sum(old_closes.get(key, closes[key]) != closes[key] for key in days),
+            sum(old_months.get(key, months[key])[1:] != months[key][1:] for key in own_months),
+        )
+        latest = (max(own_months)[1], *months[max(own_months)]) if own_months else (None,) * 4
+        expected.append((economy, n_landed, n_failed, *changes, *latest, not (n_failed or faulty & {economy, None})))
+    assert_same_rows(rows(result), in_order(expected))
+
+
+@of_query("backfill_warehouse")
+def test_the_backfill_run_equals_two_rebuilds(result, data_dir):
+    batch = "economy_id, series_id, ingested_at"
+    requests = "select *, requested_at::date as ingested_at from provider_responses"
+    requests += " where request_params.observation_start is null"
+    chosen = f"""select distinct on (economy_id, series_id) * from ({requests})
+                 where http_status = 200 and json_type(if(json_valid(payload), payload, null)) = 'OBJECT'
+                 order by requested_at desc, response_id desc"""
+    described = f"select {batch}, meta_payload from ({chosen}) where meta_payload is not null"
+    after = with_table(
+        data_dir,
+        raw_observations=f"""
+            select * from raw_observations anti join ({chosen}) using ({batch}) union all
+            select {batch}, e ->> 'date', e ->> 'value', e ->> 'realtime_start', e ->> 'realtime_end'
+            from (select {batch}, unnest(json_extract(payload, '$.observations[*]')) as e from ({chosen}))""",
+        series_metadata=f"select * from series_metadata anti join ({described}) using ({batch}) union all {described}",
+    )
+    asked = f"""select economy_id, bool_and(c.response_id is not null)
+                from ({requests}) left join ({chosen}) c using (economy_id, series_id) group by all"""
+    faulty, expected = unsound(after, "2026-07-02"), []
+    for mart in MARTS:
+        versions = [one.sql(statement(mart)).fetchall() for one in (connect(data_dir), after)]
+        for economy, is_complete in after.sql(asked).fetchall():
+            old, new = (
+                Counter(tuple(round(x, 6) if isinstance(x, float) else x for x in row) for row in own)
+                for own in ([row for row in version if row[0] == economy] for version in versions)
+            )
+            counts = (one.total() for one in (old, new, new - old, old - new))
+            expected.append((economy, mart, *counts, is_complete and not faulty & {economy, None}))
+    assert_same_rows(rows(result), in_order(expected))
