@@ -133,7 +133,8 @@ def similar_groups(docs: DataFrame, matcher: Matcher) -> DataFrame:
         nodes = scratch.table(equal_sets.agg(F.min("row").alias("node"), F.min("key").alias("key"), *alike))
 
         travellers = scratch.table(_homes_of(nodes, scratch))
-        chosen = texts.join(travellers, "key").dropDuplicates(["key"])
+        # The travellers grow with the corpus and carry arrays, so their size on disk is no bound for a broadcast.
+        chosen = texts.join(travellers.hint("merge"), "key").dropDuplicates(["key"])
         sets = scratch.table(chosen.select("node", "size", "homes", full_set("text").alias("values")))
         stars = _link_homes(sets, matcher, scratch)
 
