@@ -21,6 +21,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML's elements by the part that they play in a page.
@@ -139,7 +141,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
     elements, events, stack, open_names, position = [root], [], [root], Counter(), 0
 
     def add_text(raw: str) -> None:
-        text = unescape(raw)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
         stack[-1].words += len(text.split())
         events.append((stack[-1], text))
 

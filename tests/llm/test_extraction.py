@@ -59,6 +59,7 @@ def test_layouts(layout):
     [
         ("plain &amp; simple", "plain & simple"),
         ("<article><p> a\n b&nbsp;&#99;&#x64; <b>e</b><i>f</i> <a href=x>g</a>.", "a b cd ef g."),
+        pytest.param(f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}", id="endless references"),
         ("<article><p>1 < 2<p>&lt;p&gt;", "1 < 2\n<p>"),
         ("<ARTICLE><P title='a>b'>one<!-- <p>no</p> --><SCRIPT>x='</p>'</SCRIPT><style>p{}</style> two", "one two"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),
