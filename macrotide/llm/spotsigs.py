@@ -20,23 +20,13 @@ from macrotide.llm.batches import changes, list_array, list_sums, mix, offsets_o
 from macrotide.llm.columns import let
 from macrotide.llm.linking import Sets, label_groups
 
-# Articles and common forms of "to be" and "to have" in English, German, French and Spanish.
+# The commonest articles, auxiliaries, conjunctions, prepositions and pronouns of English, German, French and Spanish.
 ANCHORS = tuple(
     """
-    a an the is are was were be been has have had
-    der die das den dem des ein eine einen ist sind war hat haben
-    le la les un une est sont était ont
-    el los las una es son era ha han
-    """.split()
-)
-
-# Conjunctions, prepositions and pronouns of the same languages, which a chain skips as it skips anchors.
-FUNCTION_WORDS = tuple(
-    """
-    and as at but by for from in it not of on or that this to with
-    als auch auf für im mit nicht oder sich und von zu
-    au aux avec dans de du elle en et il ou par pas pour que qui sur
-    con del no o para por se y
+    a an and are as at be been but by for from had has have in is it not of on or that the this to was were with
+    als auch auf das dem den der des die ein eine einen für haben hat im ist mit nicht oder sich sind und von zu
+    au aux avec dans de du elle en est et il la le les ont ou par pas pour que qui sont sur un une était
+    con del el era es ha han las los no o para por se son una y
     """.split()
 )
 
@@ -48,12 +38,11 @@ _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 class SpotSigs:
     """A chain has every ``distance``-th content word after its anchor, ``chain_length`` of them or up to the end.
 
-    In a text without any anchor, every word is one, so that all texts with words have a fingerprint.
-    Two fingerprints match from a likeness of ``threshold``.
+    Content words are those that are no anchors. In a text without any anchor, every word serves as one, so that
+    all texts with words have a fingerprint. Two fingerprints match from a likeness of ``threshold``.
     """
 
     anchors: tuple[str, ...] = ANCHORS
-    function_words: tuple[str, ...] = FUNCTION_WORDS
     distance: int = 1
     chain_length: int = 3
     threshold: Fraction = Fraction(3, 4)
@@ -68,7 +57,7 @@ class SpotSigs:
         words, offsets = word_hashes(pc.utf8_lower(texts), _IN_WORD)
         text_of = owners(offsets)
         is_anchor = _is_among(words, self.anchors)
-        content = np.flatnonzero(~is_anchor & ~_is_among(words, self.function_words))
+        content = np.flatnonzero(~is_anchor)
         is_anchor |= (list_sums(is_anchor, offsets) == 0)[text_of]
 
         spots = np.flatnonzero(is_anchor)

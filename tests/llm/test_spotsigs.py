@@ -10,15 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from macrotide.llm.spotsigs import (
-    ANCHORS,
-    FUNCTION_WORDS,
-    SpotSigs,
-    fingerprint,
-    fingerprint_text,
-    likeness,
-    mark_matches,
-)
+from macrotide.llm.spotsigs import ANCHORS, SpotSigs, fingerprint, fingerprint_text, likeness, mark_matches
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, groups_by_brute_force, prose
 from tests.support import rows
 
@@ -28,14 +20,14 @@ TEXTS = st.lists(st.sampled_from(["The", "a", "of", "cat,", "Élan", "dog", "\n"
 def signatures(text, distance=1, chain_length=3):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
     spots = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
-    content = [(at, word) for at, word in enumerate(words) if word not in ANCHORS + FUNCTION_WORDS]
+    content = [(at, word) for at, word in enumerate(words) if word not in ANCHORS]
     following = {spot: [word for at, word in content if at > spot] for spot in spots}
     chains = Counter((words[spot], *rest[distance - 1 :: distance][:chain_length]) for spot, rest in following.items())
     return {(chain, repeat) for chain, count in chains.items() for repeat in range(count)}
 
 
 def story(seed, sentences):
-    return " ".join(f"the {prose((seed, number), 4)}" for number in range(sentences))
+    return " ".join(f"the {prose((seed, number), 4, 'bcdfgklm')}" for number in range(sentences))
 
 
 @settings(deadline=None, database=None)
