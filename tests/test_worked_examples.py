@@ -1,6 +1,7 @@
 """Results that were worked out by hand from the rules. They need no sample data."""
 
 import json
+from dataclasses import astuple
 from datetime import date
 
 import pytest
@@ -13,8 +14,10 @@ from macrotide.plans.panel import monthly_panel
 from macrotide.plans.rules import rule_table
 from macrotide.quality.expectations import label_mismatches
 from macrotide.queries.registry import all_queries
+from macrotide.settings import SignalSettings
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.studies import cycles, markets
+from macrotide.studies.scenarios import RobustnessStudy
 from macrotide.vocabulary import CYCLES, INDICATORS
 from tests.inputs import FIRST_FETCH, RUN_DATE, SECOND_FETCH, THIRD_FETCH, description, entry, record
 from tests.support import assert_same_rows, column, month, rows
@@ -186,6 +189,26 @@ def test_episodes_set_against_a_decline(monthly, frame):
     assert entries == [(1, "T2", None, False), (3, "T2+T4", 1, True)]
 
 
+def test_a_more_eager_scenario_against_the_default(monthly, frame):
+    panel = monthly(
+        **{name: [value] * 7 for name, value in {"ff": 3, "lr_ff": 2, "sloos": 1, "spx": 100}.items()},
+        y2ff=[1, -1, -1, 1, 1, -1, 1],
+        sahm=[0, 0, 1, 0, 0, 0, 0],
+        claims3=[1, 1, 1, -1, 1, 1, -1],
+        sma10=[100, 100, 100, 90, 100, 100, 90],
+    )
+    settings = {"eager": SignalSettings(breakdown_min=1), "usual": SignalSettings()}
+    study = RobustnessStudy(panel, frame(SCHEMAS["scenarios"], [(key, *astuple(one)) for key, one in settings.items()]))
+    assert rows(study.episodes(), "scenario", "start_month", "months", "versus_default") == [
+        ("eager", month(1), 2, "shifted"),
+        ("eager", month(5), 1, "new"),
+        ("usual", month(2), 1, "same"),
+    ]
+    assert rows(study.label_changes().where("n_changed > 0")) == [("eager", "stance", 7, 3, 1, 3 / 7)]
+    shock = frame(SCHEMAS["marked_periods"], [(1, 1, "shock", None, month(5), month(6))])
+    assert rows(study.sweep(shock)) == [("eager", 1, 2, 3, 0, 0, 1, 1), ("usual", 1, 1, 1, 0, 0, 1, 0)]
+
+
 def test_returns_by_state(monthly):
     returns = markets.returns_by_state(monthly(spx=[100, 150, 75, 0, 10], stance=["normal"] * 5))
     assert_same_rows(rows(returns), [("stance", "normal", 1, 3, -100 / 3, -50.0, -100.0, 2 / 3)])
