@@ -94,7 +94,7 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = DEFAULT_REPEATS)
     with Scratch(docs.sparkSession, "repeats") as scratch:
         pieces, marks = _pieces(docs, settings), []
         for anchor_bytes in settings.anchor_lengths():
-            runs = scratch.table(_judge(_stretches(pieces, anchor_bytes, settings, scratch), settings))
+            runs = scratch.table(_match_in_homes(_stretches(pieces, anchor_bytes, settings, scratch), settings))
             marks.append(runs.where("data is null"))
             pieces = runs.where("data is not null").withColumnRenamed("start", "offset")
             if pieces.isEmpty():
@@ -128,13 +128,16 @@ def _stretches(pieces: DataFrame, anchor_bytes: int, settings: RepeatSettings, s
         .agg(merge_spans(F.collect_set(F.struct("start", "stop"))).alias("windows"))
         .select("piece", "home", "crowded", F.inline("windows"))
     )
-    return pieces.join(routes, "piece").selectExpr(
+    stretches = pieces.join(routes, "piece").selectExpr(
+        "piece",
         "key",
         "offset + start as offset",
         "home",
         "crowded",
         f"substring(data, start + 1, stop - start + {settings.min_bytes - 1}) as data",
     )
+    # A row that is stored many times is no repeat of itself, so no pass would ever thin its copies.
+    return stretches.distinct().drop("piece")
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], anchor_bytes: int, window_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -199,7 +202,7 @@ def _sliding(combine: Callable, values: np.ndarray, covered: int, width: int) ->
     return values
 
 
-def _judge(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _match_in_homes(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Runs of windows as byte ranges (``key``, ``start``, ``stop``).
 
     Those that match an earlier window in their home have no ``data``. Those that survive in a crowded one have.

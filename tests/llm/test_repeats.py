@@ -96,8 +96,8 @@ def test_a_passage_in_a_third_of_the_documents(numbered):
 
 def test_null_and_repeated_ids(frame):
     text = prose(1, 40)
-    result = mark_repeats(frame(DOCS, [(None, text), (5, text), (5, text), (7, text), (7, "other")]))
-    assert rows(result, "doc_id", "kept_bytes") == [(None, b""), *[(5, text.encode())] * 2, (7, b""), (7, b"other")]
+    result = mark_repeats(frame(DOCS, [(None, text), *[(5, text)] * 600, (7, text), (7, "other")]))
+    assert rows(result, "doc_id", "kept_bytes") == [(None, b""), *[(5, text.encode())] * 600, (7, b""), (7, b"other")]
 
 
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(numbered):
