@@ -228,11 +228,21 @@ def _mark_shards(batches: Iterator[pa.RecordBatch], window_bytes: int) -> Iterat
 
 
 def _mark_shard(shard: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
+    """Of stretches with equal bytes only the earliest is indexed. The others would add no run, and repeat it whole."""
+    keys = np.column_stack([field.cast(pa.int64()) for field in shard["key"].flatten()])
+    corpus_order = np.unique(keys, axis=0, return_inverse=True)[1].ravel() << 32 | shard["offset"].to_numpy()
+    is_copy = _is_later(shard["data"].dictionary_encode().indices.to_numpy(), corpus_order)
+    copies = shard.filter(is_copy)
+    stops = pc.add(copies["offset"], pc.binary_length(copies["data"])).cast(pa.int32())
+    whole = {"key": copies["key"], "start": copies["offset"], "stop": stops, "data": pa.nulls(len(copies), pa.binary())}
+    matched = _mark_matches(shard.filter(~is_copy), corpus_order[~is_copy], window_bytes)
+    return pa.concat_batches([pa.record_batch(whole), matched])
+
+
+def _mark_matches(shard: pa.RecordBatch, corpus_order: np.ndarray, window_bytes: int) -> pa.RecordBatch:
     index = RunLengthIndex(*flat_bytes(shard["data"]))
     offsets, sizes = shard["offset"].to_numpy(), np.diff(index.offsets)
-    keys = np.column_stack([field.cast(pa.int64()) for field in shard["key"].flatten()])
-    document_ranks = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
-    is_repeat = _has_earlier_match(index, ranges(document_ranks << 32 | offsets, sizes), window_bytes)
+    is_repeat = _is_later(_chain_ends(index, window_bytes), ranges(corpus_order, sizes))
 
     survives = np.repeat(shard["crowded"].to_numpy(zero_copy_only=False), sizes) & ~is_repeat
     survives[ranges(index.offsets[1:] - window_bytes, np.full(len(shard), window_bytes))] = False
@@ -250,8 +260,8 @@ def _mark_shard(shard: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
     return pa.concat_batches([runs(is_repeat, with_data=False), runs(survives, with_data=True)])
 
 
-def _has_earlier_match(index: RunLengthIndex, corpus_order: np.ndarray, window_bytes: int) -> np.ndarray:
-    """Long matches chain all occurrences of a window together. True for all but the earliest of each chain."""
+def _chain_ends(index: RunLengthIndex, window_bytes: int) -> np.ndarray:
+    """Long matches chain all occurrences of a window together. For each position, where its chain ends."""
     pointers, lengths = index.matching_statistics(window_bytes)
     chain_ends = np.where(lengths == window_bytes, pointers, np.arange(len(pointers)))
     moving = np.flatnonzero(lengths == window_bytes)
@@ -259,10 +269,14 @@ def _has_earlier_match(index: RunLengthIndex, corpus_order: np.ndarray, window_b
         reached = chain_ends[moving]
         chain_ends[moving] = further = chain_ends[reached]
         moving = moving[further != reached]
+    return chain_ends
+
 
-    earliest = corpus_order.copy()
-    np.minimum.at(earliest, chain_ends, corpus_order)
-    return corpus_order > earliest[chain_ends]
+def _is_later(groups: np.ndarray, corpus_order: np.ndarray) -> np.ndarray:
+    """True for all but the earliest of each group."""
+    earliest = np.full(len(groups), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, groups, corpus_order)
+    return corpus_order > earliest[groups]
 
 
 def _cut(spans: Column, whole_characters: bool) -> Column:
