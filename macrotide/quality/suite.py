@@ -8,7 +8,7 @@ The runs for share prices and backfills are stricter: an unaccepted cell of a ru
 from collections.abc import Iterable, Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
@@ -21,11 +21,11 @@ from macrotide.operators.assertions import (
     repeated_keys,
 )
 from macrotide.operators.reshaping import tag_matches, union_all
+from macrotide.operators.sequences import in_order
 from macrotide.plans.curves import SNAPSHOT_MONTHS
 from macrotide.plans.rules import RULE_FIELDS, rules_for
 from macrotide.plans.warehouse import Warehouse
-from macrotide.quality.series import future_dated
-from macrotide.vocabulary import CATALOG_LISTS, CYCLES, ECONOMY, INDICATORS, OBSERVATION, PILLARS, SERIES
+from macrotide.vocabulary import CATALOG_LISTS, CYCLES, ECONOMY, INDICATORS, PILLARS, SERIES
 
 BLOCKING_TESTS = (
     "series_unique",
@@ -52,7 +52,6 @@ _FAILURE_COLUMNS = {
 
 _UNIQUE = {
     "series_dimension": ("series_unique", SERIES),
-    "observation_facts": ("grain", OBSERVATION),
     "regime": ("grain", (*ECONOMY, "month")),
     "indicator_monitor": ("grain", (*ECONOMY, "month", "indicator")),
     "stance_episodes": ("grain", (*ECONOMY, "start_month")),
@@ -89,6 +88,8 @@ def failures_in(warehouse: Warehouse, table: str, run_date: date) -> DataFrame:
     The tests that look at each row on its own share a single scan.
     """
     rows = warehouse.table(table)
+    if table == "observation_facts":
+        return _describe(_fact_failures(rows, warehouse.series_dimension, run_date), table)
     whole_row = F.to_json(F.struct(*rows.columns))
     row_tests = {"required_columns": (any_null(_REQUIRED[table]), whole_row)}
     if table not in RULE_FIELDS:
@@ -124,6 +125,33 @@ def verdicts(economies: DataFrame, failures: DataFrame) -> DataFrame:
     return derive(counted, n_failures="coalesce(n_failures, 0)", passed="n_failures is null")
 
 
+def _fact_failures(facts: DataFrame, dimension: DataFrame, run_date: date) -> DataFrame:
+    """All tests of the fact table, by far the largest mart, in one scan and one shuffle by series.
+
+    A repeated key is reported by its first copy, and a series with future dates by its last row.
+    """
+    listed = derive(dimension.select(*SERIES).distinct(), is_listed="true")
+    order = in_order(SERIES, "observation_date")
+    marked = derive(
+        facts.join(listed, list(SERIES), "left"),
+        n_rows=F.count("*").over(order.rangeBetween(Window.currentRow, Window.currentRow)),
+        is_first_copy=F.row_number().over(order) == F.rank().over(order),
+        next_date=F.lead("observation_date").over(order),
+    )
+    faults = {
+        "required_columns": any_null(_REQUIRED["observation_facts"]),
+        "grain": "n_rows > 1 and is_first_copy",
+        "facts_known_series": F.isnull("is_listed") & ~any_null(SERIES),
+        "no_future": F.isnull("next_date") & (F.col("observation_date") > run_date),
+    }
+    return derive(
+        tag_matches(marked, "test_name", faults),
+        n_rows="if(test_name = 'grain', n_rows, null)",
+        value="if(test_name in ('grain', 'no_future'), null, value)",
+        detail=F.when(F.col("test_name") == "required_columns", F.to_json(F.struct(*facts.columns))),
+    )
+
+
 def _table_tests(warehouse: Warehouse, table: str, run_date: date) -> Iterator[tuple[str, DataFrame]]:
     """The name and the offending rows of each test that does more than look at one row as a whole."""
     rows = warehouse.table(table)
@@ -133,9 +161,6 @@ def _table_tests(warehouse: Warehouse, table: str, run_date: date) -> Iterator[t
     if table in RULE_FIELDS:
         for name, values in _ACCEPTED[table].items():
             yield RULE_TEST, derive(rows.where(any_unaccepted({name: values})), detail=name)
-    if table == "observation_facts":
-        yield "facts_known_series", orphans(rows, warehouse.series_dimension, SERIES)
-        yield "no_future", future_dated(rows, run_date)
     if table == "regime":
         yield "labels_known", _unlabelled_months(rows, warehouse)
         yield "month_spine", missing_months(rows, ECONOMY)

@@ -71,3 +71,24 @@ def test_every_data_test_finds_its_fault_and_spares_the_other_economy(frame):
     assert rows(suite.mark_sound(economies, failures.where("table_name <> 'flags'"))) == [(1, False), (2, True)]
     verdicts = suite.verdicts(economies, failures)
     assert rows(verdicts, "economy_id", "passed") == [(1, False)] * 9 + [(2, True)] * 9
+
+
+def test_one_fact_can_fail_several_tests_and_its_copies_count_once(frame):
+    future = (1, "B", month(100), 2.0)
+    given = {
+        "series_dimension": frame("economy_id bigint, series_id string", [(1, "A"), (1, "A")]),
+        "observation_facts": frame(
+            "economy_id bigint, series_id string, observation_date date, value double",
+            [*[future] * 3, (1, "B", month(99), 1.0), *[(1, "A", None, 3.0)] * 2, (1, None, month(0), 4.0)],
+        ),
+    }
+    failures = suite.failures_in(Warehouse({}, given=given), "observation_facts", RUN_DATE)
+    assert rows(failures, "test_name", "item", "item_date", "n_copies", "value") == [
+        ("facts_known_series", "B", month(99), None, 1),
+        *[("facts_known_series", "B", month(100), None, 2)] * 3,
+        ("grain", "A", None, 2, None),
+        ("grain", "B", month(100), 3, None),
+        ("no_future", "B", month(100), None, None),
+        ("required_columns", None, month(0), None, 4),
+        *[("required_columns", "A", None, None, 3)] * 2,
+    ]

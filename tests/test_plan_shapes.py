@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from macrotide.operators import selection
+from macrotide.plans.warehouse import Warehouse
+from macrotide.quality.suite import failures_in
 from macrotide.queries.common import warehouse_over
 from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
+from macrotide.session import materialize
 from macrotide.settings import SignalSettings
-from tests.inputs import record
+from tests.inputs import RUN_DATE, record
 from tests.support import assert_matches_sql, connect
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
@@ -45,6 +48,13 @@ def test_copies_of_a_record_are_reduced_before_the_shuffle(spark, data_dirs, pla
     assert re.search(r"hashpartitioning\(series_id.*economy_id.*observation_date.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_all_tests_of_the_fact_table_share_one_scan_and_one_shuffle_of_it(spark, data_dirs, plan_of):
+    warehouse = warehouse_over(spark, data_dirs["awkward"])
+    stored = {name: materialize(warehouse.table(name), name) for name in ("observation_facts", "series_dimension")}
+    plan = plan_of(failures_in(Warehouse({}, given=stored), "observation_facts", RUN_DATE))
+    assert plan.count("FileScan") == plan.count("Exchange") == len(stored)
+
+
 @pytest.mark.parametrize("name", ["check_mixed_units", "check_orphan_series", "withdrawn_observations"])
 def test_a_selection_too_large_to_broadcast_still_reduces_records_first(spark, data_dirs, plan_of, name):
     result = all_queries()[name](spark, data_dirs["awkward"])
