@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
@@ -58,8 +58,10 @@ def indicator_monitor(regime: DataFrame, indicator_rules: DataFrame) -> DataFram
 
 def monitor_caps(monitor: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
     """The axis cap of each clipped indicator in each displayed range, never below its threshold lines."""
-    latest = F.max("month").over(Window.partitionBy(*ECONOMY))
-    clipped = derive(monitor, latest=latest).where("clip = 1")
+    # Unclipped indicators only date the latest month. The calendar and the fixed indicators bound each list.
+    readings = "collect_list(if(clip = 1, struct(month, indicator, ref_lines, value), null))"
+    economies = monitor.groupBy(*ECONOMY).agg(*named(latest="max(month)", readings=readings))
+    clipped = economies.select(*ECONOMY, "latest", F.inline("readings"))
     ranges = {
         "all": F.col("month") >= timeline.display_start,
         "since2000": F.col("month") >= date(2000, 1, 1),
