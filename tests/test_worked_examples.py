@@ -16,7 +16,7 @@ from macrotide.quality.expectations import label_mismatches
 from macrotide.queries.registry import all_queries
 from macrotide.settings import SignalSettings
 from macrotide.sources.inputs import SCHEMAS
-from macrotide.studies import cycles, markets
+from macrotide.studies import conventions, cycles, markets
 from macrotide.studies.scenarios import RobustnessStudy
 from macrotide.vocabulary import CYCLES, INDICATORS
 from tests.inputs import FIRST_FETCH, RUN_DATE, SECOND_FETCH, THIRD_FETCH, description, entry, record
@@ -288,3 +288,49 @@ def test_published_spread(answer):
     series = {"DGS10": [0.3, 4, 4, 4], "DFF": [0.1, 1, 1, "."], "T10YFF": [0.2, 3.5, 2.5, 9]}
     records = [record(name, month(n), value) for name, values in series.items() for n, value in enumerate(values)]
     assert answer("published_spread_check", raw_observations=records) == [(3, 1, 1 / 3, 0.5, month(1))]
+
+
+def test_spread_conventions_differ_by_the_weekend(answer):
+    friday, saturday, monday = date(2020, 1, 3), date(2020, 1, 4), date(2020, 2, 3)
+    series = {
+        "DFF": {friday: 1, saturday: 4, monday: 1, month(2): 1},
+        "DGS10": {friday: 2, monday: 3, month(2): 3},
+        "T10YFF": {friday: 1, monday: 2.5},
+    }
+    records = [record(name, day, value) for name, values in series.items() for day, value in values.items()]
+    assert answer("compare_spread_conventions", raw_observations=records) == [
+        ("business_day", 2, 0.25, 0.5, 0),
+        ("mean_7day", 2, 1.0, 1.5, 1),
+    ]
+
+
+def test_a_cut_at_the_end_of_a_month_changes_its_season(frame):
+    calm = [(1, month(number), 2.0, 4.0, 2.0 + 0.05 * number, 4.125) for number in range(6)]
+    levels = frame(
+        "economy_id bigint, month date, ff double, y10 double, ff_end double, y10_end double",
+        [*calm, (1, month(6), 3.0, 4.0, 1.0, 4.125), (2, month(0), None, None, None, None)],
+    )
+    assert rows(conventions.mean_versus_month_end(levels)) == [
+        (1, 7, 0.15, 2.0, 0.125, 2, 1),
+        (2, 1, None, None, None, 0, 0),
+    ]
+
+
+def test_composite_needs_all_five_scores_and_keeps_months_outside_the_monitor(frame):
+    peak, trough = date(2020, 7, 31), date(2020, 9, 15)
+    declines = frame(
+        "economy_id bigint, series_id string, peak_date date, trough_date date",
+        [(1, "GSPC", peak, trough), (1, "OTHER", peak, trough)],
+    )
+    indicators = ("ff12", "spr", "y1012", "baa12", "usd12", "baa")
+    scores = {month(0): (2, 2, 2, 0, -2, 2), month(6): (-2, -2, -2, -2, 0, None), month(8): (2, None, 2, 2, 2, 2)}
+    scored = frame(
+        "economy_id bigint, month date, indicator string, score int",
+        [(1, day, *pair) for day, listed in scores.items() for pair in zip(indicators, listed, strict=True)],
+    )
+    assert rows(markets.composite_at_turns(declines, scored), "month", "moment", "n_scores", "composite") == [
+        (month(0), "before_peak", 5, 4),
+        (month(6), "peak", 5, -8),
+        (month(8), "trough", 4, None),
+        (month(14), "after_trough", 0, None),
+    ]
