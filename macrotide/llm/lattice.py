@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from macrotide.llm.batches import flat_bytes
+from macrotide.llm.batches import flat_bytes, list_sums, offsets_of
 
 _DEAD, _ROOT = 0, 1
 _NO_PIECE = -1
@@ -32,36 +32,45 @@ def piece_trie(pieces: Sequence[bytes]) -> Trie:
 
 
 class Lattice:
-    """The lattices of some words. A word of n bytes has n + 1 nodes, and each piece in it is an edge."""
+    """The lattices of some words. A word of n bytes has n + 1 nodes, and each piece in it is an edge.
+
+    Every path passes through a node that no edge spans, so a lattice factors there into *parts*. The recursions
+    run over all parts side by side, and so take few steps even for a long text without any space.
+    """
 
     def __init__(self, trie: Trie, words: pa.Array):
-        successors, endings = trie
         data, offsets = flat_bytes(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))
-        self._first_nodes, self._last_nodes = offsets[:-1], offsets[1:] - 1
-
-        arriving = []
-        nodes = np.delete(np.arange(len(data)), self._last_nodes)
-        states = successors[_ROOT, data[nodes]]
-        while len(nodes):
-            nodes = nodes + 1
-            arriving.append(np.full(len(data), _NO_PIECE, endings.dtype))
-            arriving[-1][nodes] = endings[states]
-            states = successors[states, data[nodes]]
-            nodes, states = nodes[states != _DEAD], states[states != _DEAD]
+        word_ends = offsets[1:] - 1
+        edges = list(_find_pieces(trie, data, np.delete(np.arange(len(data)), word_ends)))
+
+        origins = np.arange(len(data))
+        for length, (nodes, _) in enumerate(edges, 1):
+            origins[nodes] = nodes - length
+        opens_part = np.minimum.accumulate(origins[:0:-1])[::-1] == np.arange(len(data) - 1)
+        starts = np.flatnonzero(opens_part)
+        self._parts_of_words = np.searchsorted(starts, offsets)
+
+        # A node between two parts is laid out twice, as the last of the one and the first of the other.
+        opens_part[offsets[:-1]] = False
+        places = offsets_of(1 + opens_part)
+        self._first_nodes = places[starts + 1] - 1
+        self._last_nodes = np.append(self._first_nodes[1:] - 1, places[-1])
+        self._longest = int((self._last_nodes - self._first_nodes).max())
         # The piece of each length that ends at each node.
-        self._arriving = np.column_stack(arriving)
-        self._longest = int(np.diff(offsets).max()) - 1
+        self._arriving = np.full((places[-1] + 1, len(edges)), _NO_PIECE, trie[1].dtype)
+        for column, (nodes, pieces) in enumerate(edges):
+            self._arriving[places[nodes], column] = pieces
 
     def log_marginals(self, scores: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probability of all its segmentations."""
-        return self._forward(np.append(scores, -np.inf))[self._last_nodes]
+        return list_sums(self._forward(np.append(scores, -np.inf))[self._last_nodes], self._parts_of_words)
 
     def expected_counts(self, scores: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations by their posterior weight, in words so frequent."""
         scores = np.append(scores, -np.inf)
         forward = self._forward(scores)
         counts, passing = np.zeros(len(scores)), np.zeros(len(forward))
-        passing[self._last_nodes] = frequencies
+        passing[self._last_nodes] = np.repeat(frequencies, np.diff(self._parts_of_words))
         for nodes, origins, pieces in self._edges(range(self._longest, 0, -1)):
             shares = np.exp(forward[origins] + scores[pieces] - forward[nodes, None]) * passing[nodes, None]
             passing[origins] += shares
@@ -76,7 +85,7 @@ class Lattice:
         return forward
 
     def _edges(self, depths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth, the nodes that far into their words, and the origins and pieces of the edges into them."""
+        """For each depth, the nodes that far into their parts, and the origins and pieces of the edges into them."""
         lengths = self._last_nodes - self._first_nodes
         first_nodes = self._first_nodes[np.argsort(-lengths)]
         long_enough = np.cumsum(np.bincount(lengths)[::-1])[::-1]
@@ -84,3 +93,14 @@ class Lattice:
         for depth in depths:
             nodes = first_nodes[: long_enough[depth]] + depth
             yield nodes, nodes[:, None] - piece_lengths[:depth], self._arriving[nodes, :depth]
+
+
+def _find_pieces(trie: Trie, data: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 on, where the pieces of that length that start at the nodes end, and their numbers."""
+    successors, endings = trie
+    states = successors[_ROOT, data[nodes]]
+    while len(nodes):
+        nodes, pieces = nodes + 1, endings[states]
+        yield nodes[pieces != _NO_PIECE], pieces[pieces != _NO_PIECE]
+        states = successors[states, data[nodes]]
+        nodes, states = nodes[states != _DEAD], states[states != _DEAD]

@@ -68,6 +68,16 @@ def test_recursions_agree_with_all_segmentations(words):
     assert thrice == pytest.approx(3 * expected_counts(words, TOY.scores))
 
 
+def test_a_word_of_a_million_bytes_factors_where_no_piece_spans():
+    repeats = 200_000
+    lattice = Lattice(piece_trie(PIECES), pa.array(["-" + "abab-" * repeats]))
+    without, once = (math.log(sum(weight for _, weight in weighed(word, TOY.scores))) for word in ("-", "-abab-"))
+    assert lattice.log_marginals(TOY.scores) == pytest.approx([without + repeats * (once - without)])
+    without, once = (expected_counts([word], TOY.scores) for word in ("-", "-abab-"))
+    found = lattice.expected_counts(TOY.scores, np.ones(1))
+    assert found == pytest.approx(without + repeats * (once - without))
+
+
 @pytest.mark.parametrize("table_rows, em_steps, trained_below", [(0, 2, 12), (6, 0, 12), (1000, 1, 0)])
 def test_scores_of_odd_and_repeated_rows(frame, table_rows, em_steps, trained_below):
     texts = [*ODD_TEXTS[:7], *(prose(seed, 12, "abAé") for seed in range(9))]
