@@ -123,27 +123,37 @@ def similar_groups(docs: DataFrame, matcher: Matcher) -> DataFrame:
     summarise = text_function(
         lambda: partial(_summaries, matcher), "size long, digest binary, least_overlap int, retained array<long>"
     )
-    full_set = text_function(lambda: lambda batch: list_array(*matcher.sets(batch)), "array<long>")
 
     with Scratch(docs.sparkSession, "groups") as scratch:
         numbered = texts.select("key", F.monotonically_increasing_id().alias("row"), summarise("text").alias("set"))
         rows = scratch.table(numbered.select("key", "row", "set.*"))
+        filled = rows.where("size > 0")
+        if filled.isEmpty():
+            return scratch.result(rows.selectExpr("key", "size", "key as first").distinct())
+
         alike = (F.any_value(name).alias(name) for name in ("size", "least_overlap", "retained"))
-        equal_sets = rows.where("size > 0").groupBy("digest")
-        nodes = scratch.table(equal_sets.agg(F.min("row").alias("node"), F.min("key").alias("key"), *alike))
-
-        travellers = scratch.table(_homes_of(nodes, scratch))
-        # The travellers grow with the corpus and carry arrays, so their size on disk is no bound for a broadcast.
-        chosen = texts.join(travellers.hint("merge"), "key").dropDuplicates(["key"])
-        sets = scratch.table(chosen.select("node", "size", "homes", full_set("text").alias("values")))
-        stars = _link_homes(sets, matcher, scratch)
-
-        rooted = nodes.join(stars, "node", "left").selectExpr("digest", "key", "coalesce(root, node) as root")
-        firsts = rooted.drop("key").join(splittable(rooted.groupBy("root").agg(F.min("key").alias("first"))), "root")
-        labelled = rows.join(firsts.select("digest", "first"), "digest", "left")
+        nodes = filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("key").alias("key"), *alike)
+        labelled = rows.join(_group_nodes(scratch.table(nodes), texts, matcher, scratch), "digest", "left")
         return scratch.result(labelled.selectExpr("key", "size", "coalesce(first, key) as first").distinct())
 
 
+def _group_nodes(nodes: DataFrame, texts: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+    """Each node's ``digest``, and the key of the ``first`` document of its group."""
+    travellers = scratch.table(_homes_of(nodes, scratch))
+    if travellers.isEmpty():
+        return nodes.selectExpr("digest", "key as first")
+
+    # The travellers grow with the corpus and carry arrays, so their size on disk is no bound for a broadcast.
+    chosen = texts.join(travellers.hint("merge"), "key").dropDuplicates(["key"])
+    full_set = text_function(lambda: lambda batch: list_array(*matcher.sets(batch)), "array<long>")
+    sets = scratch.table(chosen.select("node", "size", "homes", full_set("text").alias("values")))
+    stars = _link_homes(sets, matcher, scratch)
+
+    rooted = nodes.join(stars, "node", "left").selectExpr("digest", "key", "coalesce(root, node) as root")
+    firsts = rooted.drop("key").join(splittable(rooted.groupBy("root").agg(F.min("key").alias("first"))), "root")
+    return firsts.select("digest", "first")
+
+
 def _summaries(matcher: Matcher, texts: pa.Array) -> pa.Array:
     sets = matcher.sets(texts)
     return struct_array(
