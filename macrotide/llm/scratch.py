@@ -1,5 +1,6 @@
 """Intermediate tables of jobs that take several steps."""
 
+from collections.abc import Iterable
 from types import TracebackType
 from typing import Self
 
@@ -38,10 +39,15 @@ class Scratch:
 
     def table(self, df: DataFrame) -> DataFrame:
         """Store a step until the block ends, and return the stored rows."""
+        return self.gathered([df])
+
+    def gathered(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Store one or more steps of the same shape, one after the other, and return them as one table."""
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        for part in parts:
+            part.write.mode("append").parquet(path)
+        return self._spark.read.schema(part.schema).parquet(path)
 
     def result(self, df: DataFrame) -> DataFrame:
         """Store the job's result outside the folder, so that it outlives the block."""
