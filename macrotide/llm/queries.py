@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with production settings.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. Every query returns
-one row per input row, and long outputs as digests, so that two runs can be compared cheaply.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Long
+outputs are returned as digests, and vectors are read in fixed point, so that two runs can be compared exactly.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,18 @@ from macrotide.llm.pieces import PieceModel, round_trip
 from macrotide.llm.repeats import mark_repeats
 from macrotide.llm.reputation import Rule, judge_urls, url_path
 from macrotide.llm.resharding import Layout, reshard, row_bytes
-from macrotide.session import scratch_folder
+from macrotide.llm.search import top_matches
+from macrotide.llm.vectors import fixed_point, is_finite
+from macrotide.llm.whitening import fit_whitening, identity_error, whiten
+from macrotide.session import materialize, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 8
 LANGUAGE_FOLDS = 3
 SCORING_FOLDS = 5
+QUERY_SPACING = 50
+MATCHES = 5
+COMPONENTS = 8
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -141,5 +147,36 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner products, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", fixed_point("embedding", 256))
+    return top_matches(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, MATCHES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first eight whitened components, read as positive integers in steps of 1/1024.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared. It is exact, or null beyond 64 bits.
+    """
+    integers = fixed_point("embedding", 1024, 100_000).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", integers)
+    model = fit_whitening(vectors, COMPONENTS)
+    n, sums = F.lit(model.n).cast("long"), F.lit(model.sums).try_cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(x)), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda sofar, x: F.try_add(sofar, F.try_multiply(x, x)))
+
+    rows = whiten(vectors.where(is_finite("embedding")), model)
+    rows = materialize(rows.select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("axis")].alias("explained"),
+        F.lit(identity_error(rows, len(model.variances))).alias("identity_error"),
+    )
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
