@@ -14,6 +14,7 @@ _DAY_SLOTS_PER_MONTH = 31
 TERMS_PER_PASS = 4
 # An interval join files all earlier and all later years under these two, so that an end in 9999 costs little.
 _FIRST_YEAR, _LAST_YEAR = 1900, 2100
+_ROWS_PER_COLUMN, _CELLS_PER_PARTITION = 256, 16
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -85,15 +86,19 @@ def interval_join(
 def pair_on_grid(left: DataFrame, left_key: Sequence[str], right: DataFrame, right_key: Sequence[str]) -> DataFrame:
     """Every left row with every right row, for results that have one row per such pair, partitioned by ``cell``.
 
-    The left rows are dealt to the rows of a square grid and the right ones to its columns, so each pair meets in
-    exactly one cell. Neither side is broadcast, and no task holds the whole of either.
+    The left rows are dealt to the rows of a grid and the right ones to its columns, so each pair meets in exactly one
+    cell. ``right`` is the side with the light rows, and is counted at once. It gets only as many columns as keep a cell
+    small, so a left row is copied once for every few hundred right ones. Neither side is broadcast.
     """
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    side = 2 * math.isqrt(partitions) + 1
+    columns = right.count() // _ROWS_PER_COLUMN + 1
+    rows = math.ceil(_CELLS_PER_PARTITION * partitions / columns)
 
-    def dealt(rows: DataFrame, key: Sequence[str], own_step: int, other_step: int) -> DataFrame:
-        first = f"pmod(hash({', '.join(key)}), {side}) * {own_step}"
-        cells = f"explode(sequence({first}, {first} + {(side - 1) * other_step}, {other_step}))"
-        return derive(rows, cell=cells).repartition(partitions, "cell")
+    def dealt(side: DataFrame, key: Sequence[str], own: tuple[int, int], other: tuple[int, int]) -> DataFrame:
+        (places, step), (copies, stride) = own, other
+        first = f"pmod(xxhash64({', '.join(key)}), {places}) * {step}"
+        cells = f"explode(sequence({first}, {first} + {(copies - 1) * stride}, {stride}))"
+        return derive(side, cell=cells).repartition(partitions, "cell")
 
-    return dealt(left, left_key, side, 1).join(dealt(right, right_key, 1, side).hint("merge"), "cell")
+    down, across = (rows, columns), (columns, 1)
+    return dealt(left, left_key, down, across).join(dealt(right, right_key, across, down).hint("merge"), "cell")

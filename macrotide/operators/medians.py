@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import derive, named
+from macrotide.operators.reshaping import union_all
 from macrotide.operators.sequences import in_order, so_far
+from macrotide.session import materialize
+
+_EXTENT = {"_low": "min(_value)", "_high": "max(_value)", "_n": "count(*)"}
 
 
 def robust_spread(df: DataFrame, keys: Sequence[str], median: Callable[[Column], Column] = F.median) -> DataFrame:
@@ -22,34 +26,40 @@ def robust_spread(df: DataFrame, keys: Sequence[str], median: Callable[[Column],
 
 
 def distributed_median(
-    df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000, few_keys: bool = False
+    df: DataFrame, keys: Sequence[str], value: str, bins: int = 4096, few_keys: bool = False
 ) -> DataFrame:
-    """The exact ``median`` of each key's non-null values, for groups too large for one task.
+    """The exact ``median`` of each key's non-null values, for groups too large for one task. Runs at once.
 
-    A mergeable quantile sketch first brackets the middle of each group. A second pass counts the
-    values on either side of the bracket and ranks only the distinct values inside it, which are at
-    most ``6 / accuracy`` of the group. ``df`` is read twice, and its keys may not be null.
+    Each pass counts the values of a bracket in a histogram, and the bin with the middle becomes the next bracket. So no
+    task ranks more than ``bins + 2`` rows of a group, whatever its size. Three or four passes settle a trillion smooth
+    values. ``df`` is read in every pass, and its keys may not be null.
 
     Set ``few_keys`` only if the keys come from a short fixed list. The brackets are then broadcast.
     """
-    values = df.select(*keys, *named(_value=value)).where("_value is not null")
-    margin = 2 / accuracy
-    shares = [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)]
-    brackets = values.groupBy(*keys).agg(*named(_bracket=F.percentile_approx("_value", shares, accuracy)))
-
-    # Each side of the bracket collapses into one bin, represented by its innermost value. In a
-    # small group of even size, that value can be one of the middle two.
-    binned = derive(
-        values.join(F.broadcast(brackets) if few_keys else brackets, list(keys)),
-        _side="case when _value < _bracket[0] then -1 when _value > _bracket[1] then 1 else 0 end",
-    )
-    bins = binned.groupBy(*keys, "_side", *named(_inside="case when _side = 0 then _value end")).agg(
-        *named(_value="if(_side < 0, max(_value), min(_value))", _n="count(*)")
-    )
-    ranked = derive(
-        bins,
-        _through=F.sum("_n").over(so_far(in_order(keys, "_value"))),
-        _total=F.sum("_n").over(Window.partitionBy(*keys)),
-    )
-    middle = ranked.where("2 * _through >= _total and 2 * (_through - _n) <= _total")
-    return middle.groupBy(*keys).agg(*named(median="avg(_value)"))
+    values = df.select(*keys, *named(_value=f"double({value})")).where("_value is not null")
+    unsettled = values.groupBy(*keys).agg(*named(_EXTENT, _below="0L", _total="count(*)"))
+    settled = []
+    while True:
+        histogram = _histogram(values.join(F.broadcast(unsettled) if few_keys else unsettled, list(keys)), keys, bins)
+        brackets = materialize(_middle_of(histogram, keys), "median-brackets")
+        settled.append(brackets.where("median is not null").select(*keys, "median"))
+        if (unsettled := brackets.where("median is null")).isEmpty():
+            return union_all(settled)
+
+
+def _histogram(bracketed: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Few values get a bin each. So do both ends in any case, and a bracket therefore always shrinks."""
+    share = "try_divide(_value / 2 - _low / 2, _high / 2 - _low / 2)"
+    place = f"""case when _n <= {bins} then _value when _value = _low then -1 when _value = _high then {bins}
+                     else least(floor({share} * {bins}), {bins - 1}) end"""
+    inside = bracketed.where("_value between _low and _high")
+    return inside.groupBy(*keys, "_below", "_total", *named(_bin=place)).agg(*named(_EXTENT))
+
+
+def _middle_of(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bin with the middle. The ``median`` is known if it has only one value, or if the middle lies between two."""
+    ranked = derive(histogram, _below=F.expr("_below - _n") + F.sum("_n").over(so_far(in_order(keys, "_low"))))
+    middle = ranked.where("2 * _below <= _total and 2 * (_below + _n) >= _total")
+    median = "case when count(*) = 2 then (min(_high) + max(_low)) / 2 when min(_low) = max(_high) then min(_low) end"
+    bracket = named(_low="min(_low)", _high="max(_high)", _n="sum(_n)", _below="min(_below)")
+    return middle.groupBy(*keys, "_total").agg(*bracket, *named(median=median))

@@ -1,33 +1,85 @@
-"""Selecting keys before a costly reduction, where that is safe."""
+"""Selecting the rows of wanted keys before they are shuffled."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.columns import Expression
+from macrotide.functions.columns import Expression, derive, named
 
 # A row holds an id or two and perhaps a few dates, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# A Bloom filter has at most this many 64-bit words. It is sharp up to ten million keys, and of use up to fifty.
+MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
+
+class BloomFilter:
+    """A set of keys in bounded space, which may take a stranger for a member but never misses a member.
+
+    Each key sets a few bits of a single word. The words are a small table, so a probe is one broadcast join.
+    """
+
+    def __init__(self, members: DataFrame, keys: Sequence[str], count: int):
+        self._types = {key: members.schema[key].dataType for key in keys}
+        self._size = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        self._words = F.broadcast(self._hashed(members).groupBy("_word").agg(*named(_bits="bit_or(_mask)")))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be a member, and those whose key surely is none."""
+        probed = self._hashed(rows).join(self._words, "_word", "left")
+        may_be_member = F.expr("(_bits & _mask) <=> _mask")
+        return probed.where(may_be_member).select(*rows.columns), probed.where(~may_be_member).select(*rows.columns)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        hashed = derive(rows, _hash=F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._types.items())))
+        bits = (f"shiftleft(1L, int(shiftrightunsigned(_hash, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
+        word = f"shiftrightunsigned(_hash, {6 * _BITS_PER_KEY}) % {self._size}"
+        return derive(hashed, _word=word, _mask=" | ".join(bits))
 
 
 class Selection:
     """The rows that join a table of ``wanted`` keys and then meet a condition. Counts ``wanted`` at once.
 
-    If few keys are wanted, they are broadcast, and other rows are dropped before any shuffle. If many
-    are, the join would itself shuffle all rows, with every copy of a hot key. It then comes after the
-    reduction, which combines those copies first. The result is the same either way.
+    If few keys are wanted, they are broadcast, and other rows are dropped before any shuffle. If many are, a Bloom
+    filter of them is broadcast instead, and only the rows that pass it are shuffled for the exact join. The result
+    is the same either way.
+
+    Args:
+        how: ``left_semi``, ``left_anti`` or ``inner``.
+        count: At least the number of wanted rows, where that is known already.
     """
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi", where: Expression = "true"):
-        self._is_small = wanted.count() <= MAX_BROADCAST_ROWS
-        self._wanted = F.broadcast(wanted) if self._is_small else wanted
+    def __init__(
+        self,
+        wanted: DataFrame,
+        keys: Sequence[str],
+        how: str = "left_semi",
+        where: Expression = "true",
+        count: int | None = None,
+    ):
+        count = wanted.count() if count is None else count
+        self._filter = None if count <= MAX_BROADCAST_ROWS else BloomFilter(wanted, keys, count)
+        self._wanted = wanted if self._filter else F.broadcast(wanted)
         self._keys, self._how, self._where = list(keys), how, where
 
     def reduced(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The selected rows after ``reduce``, each of whose groups must be selected whole or not at all."""
-        return reduce(self.of(rows)) if self._is_small else self.of(reduce(rows))
+        """The selected rows after ``reduce``, each of whose groups must be selected whole or not at all.
+
+        A join that needs a shuffle comes after the reduction, which combines the copies of a hot key first.
+        """
+        if not self._filter:
+            return reduce(self._joined(rows))
+        return self._joined(reduce(rows if self._how == "left_anti" else self._filter.split(rows)[0]))
 
     def of(self, rows: DataFrame) -> DataFrame:
-        """The selected rows as they are."""
+        """The selected rows as they are. Excluding many keys reads ``rows`` twice."""
+        if not self._filter:
+            return self._joined(rows)
+        candidates, strangers = self._filter.split(rows)
+        selected = self._joined(candidates)
+        return selected.unionByName(strangers.where(self._where)) if self._how == "left_anti" else selected
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._wanted, self._keys, self._how).where(self._where)

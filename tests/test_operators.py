@@ -1,5 +1,6 @@
 """The keyed operators, on hand-made cases and against plain loops over random ones."""
 
+import math
 import random
 import statistics
 from datetime import date, timedelta
@@ -143,13 +144,14 @@ def test_interval_join_equals_comparing_every_pair(frame):
     assert rows(interval_join(frame("key int, at date", points), intervals, KEY, "at", "lo", "hi")) == sorted(expected)
 
 
-@pytest.mark.parametrize("accuracy", [3, 20, 10_000])
-def test_distributed_median_is_exact_however_coarse_its_sketch(frame, accuracy):
+@pytest.mark.parametrize("bins", [3, 20, 10_000])
+def test_distributed_median_is_exact_however_coarse_its_histograms(frame, bins):
     rng = random.Random(6)
     groups = [[rng.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 101, 5000, 5001)]
     groups += [[0.0] * 500 + [1.0] * 500, [2.0] * 700, [float(rng.randrange(5)) for _ in range(900)]]
+    groups += [[-math.inf, -1e308, *map(float, range(50)), 1e308, math.inf], [5e-324 * step for step in range(7)]]
     table = frame("key int, x double", [(0, None), *((key, x) for key, group in enumerate(groups) for x in group)])
-    medians = distributed_median(table.repartition(7), KEY, "x", accuracy)
+    medians = distributed_median(table.repartition(7), KEY, "x", bins)
     assert rows(medians) == [(key, statistics.median(group)) for key, group in enumerate(groups)]
 
 
