@@ -11,12 +11,24 @@ from macrotide.operators.sequences import in_order, mark_runs
 from macrotide.operators.versions import keep_greatest
 from macrotide.plans.panel import with_settings
 from macrotide.plans.rules import rules_for
-from macrotide.plans.signals import flags_on, read_season
+from macrotide.plans.signals import count_flags, flags_on, next_stance, read_flags, read_season, stance_memory
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
-from macrotide.vocabulary import CYCLES, ECONOMY, FLAGS
+from macrotide.vocabulary import CYCLES, ECONOMY, FLAGS, flag_column
 
 WHAT_IF_MOVES_BP = (-50, -25, 0, 25, 50)
 
+# Each flag's reading minus its threshold. The three flags of the credit phase have no such distance.
+_DISTANCES = {
+    "S1": "spr",
+    "S2": "ffgap",
+    "S3": "sloos",
+    "T2": "y2ff",
+    "T3": "sahm - 0.5",
+    "T4": "spxgap",
+    "H2": "claims3",
+    "H3": "spxgap",
+}
+
 
 def current_reading(regime: DataFrame, state_labels: Mapping[str, DataFrame]) -> DataFrame:
     """The latest season, phase and stance with their display labels, and the flags that are on.
@@ -35,6 +47,29 @@ def current_reading(regime: DataFrame, state_labels: Mapping[str, DataFrame]) ->
     )
 
 
+def stance_gauges(regime: DataFrame, flag_rules: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+    """For each flag of the latest month: its ``distance`` to its threshold, and the stance if it alone were reversed.
+
+    ``settings`` are those that the mart was built with. The mart hides recovery flags, so all are read anew.
+    """
+    latest = keep_greatest(derive(regime, stance_memory(settings)), ECONOMY, ["month"])
+    gauges = read_flags(with_settings(latest, settings)).withColumn("flag", F.explode(F.lit(list(FLAGS))))
+
+    def of_flag(values: Mapping[str, str]) -> str:
+        return f"case flag {' '.join(f'when {flag!r} then {value}' for flag, value in values.items())} end"
+
+    flipped = derive(
+        gauges,
+        {flag_column(flag): f"({flag_column(flag)} is true) <> (flag = '{flag}')" for flag in FLAGS},
+        flag_on=of_flag({flag: flag_column(flag) for flag in FLAGS}),
+        distance=denoise(of_flag(_DISTANCES)),
+    )
+    labels = rules_for(flag_rules, FLAGS).select(*named(flag="key"), "label")
+    outcomes = derive(count_flags(flipped), stance_if_flipped=next_stance()).join(labels, "flag", "left")
+    shown = ("flag", "month", "label", "flag_on", "distance", "stance", "stance_if_flipped")
+    return outcomes.select(*ECONOMY, *shown, *named(decisive="stance_if_flipped <> stance"))
+
+
 def season_what_if(regime: DataFrame, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """The season three months on, for a grid of moves of the policy rate and the ten-year yield.
 

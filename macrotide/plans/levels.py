@@ -8,7 +8,7 @@ the monthly aggregate and every window after it, up to the stance.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import Expression, derive, named
@@ -104,15 +104,24 @@ def level_inputs(
 
 def summarise_months(inputs: DataFrame, keys: Sequence[str], levels: Mapping[str, Level] = LEVELS) -> DataFrame:
     """One row for each month that has ``level_inputs``, with a column per level."""
-    readings = inputs.select(
-        *keys,
-        "month",
-        "observation_date",
-        *named(sets_horizon=F.col("series_id").isin(*HORIZON_SERIES, SHARE_INDEX, _OTHER_INDEXES)),
-        *named({name: _reading(level, keys) for name, level in levels.items()}),
-    )
     summaries = {name: _summary(name, level) for name, level in levels.items()}
-    return readings.groupBy(*keys, "month").agg(*named(summaries, sets_horizon="any(sets_horizon)"))
+    months = _readings(inputs, keys, levels).groupBy(*keys, "month")
+    return months.agg(*named(summaries, sets_horizon="any(sets_horizon)"))
+
+
+def months_so_far(inputs: DataFrame, levels: Mapping[str, Level] = LEVELS) -> DataFrame:
+    """For each day with market data, what ``summarise_months`` gives for its month without any later date."""
+    # The frame reaches through all rows of the current date.
+    through_day = in_order([*ECONOMY, "month"], "observation_date")
+    running = {
+        name: (F.last(name, ignorenulls=True) if level.month_end else F.avg(name)).over(through_day)
+        for name, level in levels.items()
+    }
+    n_market_rows = F.count_if("sets_horizon").over(through_day.rangeBetween(Window.currentRow, Window.currentRow))
+    is_last = ~F.lead("observation_date").over(through_day).eqNullSafe(F.col("observation_date"))
+    days = derive(_readings(inputs, ECONOMY, levels), running, sets_horizon=is_last & (n_market_rows > 0))
+    means = {name: denoise(name) for name, level in levels.items() if not level.month_end}
+    return derive(days.where("sets_horizon").drop("sets_horizon"), means)
 
 
 def complete_calendar(
@@ -125,6 +134,16 @@ def complete_calendar(
     return derive(dense, {name: carry_forward(name, order, limit) for name, limit in limits.items()})
 
 
+def _readings(inputs: DataFrame, keys: Sequence[str], levels: Mapping[str, Level]) -> DataFrame:
+    return inputs.select(
+        *keys,
+        "month",
+        "observation_date",
+        *named(sets_horizon=F.col("series_id").isin(*HORIZON_SERIES, SHARE_INDEX, _OTHER_INDEXES)),
+        *named({name: _reading(level, keys) for name, level in levels.items()}),
+    )
+
+
 def _reading(level: Level, keys: Sequence[str]) -> str:
     """A row's value if it counts towards the level, else null."""
     counts = f"series_id = '{level.series_id}'"

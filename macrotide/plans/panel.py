@@ -52,7 +52,7 @@ def features(names: Iterable[str]) -> dict[str, Column]:
 
 def add_axes(levels: DataFrame, axes: Iterable[str], settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
     """Add the settings and the axes of one cycle, for results that do not need the whole panel."""
-    looked_back = derive(with_settings(levels, settings), _window_lookbacks(levels, settings, ECONOMY))
+    looked_back = derive(with_settings(levels, settings), window_lookbacks(levels, settings, ECONOMY))
     return derive(looked_back, features(axes))
 
 
@@ -68,7 +68,7 @@ def monthly_panel(
     }
     looked_back = derive(
         levels,
-        fixed_lookbacks | _window_lookbacks(levels, settings, keys),
+        fixed_lookbacks | window_lookbacks(levels, settings, keys),
         trend=full_window_mean("spx", order, TREND_MONTHS),
         spread_source=F.lit(settings.spread_source),
     )
@@ -78,7 +78,8 @@ def monthly_panel(
     return derive(panel, spxgap=denoise("(try_divide(spx, sma10) - 1) * 100"))
 
 
-def _window_lookbacks(levels: DataFrame, settings: SignalSettings, keys: Sequence[str]) -> dict[str, Column]:
+def window_lookbacks(levels: DataFrame, settings: SignalSettings, keys: Sequence[str]) -> dict[str, Column]:
+    """The levels at the start of the windows over which the two cycles measure their moves."""
     order = in_order(keys)
     return {
         f"{level}_before": F.lag(level, getattr(settings, window)).over(order)

@@ -32,6 +32,9 @@ FLAG_CONDITIONS = {
     "H3": "spx > sma10",
 }
 _MAY_BE_UNKNOWN = ("S2", "S3")
+_IS_VULNERABLE = "n_s >= vulnerability_min"
+_BREAKS_DOWN = "n_t >= breakdown_min and (f_t1 or not require_t1)"
+_RECOVERS = "n_h >= recovery_min"
 _COUNTED_FLAGS = {"n_s": VULNERABILITY_FLAGS, "n_t": BREAKDOWN_FLAGS, "n_h": RECOVERY_FLAGS}
 
 # The season by (rates rose, curve steepened), and the phase by (shares rose, credit spread widened).
@@ -84,17 +87,26 @@ def raise_flags(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     because signs such as an inverted curve tend to go away just as the breakdown begins.
     """
     cycles = confirm_phase(hold_season(read_phase(read_season(panel)), keys), keys)
+    was_vulnerable = held_recently(_IS_VULNERABLE, in_order(keys), month_number("month"), "memory_months")
+    return derive(count_flags(read_flags(cycles)), trigger_reduce=F.expr(_BREAKS_DOWN) & was_vulnerable)
+
+
+def read_flags(readings: DataFrame) -> DataFrame:
+    """Add the eleven flags to rows that have their readings and their phase."""
     flags = {
         flag_column(flag): condition if flag in _MAY_BE_UNKNOWN else f"({condition}) is true"
         for flag, condition in FLAG_CONDITIONS.items()
     }
+    return derive(readings, flags)
+
+
+def count_flags(flags: DataFrame) -> DataFrame:
+    """Add ``n_s``, ``n_t`` and ``n_h``: how many flags of each stage are on."""
     counts = {
         name: " + ".join(f"int({flag_column(flag)} is true)" for flag in stage)
         for name, stage in _COUNTED_FLAGS.items()
     }
-    was_vulnerable = held_recently("n_s >= vulnerability_min", in_order(keys), month_number("month"), "memory_months")
-    breaks_down = F.expr("n_t >= breakdown_min and (f_t1 or not require_t1)")
-    return derive(derive(derive(cycles, flags), counts), trigger_reduce=breaks_down & was_vulnerable)
+    return derive(flags, counts)
 
 
 def walk_stance(flags: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
@@ -105,19 +117,39 @@ def walk_stance(flags: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     Otherwise the month's own vulnerability decides between ``nochase`` and ``normal``.
     """
     order = in_order(keys)
-    latched = latch(flags, "_reducing", order, switch_on="trigger_reduce", switch_off="n_h >= recovery_min")
+    latched = latch(flags, "_reducing", order, switch_on="trigger_reduce", switch_off=_RECOVERS)
     dated = derive(
         latched,
         _restore_from=carry_forward("case when _reducing then add_months(month, 1) end", order),
         _last_calm=carry_forward("case when n_t = 0 then month end", order),
     )
-    stance = """case when _reducing then 'reduce'
-                     when _restore_from >= coalesce(_last_calm, _restore_from) then 'restore'
-                     when n_s >= vulnerability_min then 'nochase'
-                     else 'normal' end"""
+    stance = f"""case when _reducing then 'reduce'
+                      when _restore_from >= coalesce(_last_calm, _restore_from) then 'restore'
+                      when {_IS_VULNERABLE} then 'nochase'
+                      else 'normal' end"""
     return derive(dated, stance=stance).drop("_reducing", "_restore_from", "_last_calm")
 
 
+def stance_memory(settings: SignalSettings, keys: Sequence[str] = ECONOMY) -> dict[str, Column]:
+    """All that a month's stance takes over from the months before it, as windows over their ``stance`` and ``n_s``."""
+    order, months = in_order(keys), settings.memory_months - 1
+    return {
+        "previous_stance": F.lag("stance").over(order),
+        "remembered_n_s": F.max("n_s").over(order.rowsBetween(-months, -1)) if months else F.expr("int(null)"),
+    }
+
+
+def next_stance() -> Column:
+    """One step of ``walk_stance``, for a row with its settings, its counted flags and a ``stance_memory``."""
+    return F.expr(
+        f"""case when previous_stance = 'reduce' then if({_RECOVERS}, 'restore', 'reduce')
+                 when {_BREAKS_DOWN} and greatest(n_s, remembered_n_s) >= vulnerability_min then 'reduce'
+                 when previous_stance = 'restore' and n_t > 0 then 'restore'
+                 when {_IS_VULNERABLE} then 'nochase'
+                 else 'normal' end"""
+    )
+
+
 def apply_rules(panel: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     """Run all the rules on a panel that carries its settings."""
     return walk_stance(raise_flags(panel, keys), keys)
