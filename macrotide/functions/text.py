@@ -22,11 +22,16 @@ def read_date(field: str) -> Column:
 
     The cast alone would also take ``2024-1-5``, ``2024-01-05 junk``, signs, padding and the year 0.
     """
-    return F.expr(f"""
+    return F.expr(date_in(field))
+
+
+def date_in(field: str) -> str:
+    """``read_date`` as SQL, for use inside a function of an array's elements."""
+    return f"""
         case when octet_length({field}) = 10 and {field} >= '0001'
               and {_byte(field, 5)} = binary('-') and {_byte(field, 8)} = binary('-')
               and contains(binary('0123456789'), {_byte(field, 10)})
-             then try_cast({field} as date) end""")
+             then try_cast({field} as date) end"""
 
 
 def read_number(field: str) -> Column:

@@ -1,79 +1,159 @@
-"""The archive of statistics batches, and what a store lays over the given tables: archived and backfilled batches."""
+"""The archive of statistics batches, and what a store lays over the given tables: archived and backfilled batches.
 
-from collections import ChainMap
-from collections.abc import Mapping
-from functools import partial
+Each run adds a version to the three tables under ``archive/`` that holds only the batches which are new or have
+changed. The list of batches is written last. It says which version holds each, and so commits all three together.
+"""
+
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.columns import named
+from macrotide.functions.columns import derive, named
+from macrotide.functions.digests import hash_total, row_hash
 from macrotide.functions.text import read_date, read_number
 from macrotide.operators.reshaping import union_all
 from macrotide.operators.selection import Selection
+from macrotide.operators.versions import keep_first
 from macrotide.plans import documents
+from macrotide.plans.changes import ledger_lines
+from macrotide.plans.documents import ARCHIVE_TABLES
 from macrotide.plans.staging import of_provider
 from macrotide.quality.deliveries import FOLDER, audit_files
-from macrotide.session import concurrently, materialize
-from macrotide.sources.inputs import Inputs
+from macrotide.session import concurrently, empty_table, materialize
+from macrotide.sources.inputs import SCHEMAS, Inputs, Overlay
 from macrotide.sources.raw_folder import METADATA, RESPONSE, RawFolder, locate
 from macrotide.sources.store import TableStore
 from macrotide.vocabulary import BATCH, STATISTICS
 
-ARCHIVE_TABLES = ("raw_observations", "series_metadata", "batch_manifests")
-
-# The keys of the batches taken in so far. It is written last, and its version's number is that of the three tables.
-_TAKEN_IN = "archive/batches"
+_BATCHES = "archive/batches"
+_BATCHES_SCHEMA = """
+    economy_id bigint, series_id string, ingested_at date, digest decimal(38), is_taken_in boolean,
+    version int, is_current boolean"""
+_CONTENT = (*BATCH, "digest", "is_taken_in")
 
 
 def archive_landed(inputs: Inputs, store: TableStore) -> DataFrame:
+    """``take_in`` the raw folder, and describe the archive.
+
+    Returns:
+        Every batch of the stored tables: whether it was ``added`` to the given ones, ``replaced`` one of theirs or
+        was ``kept``, with its counts and its provenance.
+    """
+    take_in(inputs, store)
+    stored = (read_archive(store, name) for name in ARCHIVE_TABLES)
+    return _describe_batches(*stored, _taken_in(store), inputs)
+
+
+def take_in(inputs: Inputs, store: TableStore, full_fetches: bool = True) -> None:
     """Take the verified statistics batches of the raw folder into the three tables under ``archive/``.
 
     A batch is verified if its response has the digest and the record count that its manifest declares. It then
     replaces all that is archived under its key. The other folders are listed in ``reports/unarchived_folders``.
-    The three tables come into force together, so a stop archives every batch or none.
+    A stop archives every batch or none, and a run that finds nothing new writes nothing.
 
-    Returns:
-        Every batch of the stored tables: whether it was ``added`` to the given ones, ``replaced`` one of theirs or
-        was ``kept``, with its counts and its provenance.
+    Args:
+        full_fetches: Also take in the full-history fetches, which replace the archive's batches either way.
     """
-    files = RawFolder(store).files(inputs.get("landed_files"))
+    folder = RawFolder(store)
+    entries = None if full_fetches else folder.current().where("not is_full_fetch")
+    files = folder.files(inputs.get("landed_files"), entries)
     judged = materialize(_judge_folders(files), "judged-folders")
-    store.write("reports/unarchived_folders", judged.where("reason is not null").select(*FOLDER, "reason"))
-    verified = judged.where("reason is null")
-    additions = documents.archive_rows(Selection(verified.select(*FOLDER), FOLDER).of(locate(files)))
-    tables = _replacing(with_archived(inputs, store), verified.select(*BATCH), additions)
-
-    earlier = [store.read(_TAKEN_IN)] if store.versions(_TAKEN_IN) else []
-    taken_in = union_all([verified.select(*BATCH), *earlier]).distinct()
+    store.write_if_changed("reports/unarchived_folders", judged.where("reason is not null").select(*FOLDER, "reason"))
+    verified = Selection(judged.where("reason is null").select(*FOLDER), FOLDER).of(locate(files))
+
+    held = _batches(store)
+    candidates = (
+        derive(_digests(verified.select(*BATCH, "file_name", "file_text")), is_taken_in="true", precedence="1"),
+        derive(_taken_in(store).select(*_CONTENT), precedence="2"),
+        derive(_digests(*(inputs[name] for name in ARCHIVE_TABLES)), is_taken_in="false", precedence="3"),
+    )
+    wanted = keep_first(union_all(candidates), BATCH, ["precedence"])
     number = 1 + max((one.number for name in ARCHIVE_TABLES for one in store.versions(f"archive/{name}")), default=0)
-    writes = (partial(store.write, f"archive/{name}", tables[name], number=number) for name in ARCHIVE_TABLES)
-    stored = concurrently(store.spark, *writes)
-    return _describe_batches(*stored, store.write(_TAKEN_IN, taken_in, number=number), inputs)
+    matched = wanted.join(held.where("is_current"), list(_CONTENT), "full")
+    listed = derive(matched, version=f"coalesce(version, {number})", is_current="precedence is not null")
+    listed = materialize(listed.drop("precedence"), "archived-batches")
+    if archive_version(store) and listed.where(f"version = {number} or not is_current").isEmpty():
+        return
+
+    new = listed.where(f"version = {number}")
+    given, landed = (Selection(new.where(f"is_taken_in = {flag}").select(*BATCH), BATCH) for flag in (False, True))
+
+    def write(name: str) -> None:
+        copied = derive(given.of(inputs[name]), is_taken_in="false")
+        rows = copied.unionByName(derive(documents.archive_rows(landed.of(verified), name), is_taken_in="true"))
+        store.commit(f"archive/{name}", rows.write.format("parquet").partitionBy("is_taken_in"), number)
+
+    concurrently(store.spark, *(partial(write, name) for name in ARCHIVE_TABLES))
+    store.write(_BATCHES, listed.unionByName(held.where("not is_current")), number=number)
+
+
+def read_archive(store: TableStore, table: str, only_taken_in: bool = False) -> DataFrame:
+    """One of the store's ``ARCHIVE_TABLES``, or just the batches in it that came from the raw folder."""
+    batches = _batches(store).where("is_taken_in") if only_taken_in else _batches(store)
+    versions = batches.groupBy("version").agg(*named(in_use="any(is_current)", is_intact="every(is_current)"))
+    in_use = {row.version: row.is_intact for row in versions.where("in_use").collect()}
+    parts = store.partitions(f"archive/{table}", ["true"] if only_taken_in else None)
+    if not (folders := [part.folder for part in parts if part.number in in_use]):
+        return empty_table(store.spark, SCHEMAS[table])
+    rows = store.spark.read.schema(SCHEMAS[table]).parquet(*folders, recursiveFileLookup=True)
+    if all(in_use.values()):
+        return rows
+    key = [*BATCH, "version"]
+    others = Selection(batches.where("not is_current").select(*key), key, "left_anti")
+    version = "int(regexp_extract(substring_index(_metadata.file_path, '/', -3), '^v([0-9]+)'))"
+    return others.of(derive(rows, version=version)).select(*rows.columns)
+
+
+def archive_version(store: TableStore) -> int:
+    """The number of the store's last archive run that changed something, or 0 if there was none."""
+    return max((version.number for version in store.versions(_BATCHES)), default=0)
+
+
+def archive_ledger(store: TableStore) -> DataFrame:
+    """The ledger's lines for the batches that the store has taken in."""
+    lines = derive(_taken_in(store), source="explode(array('raw_observations', 'series_metadata'))")
+    return ledger_lines(lines, origin="'archived'")
 
 
 def with_archived(inputs: Inputs, store: TableStore) -> Inputs:
     """The inputs with the batches that the store has archived. Batches that were given since then stay."""
-    if not store.versions(_TAKEN_IN):
+    if not archive_version(store):
         return inputs
-    number, batches = store.current(_TAKEN_IN).number, store.read(_TAKEN_IN)
-    taken_in = Selection(batches, BATCH)
-    additions = {name: taken_in.of(store.read(f"archive/{name}", number)) for name in ARCHIVE_TABLES}
-    return _replacing(inputs, batches, additions)
+    others = cache(lambda: Selection(_taken_in(store).select(*BATCH), BATCH, "left_anti"))
+    archived = cache(partial(read_archive, store, only_taken_in=True))
+    return Overlay(inputs, ARCHIVE_TABLES, lambda name, rows: others().of(rows).unionByName(archived(name)))
+
+
+def with_full_fetches(inputs: Inputs, files: Callable[[], DataFrame]) -> Inputs:
+    """The inputs with the files' records and manifests, and any metadata, in place of those of the same batches."""
+    located = cache(lambda: locate(files()))
+
+    @cache
+    def lacking(file_name: str) -> Selection:
+        return Selection(located().where(F.col("file_name") == file_name).select(*BATCH), BATCH, "left_anti")
+
+    def refetched(name: str, rows: DataFrame) -> DataFrame:
+        others = lacking(METADATA if name == "series_metadata" else RESPONSE)
+        return others.of(rows).unionByName(documents.archive_rows(located(), name))
+
+    return Overlay(inputs, ARCHIVE_TABLES, refetched)
+
+
+def _batches(store: TableStore) -> DataFrame:
+    if not (versions := store.versions(_BATCHES)):
+        return empty_table(store.spark, _BATCHES_SCHEMA)
+    return store.spark.read.schema(_BATCHES_SCHEMA).parquet(versions[-1].folder)
 
 
-def with_full_fetches(inputs: Inputs, files: DataFrame) -> Inputs:
-    """The inputs with the files' records, and any metadata documents, in place of those of the same batches."""
-    responses = documents.batch_documents(files, RESPONSE)
-    descriptions = documents.payloads_in(documents.batch_documents(files, METADATA))
-    records = documents.text_records_in(responses).drop("provider")
-    refetched = _replacing(inputs, responses.select(*BATCH), {"raw_observations": records})
-    return _replacing(refetched, descriptions.select(*BATCH), {"series_metadata": descriptions})
+def _taken_in(store: TableStore) -> DataFrame:
+    return _batches(store).where("is_current and is_taken_in")
 
 
-def _replacing(inputs: Inputs, batches: DataFrame, additions: Mapping[str, DataFrame]) -> Inputs:
-    others = Selection(batches, BATCH, "left_anti")
-    return ChainMap({name: others.of(inputs[name]).unionByName(rows) for name, rows in additions.items()}, inputs)
+def _digests(*tables: DataFrame) -> DataFrame:
+    hashes = union_all(rows.select(*BATCH, *named(hash=row_hash(rows.columns))) for rows in tables)
+    return hashes.groupBy(*BATCH).agg(*named(digest=hash_total("hash")))
 
 
 def _judge_folders(files: DataFrame) -> DataFrame:

@@ -1,48 +1,42 @@
 """Build the warehouse's tables and test them."""
 
-import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import named
-from macrotide.jobs.landed import View, catch_up
 from macrotide.operators.reshaping import union_all
 from macrotide.plans.rules import RULE_FIELDS
-from macrotide.plans.warehouse import INTERMEDIATE_TABLES, MARTS, QUARANTINE_TABLES, TABLES, Warehouse
+from macrotide.plans.warehouse import MARTS, QUARANTINE_TABLES, TABLES, warehouse_of
 from macrotide.quality import suite
-from macrotide.session import concurrently, small_table
+from macrotide.session import concurrently, metrics_of, small_table
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
 from macrotide.sources.inputs import Inputs
 from macrotide.sources.store import TableStore
 from macrotide.vocabulary import ECONOMY
 
 LOOKUP_TABLES = ("series_catalog", *RULE_FIELDS)
-_TEST_GROUPS = {"rule_tables": tuple(RULE_FIELDS), **{table: (table,) for table in ("observations", *MARTS)}}
-
-_log = logging.getLogger(__name__)
-
-
-class QualityReport(NamedTuple):
-    """Each economy's verdict on each blocking test, and the offending rows of all tests."""
-
-    verdicts: DataFrame
-    failures: DataFrame
+# The tables of offending rows, and the tables whose tests fill each.
+TEST_TABLES = {
+    "test_failures/rule_tables": tuple(RULE_FIELDS),
+    **{f"test_failures/{table}": (table,) for table in ("observations", *MARTS)},
+}
+STORED_ORDER = {"stance_episodes": (*ECONOMY, "start_month")}
+_TESTED_AS = {"stage_observations": "observations"}
 
 
 class Build:
-    """One build of the warehouse in a store, replacing the previous one.
+    """One pass over the warehouse's tables that stores each in a new version.
 
-    Tables and tests are all started at once, and each waits only for the tables that it reads. Each
-    table is replaced atomically and depends on the inputs alone, so a stopped build is just run again.
+    Tables and tests are all started at once, and each waits only for the tables that it reads. The tests that look
+    at single rows are counted while a table is written, and cost a second scan only if they have found something.
 
     Args:
         tables: The tables to store. Others are computed on the way where they are needed.
-        given: Tables that exist already and are taken as they are.
+        files, given, earlier: As for ``warehouse_of``.
     """
 
     def __init__(
@@ -53,60 +47,55 @@ class Build:
         timeline: Timeline = DEFAULT_TIMELINE,
         *,
         tables: Collection[str] = (*TABLES, *LOOKUP_TABLES, *QUARANTINE_TABLES),
+        files: Callable[[], DataFrame] | None = None,
         given: Mapping[str, DataFrame] | None = None,
+        earlier: Mapping[str, DataFrame] | None = None,
     ):
         self.store = store
         self.tables = tables
-        self.warehouse = Warehouse(inputs, settings, timeline, store=store, stored=tables, given=given)
-
-    @classmethod
-    def with_landed(
-        cls,
-        inputs: Inputs,
-        store: TableStore,
-        settings: SignalSettings = DEFAULT_SIGNALS,
-        timeline: Timeline = DEFAULT_TIMELINE,
-        reuse_view: bool = False,
-    ) -> "Build":
-        """Merge the raw folder's batches into the current view, and return a build that starts from there.
-
-        Args:
-            reuse_view: As in ``landed.catch_up``.
-        """
-        return cls.on_view(catch_up(inputs, store, reuse_view), store, settings, timeline)
-
-    @classmethod
-    def on_view(cls, view: View, store: TableStore, settings: SignalSettings, timeline: Timeline) -> "Build":
-        """Store a current view's prices, and return a build of everything that follows from the view."""
-        given = view.tables()
-        given["stage_prices"] = store.write("stage_prices", given["stage_prices"])
-        downstream = ("stage_metadata", "quarantined_metadata", *INTERMEDIATE_TABLES, *MARTS, *LOOKUP_TABLES)
-        return cls(view.archive, store, settings, timeline, tables=downstream, given=given)
+        self.warehouse = warehouse_of(
+            inputs, files, settings, timeline, write=self._write, stored=tables, given=given, earlier=earlier
+        )
+        self._observations: dict[str, Observation] = {}
 
     def run(self) -> None:
         """Store the tables."""
         concurrently(self.store.spark, *(partial(self.warehouse.table, name) for name in self.tables))
 
-    def run_and_test(self, run_date: date) -> QualityReport:
-        """Store the tables and run every data test on them, whatever the others find.
+    def test(self, name: str, run_date: date) -> DataFrame:
+        """Store one of the ``TEST_TABLES``."""
+
+        def failures(table: str) -> DataFrame:
+            return suite.failures_in(self.warehouse, table, run_date, self.metrics(table).get("n_faulty") == 0)
+
+        return self._save(name, union_all(map(failures, TEST_TABLES[name])))
+
+    def metrics(self, table: str) -> dict[str, int]:
+        """The ``n_rows`` and ``n_faulty`` that were counted while a table was written. Empty if none were."""
+        self.warehouse.table(table)
+        return metrics_of(self._observations[table]) if table in self._observations else {}
 
-        The offending rows are kept under ``test_failures/``, and each failing test is logged.
-        """
-        tests = (partial(self._test, group, tables, run_date) for group, tables in _TEST_GROUPS.items())
-        _, *kept = concurrently(self.store.spark, self.run, *tests)
-        failures = union_all(kept)
-        for test, table, n_rows in sorted(failures.groupBy("test_name", "table_name").count().collect()):
-            _log.warning("data test %s failed on %s: %d offending rows", test, table, n_rows)
-        return QualityReport(suite.verdicts(self.warehouse.economies, failures), failures)
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._save(name, self._observed(name, rows))
 
-    def _test(self, group: str, tables: Collection[str], run_date: date) -> DataFrame:
-        failures = union_all(suite.failures_in(self.warehouse, table, run_date) for table in tables)
-        return self.store.write(f"test_failures/{group}", failures)
+    def _observed(self, name: str, rows: DataFrame) -> DataFrame:
+        table = _TESTED_AS.get(name, name)
+        observation = self._observations[table] = Observation()
+        return rows.observe(observation, *named(n_rows="count(1)", n_faulty=F.count_if(suite.is_faulty_row(table))))
 
+    def _save(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.store.write(name, rows, STORED_ORDER.get(name, ()))
 
-def table_sizes(warehouse: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
+
+def table_sizes(built: Mapping[str, DataFrame], tables: Collection[str] = TABLES) -> DataFrame:
     """The rows and the economies in each table, also if it is empty."""
-    rows = union_all(warehouse.table(name).select(F.lit(name).alias("table_name"), *ECONOMY) for name in tables)
-    sizes = rows.groupBy("table_name").agg(*named(n_rows="count(*)", n_economies="count(distinct economy_id)"))
-    names = small_table(rows.sparkSession, [(name,) for name in tables], "table_name string")
+    counts = rows_per_economy(built, tables)
+    sizes = counts.groupBy("table_name").agg(*named(n_rows="sum(n_rows)", n_economies="count(economy_id)"))
+    names = small_table(counts.sparkSession, [(name,) for name in tables], "table_name string")
     return names.join(sizes, "table_name", "left").fillna(0)
+
+
+def rows_per_economy(built: Mapping[str, DataFrame], tables: Collection[str] = TABLES) -> DataFrame:
+    """The ``n_rows`` of each ``table_name`` and economy that has any."""
+    rows = union_all(built[name].select(F.lit(name).alias("table_name"), *ECONOMY) for name in tables)
+    return rows.groupBy("table_name", *ECONOMY).agg(*named(n_rows="count(*)"))

@@ -4,54 +4,17 @@ Broken responses, responses in a bad folder and records without a readable date
 ``quarantined_responses``.
 """
 
-from typing import NamedTuple
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
-
-from macrotide.functions.columns import derive
-from macrotide.jobs.archive import with_archived, with_full_fetches
-from macrotide.operators.selection import Selection
-from macrotide.operators.versions import upsert
 from macrotide.plans import documents
-from macrotide.plans.provenance import merged_values
-from macrotide.plans.staging import VALUE_COLUMNS, of_both_providers, of_provider, staged_values
-from macrotide.plans.warehouse import Warehouse
-from macrotide.session import concurrently, materialize, small_table
-from macrotide.sources.inputs import Inputs
+from macrotide.plans.provenance import MERGE_KEY, merged_values
+from macrotide.session import concurrently
+from macrotide.sources.buckets import Buckets, most_buckets
 from macrotide.sources.raw_folder import RawFolder
 from macrotide.sources.store import TableStore
-from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, OBSERVATION, SERIES, STATISTICS, TARGET
 
 CURRENT_VALUES = "current_values"
 _QUARANTINE = "quarantined_responses"
-_LANDED_METADATA = "landed_metadata"
-_PROGRESS = "merged_deliveries"
-
-
-class Sources(NamedTuple):
-    """What a build starts from: the archive's tables, and the files to merge into their current values."""
-
-    archive: Inputs
-    files: DataFrame
-
-
-class View(NamedTuple):
-    """The current values of both providers and the landed metadata documents, beside the archive behind them."""
-
-    archive: Inputs
-    values: DataFrame
-    landed_metadata: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The warehouse's tables that the view stands in for."""
-        archived_metadata = self.archive["series_metadata"].join(self.landed_metadata, list(BATCH), "left_anti")
-        configured = self.archive["series_entries"].select(*ECONOMY)
-        return {
-            "economies": self.values.select(*ECONOMY).union(configured).distinct(),
-            "observations": of_provider(self.values, STATISTICS).select(*VALUE_COLUMNS),
-            "stage_prices": of_provider(self.values, EQUITIES).select(*VALUE_COLUMNS),
-            "metadata_documents": archived_metadata.unionByName(self.landed_metadata),
-        }
 
 
 def import_files(files: DataFrame, store: TableStore) -> DataFrame:
@@ -61,71 +24,31 @@ def import_files(files: DataFrame, store: TableStore) -> DataFrame:
     return documents.response_records(delivered)
 
 
-def merge_landed(current: DataFrame, files: DataFrame, store: TableStore, keep_quarantine: bool = False) -> DataFrame:
-    """Upsert the files' records into a current view of both providers, and store that as ``current_values``.
-
-    ``current`` may be the stored table itself, which is replaced atomically. With ``keep_quarantine``, what was set
-    aside from other files stays listed.
-    """
-    rejected = documents.rejected_responses(files)
-    if keep_quarantine:
-        rejected = rejected.unionByName(store.read(_QUARANTINE).join(files, [*ECONOMY, "file_path"], "left_anti"))
-    return store.write_all({CURRENT_VALUES: merged_values(current, files), _QUARANTINE: rejected})[CURRENT_VALUES]
+def store_view(values: DataFrame, store: TableStore) -> DataFrame:
+    """Store a current view of both providers as ``current_values``, bucketed by the key that merges join on."""
+    buckets = _view_buckets(store.spark)
+    return store.write_bucketed(CURRENT_VALUES, buckets.arrange(values), buckets)
 
 
-def gather(inputs: Inputs, store: TableStore, entries: DataFrame | None = None) -> Sources:
-    """The inputs together with the store's raw folder, or with just some ``entries`` of its index.
+def stored_view(store: TableStore) -> DataFrame:
+    """The stored ``current_values`` in their buckets."""
+    return store.read_bucketed(CURRENT_VALUES, _view_buckets(store.spark))
 
-    A full-history fetch takes the place of the archive's batch of its day. All other batches are merged.
-    """
-    folder, archive = RawFolder(store), with_archived(inputs, store)
-    entries = materialize(folder.current() if entries is None else entries, "raw-entries")
-    if not entries.where("is_full_fetch").isEmpty():
-        archive = with_full_fetches(archive, folder.files(entries=entries.where("is_full_fetch")))
-    return Sources(archive, folder.files(inputs.get("landed_files"), entries.where("not is_full_fetch")))
 
+def merge_landed(current: DataFrame, files: DataFrame, store: TableStore) -> DataFrame:
+    """Upsert the files' records into a current view of both providers, and store that as ``current_values``.
 
-def stage_view(sources: Sources, store: TableStore) -> View:
-    """Stage the whole archive and merge the files into it. Stores the staging and what it cannot read."""
-    stored = ("stage_observations", "quarantined_records")
-    staging = Warehouse(sources.archive, store=store, stored=stored)
-    values, _ = concurrently(
+    ``current`` may be the stored view itself, which is replaced atomically. Only the files' records are shuffled
+    then: each task reads one bucket, merges into it and writes it again.
+    """
+    buckets = _view_buckets(store.spark)
+    merged, _ = concurrently(
         store.spark,
-        lambda: merge_landed(staging.current_values, sources.files, store),
-        lambda: staging.quarantined_records,
+        lambda: store.write_bucketed(CURRENT_VALUES, merged_values(buckets.arrange(current), files), buckets),
+        lambda: store.write(_QUARANTINE, documents.rejected_responses(files)),
     )
-    return View(sources.archive, values, documents.metadata_documents(sources.files))
-
-
-def catch_up(inputs: Inputs, store: TableStore, reuse_view: bool = False) -> View:
-    """Bring the stored view up to date with the inputs and the raw folder, and note the last delivery merged.
-
-    Args:
-        reuse_view: Start from the view that the last run stored, and open only the deliveries since. Share prices
-            are always staged afresh, and so are series one of whose batches has been replaced. The other
-            statistics are not, so some run must see each of their batches in the raw folder before it is archived.
-    """
-    last_delivery = RawFolder(store).last_delivery()
-    if reuse_view and store.versions(_PROGRESS):
-        view = _advance_view(inputs, store, store.read(_PROGRESS).first().delivery)
-    else:
-        view = stage_view(gather(inputs, store), store)
-    view = view._replace(landed_metadata=store.write(_LANDED_METADATA, view.landed_metadata))
-    store.write(_PROGRESS, small_table(store.spark, [(last_delivery,)], "delivery int"))
-    return view
-
-
-def _advance_view(inputs: Inputs, store: TableStore, merged_through: int) -> View:
-    folder = RawFolder(store)
-    replaced = materialize(folder.series_replaced_after(merged_through, inputs.get("landed_files")), "replaced-series")
-    entries = folder.current().join(derive(replaced, is_replaced="true"), list(TARGET), "left")
-    archive, files = gather(inputs, store, entries.where(f"delivery > {merged_through} or is_replaced"))
+    return merged
 
-    kept = Selection(replaced, TARGET, "left_anti").of(store.read(CURRENT_VALUES).drop("change"))
-    restaged = Selection(of_provider(replaced, STATISTICS), SERIES).reduced(archive["raw_observations"], staged_values)
-    prices = upsert(of_provider(kept, EQUITIES), Warehouse(archive).stage_prices, OBSERVATION, "ingested_at")
-    current = of_both_providers(of_provider(kept, STATISTICS).unionByName(restaged), prices.drop("change"))
 
-    new_metadata = documents.metadata_documents(files)
-    metadata = store.read(_LANDED_METADATA).join(new_metadata, list(BATCH), "left_anti").unionByName(new_metadata)
-    return View(archive, merge_landed(current, files, store, keep_quarantine=True), metadata)
+def _view_buckets(spark: SparkSession) -> Buckets:
+    return Buckets(MERGE_KEY, MERGE_KEY, most_buckets(spark))

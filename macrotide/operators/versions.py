@@ -85,3 +85,39 @@ def count_differences(before: DataFrame, after: DataFrame, keys: Sequence[str],
             n_gone="sum(greatest(_old - _new, 0))",
         )
     )
+
+
+def unmatched_rows(
+    before: DataFrame, after: DataFrame, owner: Sequence[str], keys: Sequence[str], decimals: int = 6
+) -> DataFrame:
+    """The rows that one version of a table has more often than the other, in a shape that all tables share.
+
+    Beside the ``owner`` columns, that is the ``row_key`` as text, the ``cells`` as names and rounded texts, the
+    ``surplus`` of copies after, and whether the key ``was_there`` and ``is_there``. Equal rows cancel out first, so
+    only the few others are turned into text.
+    """
+    both = derive(before, _is_after="false").unionByName(derive(after, _is_after="true")).repartition(*owner, *keys)
+    copies = both.groupBy(*before.columns).agg(*named(_old="count_if(not _is_after)", _new="count_if(_is_after)"))
+    of_key = Window.partitionBy(*owner, *keys)
+    seen = derive(copies, _was_there=F.max("_old").over(of_key) > 0, _is_there=F.max("_new").over(of_key) > 0)
+    shown = {name: f"round(`{name}`, {decimals})" if kind == "double" else f"`{name}`" for name, kind in before.dtypes}
+    cells = ", ".join(f"struct('{name}' as name, string({value}) as text)" for name, value in shown.items())
+    return seen.where("_old <> _new").select(
+        *owner,
+        *named(row_key=F.concat_ws("|", *keys), cells=f"array({cells})", surplus="_new - _old"),
+        *named(was_there="_was_there", is_there="_is_there"),
+    )
+
+
+def describe_changes(unmatched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``unmatched_rows``, each key that differs after rounding: ``inserted``, ``deleted`` or ``updated``.
+
+    An update's ``changed_columns`` are the sorted names of those whose values under the key differ, repeats counted.
+    """
+    key, surplus = [*keys, "was_there", "is_there"], named(surplus="sum(surplus)")
+    rows = unmatched.repartition(*keys).groupBy(*key, "cells").agg(*surplus).where("surplus <> 0")
+    cells = rows.select(*key, "surplus", F.inline_outer(F.expr("if(was_there and is_there, cells, null)")))
+    names = "array_join(sort_array(collect_set(if(surplus <> 0, name, null))), ',')"
+    described = cells.groupBy(*key, "name", "text").agg(*surplus).groupBy(*key).agg(*named(names=names))
+    change = "case when not was_there then 'inserted' when not is_there then 'deleted' else 'updated' end"
+    return described.select(*keys, *named(change=change, changed_columns="if(was_there and is_there, names, null)"))

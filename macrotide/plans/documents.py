@@ -1,12 +1,12 @@
 """What the raw folder's responses, metadata documents and manifests hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide.functions.columns import derive, named
 from macrotide.functions.documents import json_object, text_fields
-from macrotide.functions.text import read_date, read_integer, read_moment
+from macrotide.functions.text import date_in, read_date, read_integer, read_moment
 from macrotide.plans.staging import typed_records
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.sources.raw_folder import MANIFEST, METADATA, RESPONSE, locate
@@ -14,6 +14,7 @@ from macrotide.vocabulary import BATCH, ECONOMY, STATISTICS, TARGET
 
 _RECORD_FIELDS = text_fields(["date", "value", "realtime_start", "realtime_end"])
 RESPONSE_FIELDS = f"observations array<struct<{_RECORD_FIELDS}>>"
+REJECTED_SCHEMA = "economy_id bigint, file_path string, reason string, content string"
 
 # The series id must be exactly one level of the path.
 _IS_PROPER_FOLDER = "ingested_at is not null and series_id <> '' and not contains(series_id, '/')"
@@ -39,6 +40,18 @@ def proper_documents(files: DataFrame, file_name: str) -> DataFrame:
     return batch_documents(files, file_name).where(_IS_PROPER_FOLDER)
 
 
+def is_batch_file() -> Column:
+    """Whether a located file is one of the three documents of a batch, directly in a proper folder."""
+    return F.col("file_name").isin(RESPONSE, METADATA, MANIFEST) & F.expr(_IS_PROPER_FOLDER)
+
+
+def count_records(located: DataFrame) -> DataFrame:
+    """Add ``n_records``: how many rows a located batch file gives in ``response_records``."""
+    records = F.when(F.col("file_name") == RESPONSE, json_object("file_text", RESPONSE_FIELDS)["observations"])
+    n_dated = f"array_size(filter(_dates, text -> {date_in('text')} is not null))"
+    return derive(derive(located, _dates=records["date"]), n_records=f"bigint(coalesce({n_dated}, 0))").drop("_dates")
+
+
 def response_records(files: DataFrame) -> DataFrame:
     """The typed records of both providers' responses, repeats included.
 
@@ -117,11 +130,19 @@ def manifests_in(located: DataFrame) -> DataFrame:
     return parsed.select(*TARGET, "ingested_at", *typed, *texts)
 
 
-def archive_rows(files: DataFrame) -> dict[str, DataFrame]:
-    """The files of statistics batches as rows of the archive's three tables."""
-    tables = {
-        "raw_observations": text_records_in(proper_documents(files, RESPONSE)),
-        "series_metadata": metadata_documents(files),
-        "batch_manifests": derive(manifests(files), retrieved_at=read_moment("retrieved_at")),
-    }
-    return {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in tables.items()}
+def archive_rows(located: DataFrame, table: str) -> DataFrame:
+    """The located files of statistics batches as rows of one of the ``ARCHIVE_TABLES``."""
+    file_name, read = _ARCHIVED_AS[table]
+    return read(located.where(F.col("file_name") == file_name)).to(StructType.fromDDL(SCHEMAS[table]))
+
+
+def _archived_manifests(located: DataFrame) -> DataFrame:
+    return derive(manifests_in(located), retrieved_at=read_moment("retrieved_at"))
+
+
+_ARCHIVED_AS = {
+    "raw_observations": (RESPONSE, text_records_in),
+    "series_metadata": (METADATA, payloads_in),
+    "batch_manifests": (MANIFEST, _archived_manifests),
+}
+ARCHIVE_TABLES = tuple(_ARCHIVED_AS)

@@ -11,6 +11,8 @@ from macrotide.plans import documents
 from macrotide.plans.ingestion import FULL_PRICES_START
 from macrotide.vocabulary import BATCH, ECONOMY, PROVIDER_OBSERVATION, STATISTICS
 
+# The merge sorts the rows by this key, so that readers of the stored table can skip providers and series.
+MERGE_KEY = ("provider", "series_id", *ECONOMY, "observation_date")
 _DELIVERY = (*BATCH, "provider", "origin")
 
 
@@ -20,10 +22,9 @@ def merged_values(current: DataFrame, files: DataFrame) -> DataFrame:
     Revisions win and batches that arrive after newer ones do not, so merging the same files again
     changes no value.
     """
-    # The join sorts the rows by this key, so that readers of the stored table can skip providers and series.
-    key = ["provider", "series_id", *ECONOMY, "observation_date"]
-    incoming = keep_greatest(documents.response_records(files), key, ["ingested_at", "value"])
-    return upsert(current, incoming, key, "ingested_at").select(*PROVIDER_OBSERVATION, "value", "ingested_at", "change")
+    incoming = keep_greatest(documents.response_records(files), MERGE_KEY, ["ingested_at", "value"])
+    merged = upsert(current, incoming, MERGE_KEY, "ingested_at")
+    return merged.select(*PROVIDER_OBSERVATION, "value", "ingested_at", "change")
 
 
 def value_provenance(current: DataFrame, files: DataFrame, archived_manifests: DataFrame) -> DataFrame:

@@ -56,6 +56,18 @@ def current_values(records: DataFrame) -> DataFrame:
     return keep_greatest(records, _SERIES_FIRST, VALUE_PRECEDENCE).select(*VALUE_COLUMNS)
 
 
+def with_landed_records(known: DataFrame, landed: DataFrame) -> DataFrame:
+    """The winning row of each date among archived or staged rows and the typed records of landed documents.
+
+    A landed record wins unless it is older. Within one landed batch, the greatest value does.
+    """
+    both = derive(known, is_landed="false").unionByName(derive(landed.select(*known.columns), is_landed="true"))
+    validity = [name for name in ("realtime_start", "realtime_end") if name in known.columns]
+    ranked = derive(both, archived_start="if(is_landed, null, realtime_start)" if validity else "date(null)")
+    precedence = ("ingested_at", "is_landed", "archived_start", "value", *validity)
+    return keep_greatest(ranked, _SERIES_FIRST, precedence).select(*known.columns)
+
+
 def staged_values(raw: DataFrame) -> DataFrame:
     """``current_values`` of records that are still text."""
     return current_values(typed_records(raw))

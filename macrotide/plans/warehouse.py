@@ -1,8 +1,10 @@
 """How the warehouse's tables follow from one another."""
 
+from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping
 from functools import wraps
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +14,7 @@ from macrotide.plans import (
     catalog,
     curves,
     derived,
+    documents,
     episodes,
     facts,
     levels,
@@ -22,10 +25,11 @@ from macrotide.plans import (
     signals,
     staging,
 )
+from macrotide.session import empty_table
 from macrotide.settings import DEFAULT_SIGNALS, DEFAULT_TIMELINE, SignalSettings, Timeline
-from macrotide.sources.inputs import Inputs
-from macrotide.sources.store import TableStore
-from macrotide.vocabulary import ECONOMY
+from macrotide.sources.inputs import Inputs, Overlay
+from macrotide.sources.raw_folder import locate
+from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS
 
 STAGING_TABLES = ("stage_observations", "stage_prices", "stage_metadata")
 INTERMEDIATE_TABLES = ("derived_series", "all_observations", "monthly_panel")
@@ -40,8 +44,28 @@ MARTS = (
 )
 TABLES = (*STAGING_TABLES, *INTERMEDIATE_TABLES, *MARTS)
 QUARANTINE_TABLES = ("quarantined_records", "quarantined_metadata")
+# The tables that take rows straight from the batches. All others follow from these and from the configuration.
+MERGED_TABLES = (
+    "stage_observations",
+    "stage_prices",
+    "metadata_documents",
+    "quarantined_records",
+    "quarantined_responses",
+)
 
-_STORED_ORDER = {"stance_episodes": (*ECONOMY, "start_month")}
+DATED_INPUTS = ("raw_observations", "price_bars", "series_metadata")
+BUILD_INPUTS = (*DATED_INPUTS, "series_entries", "rule_entries")
+# The inputs of its own that an economy's rows of each table come from.
+SOURCES = {
+    **dict.fromkeys(("stage_observations", "quarantined_records", "derived_series"), ("raw_observations",)),
+    **dict.fromkeys(("all_observations", "observation_facts", "yield_curve"), ("raw_observations",)),
+    **dict.fromkeys(("metadata_documents", "quarantined_metadata", "stage_metadata"), ("series_metadata",)),
+    **dict.fromkeys(("quarantined_responses", "monthly_panel", "regime"), ("raw_observations", "price_bars")),
+    **dict.fromkeys(("indicator_monitor", "monitor_caps", "stance_episodes"), ("raw_observations", "price_bars")),
+    "stage_prices": ("price_bars",),
+    "series_catalog": ("series_entries",),
+    "series_dimension": ("series_entries", "series_metadata"),
+}
 
 
 def _table(define: Callable[["Warehouse"], DataFrame]) -> property:
@@ -58,8 +82,8 @@ class Warehouse:
     """All tables of all economies, as attributes.
 
     By default a table is only a lazy plan over the inputs, so Spark reads just the series and
-    columns that a result needs. A table named in ``stored`` is written to ``store`` when it is
-    first used, and everything downstream reads it from there. A table in ``given`` is taken as it
+    columns that a result needs. A table named in ``stored`` is handed to ``write`` when it is
+    first used, and everything downstream reads what that returns. A table in ``given`` is taken as it
     is. Tables may be asked for from several threads; each is resolved once.
     """
 
@@ -69,18 +93,18 @@ class Warehouse:
         settings: SignalSettings = DEFAULT_SIGNALS,
         timeline: Timeline = DEFAULT_TIMELINE,
         *,
-        store: TableStore | None = None,
+        write: Callable[[str, DataFrame], DataFrame] | None = None,
         stored: Collection[str] = (),
         given: Mapping[str, DataFrame] | None = None,
     ):
-        if stored and store is None:
-            raise ValueError("storing tables needs a store")
+        if stored and write is None:
+            raise ValueError("storing tables needs a way to write them")
         self.inputs = inputs
         self.settings = settings
         self.timeline = timeline
-        self._store = store
+        self._write = write
         self._stored = frozenset(stored)
-        self._tables = dict(given or {})
+        self._tables = ChainMap({}, given or {})
         self._failures: dict[str, Exception] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -105,7 +129,7 @@ class Warehouse:
             return self._tables[name]
 
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._store.write(name, rows, _STORED_ORDER.get(name, ())) if name in self._stored else rows
+        return self._write(name, rows) if name in self._stored else rows
 
     def rule_table(self, name: str) -> DataFrame:
         """One of the shared label and threshold tables."""
@@ -120,6 +144,8 @@ class Warehouse:
 
         Spark prunes the columns that a result does not use, but it cannot prune the series behind them.
         """
+        if "regime" in self._tables:
+            return self
         unread = {name: "double(null)" for name in levels.LEVELS if name not in names}
         partial = derive(self.monthly_levels(levels.levels_named(*names)), unread)
         given = {"monthly_panel": panel.monthly_panel(partial, self.settings)}
@@ -242,3 +268,97 @@ class Warehouse:
     def stance_episodes(self) -> DataFrame:
         """Mart: the defensive episodes."""
         return episodes.stance_episodes(self.regime)
+
+
+class MergedWarehouse(Warehouse):
+    """The warehouse of an archive together with landed files, and with rows that an earlier build has staged.
+
+    Its ``inputs`` also have the landed statistics batches that the archive lacks, for those who study single batches.
+
+    Args:
+        files: Gives the landed files, if there are any. It is not called unless a table needs them.
+        earlier: Rows of the ``MERGED_TABLES`` that stay, from batches that are neither in the archive nor the files.
+    """
+
+    def __init__(
+        self,
+        archive: Inputs,
+        files: Callable[[], DataFrame] | None,
+        earlier: Mapping[str, DataFrame],
+        *configuration: SignalSettings | Timeline,
+        **options: Any,
+    ):
+        inputs = Overlay(archive, documents.ARCHIVE_TABLES, self._with_unarchived) if files else archive
+        super().__init__(inputs, *configuration, **options)
+        self._archived, self._files, self._earlier = Warehouse(archive), files, earlier
+
+    @_table
+    def landed_files(self) -> DataFrame:
+        """The files that are merged."""
+        return self._files()
+
+    @_table
+    def stage_observations(self) -> DataFrame:
+        """The current record of each series and date."""
+        records = self._archived.records.select(*staging.OBSERVATION_COLUMNS)
+        known = self._with_earlier("stage_observations", records)
+        return self._with_landed(known, STATISTICS) if self._files else staging.current_observations(known)
+
+    @_table
+    def observations(self) -> DataFrame:
+        """The current value of each series and date."""
+        return self.stage_observations.select(*staging.VALUE_COLUMNS)
+
+    @_table
+    def stage_prices(self) -> DataFrame:
+        """The current close of each index and exchange date."""
+        known = self._with_earlier("stage_prices", self._archived.stage_prices)
+        return self._with_landed(known, EQUITIES) if self._files else known
+
+    @_table
+    def metadata_documents(self) -> DataFrame:
+        """The metadata document of each batch. A landed one replaces any other."""
+        known = self._with_earlier("metadata_documents", self._archived.metadata_documents)
+        if not self._files:
+            return known
+        landed = documents.metadata_documents(self.landed_files)
+        return known.join(landed, list(BATCH), "left_anti").unionByName(landed)
+
+    @_table
+    def quarantined_records(self) -> DataFrame:
+        """The archived records without a readable date, unchanged."""
+        return self._with_earlier("quarantined_records", self._archived.quarantined_records)
+
+    @_table
+    def quarantined_responses(self) -> DataFrame:
+        """The landed responses that are broken or misplaced, and their records without a readable date."""
+        if self._files:
+            rejected = documents.rejected_responses(self.landed_files)
+        else:
+            rejected = empty_table(self.inputs["series_entries"].sparkSession, documents.REJECTED_SCHEMA)
+        return self._with_earlier("quarantined_responses", rejected)
+
+    def _with_earlier(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self._earlier[name]) if name in self._earlier else rows
+
+    def _with_landed(self, known: DataFrame, provider: str) -> DataFrame:
+        records = self.resolve("landed_records", lambda: documents.response_records(self.landed_files))
+        return staging.with_landed_records(known, staging.of_provider(records, provider))
+
+    def _with_unarchived(self, name: str, rows: DataFrame) -> DataFrame:
+        located = locate(self.landed_files).where(documents.is_batch_file()).where(f"provider = '{STATISTICS}'")
+        unarchived = located.join(rows.select(*BATCH).distinct(), list(BATCH), "left_anti")
+        return rows.unionByName(documents.archive_rows(unarchived, name))
+
+
+def warehouse_of(
+    archive: Inputs,
+    files: Callable[[], DataFrame] | None,
+    *configuration: SignalSettings | Timeline,
+    earlier: Mapping[str, DataFrame] | None = None,
+    **options: Any,
+) -> Warehouse:
+    """A ``MergedWarehouse``, or a plain one if there is only an archive."""
+    if files is None and earlier is None:
+        return Warehouse(archive, *configuration, **options)
+    return MergedWarehouse(archive, files, earlier or {}, *configuration, **options)

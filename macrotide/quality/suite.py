@@ -1,12 +1,14 @@
 """The data tests that guard publication.
 
-A failure of a *blocking* test holds back its economy's export. The *advisory* tests cover required
-columns, accepted values and the shared rule tables; the scheduled refresh only reports their failures.
-The runs for share prices and backfills are stricter: an unaccepted cell of a rule table holds back everyone.
+A failure holds back its economy's export, and one in the shared rule tables holds back everyone's. The *blocking*
+tests are those that the test report lists. The further tests of required columns and accepted values stop the
+scheduled refresh and the maintenance of the marts; the runs for share prices and backfills only report them.
 """
 
 from collections.abc import Iterable, Iterator
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,39 +83,43 @@ _ACCEPTED = {
     "indicators": {"monitor_group": ("core_five", "added"), "score_rule": ("le", "ge", "band")},
 }
 
+# Further tests of single rows: what is a fault, and the column that is shown with it.
+_ROW_TESTS = {
+    "series_dimension": {"pillar_accepted": (f"pillar not in {PILLARS}", "pillar")},
+    "monitor_caps": {"cap_above_line": ("cap < max_ref", "range_key")},
+}
+
 
-def failures_in(warehouse: Warehouse, table: str, run_date: date) -> DataFrame:
+def failures_in(warehouse: Warehouse, table: str, run_date: date, has_no_faulty_row: bool = False) -> DataFrame:
     """The offending rows of all of one table's tests. Those of a shared rule table have no economy.
 
-    The tests that look at each row on its own share a single scan.
+    The tests that look at each row on its own share a single scan, which is spared if they are known to pass.
     """
     rows = warehouse.table(table)
     if table == "observation_facts":
         return _describe(_fact_failures(rows, warehouse.series_dimension, run_date), table)
-    whole_row = F.to_json(F.struct(*rows.columns))
-    row_tests = {"required_columns": (any_null(_REQUIRED[table]), whole_row)}
-    if table not in RULE_FIELDS:
-        row_tests["accepted_values"] = (any_unaccepted(_ACCEPTED.get(table, {})), whole_row)
-    if table == "series_dimension":
-        row_tests["pillar_accepted"] = (any_unaccepted({"pillar": PILLARS}), F.col("pillar"))
-    if table == "monitor_caps":
-        row_tests["cap_above_line"] = ("cap < max_ref", F.col("range_key"))
-    tagged = tag_matches(rows, "test_name", {test: fault for test, (fault, _) in row_tests.items()})
-    details = (F.when(F.col("test_name") == test, detail) for test, (_, detail) in row_tests.items())
-    offending = [derive(tagged, detail=F.coalesce(*details))]
+    tagged = tag_matches(rows.limit(0) if has_no_faulty_row else rows, "test_name", _row_tests(table))
+    own_tests = _ROW_TESTS.get(table, {})
+    details = (F.when(F.col("test_name") == test, F.col(shown)) for test, (_, shown) in own_tests.items())
+    offending = [derive(tagged, detail=F.coalesce(*details, F.to_json(F.struct(*rows.columns))))]
     offending += [derive(found, test_name=F.lit(test)) for test, found in _table_tests(warehouse, table, run_date)]
     return union_all(_describe(found, table) for found in offending)
 
 
+def is_faulty_row(table: str) -> Column:
+    """Whether a row fails one of its table's tests that look at each row on its own."""
+    return reduce(or_, _row_tests(table).values())
+
+
 def stopping(failures: DataFrame) -> DataFrame:
     """The offending rows of the blocking tests, and the rule tables' unaccepted cells."""
     return failures.where(F.col("test_name").isin(*BLOCKING_TESTS, RULE_TEST))
 
 
 def mark_sound(economies: DataFrame, failures: DataFrame) -> DataFrame:
-    """Add ``is_sound``: no ``stopping`` failure concerns the economy or the rule tables that all of them share."""
-    rules_hold = stopping(failures).where("economy_id is null").isEmpty()
-    faulty = derive(stopping(failures).select(*ECONOMY).distinct(), is_sound="false")
+    """Add ``is_sound``: none of the failures concerns the economy or the rule tables that all of them share."""
+    rules_hold = failures.where("economy_id is null").isEmpty()
+    faulty = derive(failures.select(*ECONOMY).distinct(), is_sound="false")
     return derive(economies.join(faulty, list(ECONOMY), "left"), is_sound=F.coalesce("is_sound", F.lit(rules_hold)))
 
 
@@ -125,15 +131,24 @@ def verdicts(economies: DataFrame, failures: DataFrame) -> DataFrame:
     return derive(counted, n_failures="coalesce(n_failures, 0)", passed="n_failures is null")
 
 
+def _row_tests(table: str) -> dict[str, Column]:
+    tests = {"required_columns": any_null(_REQUIRED.get(table, ()))}
+    if table not in RULE_FIELDS:
+        tests["accepted_values"] = any_unaccepted(_ACCEPTED.get(table, {}))
+    return tests | {test: F.expr(fault) for test, (fault, _) in _ROW_TESTS.get(table, {}).items()}
+
+
 def _fact_failures(facts: DataFrame, dimension: DataFrame, run_date: date) -> DataFrame:
-    """All tests of the fact table, by far the largest mart, in one scan and one shuffle by series.
+    """All tests of the fact table, by far the largest mart, in one scan and, unless it is bucketed, one shuffle.
 
     A repeated key is reported by its first copy, and a series with future dates by its last row.
     """
-    listed = derive(dimension.select(*SERIES).distinct(), is_listed="true")
+    listed = dimension.select(*named({f"listed_{key}": key for key in SERIES}))
+    for key in SERIES:
+        listed = listed.where(F.col(f"listed_{key}") == F.col(key).outer())
     order = in_order(SERIES, "observation_date")
     marked = derive(
-        facts.join(listed, list(SERIES), "left"),
+        derive(facts, is_listed=listed.exists()),
         n_rows=F.count("*").over(order.rangeBetween(Window.currentRow, Window.currentRow)),
         is_first_copy=F.row_number().over(order) == F.rank().over(order),
         next_date=F.lead("observation_date").over(order),
@@ -141,7 +156,7 @@ def _fact_failures(facts: DataFrame, dimension: DataFrame, run_date: date) -> Da
     faults = {
         "required_columns": any_null(_REQUIRED["observation_facts"]),
         "grain": "n_rows > 1 and is_first_copy",
-        "facts_known_series": F.isnull("is_listed") & ~any_null(SERIES),
+        "facts_known_series": ~F.col("is_listed") & ~any_null(SERIES),
         "no_future": F.isnull("next_date") & (F.col("observation_date") > run_date),
     }
     return derive(

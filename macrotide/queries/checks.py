@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.plans.metadata import description_history
 from macrotide.quality import configuration, deliveries, expectations, records, series
-from macrotide.queries.common import RUN_DATE, inputs_in, warehouse_over
+from macrotide.queries.common import RUN_DATE, batches_in, files_in, inputs_in, warehouse_over
 
 
-def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_required_values(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The series that deliver null, missing or unreadable fields, and since when."""
-    return records.field_problems(inputs_in(spark, data_dir)["raw_observations"])
+    return records.field_problems(batches_in(spark, data_dir, store)["raw_observations"])
 
 
-def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_repeated_keys(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Dates that one batch delivers more than once, and whether their values conflict."""
-    return records.repeated_dates(inputs_in(spark, data_dir)["raw_observations"])
+    return records.repeated_dates(batches_in(spark, data_dir, store)["raw_observations"])
 
 
-def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_date_order(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Records whose dates contradict each other or the day of their fetch."""
-    return records.date_contradictions(inputs_in(spark, data_dir)["raw_observations"])
+    return records.date_contradictions(batches_in(spark, data_dir, store)["raw_observations"])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,71 +29,75 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return configuration.unaccepted_values(inputs_in(spark, data_dir)["series_entries"])
 
 
-def check_orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_orphan_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Series that have facts but no catalog row."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     raw = warehouse.inputs["raw_observations"]
     return series.orphan_series(raw, warehouse.derived_series, warehouse.series_catalog)
 
 
-def check_future_observations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def check_future_observations(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Series with facts dated after the run date."""
-    return series.future_dated(warehouse_over(spark, data_dir).all_observations, run_date)
+    return series.future_dated(warehouse_over(spark, data_dir, store).all_observations, run_date)
 
 
-def check_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_month_gaps(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Monthly or faster series with whole months missing."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return series.month_gaps(warehouse.observations, warehouse.inputs["series_entries"])
 
 
-def check_mixed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_mixed_units(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Series whose current view mixes values that were fetched under different units."""
-    inputs = inputs_in(spark, data_dir)
+    inputs = batches_in(spark, data_dir, store)
     return series.mixed_units(inputs["raw_observations"], description_history(inputs["series_metadata"]))
 
 
-def check_expected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_expected_labels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Months whose computed label differs from the one that an analyst has marked."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return expectations.label_mismatches(warehouse.regime, warehouse.inputs["marked_periods"])
 
 
-def check_untested_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_untested_periods(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Marked expectations that cover no month of their economy's calendar, and so can never fail."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return expectations.untested_periods(warehouse.monthly_levels({}), warehouse.inputs["marked_periods"])
 
 
-def series_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def series_coverage(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """The first and last value of every configured series."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return series.coverage(warehouse.fetch_targets, warehouse.current_values, run_date)
 
 
-def metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """When a series' title, units, frequency or seasonal adjustment changed."""
-    return series.description_changes(description_history(inputs_in(spark, data_dir)["series_metadata"]))
+    return series.description_changes(description_history(batches_in(spark, data_dir, store)["series_metadata"]))
 
 
-def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_landed_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each landed batch against its manifest: both files there, with equal digest and count."""
-    return deliveries.audit_files(inputs_in(spark, data_dir)["landed_files"])
+    return deliveries.audit_files(files_in(spark, data_dir, store))
 
 
-def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_manifests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each archived batch's record count against the one in its manifest."""
-    inputs = inputs_in(spark, data_dir)
+    inputs = batches_in(spark, data_dir, store)
     return deliveries.reconcile_counts(inputs["raw_observations"], inputs["batch_manifests"])
 
 
-def series_needing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_needing_backfill(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Series that were never fetched in full, and how much history they lack."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return deliveries.never_fetched_in_full(warehouse.inputs["batch_manifests"], warehouse.records)
 
 
-def withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def withdrawn_observations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Values that the current view still shows although the provider no longer delivers their date."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return deliveries.withdrawn_observations(warehouse.inputs["batch_manifests"], warehouse.records)

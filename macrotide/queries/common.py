@@ -1,17 +1,21 @@
 """What the named queries share: their default dates, their inputs and a place for what they store.
 
-Every query that stores something takes a ``store``, the root folder under which later jobs will find it.
+Every query that stores something takes a ``store``, the root folder under which later jobs will find it. Checks,
+signals and studies take one too. They then see its archived, backfilled and landed batches, and read its built tables.
+Signal settings that are not given are those of the store, or else the defaults.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.jobs.build import Build
+from macrotide.jobs.holdings import Holdings
+from macrotide.jobs.update import build_tables
 from macrotide.plans.warehouse import Warehouse
 from macrotide.session import apply_defaults, scratch_folder
 from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
-from macrotide.sources.inputs import ParquetInputs
+from macrotide.sources.inputs import Inputs, ParquetInputs
+from macrotide.sources.raw_folder import RawFolder
 from macrotide.sources.store import TableStore
 
 # The day that counts as today, and the past day to look back to, unless a caller gives others.
@@ -26,9 +30,29 @@ def inputs_in(spark: SparkSession, data_dir: str) -> ParquetInputs:
     return ParquetInputs(apply_defaults(spark), data_dir)
 
 
-def warehouse_over(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> Warehouse:
-    """The warehouse as lazy plans over the input tables in a folder."""
-    return Warehouse(inputs_in(spark, data_dir), settings)
+def warehouse_over(
+    spark: SparkSession, data_dir: str, store: str | None = None, settings: SignalSettings | None = None
+) -> Warehouse:
+    """The warehouse as lazy plans over the input tables in a folder, or as a store has it."""
+    if store is None:
+        return Warehouse(inputs_in(spark, data_dir), settings or DEFAULT_SIGNALS)
+    return holdings_of(spark, data_dir, store).warehouse(settings)
+
+
+def batches_in(spark: SparkSession, data_dir: str, store: str | None) -> Inputs:
+    """The input tables in a folder, with all statistics batches that a store holds."""
+    return warehouse_over(spark, data_dir, store).inputs
+
+
+def files_in(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The landed files in a folder, with those of a store's raw folder."""
+    given = inputs_in(spark, data_dir)["landed_files"]
+    return given if store is None else RawFolder(store_at(spark, store)).files(given)
+
+
+def holdings_of(spark: SparkSession, data_dir: str, store: str | None) -> Holdings:
+    """What a build of the input tables in a folder starts from."""
+    return Holdings(inputs_in(spark, data_dir), store_at(spark, store))
 
 
 def store_at(spark: SparkSession, root: str | None) -> TableStore:
@@ -37,9 +61,7 @@ def store_at(spark: SparkSession, root: str | None) -> TableStore:
 
 
 def build_table(
-    spark: SparkSession, data_dir: str, store: str | None, *tables: str, settings: SignalSettings = DEFAULT_SIGNALS
+    spark: SparkSession, data_dir: str, store: str | None, *tables: str, settings: SignalSettings | None = None
 ) -> DataFrame:
-    """Store just the given tables of the warehouse, straight from the inputs, and return the first as stored."""
-    build = Build(inputs_in(spark, data_dir), store_at(spark, store), settings, tables=tables)
-    build.run()
-    return build.warehouse.table(tables[0])
+    """Store the given tables of the warehouse, and return the first as stored."""
+    return build_tables(holdings_of(spark, data_dir, store), tables, settings)[tables[0]]

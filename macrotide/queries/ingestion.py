@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrotide.jobs import archive, backfill, ingest, landed, lookups
+from macrotide.jobs import archive, backfill, compaction, ingest, landed, lookups
 from macrotide.plans import catalog, documents, ingestion, metadata
-from macrotide.queries.common import RUN_DATE, inputs_in, store_at
+from macrotide.queries.common import RUN_DATE, files_in, inputs_in, store_at
 from macrotide.settings import MODES, RunOptions
 
 
@@ -65,6 +65,13 @@ def archive_landed_batches(spark: SparkSession, data_dir: str, store: str | None
     return archive.archive_landed(inputs_in(spark, data_dir), store_at(spark, store))
 
 
+def compact_raw_folder(
+    spark: SparkSession, data_dir: str, day: date | None = None, store: str | None = None
+) -> DataFrame:
+    """Pack the landed batch files, or those of one ingestion date, and describe every file as it reads back."""
+    return compaction.compact_landed(inputs_in(spark, data_dir)["landed_files"], store_at(spark, store), day)
+
+
 def redact_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log without access keys or payloads, fit to be published."""
     return ingestion.redacted_requests(inputs_in(spark, data_dir)["provider_responses"])
@@ -80,11 +87,11 @@ def unscheduled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.unscheduled_entries(inputs_in(spark, data_dir)["series_entries"])
 
 
-def landed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_manifests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The provenance of each landed batch, typed, from its manifest."""
-    return documents.manifests(inputs_in(spark, data_dir)["landed_files"])
+    return documents.manifests(files_in(spark, data_dir, store))
 
 
-def landed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_metadata(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The newest description of each series among the landed metadata documents."""
-    return metadata.current_descriptions(documents.metadata_documents(inputs_in(spark, data_dir)["landed_files"]))
+    return metadata.current_descriptions(documents.metadata_documents(files_in(spark, data_dir, store)))

@@ -7,28 +7,28 @@ from macrotide.models import curve_factors, long_yield, macro_states, outlook, r
 from macrotide.queries.common import store_at, warehouse_over
 
 
-def state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_outlook(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each economy's chances of every season, phase and stance 1, 6, 12 and 60 months ahead."""
-    return outlook.state_outlook(warehouse_over(spark, data_dir).regime)
+    return outlook.state_outlook(warehouse_over(spark, data_dir, store).regime)
 
 
 def macro_state_clusters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every month's learned macro state beside its rule-based season and phase."""
-    regime = warehouse_over(spark, data_dir).reading_only(*macro_states.LEVELS).regime
+    regime = warehouse_over(spark, data_dir, store).reading_only(*macro_states.LEVELS).regime
     return training.train_macro_states(regime, store_at(spark, store))
 
 
 def recession_probability(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every month's chance of a recession within a year, from a model fitted to the earlier years."""
-    panel = warehouse_over(spark, data_dir).reading_only(*recession.LEVELS).monthly_panel
+    panel = warehouse_over(spark, data_dir, store).reading_only(*recession.LEVELS).monthly_panel
     return training.train_recession_model(panel, store_at(spark, store))
 
 
-def yield_curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def yield_curve_factors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The first three principal components of the yield curve."""
-    return curve_factors.principal_components(warehouse_over(spark, data_dir).complete_days)
+    return curve_factors.principal_components(warehouse_over(spark, data_dir, store).complete_days)
 
 
-def fill_missing_long_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_long_yield(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimates of the thirty-year yield where it did not print, from a regression per economy."""
-    return long_yield.estimate_missing(warehouse_over(spark, data_dir).observations)
+    return long_yield.estimate_missing(warehouse_over(spark, data_dir, store).observations)

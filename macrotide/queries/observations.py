@@ -6,8 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import landed
 from macrotide.plans import curves, derived, facts, monitor, provenance, vintages
-from macrotide.queries.common import AS_OF_DATE, RUN_DATE, build_table, inputs_in, store_at, warehouse_over
+from macrotide.plans.warehouse import Warehouse
+from macrotide.queries.common import (
+    AS_OF_DATE,
+    RUN_DATE,
+    batches_in,
+    build_table,
+    files_in,
+    holdings_of,
+    inputs_in,
+    store_at,
+    warehouse_over,
+)
 from macrotide.session import materialize
+from macrotide.sources.raw_folder import RawFolder
 
 
 def stage_observations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -27,42 +39,42 @@ def stage_metadata(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def merge_landed_batches(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the archive's current view, upsert the landed batches into it, and say what that did to each row."""
-    warehouse, tables = warehouse_over(spark, data_dir), store_at(spark, store)
-    current = tables.write(landed.CURRENT_VALUES, warehouse.current_values)
-    return landed.merge_landed(current, warehouse.inputs["landed_files"], tables)
+    warehouse, tables = warehouse_over(spark, data_dir, store), store_at(spark, store)
+    files = RawFolder(tables).not_held(warehouse.inputs["landed_files"])
+    return landed.merge_landed(landed.store_view(warehouse.current_values, tables), files, tables)
 
 
-def value_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_provenance(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every current statistic and share price with the endpoint, request, time and digest of its fetch."""
-    warehouse = warehouse_over(spark, data_dir)
-    files, manifests = warehouse.inputs["landed_files"], warehouse.inputs["batch_manifests"]
-    return provenance.value_provenance(warehouse.current_values, files, manifests)
+    archive = inputs_in(spark, data_dir) if store is None else holdings_of(spark, data_dir, store).tables()
+    files = files_in(spark, data_dir, store)
+    return provenance.value_provenance(Warehouse(archive).current_values, files, archive["batch_manifests"])
 
 
-def derived_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The two liquidity series, from five inputs on different calendars."""
-    return warehouse_over(spark, data_dir).derived_series
+    return warehouse_over(spark, data_dir, store).derived_series
 
 
 def formula_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every derived formula in the configuration. Invalid formulas and inputs without data are reported."""
-    inputs = inputs_in(spark, data_dir)
+    inputs = batches_in(spark, data_dir, store)
     entries = inputs["series_entries"]
     values = materialize(derived.formula_inputs(inputs["raw_observations"], entries), "formula-inputs")
     store_at(spark, store).write("reports/formula_problems", derived.formula_problems(values, entries))
     return derived.formula_series(values, entries)
 
 
-def formula_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def formula_problems(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The configured formulas that give no rows, each with the reason."""
-    inputs = inputs_in(spark, data_dir)
+    inputs = batches_in(spark, data_dir, store)
     entries = inputs["series_entries"]
     return derived.formula_problems(derived.formula_inputs(inputs["raw_observations"], entries), entries)
 
 
-def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_observations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """All current values, fetched and derived, in one long table."""
-    return warehouse_over(spark, data_dir).all_observations
+    return warehouse_over(spark, data_dir, store).all_observations
 
 
 def observation_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -70,52 +82,54 @@ def observation_facts(spark: SparkSession, data_dir: str, store: str | None = No
     return build_table(spark, data_dir, store, "observation_facts")
 
 
-def series_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_dimension(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The series catalog overlaid with the provider's newest descriptions."""
-    return warehouse_over(spark, data_dir).series_dimension
+    return warehouse_over(spark, data_dir, store).series_dimension
 
 
-def monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_resample(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every series' monthly mean and month-end value."""
-    return facts.monthly_summaries(facts.known_values(warehouse_over(spark, data_dir).observations))
+    return facts.monthly_summaries(facts.known_values(warehouse_over(spark, data_dir, store).observations))
 
 
-def growth_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_columns(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every value with its change on the year, its change on the period and its rebased level."""
-    return facts.growth_columns(warehouse_over(spark, data_dir).observations)
+    return facts.growth_columns(warehouse_over(spark, data_dir, store).observations)
 
 
-def change_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def change_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None) -> DataFrame:
     """Every series' latest value and its change over one month, three months and a year."""
-    return facts.change_table(warehouse_over(spark, data_dir).observations, run_date)
+    return facts.change_table(warehouse_over(spark, data_dir, store).observations, run_date)
 
 
-def approx_series_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_series_caps(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """An outlier-resistant axis cap for every series, from approximate medians."""
-    return monitor.series_caps(warehouse_over(spark, data_dir).observations)
+    return monitor.series_caps(warehouse_over(spark, data_dir, store).observations)
 
 
-def complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The daily yield curve, on the days on which all six tenors printed."""
-    return warehouse_over(spark, data_dir).complete_days
+    return warehouse_over(spark, data_dir, store).complete_days
 
 
-def yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def yield_curve(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each economy's yield curve now, six months ago and twelve months ago."""
-    return warehouse_over(spark, data_dir).yield_curve
+    return warehouse_over(spark, data_dir, store).yield_curve
 
 
-def yield_curve_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def yield_curve_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The yield curve at each month's last complete day, and for how long it has been inverted."""
-    return curves.curve_history(warehouse_over(spark, data_dir).complete_days)
+    return curves.curve_history(warehouse_over(spark, data_dir, store).complete_days)
 
 
 def vintage_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every version of every observation with the period in which it was the known value, stored."""
-    fetched = vintages.fetched_values(warehouse_over(spark, data_dir).records)
+    fetched = vintages.fetched_values(warehouse_over(spark, data_dir, store).records)
     return store_at(spark, store).write("vintage_history", vintages.vintage_history(fetched))
 
 
-def point_in_time_view(spark: SparkSession, data_dir: str, as_of: date = AS_OF_DATE) -> DataFrame:
+def point_in_time_view(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF_DATE, store: str | None = None
+) -> DataFrame:
     """All statistics as they were known on a past day, beside today's values."""
-    return vintages.point_in_time_view(warehouse_over(spark, data_dir).records, as_of)
+    return vintages.point_in_time_view(warehouse_over(spark, data_dir, store).records, as_of)

@@ -4,62 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.functions.columns import named
+from macrotide.jobs.update import ensure_tables
 from macrotide.operators.sequences import in_order
-from macrotide.plans import dashboard, monitor, signals
+from macrotide.plans import dashboard, monitor, provisional, signals
 from macrotide.plans.levels import levels_named
 from macrotide.plans.panel import PHASE_AXES, SEASON_AXES, add_axes
-from macrotide.queries.common import build_table, warehouse_over
-from macrotide.settings import DEFAULT_SIGNALS, SignalSettings
+from macrotide.plans.rules import RULE_FIELDS
+from macrotide.queries.common import build_table, holdings_of, warehouse_over
+from macrotide.settings import SignalSettings
 from macrotide.vocabulary import CYCLES, ECONOMY
 
 
-def monthly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_levels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The signal series on each economy's gap-free monthly calendar."""
-    return warehouse_over(spark, data_dir).monthly_levels()
+    return warehouse_over(spark, data_dir, store).monthly_levels()
 
 
 def monthly_panel(
-    spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS, store: str | None = None
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
 ) -> DataFrame:
     """The stored monthly panel: levels, spreads, changes and the share trend."""
     return build_table(spark, data_dir, store, "monthly_panel", settings=settings)
 
 
-def rate_seasons(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def rate_seasons(
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
+) -> DataFrame:
     """Each month's rate season, from the moves of short and long rates."""
-    levels = warehouse_over(spark, data_dir).monthly_levels(levels_named("ff", "y10"))
-    seasons = signals.hold_season(signals.read_season(add_axes(levels, SEASON_AXES, settings)))
+    warehouse = warehouse_over(spark, data_dir, store, settings)
+    levels = warehouse.monthly_levels(levels_named("ff", "y10"))
+    seasons = signals.hold_season(signals.read_season(add_axes(levels, SEASON_AXES, warehouse.settings)))
     return seasons.select(*ECONOMY, "month", "lvl", "slp", "season", "season_carried")
 
 
-def credit_phases(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def credit_phases(
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
+) -> DataFrame:
     """Each month's credit phase, from the moves of shares and the credit spread."""
-    levels = warehouse_over(spark, data_dir).monthly_levels(levels_named("spx", "baa"))
-    phases = signals.confirm_phase(signals.read_phase(add_axes(levels, PHASE_AXES, settings)))
+    warehouse = warehouse_over(spark, data_dir, store, settings)
+    levels = warehouse.monthly_levels(levels_named("spx", "baa"))
+    phases = signals.confirm_phase(signals.read_phase(add_axes(levels, PHASE_AXES, warehouse.settings)))
     return phases.select(*ECONOMY, "month", *named(reading="phase_reading"), "phase")
 
 
-def signal_flags(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def signal_flags(
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
+) -> DataFrame:
     """Each month's eleven flags, unmasked, with their counts and the trigger for the defensive stance."""
-    flags = signals.flagged_months(warehouse_over(spark, data_dir, settings).monthly_panel, settings)
+    warehouse = warehouse_over(spark, data_dir, store, settings)
+    flags = signals.flagged_months(warehouse.monthly_panel, warehouse.settings)
     return flags.select(*ECONOMY, "month", *signals.FLAG_COLUMNS, "n_s", "n_t", "n_h", "s24", "trigger_reduce")
 
 
-def stance_walk(spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS) -> DataFrame:
+def stance_walk(
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
+) -> DataFrame:
     """Each month's portfolio stance beside the one before it."""
-    months = warehouse_over(spark, data_dir, settings).regime
+    months = warehouse_over(spark, data_dir, store, settings).regime
     return months.select(*ECONOMY, "month", *named(previous_stance=F.lag("stance").over(in_order(ECONOMY))), "stance")
 
 
 def regime(
-    spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS, store: str | None = None
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
 ) -> DataFrame:
     """The stored regime mart: each economy's monthly season, phase, flags and stance."""
     return build_table(spark, data_dir, store, "regime", settings=settings)
 
 
 def stance_episodes(
-    spark: SparkSession, data_dir: str, settings: SignalSettings = DEFAULT_SIGNALS, store: str | None = None
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
 ) -> DataFrame:
     """The stored defensive episodes, with what the share index did during each."""
     return build_table(spark, data_dir, store, "stance_episodes", settings=settings)
@@ -70,22 +83,41 @@ def indicator_monitor(spark: SparkSession, data_dir: str, store: str | None = No
     return build_table(spark, data_dir, store, "indicator_monitor")
 
 
-def monitor_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_caps(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Outlier-resistant axis caps for the indicators that spike, per displayed range."""
-    return warehouse_over(spark, data_dir).monitor_caps
+    return warehouse_over(spark, data_dir, store).monitor_caps
 
 
-def approx_indicator_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_indicator_percentiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Approximate bands of each indicator and month across economies."""
-    return monitor.indicator_percentiles(warehouse_over(spark, data_dir).indicator_monitor)
+    return monitor.indicator_percentiles(warehouse_over(spark, data_dir, store).indicator_monitor)
 
 
-def current_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_reading(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each economy's front page: the latest labels, since when the stance has held, and the flags that are on."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return dashboard.current_reading(warehouse.regime, {cycle: warehouse.rule_table(f"{cycle}s") for cycle in CYCLES})
 
 
-def season_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_what_if(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Which rate moves over the next three months would change each economy's season."""
-    return dashboard.season_what_if(warehouse_over(spark, data_dir).reading_only("ff", "y10").regime)
+    warehouse = warehouse_over(spark, data_dir, store)
+    return dashboard.season_what_if(warehouse.reading_only("ff", "y10").regime, warehouse.settings)
+
+
+def stance_gauges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Each flag's distance to its threshold in the latest month, and whether it alone decides the stance.
+
+    The answer comes from the store's regime mart and rule tables, which are built only if it lacks them.
+    """
+    built = ensure_tables(holdings_of(spark, data_dir, store), ("regime", *RULE_FIELDS))
+    return dashboard.stance_gauges(built["regime"], built["flags"], built.record.settings)
+
+
+def provisional_readings(
+    spark: SparkSession, data_dir: str, settings: SignalSettings | None = None, store: str | None = None
+) -> DataFrame:
+    """The labels on every day with market data, from the month so far, and whether they lasted to its end."""
+    warehouse = warehouse_over(spark, data_dir, store, settings)
+    staged = warehouse.observations, warehouse.stage_prices
+    return provisional.provisional_readings(*staged, warehouse.settings, warehouse.timeline)

@@ -17,13 +17,13 @@ def statement_names() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def statement(name: str) -> str:
+def statement(name: str, **substitutes: str) -> str:
     """The named statement, made self-contained by putting those that it reads in front of it.
 
-    A comment such as ``-- Reads b in place of a.`` swaps one of them for another throughout.
+    A comment such as ``-- Reads b in place of a.`` swaps one of them for another throughout, and so does ``a="b"``.
     """
     known = set(statement_names())
-    substitutes = {usual: other for other, usual in _SUBSTITUTE.findall(_text(name))}
+    substitutes |= {usual: other for other, usual in _SUBSTITUTE.findall(_text(name))}
     bodies: dict[str, str] = {}
 
     def include(part: str) -> None:

@@ -4,116 +4,118 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.plans.levels import levels_named
 from macrotide.plans.vintages import fetched_values
-from macrotide.queries.common import inputs_in, warehouse_over
+from macrotide.queries.common import batches_in, inputs_in, warehouse_over
 from macrotide.settings import RunOptions
 from macrotide.studies import conventions, cycles, fetching, markets, real_time, scenarios
 
 
-def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_sweep(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Episodes, defensive months and marked periods hit, under every set of settings."""
-    return _robustness_study(spark, data_dir).of_stance().sweep(inputs_in(spark, data_dir)["marked_periods"])
+    periods = inputs_in(spark, data_dir)["marked_periods"]
+    return _robustness_study(spark, data_dir, store).of_stance().sweep(periods)
 
 
-def scenario_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_label_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How many months each change of settings relabels."""
-    return _robustness_study(spark, data_dir).label_changes()
+    return _robustness_study(spark, data_dir, store).label_changes()
 
 
-def scenario_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_episodes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every scenario's defensive episodes, and whether the default settings have them too."""
-    return _robustness_study(spark, data_dir).of_stance().episodes()
+    return _robustness_study(spark, data_dir, store).of_stance().episodes()
 
 
-def compare_spread_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_spread_conventions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Both monthly definitions of the term spread against the provider's published one."""
-    return conventions.compare_spreads(warehouse_over(spark, data_dir).monthly_levels(conventions.SPREAD_LEVELS))
+    return conventions.compare_spreads(warehouse_over(spark, data_dir, store).monthly_levels(conventions.SPREAD_LEVELS))
 
 
-def published_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_spread_check(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Whether the published spread equals the ten-year yield minus the policy rate on every day."""
-    return conventions.check_published_spread(warehouse_over(spark, data_dir).observations)
+    return conventions.check_published_spread(warehouse_over(spark, data_dir, store).observations)
 
 
-def mean_vs_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_vs_month_end(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How rates and seasons would change if months took their last value instead of their mean."""
-    levels = warehouse_over(spark, data_dir).monthly_levels(conventions.MONTH_END_LEVELS)
+    levels = warehouse_over(spark, data_dir, store).monthly_levels(conventions.MONTH_END_LEVELS)
     return conventions.mean_versus_month_end(levels)
 
 
-def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_transitions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Month-to-month moves of season, phase and stance, and their direction around the cycle."""
-    return cycles.transitions(warehouse_over(spark, data_dir).regime)
+    return cycles.transitions(warehouse_over(spark, data_dir, store).regime)
 
 
-def state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every unbroken run of one season, phase or stance, with its length and the state before it."""
-    return cycles.state_runs(warehouse_over(spark, data_dir).regime)
+    return cycles.state_runs(warehouse_over(spark, data_dir, store).regime)
 
 
-def episode_entry_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_entry_flags(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """What opened each defensive episode, how soon after the last, and whether a bust was on."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return cycles.episode_entries(warehouse.regime, warehouse.inputs["marked_periods"])
 
 
-def flag_recession_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_recession_leads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How often and how early each warning flag came on around the start of a recession."""
-    return cycles.recession_leads(warehouse_over(spark, data_dir).regime)
+    return cycles.recession_leads(warehouse_over(spark, data_dir, store).regime)
 
 
-def market_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_declines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every decline of a share index by ten percent or more, with its peak, trough and recovery."""
-    return markets.declines(warehouse_over(spark, data_dir).stage_prices)
+    return markets.declines(warehouse_over(spark, data_dir, store).stage_prices)
 
 
-def decline_protection(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_protection(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """For each decline of the main index: whether the stance stepped aside, how late, and what rebound it missed."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     return markets.decline_protection(markets.declines(warehouse.stage_prices), warehouse.regime)
 
 
-def spread_peak_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_peak_timing(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Whether the credit spread peaked within three months of each market trough."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     spreads = warehouse.monthly_levels(levels_named("baa"))
     return markets.spread_peak_timing(markets.declines(warehouse.stage_prices), spreads)
 
 
-def composite_score_at_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_score_at_turns(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The summed score of the core indicators around each market peak and trough."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, store)
     core_monitor = warehouse.reading_only("ff", "y10", "baa", "usd").indicator_monitor
     return markets.composite_at_turns(markets.declines(warehouse.stage_prices), core_monitor)
 
 
-def returns_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_by_state(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The share index's later returns by season, phase and stance, over all economies."""
-    return markets.returns_by_state(warehouse_over(spark, data_dir).regime)
+    return markets.returns_by_state(warehouse_over(spark, data_dir, store).regime)
 
 
-def stance_real_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stance_real_time(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The labels as they read at each past month end, and whether later data overturned the stance."""
-    inputs = inputs_in(spark, data_dir)
+    inputs = batches_in(spark, data_dir, store)
     return real_time.calls_in_hindsight(inputs["raw_observations"], inputs["price_bars"])
 
 
 def revision_age_profile(
-    spark: SparkSession, data_dir: str, lookback_months: int = RunOptions.lookback_months
+    spark: SparkSession, data_dir: str, lookback_months: int = RunOptions.lookback_months, store: str | None = None
 ) -> DataFrame:
     """How often values change by their age at refetch."""
-    return fetching.revision_age_profile(fetched_values(warehouse_over(spark, data_dir).records), lookback_months)
+    records = warehouse_over(spark, data_dir, store).records
+    return fetching.revision_age_profile(fetched_values(records), lookback_months)
 
 
-def fetch_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_change_rates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How many of each series' fetches brought anything new."""
-    return fetching.change_rates(fetched_values(warehouse_over(spark, data_dir).records))
+    return fetching.change_rates(fetched_values(warehouse_over(spark, data_dir, store).records))
 
 
-def approx_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_raw_volume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The archive's records against its estimated distinct series and data points, per month."""
-    return fetching.raw_volume(inputs_in(spark, data_dir)["raw_observations"])
+    return fetching.raw_volume(batches_in(spark, data_dir, store)["raw_observations"])
 
 
-def _robustness_study(spark: SparkSession, data_dir: str) -> scenarios.RobustnessStudy:
-    warehouse = warehouse_over(spark, data_dir)
-    return scenarios.RobustnessStudy(warehouse.monthly_panel, warehouse.inputs["scenarios"])
+def _robustness_study(spark: SparkSession, data_dir: str, store: str | None) -> scenarios.RobustnessStudy:
+    warehouse = warehouse_over(spark, data_dir, store)
+    return scenarios.RobustnessStudy(warehouse.monthly_panel, warehouse.inputs["scenarios"], warehouse.settings)

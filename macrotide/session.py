@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,6 +82,22 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows, so that whatever is built on it costs nothing."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in fields)
+    return spark.sql(f"select {', '.join(columns)} where false")
+
+
+def metrics_of(observation: Observation, patience: float = 30) -> dict[str, Any]:
+    """What a finished action has observed. Empty if its report, which a busy driver may drop, takes more seconds."""
+    metrics = {}
+    waiting = Thread(target=lambda: metrics.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(patience)
+    return dict(metrics)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions side by side and return their results in order.
 

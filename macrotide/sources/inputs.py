@@ -1,6 +1,6 @@
 """The warehouse's input tables and their declared schemas."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,27 +50,42 @@ Inputs = Mapping[str, DataFrame]
 """Input tables by name. Any mapping will do, such as a dict of catalog tables. Jobs need no ``landed_files``."""
 
 
-class ParquetInputs(Mapping[str, DataFrame]):
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables by name, each of which is defined only when it is asked for."""
+
+    def __init__(self, names: Iterable[str], define: Callable[[str], DataFrame]):
+        self._names, self._define = tuple(names), define
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(name)
+        return self._define(name)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+class Overlay(LazyTables):
+    """Input tables of which those in ``names`` are changed by a function of their name and their rows."""
+
+    def __init__(self, inputs: Inputs, names: Collection[str], change: Callable[[str, DataFrame], DataFrame]):
+        super().__init__(inputs, lambda name: change(name, inputs[name]) if name in names else inputs[name])
+
+
+class ParquetInputs(LazyTables):
     """The input tables of a folder that holds one ``<name>.parquet`` file or directory for each."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str] = SCHEMAS):
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(SCHEMAS, lambda name: spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._schemas = {name: SCHEMAS[name] for name in names}
-
-    def without(self, name: str) -> "ParquetInputs":
-        """The same tables but for one."""
-        return ParquetInputs(self.spark, self.folder, (other for other in self if other != name))
 
     def path(self, name: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._schemas)
-
-    def __len__(self) -> int:
-        return len(self._schemas)

@@ -11,24 +11,26 @@ Jobs see the folder as a table of files: ``economy_id, file_path, modified_at, f
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide.functions.columns import Expression, derive, named
+from macrotide.functions.documents import digest
 from macrotide.functions.months import month_of
 from macrotide.functions.text import read_date
 from macrotide.operators.reshaping import stack_columns, union_all
 from macrotide.operators.selection import Selection
-from macrotide.session import materialize
+from macrotide.session import empty_table, materialize
 from macrotide.sources.inputs import SCHEMAS
 from macrotide.sources.store import TableStore
-from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS, TARGET
+from macrotide.vocabulary import BATCH, ECONOMY, EQUITIES, STATISTICS
 
 RESPONSE = "response.json.gz"
 METADATA = "series_meta.json.gz"
 MANIFEST = "manifest.json"
 FILE_COLUMNS = (*ECONOMY, "file_path", "modified_at", "file_text")
+MODIFIED_AT = "convert_timezone('UTC', cast(_metadata.file_modification_time as timestamp_ntz))"
 
 _SERIES_PREFIXES = {STATISTICS: "statistics/series_id=", EQUITIES: "equities/symbol="}
 _ANY_PREFIX = "|".join(_SERIES_PREFIXES.values())
@@ -64,8 +66,19 @@ def series_landed_on(files: DataFrame, day: date) -> DataFrame:
 def batch_files(batches: DataFrame, provider: str, texts: Mapping[str, Expression]) -> DataFrame:
     """The files of each batch, given the text for each file name. Batches need a ``retrieved_at``."""
     files = stack_columns(batches, [*BATCH, "retrieved_at"], "file_name", "file_text", texts)
-    path = f"concat('{_SERIES_PREFIXES[provider]}', series_id, '/ingested_at=', ingested_at, '/', file_name)"
-    return derive(files, file_path=path, modified_at="retrieved_at").select(*FILE_COLUMNS)
+    files = derive(files, provider=F.lit(provider))
+    return derive(files, file_path=batch_path(), modified_at="retrieved_at").select(*FILE_COLUMNS)
+
+
+def batch_path() -> Column:
+    """The path that ``provider``, ``series_id``, ``ingested_at`` and ``file_name`` make within an economy."""
+    prefixes = " ".join(f"when '{provider}' then '{prefix}'" for provider, prefix in _SERIES_PREFIXES.items())
+    return F.expr(f"concat(case provider {prefixes} end, series_id, '/ingested_at=', ingested_at, '/', file_name)")
+
+
+def entries_for(files: DataFrame, delivery: int, is_full_fetch: bool) -> DataFrame:
+    """Located files with what the raw folder's index notes of each, but for its place in a pack."""
+    return derive(_addressed(files), delivery=F.lit(delivery), is_full_fetch=F.lit(is_full_fetch))
 
 
 def scan_tree(spark: SparkSession, root: str, economy_id: int) -> DataFrame:
@@ -82,7 +95,7 @@ def scan_tree(spark: SparkSession, root: str, economy_id: int) -> DataFrame:
         *named(
             economy_id=F.lit(economy_id).cast("bigint"),
             file_path=F.concat_ws("/", provider, in_provider),
-            modified_at="convert_timezone('UTC', cast(_metadata.file_modification_time as timestamp_ntz))",
+            modified_at=MODIFIED_AT,
             file_text="value",
         )
     )
@@ -95,15 +108,21 @@ class RawFolder:
     gzipped JSON Lines, one document per line, in a directory per month. Each run adds one delivery, which
     appears whole or not at all and replaces only the batches that it holds.
 
-    A Parquet index, also by month, has an entry for each document: its address, its delivery and its pack.
+    A Parquet index, also by month, has an entry for each document: its address, its digest, its delivery and its pack.
     What has landed, and what replaces what, is settled there, and only the packs that are needed are opened.
+
+    Compacting moves the documents into packs of one ingestion date each, which are compressed in small blocks, and
+    makes one index of all deliveries. An entry's ``position`` then leads to the one block that holds the document.
+    Files that reached the raw folder another way can be compacted too. They are delivery 0, which replaces nothing.
     """
 
     _PACKS, _INDEX = "raw", "raw_index"
+    _BLOCK_PACKS, _WHOLE_INDEX = "raw_packs", "raw_packs_index"
     _PACK_SCHEMA = f"{SCHEMAS['landed_files']}, series_id string, ingested_at date"
+    _BLOCK_SCHEMA = f"{SCHEMAS['landed_files']}, delivery int, is_full_fetch boolean, position bigint"
     _INDEX_SCHEMA = """
         economy_id bigint, provider string, series_id string, ingested_at date, folder string, file_path string,
-        delivery int, pack string, is_full_fetch boolean"""
+        sha256 string, delivery int, is_full_fetch boolean, pack string, position bigint"""
 
     def __init__(self, store: TableStore):
         self._store = store
@@ -116,26 +135,49 @@ class RawFolder:
         lines = derive(locate(files).select(*FILE_COLUMNS, "series_id", "ingested_at"), _month())
         # One task has to read a gzipped pack whole. Rebalancing cuts the delivery into packs of a bounded size.
         writer = lines.hint("rebalance", *_month()).write.format("json").partitionBy(*_month())
-        delivery = self._store.commit(self._PACKS, writer.option("compression", "gzip"))
+        delivery = self._store.commit(self._PACKS, writer.option("compression", "gzip"), self.last_delivery() + 1)
 
-        stored = self._scan([delivery.folder])
-        entries = derive(_addressed(stored), delivery=F.lit(delivery.number), is_full_fetch=F.lit(is_full_fetch))
-        writer = derive(entries.to(StructType.fromDDL(self._INDEX_SCHEMA)), _month()).write.format("parquet")
-        self._store.commit(self._INDEX, writer.partitionBy(*_month()), delivery.number)
+        stored = self._scan_lines([delivery.folder])
+        self._write_index(self._parts()[-1], entries_for(stored, delivery.number, is_full_fetch), delivery.number)
         return stored.select(*FILE_COLUMNS)
 
+    def compact(self, files: DataFrame | None = None, day: date | None = None, block_bytes: int = 1 << 20) -> None:
+        """Move the deliveries, or those of one ingestion date, into block-compressed packs, and add ``files``.
+
+        A file takes the place of one that was added under its path before, and brings the rest of its batch along
+        into its pack. Nothing is written if there is nothing to move. The old packs count until the index is written.
+        """
+        is_loose = F.isnull("position") & (F.lit(True) if day is None else F.col("ingested_at").eqNullSafe(day))
+        if files is None and self.index().where(is_loose).isEmpty():
+            return
+        files = empty_table(self._store.spark, SCHEMAS["landed_files"]) if files is None else materialize(files, "tree")
+        added, batch = entries_for(files, 0, is_full_fetch=False), [*ECONOMY, "folder", "delivery"]
+        grown = derive(added.select(*batch).distinct(), has_grown="true")
+        entries = derive(self.index().join(grown, batch, "left"), moves=is_loose | F.isnotnull("has_grown"))
+        moving = entries.where("moves").join(added, [*ECONOMY, "file_path", "delivery"], "left_anti")
+
+        number = self.last_delivery() + 1
+        documents = added.unionByName(_addressed(self.open(moving)).drop("pack"))
+        packs = self._store.commit(self._BLOCK_PACKS, _block_writer(documents, block_bytes), number)
+        shape = StructType.fromDDL(self._INDEX_SCHEMA)
+        moved = _addressed(self._scan_blocks([packs.folder])).to(shape)
+        whole = moved.unionByName(entries.where("not moves").to(shape))
+        self._write_index(self._WHOLE_INDEX, whole.hint("rebalance", "ingested_at"), number)
+
     def last_delivery(self) -> int:
-        """The number of the latest delivery, or 0 if there is none."""
-        return max((version.number for version in self._store.versions(self._INDEX)), default=0)
+        """The number of the latest delivery or compaction, or 0 if there is none."""
+        return max((version.number for part in self._parts() for version in self._store.versions(part)), default=0)
 
     def index(self, day: date | None = None) -> DataFrame:
         """The entries of all deliveries, or only those of one ingestion date."""
-        if day is None:
-            parts = self._store.versions(self._INDEX)
-        else:
-            parts = self._store.partitions(self._INDEX, [day.replace(day=1).isoformat()])
-        reader = self._store.spark.read.schema(self._INDEX_SCHEMA)
-        entries = reader.parquet(*(part.folder for part in parts), recursiveFileLookup=True)
+        whole, since = map(self._store.versions, self._parts())
+        folders = [version.folder for version in (*whole[-1:], *since)]
+        if day is not None:
+            months = (f"{folder}/ingested_month={day.replace(day=1)}" for folder in folders)
+            folders = list(filter(self._store.matching, months))
+        if not folders:
+            return empty_table(self._store.spark, self._INDEX_SCHEMA)
+        entries = self._store.spark.read.schema(self._INDEX_SCHEMA).parquet(*folders, recursiveFileLookup=True)
         return entries if day is None else entries.where(F.col("ingested_at") == day)
 
     def current(self, day: date | None = None) -> DataFrame:
@@ -149,13 +191,6 @@ class RawFolder:
         listings = [self.index(day), *([] if earlier is None else [earlier])]
         return union_all(listing.select(*ECONOMY, "file_path") for listing in listings)
 
-    def series_replaced_after(self, delivery: int, earlier: DataFrame | None = None) -> DataFrame:
-        """The series of which a later delivery has replaced a batch, or that it has fetched in full."""
-        new, old = self.index().where(f"delivery > {delivery}"), self.index().where(f"delivery <= {delivery}")
-        holders = [old, new.where("is_full_fetch"), *([] if earlier is None else [_addressed(earlier)])]
-        held = union_all(holder.select(*ECONOMY, "folder") for holder in holders)
-        return new.join(held, [*ECONOMY, "folder"], "left_semi").select(*TARGET).distinct()
-
     def files(self, earlier: DataFrame | None = None, entries: DataFrame | None = None) -> DataFrame:
         """The files of all current or the given ``entries``, unpacked once into the shared folder.
 
@@ -163,28 +198,80 @@ class RawFolder:
         """
         if earlier is not None and not self.last_delivery():
             return earlier
-        own = materialize(self._open(self.current() if entries is None else entries), "raw-files")
-        if earlier is None:
-            return own
-        elsewhere = Selection(self.index().select(*ECONOMY, "folder").distinct(), [*ECONOMY, "folder"], "left_anti")
-        return own.unionByName(elsewhere.of(_addressed(earlier)).select(*FILE_COLUMNS))
+        own = materialize(self.open(self.current() if entries is None else entries).select(*FILE_COLUMNS), "raw-files")
+        return own if earlier is None else own.unionByName(self.not_held(earlier))
+
+    def not_held(self, earlier: DataFrame) -> DataFrame:
+        """Those ``earlier`` files that have not been compacted, and whose folder no delivery has replaced."""
+        if not self.last_delivery():
+            return earlier
+        remaining = _addressed(earlier)
+        for deliveries, key in (("delivery > 0", "folder"), ("delivery = 0", "file_path")):
+            held = self.index().where(deliveries).select(*ECONOMY, key)
+            remaining = Selection(held, [*ECONOMY, key], "left_anti").of(remaining)
+        return remaining.select(*FILE_COLUMNS)
 
     def batch(self, economy_id: int, series_id: str, ingested_at: date) -> DataFrame:
-        """The current files of one batch. Only their own pack is opened."""
+        """The current files of one batch. Only their own pack is opened, and of a compacted one only their blocks."""
         of_series = (F.col("economy_id") == economy_id) & (F.col("series_id") == series_id)
-        return self._open(self.current(ingested_at).where(of_series))
-
-    def _open(self, entries: DataFrame) -> DataFrame:
-        address = [*ECONOMY, "file_path", "pack"]
-        packs = [f"{self._store.root}/{self._PACKS}/{row.pack}" for row in entries.select("pack").distinct().collect()]
-        return Selection(entries.select(*address), address).of(self._scan(packs)).select(*FILE_COLUMNS)
+        return self.open(self.current(ingested_at).where(of_series)).select(*FILE_COLUMNS)
+
+    def open(self, entries: DataFrame) -> DataFrame:
+        """The files of index entries, each with its ``pack``, its ``delivery`` and ``is_full_fetch``."""
+        spans = entries.groupBy("pack").agg(*named(first="min(position)", last="max(position)", n="count(*)")).collect()
+        root, address = self._store.root, [*ECONOMY, "file_path", "pack", "position"]
+        scans = [empty_table(self._store.spark, f"{SCHEMAS['landed_files']}, pack string, position bigint")]
+        if loose := [f"{root}/{self._PACKS}/{span.pack}" for span in spans if span.first is None]:
+            scans.append(derive(self._scan_lines(loose), position="0L"))
+        if blocked := [span for span in spans if span.first is not None]:
+            first, last = min(span.first for span in blocked), max(span.last for span in blocked)
+            documents = self._scan_blocks([f"{root}/{self._BLOCK_PACKS}/{span.pack}" for span in blocked])
+            scans.append(documents.where(F.col("position").between(first, last)))
+        wanted = entries.select(*address, "delivery", "is_full_fetch").fillna(0, ["position"])
+        selection = Selection(wanted, address, "inner", count=sum(span.n for span in spans))
+        scanned = union_all(scan.select(*FILE_COLUMNS, "pack", "position") for scan in scans)
+        return selection.of(scanned).drop("position")
+
+    def _parts(self) -> tuple[str, str]:
+        """The tables of the index: the compacted one, and that of the deliveries since, which starts out empty."""
+        whole = self._store.versions(self._WHOLE_INDEX)
+        return self._WHOLE_INDEX, f"{self._INDEX}/after-{whole[-1].number}" if whole else self._INDEX
+
+    def _write_index(self, table: str, entries: DataFrame, number: int) -> None:
+        writer = derive(entries.to(StructType.fromDDL(self._INDEX_SCHEMA)), _month()).write.format("parquet")
+        self._store.commit(table, writer.partitionBy(*_month()), number)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        """The lines of packs, each with the ``pack``'s path below the raw folder."""
+    def _scan_lines(self, paths: list[str]) -> DataFrame:
         reader = self._store.spark.read.schema(self._PACK_SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
         # A whole document is one JSON string here, and the parser's default limit on those is 20 MB.
-        lines = reader.option("maxStringLen", 2**31 - 1).json(paths)
-        return derive(lines, pack="substring_index(_metadata.file_path, '/', -3)")
+        return _with_pack(reader.option("maxStringLen", 2**31 - 1).json(paths))
+
+    def _scan_blocks(self, paths: list[str]) -> DataFrame:
+        return _with_pack(self._store.spark.read.schema(self._BLOCK_SCHEMA).parquet(*paths, recursiveFileLookup=True))
+
+
+def _block_writer(documents: DataFrame, block_bytes: int) -> DataFrameWriter:
+    """Parquet packs whose row groups are the blocks. A batch travels as one row, so that it stays in one pack."""
+    # A folder may hold any number of other files, and these travel alone.
+    alone = F.when(~F.col("file_name").isin(RESPONSE, METADATA, MANIFEST), F.col("file_path"))
+    batches = documents.groupBy("ingested_at", *ECONOMY, "folder", "delivery", "is_full_fetch", alone).agg(
+        *named(files="sort_array(collect_list(struct(file_path, modified_at, file_text)))")
+    )
+    placed = batches.hint("rebalance", "ingested_at").sortWithinPartitions("ingested_at", *ECONOMY, "folder")
+    rows = placed.select("ingested_at", *ECONOMY, "delivery", "is_full_fetch", F.inline("files"))
+    options = {
+        "compression": "zstd",
+        "maxRecordsPerFile": 0,
+        "parquet.block.size": block_bytes,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 32,
+    }
+    numbered = derive(rows, position=F.monotonically_increasing_id())
+    return numbered.write.format("parquet").partitionBy("ingested_at").options(**options)
+
+
+def _with_pack(documents: DataFrame) -> DataFrame:
+    return derive(documents, pack="substring_index(_metadata.file_path, '/', -3)")
 
 
 def _month() -> dict[str, Column]:
@@ -192,5 +279,5 @@ def _month() -> dict[str, Column]:
 
 
 def _addressed(files: DataFrame) -> DataFrame:
-    """Located files, where one outside any folder counts as a folder of its own."""
-    return derive(locate(files), folder="coalesce(folder, file_path)")
+    """Located files with their digests, where one outside any folder counts as a folder of its own."""
+    return derive(locate(files), folder="coalesce(folder, file_path)", sha256=digest("file_text"))

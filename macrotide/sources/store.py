@@ -3,23 +3,32 @@
 Each write goes to a new numbered folder, ``<root>/<table>/v<number>-<token>``, which counts only
 once Spark has put its ``_SUCCESS`` marker there. Readers take the highest such folder. A stopped
 job therefore leaves the previous table in force, and a job may read the table that it replaces.
+The warehouse's own tables come into force together, as a *snapshot* that lists their files.
 Tables that other tools read are then *published*: their folder is renamed to a fixed path.
 Nothing is ever overwritten or deleted; expiring old versions is left to the storage's retention.
 """
 
+import json
 import logging
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from contextlib import closing
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from macrotide.session import concurrently, materialize
+from macrotide.sources.buckets import Buckets
+from macrotide.sources.snapshots import BuildRecord, Snapshot, StoredTable
 
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
+# The folders of files that count only once a snapshot lists them, and of those that wait to be published.
+SNAPSHOT_FILES, STAGED = "tables", "staged"
+
+_SNAPSHOTS = "snapshots"
+_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+(?:-buckets(\d+))?")
 
 _log = logging.getLogger(__name__)
 
@@ -57,24 +66,80 @@ class TableStore:
             df = materialize(df, "unsorted").orderBy(*order)
         return self.spark.read.schema(df.schema).parquet(self.commit(table, df.write.format("parquet"), number).folder)
 
+    def write_if_changed(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace a table unless it has these very rows, and return the stored rows."""
+        if self.versions(table):
+            stored = self.read(table)
+            if stored.dtypes == df.dtypes and stored.exceptAll(df).union(df.exceptAll(stored)).isEmpty():
+                return stored
+        return self.write(table, df)
+
+    def write_bucketed(self, table: str, df: DataFrame, buckets: Buckets) -> DataFrame:
+        """Replace a table with rows whose tasks hold whole buckets, and return the stored rows in their buckets."""
+        version = self.commit(table, df.write.format("parquet"), buckets=buckets)
+        return buckets.open(self.spark, self.address(version.folder), df.schema)
+
+    def read_bucketed(self, table: str, buckets: Buckets) -> DataFrame:
+        """A table in as many buckets as it was written with, if any. Their keys must be the ones of then."""
+        folder, rows = self.current(table).folder, self.read(table)
+        count = _VERSION_FOLDER.fullmatch(folder.rpartition("/")[2])[2]
+        return buckets._replace(count=int(count)).open(self.spark, self.address(folder), rows.schema) if count else rows
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables at the same time, and return the stored rows of each."""
         stored = concurrently(self.spark, *(partial(self.write, table, df) for table, df in tables.items()))
         return dict(zip(tables, stored, strict=True))
 
     def read(self, table: str, number: int | None = None) -> DataFrame:
-        """The rows of a Parquet table: the current ones, or those of the version with that number."""
+        """The rows of a Parquet table: those of a numbered version, else the current snapshot's, else the latest."""
+        if number is None and table in (snapshot := self.snapshot() or ()):
+            return snapshot[table]
         folder = self.current(table).folder if number is None else dict(self.versions(table))[number]
         return self.spark.read.parquet(folder)
 
-    def commit(self, table: str, writer: DataFrameWriter, number: int | None = None) -> Version:
+    def commit(
+        self, table: str, writer: DataFrameWriter, number: int | None = None, buckets: Buckets | None = None
+    ) -> Version:
         """Save a configured writer as a new version, by default under the next number."""
-        if number is None:
-            number = max((version.number for version in self.versions(table)), default=0) + 1
-        folder = f"{self.root}/{table}/v{number:08d}-{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        _log.info("stored %s in %s", table, folder)
-        return Version(number, folder)
+        version = self._new_version(table, number, f"-buckets{buckets.count}" if buckets else "")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if buckets:
+            buckets.save(self.spark, writer, self.address(version.folder))
+        else:
+            writer.save(version.folder)
+        _log.info("stored %s in %s", table, version.folder)
+        return version
+
+    def write_document(self, table: str, document: dict) -> Version:
+        """Save a JSON document as the next version. Dates become text."""
+        version = self._new_version(table)
+        for name, text in (("document.json", json.dumps(document, default=str)), ("_SUCCESS", "")):
+            with closing(self._file_system.create(self._path(f"{version.folder}/{name}"), False)) as stream:
+                stream.write(text.encode())
+        return version
+
+    def read_document(self, version: Version) -> dict:
+        """The document of a version that ``write_document`` saved."""
+        with closing(self._file_system.open(self._path(f"{version.folder}/document.json"))) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def commit_snapshot(self, record: BuildRecord, tables: Mapping[str, StoredTable]) -> Snapshot:
+        """Put tables whose files are complete into force, all at once."""
+        return self.snapshot(self.write_document(_SNAPSHOTS, Snapshot.manifest(record, tables)).number)
+
+    def snapshot(self, number: int | None = None) -> Snapshot | None:
+        """The snapshot with that number, or the current one if there is any."""
+        kept = dict(self.versions(_SNAPSHOTS))
+        if number is None and not kept:
+            return None
+        number = max(kept) if number is None else number
+        if number not in kept:
+            raise TableNotBuiltError(f"snapshot {number} is not kept in {self.root}")
+        return Snapshot(self.spark, self.root, number, self.read_document(Version(number, kept[number])))
+
+    def snapshot_numbers(self) -> list[int]:
+        """The numbers of all snapshots that are kept, oldest first."""
+        return [version.number for version in self.versions(_SNAPSHOTS)]
 
     def current(self, table: str) -> Version:
         """The version in force."""
@@ -111,7 +176,7 @@ class TableStore:
 
         The previous files move to ``superseded/``. That takes two renames, between which the path is absent.
         """
-        version, folder = self.commit(f"staged/{table}", writer), f"{self.root}/{table}"
+        version, folder = self.commit(f"{STAGED}/{table}", writer), f"{self.root}/{table}"
         if self._glob(folder):
             self._rename(folder, f"{self.root}/superseded/{table}/{uuid.uuid4().hex}")
         self._rename(version.folder, folder)
@@ -120,24 +185,52 @@ class TableStore:
         """The fixed folder of a table, if it has been published. Finishes a publication that stopped halfway."""
         folder = f"{self.root}/{table}"
         if not self._glob(folder):
-            if not (staged := self.versions(f"staged/{table}")):
+            if not (staged := self.versions(f"{STAGED}/{table}")):
                 return None
             self._rename(staged[-1].folder, folder)
         return folder
 
-    def published_size(self, table: str) -> int:
-        """The bytes in the data files of a published table."""
-        return sum(file.getLen() for file in self._glob(f"{self.root}/{table}/part-*"))
+    def publish_files(self, table: str, staged: Collection[str]) -> None:
+        """Make ``<root>/<table>`` hold just the files that were staged at these paths, some of which it may have.
+
+        Others move to ``superseded/``. Calling this again finishes the work of a call that stopped.
+        """
+        wanted = {f"{table}/{path.rpartition('/')[2]}": path for path in staged}
+        present = self.files_in(f"{self.root}/{table}")
+        for path in present.keys() - wanted:
+            self._rename(f"{self.root}/{path}", f"{self.root}/superseded/{path}")
+        for path in wanted.keys() - present:
+            self._rename(f"{self.root}/{wanted[path]}", f"{self.root}/{path}")
+
+    def files_in(self, folder: str) -> dict[str, int]:
+        """The bytes in each data file of one of the store's folders, by its path below the root."""
+        return self.matching(f"{folder}/part-*")
+
+    def matching(self, pattern: str) -> dict[str, int]:
+        """The size of all that matches a pattern which starts with the root, by its path below the root."""
+        depth = pattern.removeprefix(self.root).count("/")
+        found = {"/".join(str(entry.getPath()).split("/")[-depth:]): entry.getLen() for entry in self._glob(pattern)}
+        return dict(sorted(found.items()))
+
+    def address(self, path: str) -> str:
+        """A path in full. The catalog would look for a relative one in its own folder."""
+        return str(self._file_system.makeQualified(self._path(path)))
+
+    def _new_version(self, table: str, number: int | None = None, suffix: str = "") -> Version:
+        if number is None:
+            number = max((version.number for version in self.versions(table)), default=0) + 1
+        return Version(number, f"{self.root}/{table}/v{number:08d}-{uuid.uuid4().hex[:12]}{suffix}")
 
     def _glob(self, pattern: str) -> list:
         """File statuses from Hadoop's client, as Spark's own readers hide marker files."""
-        return list(self._file_system().globStatus(self._path(pattern)) or [])
+        return list(self._file_system.globStatus(self._path(pattern)) or [])
 
     def _rename(self, source: str, target: str) -> None:
-        files = self._file_system()
+        files = self._file_system
         if not (files.mkdirs(self._path(target).getParent()) and files.rename(self._path(source), self._path(target))):
             raise OSError(f"could not rename {source} to {target}")
 
+    @cached_property
     def _file_system(self) -> JavaObject:
         return self._path(self.root).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
