@@ -81,6 +81,11 @@ def csv_rows(store: TableStore, table: str) -> list[dict[str, str]]:
     return [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
 
 
+def files_under(store: TableStore, folder: str = "") -> dict[str, int]:
+    """When each file in one of a store's folders was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(store.root, folder).rglob("*") if path.is_file()}
+
+
 def column(df: DataFrame, name: str, order: str = "month") -> list:
     """One column's values in the order of another."""
     return [value for _, value in rows(df, order, name)]

@@ -210,11 +210,11 @@ def test_a_restarted_refresh_publishes_the_same_files_of_the_sound_economies(spa
         (3, 1, 0, 0, "tests_failed", None, None, None),
     ]
 
-    def stop(*_):
+    def stop(*_, **__):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(refresh.Build, "run_and_test", stop)
+        patch.setattr(refresh, "update_warehouse", stop)
         refresh.scheduled_refresh(tables, interrupted, TODAY)
     again = ["refresh", "--inputs", tables.folder, "--store", interrupted.root, "--run-date", str(RUN_DATE)]
     assert cli.main([*again, "--reuse-view"]) == 1
@@ -226,6 +226,16 @@ def test_a_restarted_refresh_publishes_the_same_files_of_the_sound_economies(spa
     assert "Title of DFF" in stored_lines(straight, "export/series_dimension")[0]
 
 
+def test_a_fault_in_the_shared_rule_tables_holds_back_every_economy(inputs, store):
+    tables = inputs(
+        series_entries=[entry("series", 0, "A")],
+        provider_responses=[response(1, "A", RECENT)],
+        rule_entries=[{"list_name": "flags", "entry_key": "S1", "entry_json": '{"stage": "unheard of"}'}],
+    )
+    assert rows(refresh.scheduled_refresh(tables, store, TODAY)) == [(1, 1, 0, 0, "tests_failed", None, None, None)]
+    assert stored_lines(store, "export/observation_facts") == []
+
+
 def test_training_stores_the_models_and_clusters_do_not_depend_on_partitioning(spark, data_dirs, store):
     regime = store.write("regime", Warehouse(ParquetInputs(spark, data_dirs["sample"])).regime)
     groupings = [training.train_macro_states(regime.repartition(parts), store) for parts in (1, 5)]

@@ -6,16 +6,23 @@ from dataclasses import asdict
 import pytest
 from pyspark.sql import DataFrame
 
+from macrotide.jobs import landed
+from macrotide.jobs.build import Build
+from macrotide.jobs.holdings import Holdings
+from macrotide.jobs.update import update_warehouse
 from macrotide.operators import selection
+from macrotide.operators.alignment import pair_on_grid
+from macrotide.plans.provenance import merged_values
 from macrotide.plans.warehouse import Warehouse
+from macrotide.quality import suite
 from macrotide.quality.suite import failures_in
 from macrotide.queries.common import warehouse_over
 from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
 from macrotide.session import materialize
 from macrotide.settings import SignalSettings
-from tests.inputs import RUN_DATE, record
-from tests.support import assert_matches_sql, connect
+from tests.inputs import RUN_DATE, entry, record
+from tests.support import assert_matches_sql, connect, rows
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -55,6 +62,58 @@ def test_all_tests_of_the_fact_table_share_one_scan_and_one_shuffle_of_it(spark,
     assert plan.count("FileScan") == plan.count("Exchange") == len(stored)
 
 
+def test_a_build_tests_its_bucketed_facts_without_shuffling_them(inputs, store, plan_of, monkeypatch):
+    tests = {}
+
+    def noting(warehouse, table, *arguments):
+        return tests.setdefault(table, failures_in(warehouse, table, *arguments))
+
+    monkeypatch.setattr(suite, "failures_in", noting)
+    update_warehouse(Holdings(inputs(raw_observations=[record("A", "2020-01-01", 1)]), store), RUN_DATE)
+    above_facts, _, _ = plan_of(tests["observation_facts"]).partition("Bucketed: true")
+    assert above_facts.count("FileScan") == 1 and "Exchange" not in above_facts
+
+
+def test_a_merge_shuffles_only_the_landed_side(inputs, store, plan_of):
+    tables = inputs(raw_observations=[record("A", "2020-01-01", 1)])
+    landed.merge_landed(landed.store_view(Warehouse(tables).current_values, store), tables["landed_files"], store)
+    merged = merged_values(landed.stored_view(store), tables["landed_files"])
+    above_view, _, below = plan_of(merged).partition("Bucketed: true")
+    assert "Exchange" not in above_view and below.count("Exchange") == 1 and merged.count() == 1
+
+
+def test_row_tests_scan_a_stored_table_again_only_if_its_write_saw_a_fault(inputs, store, plan_of, monkeypatch):
+    mistyped = entry("series", 0, "A", pillar="?")
+    tables = inputs(raw_observations=[record("A", "2020-01-01", 1)], series_entries=[mistyped])
+    build, written, write = Build(tables, store, tables=["stage_observations", "series_dimension"]), {}, store.write
+    monkeypatch.setattr(store, "write", lambda name, df, *more: write(name, written.setdefault(name, df), *more))
+    assert build.metrics("observations") == {"n_rows": 1, "n_faulty": 0}
+    assert build.test("test_failures/observations", RUN_DATE).isEmpty()
+    assert "FileScan" not in plan_of(written["test_failures/observations"])
+    found = build.test("test_failures/series_dimension", RUN_DATE)
+    assert rows(found, "test_name", "detail") == [("pillar_accepted", "?")]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti", "inner"])
+def test_a_bloom_filter_keeps_strangers_out_of_the_shuffle_and_changes_no_row(spark, plan_of, how):
+    table = spark.range(100_000).selectExpr("int(nullif(id div 2, 7)) as key", "id")
+    wanted = spark.range(0, 50_000, 25).selectExpr("id as key")
+    candidates, strangers = selection.BloomFilter(wanted, ["key"], 2000).split(table)
+    assert 4000 <= candidates.count() < 5500 and candidates.count() + strangers.count() == 100_000
+    selected = selection.Selection(wanted, ["key"], how, where="id % 3 = 0").of(table)
+    assert re.search(r"(?s)Exchange hashpartitioning\(cast\(key.*BroadcastHashJoin", plan_of(selected))
+    assert rows(selected) == rows(table.join(wanted, "key", how).where("id % 3 = 0"))
+
+
+def test_a_panel_is_copied_once_for_few_variants_however_many_partitions_there_are(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 2000)
+    panels, variants = wide.range(50, numPartitions=1), wide.range(17, numPartitions=1).selectExpr("id as variant")
+    paired = pair_on_grid(panels, ["id"], variants, ["variant"]).coalesce(1)
+    assert len(pairs := rows(paired, "id", "variant", "cell")) == len({pair[:2] for pair in pairs}) == 50 * 17
+    assert len({(panel, cell) for panel, _, cell in pairs}) == 50
+
+
 @pytest.mark.parametrize("name", ["check_mixed_units", "check_orphan_series", "withdrawn_observations"])
 def test_a_selection_too_large_to_broadcast_still_reduces_records_first(spark, data_dirs, plan_of, name):
     result = all_queries()[name](spark, data_dirs["awkward"])
@@ -104,7 +163,7 @@ def test_the_plan_is_the_same_for_any_number_of_scenarios(spark, inputs, plan_of
         "yield_curve",
     ],
 )
-def test_nothing_runs_in_one_task_and_only_rule_tables_are_broadcast(spark, data_dirs, plan_of, name):
+def test_nothing_runs_in_one_task_and_only_rules_and_bloom_filters_are_broadcast(spark, data_dirs, plan_of, name):
     plan = plan_of(all_queries()[name](spark, data_dirs["sample"]))
     assert not [operator for operator in NEVER if operator in plan]
-    assert plan.count("BroadcastExchange") == plan.count("FileScan parquet [list_name")
+    assert plan.count("BroadcastExchange") == plan.count("FileScan parquet [list_name") + plan.count("[bit_or(")

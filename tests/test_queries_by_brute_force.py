@@ -3,6 +3,8 @@
 import calendar
 import hashlib
 import json
+import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -12,8 +14,9 @@ import pandas as pd
 import pytest
 
 from macrotide.models import macro_states, recession
+from macrotide.plans.changes import MART_KEYS
 from macrotide.plans.curves import TENORS
-from macrotide.plans.warehouse import MARTS
+from macrotide.plans.warehouse import MARTS, TABLES
 from macrotide.queries.statements import statement
 from tests.support import assert_matches_sql, assert_same_rows, connect, in_order, rows, stated
 
@@ -181,6 +184,10 @@ def test_export_summary_gives_the_shape_of_each_mart(result, data_dir):
         "decline_protection": 0,
         "stance_real_time": 0,
         "stream_monthly_means": 0,
+        "maintain_marts": 0,
+        "compact_raw_folder": 0,
+        "stance_gauges": 0,
+        "provisional_readings": 0,
     }.items(),
 )
 def test_empty_inputs_are_no_error(result, n_rows):
@@ -229,22 +236,30 @@ def test_the_share_price_run_equals_two_rebuilds(result, data_dir):
     assert_same_rows(rows(result), in_order(expected))
 
 
+BATCH = "economy_id, series_id, ingested_at"
+FULL_REQUESTS = """
+    select *, requested_at::date as ingested_at
+    from provider_responses where request_params.observation_start is null"""
+FULL_ANSWERS = f"""
+    select distinct on (economy_id, series_id) * from ({FULL_REQUESTS})
+    where http_status = 200 and json_type(if(json_valid(payload), payload, null)) = 'OBJECT'
+    order by requested_at desc, response_id desc"""
+
+
+def records_replaced_by(documents: str) -> str:
+    return f"""select * from raw_observations anti join ({documents}) using ({BATCH}) union all
+               select {BATCH}, e ->> 'date', e ->> 'value', e ->> 'realtime_start', e ->> 'realtime_end'
+               from (select {BATCH}, unnest(json_extract(payload, '$.observations[*]')) as e from ({documents}))"""
+
+
 @of_query("backfill_warehouse")
 def test_the_backfill_run_equals_two_rebuilds(result, data_dir):
-    batch = "economy_id, series_id, ingested_at"
-    requests = "select *, requested_at::date as ingested_at from provider_responses"
-    requests += " where request_params.observation_start is null"
-    chosen = f"""select distinct on (economy_id, series_id) * from ({requests})
-                 where http_status = 200 and json_type(if(json_valid(payload), payload, null)) = 'OBJECT'
-                 order by requested_at desc, response_id desc"""
-    described = f"select {batch}, meta_payload from ({chosen}) where meta_payload is not null"
+    requests, chosen = FULL_REQUESTS, FULL_ANSWERS
+    described = f"select {BATCH}, meta_payload from ({chosen}) where meta_payload is not null"
     after = with_table(
         data_dir,
-        raw_observations=f"""
-            select * from raw_observations anti join ({chosen}) using ({batch}) union all
-            select {batch}, e ->> 'date', e ->> 'value', e ->> 'realtime_start', e ->> 'realtime_end'
-            from (select {batch}, unnest(json_extract(payload, '$.observations[*]')) as e from ({chosen}))""",
-        series_metadata=f"select * from series_metadata anti join ({described}) using ({batch}) union all {described}",
+        raw_observations=records_replaced_by(chosen),
+        series_metadata=f"select * from series_metadata anti join ({described}) using ({BATCH}) union all {described}",
     )
     asked = f"""select economy_id, bool_and(c.response_id is not null)
                 from ({requests}) left join ({chosen}) c using (economy_id, series_id) group by all"""
@@ -259,3 +274,137 @@ def test_the_backfill_run_equals_two_rebuilds(result, data_dir):
             counts = (one.total() for one in (old, new, new - old, old - new))
             expected.append((economy, mart, *counts, is_complete and not faulty & {economy, None}))
     assert_same_rows(rows(result), in_order(expected))
+
+
+@of_query("backfill_cadence")
+def test_the_checks_after_a_backfill_equal_those_on_tables_edited_by_hand(result, data_dir):
+    def by_series(connection: duckdb.DuckDBPyConnection, columns: str, sql: str) -> dict[tuple, tuple]:
+        found = connection.sql(f"select economy_id, series_id, {columns} from ({sql}) group by all").fetchall()
+        return {row[:2]: row[2:] for row in found}
+
+    targets = f"select * from ({statement('fetch_targets')}) where provider = 'statistics'"
+    monthly = f"{targets} and ingest = 'monthly'"
+    chosen = f"select * from ({FULL_ANSWERS}) semi join ({monthly}) using (economy_id, series_id)"
+    verified = f"""select {BATCH} from ({statement("archive_landed_batches")}) anti join ({chosen}) using ({BATCH})
+                   where change <> 'kept'"""
+    archived = f"semi join ({verified}) using ({BATCH}) where provider = 'statistics'"
+    documents = f"""select {BATCH}, payload from ({chosen}) union all select {BATCH}, file_text
+                    from ({statement("batch_files")}) {archived} and file_name = 'response.json.gz'"""
+    request = "{'observation_start': request_params.observation_start}"
+    manifest = f"{BATCH}, {request} as request_params, observation_start"
+    before = connect(data_dir)
+    after = with_table(
+        data_dir,
+        raw_observations=records_replaced_by(documents),
+        batch_manifests=f"""select {manifest} from batch_manifests anti join ({documents}) using ({BATCH})
+                            union all select {manifest} from ({statement("landed_provenance")}) {archived}
+                            union all select {BATCH}, null, null from ({chosen})""",
+    )
+    covered = f"select * from ({statement('series_coverage')}) where provider = 'statistics'"
+    had, has = (by_series(one, "n_values, first_date, last_date", covered) for one in (before, after))
+    needing = statement("series_needing_backfill")
+    was_stuck, stuck = (by_series(one, "months_missing", needing) for one in (before, after))
+    withdrawn = by_series(after, "count(*)", statement("withdrawn_observations"))
+    statuses = by_series(before, "'failed'", FULL_REQUESTS) | by_series(before, "'backfilled'", chosen)
+
+    expected = []
+    for key, (ingest,) in by_series(before, "ingest", targets).items():
+        [status] = statuses.get(key, ["not_requested"]) if ingest == "monthly" else ["other_cadence"]
+        history = (key in was_stuck, key in stuck, *stuck.get(key, [None]))
+        extent = (has[key][0], has[key][0] - had[key][0], *has[key][1:])
+        expected.append((*key, ingest, status, *history, *extent, *withdrawn.get(key, [0])))
+    assert_same_rows(rows(result), in_order(expected))
+
+
+@of_query("maintain_marts")
+def test_the_change_log_equals_the_differences_between_full_rebuilds(result, data_dir):
+    def marts_through(day: date) -> dict[tuple, list[dict]]:
+        arrived = with_table(data_dir, landed_files=f"select * from landed_files where modified_at::date <= '{day}'")
+        described = f"select {BATCH}, payload from ({statement('landed_descriptions')})"
+        documents = f"select * from series_metadata anti join ({described}) using ({BATCH}) union all {described}"
+        arrived.from_arrow(arrived.sql(documents).to_arrow_table()).create_view("series_metadata")
+        keyed = {}
+        for mart, keys in MART_KEYS.items():
+            for row in arrived.sql(statement(mart, current_values="merge_landed_batches")).to_arrow_table().to_pylist():
+                rounded = {name: round(x, 6) if isinstance(x, float) else x for name, x in row.items()}
+                keyed.setdefault((row["economy_id"], mart, "|".join(str(row[key]) for key in keys)), []).append(rounded)
+        return keyed
+
+    def values(versions: list[dict], *names: str) -> Counter:
+        return Counter(tuple(row[name] for name in names or row) for row in versions)
+
+    expected, before = [], marts_through(date.min)
+    for (day,) in connect(data_dir).sql("select distinct modified_at::date from landed_files order by 1").fetchall():
+        after = marts_through(day)
+        expected += [(day, *key, "inserted", None) for key in after.keys() - before]
+        expected += [(day, *key, "deleted", None) for key in before.keys() - after]
+        for key in before.keys() & after:
+            if values(old := before[key]) != values(new := after[key]):
+                names = sorted(name for name in old[0] if values(old, name) != values(new, name))
+                expected.append((day, *key, "updated", ",".join(names)))
+        before = after
+    assert expected
+    assert_same_rows(rows(result), in_order(expected))
+
+
+@of_query("warehouse_snapshots")
+def test_snapshots_equal_builds_from_the_batches_of_their_day(result, data_dir):
+    dated, given, expected = ("raw_observations", "price_bars", "series_metadata"), connect(data_dir), []
+    batches = {name: given.sql(f"select distinct {BATCH} from {name}").fetchall() for name in dated}
+    economies = given.sql(" union ".join(f"select economy_id from {name}" for name in (*dated, "series_entries")))
+    sources = dict.fromkeys(TABLES, dated[:1]) | dict.fromkeys(["stage_metadata", "series_dimension"], dated[2:])
+    sources |= dict.fromkeys(["monthly_panel", "regime", *MARTS[-3:]], dated[:2]) | {"stage_prices": ["price_bars"]}
+    for day in (date(2026, 3, 31), date(2026, 7, 2)):
+        then = with_table(data_dir, **{name: f"select * from {name} where ingested_at <= '{day}'" for name in dated})
+        for table in TABLES:
+            sizes = dict(then.sql(f"select economy_id, count(*) from ({statement(table)}) group by all").fetchall())
+            for (economy,) in economies.fetchall():
+                seen = Counter(on <= day for name in sources[table] for of, _, on in batches[name] if of == economy)
+                expected.append((day, economy, table, sizes.get(economy, 0), seen[True], seen[False], seen[False] > 0))
+    assert_same_rows(rows(result), in_order(expected))
+
+
+@of_query("compact_raw_folder")
+def test_every_landed_file_reads_back_from_a_pack_or_the_quarantine(result, data_dir):
+    folder = r"(?:(statistics)/series_id|(equities)/symbol)=([^/]+)/ingested_at=(\d{4}-\d\d-\d\d)"
+    batch_file = re.compile(rf"{folder}/(response\.json\.gz|series_meta\.json\.gz|manifest\.json)")
+    connection, expected = connect(data_dir), []
+    records = Counter(row[:4] for row in connection.sql(statement("read_raw_folder")).fetchall())
+    for economy, path, text in connection.sql("select economy_id, file_path, file_text from landed_files").fetchall():
+        content, parts = (len(text.encode()), hashlib.sha256(text.encode()).hexdigest()), batch_file.fullmatch(path)
+        if parts and pd.notna(day := pd.to_datetime(parts[4], format="%Y-%m-%d", errors="coerce")):
+            batch = (parts[1] or parts[2], parts[3], day.date())
+            n_records = records[economy, *batch] if parts[5].startswith("response") else 0
+            expected.append((economy, path, "packed", *batch, *content, n_records))
+        else:
+            expected.append((economy, path, "stray", None, None, None, *content, 0))
+    assert_same_rows(rows(result.drop_columns("pack")), in_order(expected))
+    packs = {row for row in rows(result.select(["ingested_at", "pack"])) if row != (None, None)}
+    assert len(packs) == len({day for day, _ in packs}) == len({pack for _, pack in packs})
+
+
+@of_query("provisional_readings")
+def test_provisional_readings_equal_the_regime_without_later_dates(result, data_dir):
+    readings, labels = result.to_pandas().sort_values(["economy_id", "reading_date"]), result.column_names[2:9]
+    market_days = f"""select distinct economy_id, observation_date from ({statement("current_values")})
+                      where observation_date >= '1985-01-01'
+                        and (provider = 'equities' or series_id in ('DFF', 'DGS10', 'BAA10Y'))"""
+    connection = connect(data_dir)
+    assert rows(result.select([0, 1])) == in_order(connection.sql(market_days).fetchall())
+    final = readings.merge(stated(data_dir, "stance_walk"), on=["economy_id", "month"], suffixes=("", "_at_end"))
+    assert (final.final_stance == final.stance_at_end).all()
+    assert (readings.overturned == (readings.stance != readings.final_stance)).all()
+    previous = readings.groupby("economy_id").stance.shift().fillna(readings.stance)
+    assert (readings.switched == (readings.stance != previous)).all()
+
+    found, draw = rows(result), random.Random(4)
+    overturned = [row for row in found if row[-2]]
+    for economy, day, *reading in [found[0], *draw.sample(found, 6), *draw.sample(overturned, min(len(overturned), 6))]:
+        exchange_date = "(bar_time + to_minutes(coalesce(utc_offset_minutes, 0)))::date"
+        then = with_table(
+            data_dir,
+            raw_observations=f"select * from raw_observations where economy_id = {economy} and obs_date <= '{day}'",
+            price_bars=f"select * from price_bars where economy_id = {economy} and {exchange_date} <= '{day}'",
+        )
+        last_row = then.sql(f"select {', '.join(labels)} from ({statement('regime')}) order by month").fetchall()[-1]
+        assert tuple(reading[: len(labels)]) == last_row, (economy, day)
