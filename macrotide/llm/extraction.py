@@ -3,7 +3,8 @@
 A page is a sequence of words, which score positive, and tags, which score negative. An article is a long run of
 words with few tags, so a linear scan for the contiguous region with the highest total finds it. How much each
 token counts is learned from labelled pages: a word scores the share of its kind that turned out to be content,
-and a tag costs in proportion to the share of its kind that did not.
+and a tag costs in proportion to the share of its kind that did not. Hints of furniture are part of a token's kind, so
+the same shares say whether an advert or a box of links inside the region belongs to the text.
 """
 
 from collections import Counter
@@ -16,29 +17,33 @@ from pyspark.sql import functions as F
 
 from macrotide.llm.batches import bound_batches, text_function
 from macrotide.llm.columns import bounded_sample
-from macrotide.llm.markup import Page, Token
+from macrotide.llm.markup import Page, Token, View
 
 # What a tag that is never content costs, in words that always are. This is the paper's ratio.
 _TAG_COST = 3.25
 
 # The share of each kind of token that is taken to be content before any page is seen: inside a landmark,
-# outside it, inside the densest container of a page without landmarks, and outside that.
-_PLACES = ("landmark", "off landmark", "dense", "off dense")
+# outside it, inside the densest container of a page without landmarks, and outside that. Then the same inside and
+# outside either core, for what is suspected to be furniture and for what says so plainly.
+_PLACES = ("landmark", "off landmark", "dense", "off dense", "suspect", "off suspect", "furniture", "off furniture")
 _PRIOR_SHARES = {
-    "title": (0.99, 0.9, 0.99, 0.9),
-    "heading": (0.99, 0.02, 0.9, 0.2),
-    "paragraph": (0.99, 0.02, 0.99, 0.1),
-    "item": (0.99, 0.01, 0.8, 0.05),
-    "box": (0.99, 0.01, 0.7, 0.05),
-    "link": (0.9, 0.01, 0.2, 0.01),
-    "<title>": (0.99, 0.9, 0.99, 0.9),
-    "<heading>": (0.99, 0.1, 0.95, 0.3),
-    "<paragraph>": (0.99, 0.1, 0.99, 0.3),
-    "<item>": (0.99, 0.01, 0.9, 0.05),
-    "<box>": (0.99, 0.3, 0.7, 0.3),
-    "<link>": (0.99, 0.01, 0.7, 0.01),
-    "<inline>": (0.99, 0.5, 0.99, 0.5),
+    "title": (0.99, 0.9, 0.99, 0.9, 0.99, 0.3, 0.3, 0.01),
+    "heading": (0.99, 0.02, 0.9, 0.2, 0.6, 0.01, 0.02, 0.001),
+    "paragraph": (0.99, 0.02, 0.99, 0.1, 0.9, 0.01, 0.02, 0.001),
+    "item": (0.99, 0.01, 0.8, 0.05, 0.6, 0.01, 0.01, 0.001),
+    "box": (0.99, 0.01, 0.7, 0.05, 0.3, 0.01, 0.01, 0.001),
+    "link": (0.9, 0.01, 0.2, 0.01, 0.05, 0.001, 0.001, 0.001),
+    "<title>": (0.99, 0.9, 0.99, 0.9, 0.99, 0.9, 0.99, 0.9),
+    "<heading>": (0.99, 0.1, 0.95, 0.3, 0.95, 0.3, 0.95, 0.3),
+    "<paragraph>": (0.99, 0.1, 0.99, 0.3, 0.99, 0.3, 0.99, 0.3),
+    "<item>": (0.99, 0.01, 0.9, 0.05, 0.9, 0.3, 0.9, 0.3),
+    "<box>": (0.99, 0.3, 0.7, 0.3, 0.95, 0.3, 0.95, 0.3),
+    "<link>": (0.99, 0.01, 0.7, 0.01, 0.9, 0.01, 0.9, 0.01),
+    "<inline>": (0.99, 0.5, 0.99, 0.5, 0.99, 0.5, 0.99, 0.5),
 }
+# Every word scores above zero, so a long enough comment would pay for the tags before it. Blocks whose words have less
+# than this share may therefore lie within the text, but not begin or end it.
+_LEAST_EDGE_SHARE = 0.03
 # The prior counts as this many labelled tokens.
 _PRIOR_TOKENS = 200
 
@@ -68,7 +73,8 @@ def train_extraction_model(pages: DataFrame, gold: str | None = None, max_pages:
 
     ``gold`` names a column with the true main text, one block per line. A page without one is labelled by its
     author if it has an ``article`` or ``main`` element, and else teaches nothing. Every labelled page is also
-    counted with those elements ignored, which gives the weights for pages that lack them.
+    counted with those elements ignored, which gives the weights for pages that lack them. Only a true text can tell
+    whether furniture inside the core is content. An empty table leaves the prior weights.
     """
     bound_batches(pages.sparkSession)
     labels = (F.col(gold) if gold else F.lit(None)).cast("string").alias("gold")
@@ -82,7 +88,8 @@ def extract_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, which is empty if that is null or has none.
 
     Character references are decoded, white space inside a block becomes one space, and the trimmed blocks are
-    joined by line breaks. ``br`` ends a block. Broken or cut-off markup is read as far as it goes.
+    joined by line breaks. ``br`` ends a block. Broken or cut-off markup is read as far as it goes. An empty table
+    stays empty. Time and memory are linear in a page's length, at about half a kilobyte for each tag.
     """
     weights = model.weights()
 
@@ -93,13 +100,28 @@ def extract_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
 
 
 def main_text(html: str, weights: Mapping[Feature, float]) -> str:
-    """The whole blocks that the best-scoring region of a page touches."""
+    """The whole blocks that the best-scoring region of a page touches, without what weighs in as furniture."""
     page = Page(html)
-    landmark = page.in_landmark()
-    features = _features(page, "landmark", landmark) if landmark else _features(page, "dense", page.in_densest())
-    scores = [weights[feature] * _units(token) for feature, token in zip(features, page.tokens, strict=True)]
+    view = page.around_landmark() or page.around_densest()
+    units = _units(page.tokens, view)
+    scores = [weights[place, token.kind] * n for place, token, n in zip(view.places, page.tokens, units, strict=True)]
     start, stop = best_region(scores)
-    return "\n".join(text for first, last, text in _blocks(page.tokens) if first < stop and last >= start)
+
+    margins = Counter()
+    for piece, token, score in zip(view.furniture, page.tokens, scores, strict=True):
+        if piece and token.words:
+            margins[piece] += score - token.words / 2
+    shown = [
+        token._replace(text="", words=0) if token.words and margins[piece] < 0 else token
+        for piece, token in zip(view.furniture, page.tokens, strict=True)
+    ]
+
+    def is_likely(first: int, last: int) -> bool:
+        return any(shown[at].words and scores[at] > _LEAST_EDGE_SHARE * units[at] for at in range(first, last + 1))
+
+    blocks = [block for block in _blocks(shown) if block[0] < stop and block[1] >= start]
+    likely = [number for number, (first, last, _) in enumerate(blocks) if is_likely(first, last)]
+    return "\n".join(text for _, _, text in blocks[likely[0] : likely[-1] + 1]) if likely else ""
 
 
 def best_region(scores: Sequence[float]) -> tuple[int, int]:
@@ -119,13 +141,12 @@ def _is_tag(kind: str) -> bool:
     return kind.startswith("<")
 
 
-def _units(token: Token) -> int:
-    return 1 if _is_tag(token.kind) else token.words
-
-
-def _features(page: Page, core: str, inside: Sequence[bool]) -> list[Feature]:
-    places = {True: core, False: f"off {core}"}
-    return [(places[within], token.kind) for within, token in zip(inside, page.tokens, strict=True)]
+def _units(tokens: Sequence[Token], view: View) -> list[int]:
+    """The words of each text, and 1 for each tag. Of furniture only its own tags count, so that it cuts no article."""
+    return [
+        int(piece in (None, token.element)) if _is_tag(token.kind) else token.words
+        for token, piece in zip(tokens, view.furniture, strict=True)
+    ]
 
 
 def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, int, str]]:
@@ -141,21 +162,29 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for html, gold in zip(batch["html"].to_pylist(), batch["gold"].to_pylist(), strict=True):
             page = Page(html or "")
-            landmark = page.in_landmark()
-            labels = landmark if gold is None else _gold_labels(page.tokens, gold)
-            if labels:
-                views = {"dense": page.in_densest()} | ({"landmark": landmark} if landmark else {})
-                for core, inside in views.items():
-                    for feature, token, label in zip(_features(page, core, inside), page.tokens, labels, strict=True):
-                        seen[feature] += _units(token)
-                        content[feature] += _units(token) * label
+            landmark = page.around_landmark()
+            if gold is None and not landmark:
+                continue
+            labels = _own_labels(landmark) if gold is None else _gold_labels(page.tokens, gold)
+            for view in filter(None, (page.around_densest(), landmark)):
+                units = _units(page.tokens, view)
+                for place, token, n, label in zip(view.places, page.tokens, units, labels, strict=True):
+                    if label is not None:
+                        seen[place, token.kind] += n
+                        content[place, token.kind] += n * label
     rows = [{"place": key[0], "kind": key[1], "seen": seen[key], "content": content[key]} for key in seen]
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _own_labels(landmark: View) -> list[bool | None]:
+    """Content is what lies in the landmark. Of furniture inside it, nothing is known."""
+    return [None if place in ("suspect", "furniture") else place == "landmark" for place in landmark.places]
+
+
 def _gold_labels(tokens: Sequence[Token], gold: str) -> list[bool]:
-    """Content is what lies from the first to the last block that the true text has."""
+    """Content is the words of the blocks that the true text has, and the tags from the first to the last of these."""
     lines = {" ".join(line.split()) for line in gold.splitlines()}
-    found = [(first, last) for first, last, text in _blocks(tokens) if text in lines]
-    return [bool(found) and found[0][0] <= position <= found[-1][1] for position in range(len(tokens))]
+    found = [at for first, last, text in _blocks(tokens) if text in lines for at in range(first, last + 1)]
+    words, tags = set(found), range(found[0], found[-1] + 1) if found else ()
+    return [position in (tags if _is_tag(token.kind) else words) for position, token in enumerate(tokens)]

@@ -1,8 +1,9 @@
 """A tolerant, linear-time reading of one web page as a sequence of tags and texts.
 
-Scripts, styles and the head are skipped. So is page *furniture*: elements that say by their name, role, class or
-id that they are a menu, advert, notice, form, comment or the like. All else becomes a token with a *feature*,
-which says what kind of token it is and where it stands relative to the page's core.
+Scripts, styles, the head and widgets such as buttons are skipped. All else becomes a token of some kind, which has a
+*place* relative to the page's core. An element may hint by its name, role, class or id that it is *furniture*: a menu,
+advert, notice, form, comment or the like. That only gives its tokens another place, and the hints of the core and of
+all that wraps it count for nothing.
 """
 
 import re
@@ -44,14 +45,26 @@ _ENDED_BY = {
     **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
 }
 
-# Words in a class, id or role that mark furniture, and those that turn a class into a mere remark about the layout.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright disqus footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing
+# Words in a class, id or role: those that mark readers' comments and other furniture, those that say nothing by
+# themselves, and those that turn a class into a mere remark about the layout or the subject.
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply responses".split())
+_FURNITURE_WORDS = _COMMENT_WORDS.union(
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies copyright footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_REMARK_WORDS = frozenset("article category entry has no post tag with without".split())
+_PLAIN_WORDS = frozenset(
+    """area article articles bar block bottom box container content entry form inner item left links list main
+    page post posts right section site slot top wrap wrapper""".split()
+)
+_REMARK_WORDS = frozenset("category has no tag topic with without".split())
+
+# How strongly an element hints that it is furniture, and by how much each lowers the odds that the core is inside it.
+_NO_HINT, _SUSPECT, _FURNISHING, _COMMENT = range(4)
+_CORE_ODDS = (1, 0.8, 0.3, 0.001)
+# How a title, and being marked as an article, raise those odds.
+_TITLE_ODDS, _LANDMARK_ODDS = 2, 4
 
 
 @dataclass(eq=False, slots=True)
@@ -59,10 +72,13 @@ class _Element:
     name: str
     attributes: str
     parent: "_Element | None"
-    words: int = 0
     own_words: float = 0
     has_title: bool = False
+    has_prose: bool = False
     hidden: bool = False
+    hint: int = _NO_HINT
+    odds: float = 1
+    furniture: "_Element | None" = None
     in_link: bool = False
     in_article: bool = False
     in_core: bool = False
@@ -79,60 +95,86 @@ class Token(NamedTuple):
     element: _Element
 
 
+class View(NamedTuple):
+    """For one choice of the core: each token's place, and the piece of furniture that it is in, if any."""
+
+    places: list[str]
+    furniture: list[_Element | None]
+
+
 class Page:
-    """The ``tokens`` of a page without its furniture, and the two ways to tell where its core is."""
+    """The ``tokens`` of a page, and the two ways to tell where its core is."""
 
     def __init__(self, html: str):
         self._elements, events = _read(html)
         self._classify()
         self.tokens = [token for element, text in events if (token := _token(element, text))]
         for token in self.tokens:
-            if not token.element.in_link:
+            if token.words and not token.element.in_link:
                 token.element.container.own_words += token.words
+                token.element.has_prose |= token.element.block not in _HEADINGS
+        for element in reversed(self._elements[1:]):
+            element.parent.has_title |= element.has_title
+            element.parent.has_prose |= element.has_prose
+
+    def around_landmark(self) -> View | None:
+        """The core is an ``article``, or else ``main``: the one with the title and a text, or else the likeliest.
 
-    def in_landmark(self) -> list[bool] | None:
-        """Which tokens lie in the wordiest ``article``, or else ``main``. None if no such element has words."""
-        totals = {element: element.own_words for element in self._elements}
+        None if there is no such element, or if it has no title and some container is likelier still.
+        """
+        totals = {element: element.own_words * element.odds for element in self._elements}
+        rival = max(totals.values())
         for element in reversed(self._elements[1:]):
             totals[element.parent] += totals[element]
+
+        def rank(element: _Element) -> tuple[bool, float]:
+            return element.has_title and element.has_prose, totals[element]
+
         for is_landmark in (_is_article, _is_main):
-            best = max(filter(is_landmark, self._elements), key=totals.get, default=None)
-            if best and totals[best] and (best.has_title or 4 * totals[best] >= totals[self._elements[0]]):
-                return self._within({best})
+            best = max(filter(is_landmark, self._elements), key=rank, default=None)
+            if best and totals[best] and (best.has_title or _LANDMARK_ODDS * totals[best] >= rival):
+                return self._view("landmark", {best})
         return None
 
-    def in_densest(self) -> list[bool]:
-        """Which tokens lie in the container with the most running text, or in siblings that look the same."""
+    def around_densest(self) -> View:
+        """The core is the likeliest container by its running text, with its siblings that look the same."""
         weights = Counter()
         for element in self._elements:
-            if element.own_words:
-                weights[element] += element.own_words
+            if element.own_words and (element.hint < _FURNISHING or (element.has_title and element.has_prose)):
+                weights[element] += element.own_words * element.odds
                 if element.parent:
-                    weights[element.parent.container] += element.own_words / 2
-        best = max(weights, key=lambda box: weights[box] * (1 + box.has_title), default=self._elements[0])
+                    weights[element.parent.container] += element.own_words * element.odds / 2
+        best = max(weights, key=lambda box: weights[box] * _TITLE_ODDS**box.has_title, default=self._elements[0])
         looks = (best.parent, best.name, best.attributes)
-        return self._within({box for box in self._elements if (box.parent, box.name, box.attributes) == looks})
+        return self._view("dense", {box for box in self._elements if (box.parent, box.name, box.attributes) == looks})
 
-    def _within(self, cores: set[_Element]) -> list[bool]:
+    def _view(self, core: str, cores: set[_Element]) -> View:
+        wrappers, element = set(cores), next(iter(cores))
+        while element := element.parent:
+            wrappers.add(element)
+        places = {}
         for element in self._elements:
+            around = element.parent and element.parent.furniture
+            is_stronger = element not in wrappers and element.hint > (around.hint if around else _NO_HINT)
+            element.furniture = element if is_stronger else around
             element.in_core = element in cores or (element.parent is not None and element.parent.in_core)
-        return [token.element.in_core for token in self.tokens]
+            place = ("suspect" if element.furniture.hint == _SUSPECT else "furniture") if element.furniture else core
+            places[element] = place if element.in_core else f"off {place}"
+        owners = [token.element for token in self.tokens]
+        return View([places[owner] for owner in owners], [owner.furniture for owner in owners])
 
     def _classify(self) -> None:
-        """Sum up from the leaves, then hand down from the root. What wraps the title and most words is no furniture."""
+        """Hand down from the root what holds for all that is inside an element."""
         root, *others = self._elements
-        for element in reversed(others):
-            element.parent.words += element.words
-            element.parent.has_title |= element.has_title
         root.container = root
         for element in others:
             name, parent = element.name, element.parent
-            wraps_page = element.has_title and 2 * element.words > root.words
-            element.hidden = parent.hidden or (not wraps_page and _is_furniture(element))
+            element.hidden = parent.hidden or name in _WIDGETS
+            element.hint = _hint(element)
+            element.odds = min(parent.odds, _CORE_ODDS[element.hint])
             element.in_link = parent.in_link or (name == "a" and "href" in element.attributes.lower())
             element.in_article = parent.in_article or name in ("article", "main")
-            element.block = name if name in _BLOCKS else parent.block
-            element.container = element if name in _CONTAINERS else parent.container
+            element.container = element if name in _CONTAINERS or element.hint >= _FURNISHING else parent.container
 
 
 def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
@@ -141,9 +183,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
     elements, events, stack, open_names, position = [root], [], [root], Counter(), 0
 
     def add_text(raw: str) -> None:
-        text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
-        stack[-1].words += len(text.split())
-        events.append((stack[-1], text))
+        events.append((stack[-1], unescape(_LONG_REFERENCE.sub(r"&#\1", raw))))
 
     def close(name: str) -> None:
         while True:
@@ -178,7 +218,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]
 
 
 def _token(element: _Element, text: str | None) -> Token | None:
-    """Nothing for what lies inside furniture. Furniture's own two tags stay, as a gap in the page."""
+    """Nothing for what lies inside a widget."""
     if text is None:
         if element.parent.hidden:
             return None
@@ -202,29 +242,34 @@ def _family(name: str) -> str:
     return "link" if name == "a" else "inline"
 
 
-def _is_furniture(element: _Element) -> bool:
+def _hint(element: _Element) -> int:
+    """The labels of headings, and of inline elements, are no hints: they stand within running text."""
     name = element.name
-    if name in _WIDGETS or (name in _FURNITURE and not (name == "header" and element.parent.in_article)):
-        return True
+    hint = _FURNISHING if name in _FURNITURE and not (name == "header" and element.parent.in_article) else _NO_HINT
     if name in ("html", "body", "main"):
-        return False
+        return hint
     for key, value in _ATTRIBUTE.findall(element.attributes):
         key, value = key.lower(), value.strip("\"'")
-        if key == "hidden" or (key, value) == ("aria-hidden", "true"):
-            return True
-        if key == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
-        if key in ("class", "id", "role") and name not in _HEADINGS and any(map(_names_furniture, value.split())):
-            return True
-    return False
+        is_unseen = key == "style" and "display:none" in value.replace(" ", "").lower()
+        if is_unseen or key == "hidden" or (key, value) == ("aria-hidden", "true"):
+            hint = max(hint, _FURNISHING)
+        elif key in ("class", "id", "role") and name in _BLOCKS and name not in _HEADINGS:
+            hint = max([hint, *(_label_hint(name, key, label) for label in value.split())])
+    return hint
 
 
-def _names_furniture(label: str) -> bool:
+def _label_hint(name: str, key: str, label: str) -> int:
+    """A label that could just as well name a subject, as ids and the labels of sections do, is only a suspicion."""
     parts = [part.lower() for part in _NAME_PART.findall(label)]
     named = _FURNITURE_WORDS.intersection(parts)
-    if named and parts[0] in _REMARK_WORDS:
-        return parts[0] in ("article", "entry", "post") and named != {"header"}
-    return bool(named)
+    if not named or parts[0] in _REMARK_WORDS or (parts[0] in ("article", "entry", "post") and named == {"header"}):
+        return _NO_HINT
+    is_section, is_comment = name in ("article", "section"), bool(named & _COMMENT_WORDS)
+    if not _PLAIN_WORDS.issuperset(set(parts) - named) and (is_section or key == "id"):
+        return _SUSPECT
+    if is_section and key == "id" and not is_comment:
+        return _SUSPECT
+    return _COMMENT if is_comment else _FURNISHING
 
 
 def _is_article(element: _Element) -> bool:

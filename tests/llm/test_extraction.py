@@ -54,12 +54,45 @@ def test_layouts(layout):
     assert main_text(source, WEIGHTS) == article
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form><article><h2>{title}</h2><p>{one}</p><p>{two}</p></article></form>",
+        '<div class="content-sidebar-wrap"><article><h2>{title}</h2><p>{one}</p><p>{two}</p></article></div>',
+        '<div class="content-sidebar-wrap"><div><h2>{title}</h2><p>{one}</p><p>{two}</p></div></div>',
+        '<div class="layout right-sidebar"><article><h1>{title}</h1><p>{one}<p>{two}</article></div><div><p>{comment}',
+        '<div class="right-sidebar"><h1>{title}</h1><p>{one}<p>{two}</div><div id="comments"><div><p>{comment}',
+        '<main><h1>{title}</h1><article class="post topic-social-media"><p>{one}</p><p>{two}</p></article></main>',
+        '<article><section id="binary-search"><h1>{title}</h1></section><section id="related-work"><p>{one}</section>'
+        '<div id="social-history"><p>{two}</div><section id="related"><h2>More</h2><ul>{links}</ul></section>',
+        "<article><h1>{title}</h1><p>{one}<p>{two}</article><h2>Responses</h2><article><p>{comment}</p></article>",
+        '<article><h1>{title}</h1><p>{one}<nav>{links}{links}{links}</nav><p>{two}<div class="comment"><p>{comment}',
+    ],
+)
+def test_hints_of_furniture_and_long_comments_never_cost_the_article(layout):
+    parts = {name: prose(name, size) for name, size in (("title", 5), ("one", 40), ("two", 20))}
+    source = layout.format(links=LINKS, comment=prose("comment", 2000), **parts)
+    assert main_text(source, WEIGHTS) == "\n".join(parts.values())
+
+
+def test_true_texts_can_overrule_a_hint(frame):
+    def with_box(seed):
+        one, two = prose(seed, 40), prose((seed, "box"), 30)
+        return f"<article><p>{one}</p><aside><p>{two}</p></aside></article>", f"{one}\n{two}"
+
+    labelled = frame(f"{PAGES}, gold string", [(seed, f"u{seed}", *with_box(seed)) for seed in range(30)])
+    source, article = with_box("held out")
+    weights = train_extraction_model(labelled, gold="gold").weights()
+    assert main_text(source, WEIGHTS) != article == main_text(source, weights)
+
+
 @pytest.mark.parametrize(
     "source, expected",
     [
         ("plain &amp; simple", "plain & simple"),
         ("<article><p> a\n b&nbsp;&#99;&#x64; <b>e</b><i>f</i> <a href=x>g</a>.", "a b cd ef g."),
         pytest.param(f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \N{REPLACEMENT CHARACTER}", id="endless references"),
+        ('<article><p>see <a class="related-link" href="/r">the report</a> today', "see the report today"),
         ("<article><p>1 < 2<p>&lt;p&gt;", "1 < 2\n<p>"),
         ("<ARTICLE><P title='a>b'>one<!-- <p>no</p> --><SCRIPT>x='</p>'</SCRIPT><style>p{}</style> two", "one two"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),
