@@ -25,7 +25,6 @@ from macrotide.llm.batches import (
 from macrotide.llm.columns import bounded_sample, let, with_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 17
 _LONGEST_GRAM = 4
@@ -36,24 +35,30 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in order, their log priors, and a matrix of each bucket's log probability in each of them."""
+    """The languages in order, their log priors, and a matrix of each bucket's log probability in each of them.
+
+    ``usual_scores`` are the mean log probabilities of each language's training n-grams, each left out of its own count.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    usual_scores: np.ndarray
 
 
-def train_language_model(labelled: DataFrame, max_documents: int = 100_000, smoothing: float = 0.1) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, max_documents: int = 100_000, smoothing: float = 0.1, max_languages: int = 256
+) -> LanguageModel:
     """Learn from the whole ``text`` and ``lang`` of at most ``max_documents`` ids, drawn by their hash.
 
     Rows with a null text or language teach nothing, and neither do texts without a letter. The model may thus
-    know no language at all. It is broadcast, so it may know ``MAX_LANGUAGES`` at most, which make 128 MB.
+    know no language at all. It is broadcast, at half a megabyte a language, so ``max_languages`` bounds its labels.
     """
     bound_batches(labelled.sparkSession)
     sample = bounded_sample(labelled.where("lang is not null"), max_documents, "doc_id").select("lang", "text")
-    languages = sorted(row.lang for row in sample.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values, so it is hardly a language label")
+    languages = sorted(row.lang for row in sample.select("lang").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more distinct values than max_languages, which is {max_languages}")
 
     partial_counts = sample.mapInArrow(partial(_count_grams, languages), "cell long, n long")
     cells = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -61,11 +66,13 @@ def train_language_model(labelled: DataFrame, max_documents: int = 100_000, smoo
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
 
     known = np.flatnonzero(counts[:, -1])
-    documents, grams = counts[known, -1], counts[known, :-1] + smoothing
+    documents, grams = counts[known, -1], counts[known, :-1]
+    totals = (grams + smoothing).sum(axis=1, keepdims=True)
     return LanguageModel(
         tuple(languages[number] for number in known),
         np.log(documents / documents.sum()),
-        np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32),
+        np.log((grams + smoothing) / totals).astype(np.float32),
+        (grams * np.log((np.maximum(grams - 1, 0) + smoothing) / totals)).sum(axis=1) / grams.sum(axis=1),
     )
 
 
@@ -73,15 +80,23 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
     Ties go to the first language in order. A text that is null or has no letter is ``und`` with a score of 0,
-    and so is every text if the model knows no language.
+    and so is every text if the model knows no language. An empty table stays empty. A text takes about 40 bytes of
+    memory for each character while it is scored.
+
+    The posterior only ranks the known languages, so ``fit`` says how well the best one explains the text. It is the
+    mean log probability of the n-grams, scaled to be 1 for the training texts and 0 for n-grams drawn blindly.
     """
-    return with_fields(docs, _prediction(docs, model), "lang_pred", "score")
+    return with_fields(docs, _prediction(docs, model), "lang_pred", "score", "fit")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.5,
+    min_fit: float = 0.6,
 ) -> DataFrame:
-    """Keep the documents that are in one of the languages, by default any known one, with that score or more.
+    """Keep the documents that are in one of the languages, by default any known one, with that score and fit.
 
     Texts without a letter always go. A model that knows no language has no grounds to reject any other.
     """
@@ -90,30 +105,39 @@ def keep_languages(
     wanted = list(model.languages if languages is None else languages)
 
     def is_accepted(guess: Column) -> Column:
-        return guess["lang_pred"].isin(wanted) & (guess["score"] > 0) & (guess["score"] >= min_score)
+        is_sure = (guess["score"] > 0) & (guess["score"] >= min_score) & (guess["fit"] >= min_fit)
+        return guess["lang_pred"].isin(wanted) & is_sure
 
     return docs.where(let(_prediction(docs, model), is_accepted))
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    predict = partial(_predict, model.languages, model.log_priors)
-    return text_function(lambda: partial(predict, matrix.value), "lang_pred string, score double")("text")
+    scale = np.array([model.log_probabilities.mean(axis=1), model.usual_scores])
+    predict = partial(_predict, model.languages, model.log_priors, scale)
+    return text_function(lambda: partial(predict, matrix.value), "lang_pred string, score double, fit double")("text")
 
 
-def _predict(languages: tuple[str, ...], log_priors: np.ndarray, matrix: np.ndarray, texts: pa.Array) -> pa.Array:
+def _predict(
+    languages: tuple[str, ...], log_priors: np.ndarray, scale: np.ndarray, matrix: np.ndarray, texts: pa.Array
+) -> pa.Array:
     """Multiply the sparse n-gram counts of a slice of texts with the model's matrix."""
     characters, offsets, has_letter = _fold(texts)
     totals = np.repeat(log_priors[:, None], len(texts), axis=1)
+    n_grams = np.zeros(len(texts))
     for buckets, rows in _gram_buckets(characters, offsets):
+        n_grams += np.diff(rows)
         for language, log_probabilities in enumerate(matrix):
             totals[language] += list_sums(log_probabilities.take(buckets), rows)
-    best = np.where(has_letter, totals.argmax(axis=0), len(languages))
+    best = totals.argmax(axis=0)
+    blind, usual = scale[:, best]
+    gain = (totals.max(axis=0) - log_priors[best]) / n_grams - blind
     return struct_array(
-        lang_pred=pa.array([*languages, UNDETERMINED]).take(best),
+        lang_pred=pa.array([*languages, UNDETERMINED]).take(np.where(has_letter, best, len(languages))),
         score=has_letter / np.exp(totals - totals.max(axis=0)).sum(axis=0),
+        fit=has_letter * gain / np.maximum(usual - blind, 1e-9),
     )
 
 
