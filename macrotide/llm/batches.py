@@ -120,11 +120,22 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.nd
     A word is a maximal run of bytes for which the 256-entry table ``in_word`` is true.
     """
     data, offsets = flat_bytes(texts)
-    inside = in_word[data]
-    after_break = np.concatenate([[True], ~inside])
-    after_break[offsets] = True
+    inside, after_break = _word_bytes(data, offsets, in_word)
     places = np.flatnonzero(inside)
     firsts = np.flatnonzero(after_break[places])
     rank_in_word = ranges(np.ones(len(firsts), np.int64), np.diff(firsts, append=len(places)))
     terms = mix((rank_in_word << 8 | data[places]).view(np.uint64))
     return mix(np.add.reduceat(terms, firsts)), np.searchsorted(places[firsts], offsets)
+
+
+def first_bytes(texts: pa.Array, in_word: np.ndarray) -> np.ndarray:
+    """The first byte of each of the words that ``word_hashes`` finds."""
+    data, offsets = flat_bytes(texts)
+    return data[np.logical_and(*_word_bytes(data, offsets, in_word))]
+
+
+def _word_bytes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = in_word[data]
+    after_break = np.concatenate([[True], ~inside])
+    after_break[offsets] = True
+    return inside, after_break[:-1]

@@ -16,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import changes, list_array, list_sums, mix, offsets_of, owners, text_function, word_hashes
+from macrotide.llm.batches import (
+    changes,
+    first_bytes,
+    list_array,
+    list_sums,
+    mix,
+    offsets_of,
+    owners,
+    text_function,
+    word_hashes,
+)
 from macrotide.llm.columns import let
 from macrotide.llm.linking import Sets, label_groups
 
@@ -32,14 +42,17 @@ ANCHORS = tuple(
 
 # A word is a run of ASCII letters and digits and of bytes beyond ASCII.
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# The first bytes, in UTF-8, of the characters from U+0340 on but for the punctuation and symbols from U+2000 to U+2FFF.
+_IN_OTHER_SCRIPT = np.array([byte >= 0xCD and byte != 0xE2 for byte in range(256)])
 
 
 @dataclass(frozen=True)
 class SpotSigs:
     """A chain has every ``distance``-th content word after its anchor, ``chain_length`` of them or up to the end.
 
-    Content words are those that are no anchors. In a text without any anchor, every word serves as one, so that
-    all texts with words have a fingerprint. Two fingerprints match from a likeness of ``threshold``.
+    Content words are those that are not listed as ``anchors``. The list cannot cover every script, so a word that does
+    not start in the Latin one is an anchor too. An anchor with no content word after it gives no signature, and a text
+    with words but no signature has its whole sequence as one. Two fingerprints match from a likeness of ``threshold``.
     """
 
     anchors: tuple[str, ...] = ANCHORS
@@ -54,11 +67,12 @@ class SpotSigs:
 
     def sets(self, texts: pa.Array) -> Sets:
         """Each text's signatures as hashes. Repeats are numbered, which turns the multiset into a set."""
-        words, offsets = word_hashes(pc.utf8_lower(texts), _IN_WORD)
+        lowered = pc.utf8_lower(texts)
+        words, offsets = word_hashes(lowered, _IN_WORD)
         text_of = owners(offsets)
         is_anchor = _is_among(words, self.anchors)
         content = np.flatnonzero(~is_anchor)
-        is_anchor |= (list_sums(is_anchor, offsets) == 0)[text_of]
+        is_anchor |= _IN_OTHER_SCRIPT[first_bytes(lowered, _IN_WORD)]
 
         spots = np.flatnonzero(is_anchor)
         signatures, text_ends = words[spots], offsets[text_of[spots] + 1]
@@ -67,11 +81,19 @@ class SpotSigs:
         for link in range(1, self.chain_length + 1):
             places = content.take(passed + link * self.distance, mode="clip")
             signatures = mix(signatures) + words.take(places, mode="clip") * (places < text_ends)
-
-        signatures = signatures[np.lexsort((signatures, text_of[spots]))]
-        rank = np.arange(len(spots), dtype=np.uint64)
-        repeat_numbers = rank - np.maximum.accumulate(rank * changes(signatures, text_of[spots]))
-        return Sets.of(mix(mix(signatures) + repeat_numbers), offsets_of(list_sums(is_anchor, offsets)))
+        has_chain = content.take(passed + self.distance, mode="clip") < text_ends
+        signatures, signers = signatures[has_chain], text_of[spots[has_chain]]
+
+        unsigned = np.flatnonzero((np.bincount(signers, minlength=len(texts)) == 0) & (np.diff(offsets) > 0))
+        if len(unsigned):
+            positions = (np.arange(len(words)) - offsets[text_of]).view(np.uint64)
+            sequences = list_sums(mix(words + positions).view(np.int64), offsets).view(np.uint64)
+            signatures, signers = np.append(signatures, sequences[unsigned]), np.append(signers, unsigned)
+
+        order = np.lexsort((signatures, signers))
+        signatures, signers, rank = signatures[order], signers[order], np.arange(len(order), dtype=np.uint64)
+        repeat_numbers = rank - np.maximum.accumulate(rank * changes(signatures, signers))
+        return Sets.of(mix(mix(signatures) + repeat_numbers), offsets_of(np.bincount(signers, minlength=len(texts))))
 
     def retained(self, sets: Sets) -> Sets:
         """All signatures are indexed."""

@@ -14,16 +14,17 @@ from macrotide.llm.spotsigs import ANCHORS, SpotSigs, fingerprint, fingerprint_t
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, groups_by_brute_force, prose
 from tests.support import rows
 
-TEXTS = st.lists(st.sampled_from(["The", "a", "of", "cat,", "Élan", "dog", "\n"]), max_size=14).map(" ".join)
+TEXTS = st.lists(st.sampled_from(["The", "a", "of", "cat,", "Élan", "dog", "Дом", "\n"]), max_size=14).map(" ".join)
 
 
 def signatures(text, distance=1, chain_length=3):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
-    spots = [at for at, word in enumerate(words) if word in ANCHORS] or range(len(words))
+    spots = [at for at, word in enumerate(words) if word in ANCHORS or re.match("[^\0-\u033f\u2000-\u2fff]", word)]
     content = [(at, word) for at, word in enumerate(words) if word not in ANCHORS]
-    following = {spot: [word for at, word in content if at > spot] for spot in spots}
-    chains = Counter((words[spot], *rest[distance - 1 :: distance][:chain_length]) for spot, rest in following.items())
-    return {(chain, repeat) for chain, count in chains.items() for repeat in range(count)}
+    following = {spot: [word for at, word in content if at > spot][distance - 1 :: distance] for spot in spots}
+    chains = Counter((words[spot], *rest[:chain_length]) for spot, rest in following.items() if rest)
+    found = {(chain, repeat) for chain, count in chains.items() for repeat in range(count)}
+    return found or ({" ".join(words)} if words else set())
 
 
 def story(seed, sentences):
@@ -49,6 +50,13 @@ def test_likeness_ignores_menus_and_prunes_by_length(frame):
     assert rows(compared) == [(0, 1, 1), (1, 0.75, 0.75), (2, 0.25, 0), (3, 0, 0), (4, 0, 0), (5, 1, 1)]
 
 
+def test_a_stray_anchor_neither_joins_unrelated_texts_nor_parts_near_copies():
+    one, other = prose(1, 30, "абвгдежз"), prose(2, 30, "абвгдежз")
+    hashed = SpotSigs().sets(pa.array([f"{one} a", f"{other} a", one, "xq zw a", "kv pj a"]))
+    shared = [len(np.intersect1d(hashed.one(left), hashed.one(right))) for left, right in ((0, 1), (0, 2), (3, 4))]
+    assert shared == [0, 29, 0] and hashed.sizes.tolist() == [29, 29, 29, 1, 1]
+
+
 def test_written_fingerprints_of_odd_and_long_texts(numbered):
     long = " ".join(f"the word{number % 9000}" for number in range(20_000))
     written = numbered([*ODD_TEXTS, long]).select("doc_id", fingerprint_text(fingerprint(F.col("text"))))
