@@ -6,12 +6,15 @@ Each document has a set of 64-bit hashes, and some or all of its values are *ret
 2. Similar nodes share some least number of retained values. So they still meet in a list if each leaves out
    one fewer than that of its most common values (the prefix filter). Boilerplate drops out here.
 3. Every list has a *home*, its least node, and a node travels once to each home of its lists.
-4. One task compares the nodes of one *tile* and returns a spanning forest, not pairs. A small home is one tile.
+4. The nodes of large homes, such as pages of one template, are filtered again, exactly and on their full sets: by
+   prefix, length and position (Xiao, Wang, Lin and Yu, 2008). Those that are left get new homes, their smallest sets.
+5. One task compares the nodes of one *tile* and returns a spanning forest, not pairs. A small home is one tile.
    A large one is cut into tiles at random, twice, which is enough to connect a large group of near copies.
    Then all that lies outside its main component is compared with the whole home, in tiles, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -37,7 +40,7 @@ from macrotide.llm.components import connected_components
 from macrotide.llm.scratch import Scratch
 
 # A node weighs this much more than its set has values, which bounds the number of nodes in a tile too.
-_NODE_WEIGHT = 256
+_WEIGHT = "size + 256 as weight"
 
 
 class Sets(NamedTuple):
@@ -83,6 +86,9 @@ class Sets(NamedTuple):
 class Matcher(Protocol):
     """What a method of finding similar documents has to provide."""
 
+    threshold: Fraction
+    """The Jaccard similarity from which two sets are similar."""
+
     tile_weight: int
     """About how many set values one side of a tile may hold."""
 
@@ -189,21 +195,51 @@ def _link_homes(sets: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFram
     def blocks_for(weight: Column) -> Column:
         return F.ceil(weight / matcher.tile_weight)
 
+    def with_blocks(members: DataFrame) -> tuple[DataFrame, bool]:
+        homes = members.groupBy("home").agg(blocks_for(F.sum("weight")).alias("blocks"), F.count("*").alias("nodes"))
+        homes = scratch.table(homes.where("nodes > 1"))
+        return members.join(homes, "home"), not homes.where("blocks > 1").isEmpty()
+
     placed = sets.withColumn("part", F.explode(matcher.partitions(F.col("size"))))
     placed = placed.withColumn("home", F.explode("homes"))
-    members = placed.selectExpr("xxhash64(home, part) as home", "node", f"size + {_NODE_WEIGHT} as weight")
-    homes = members.groupBy("home").agg(blocks_for(F.sum("weight")).alias("blocks"), F.count("*").alias("nodes"))
-    members = members.join(scratch.table(homes.where("nodes > 1")), "home")
-    cuts = members.selectExpr("*", "explode(sequence(1, least(blocks, 2))) as cut")
-    tile = "xxhash64(home, cut, pmod(xxhash64(node, cut), blocks)) as tile"
-    stars = connected_components(links_in(cuts.selectExpr(tile, "node", "node as root")), scratch)
-
-    of_large_homes = members.where("blocks > 1")
-    if of_large_homes.isEmpty():
+    members, any_is_large = with_blocks(placed.selectExpr("xxhash64(home, part) as home", "node", _WEIGHT))
+    tiles = members.where("blocks = 1").selectExpr("home as tile", "node")
+    if any_is_large:
+        crowded = sets.join(members.where("blocks > 1").select("node"), "node", "left_semi")
+        members, any_is_large = with_blocks(scratch.table(_exact_homes(crowded, matcher.threshold, scratch)))
+        cuts = members.selectExpr("*", "explode(sequence(1, least(blocks, 2))) as cut")
+        cuts = cuts.selectExpr("xxhash64(home, cut, pmod(xxhash64(node, cut), blocks)) as tile", "node", "home")
+        # The smallest set is the likeliest to be similar to the others, so it is in every tile of its home.
+        tiles = tiles.union(cuts.selectExpr("tile", "explode(array(node, home))").distinct())
+    stars = connected_components(links_in(tiles.withColumn("root", F.col("node"))), scratch)
+    if not any_is_large:
         return stars
-    rooted = of_large_homes.join(stars, "node", "left").selectExpr("home", "node", "nvl(root, node) as root", "weight")
-    remaining = links_in(_remaining_tiles(scratch.table(rooted), blocks_for))
-    return connected_components(stars.unionByName(remaining), scratch)
+
+    rooted = members.where("blocks > 1").join(stars, "node", "left")
+    rooted = scratch.table(rooted.selectExpr("home", "node", "nvl(root, node) as root", "weight"))
+    remaining = scratch.table(_remaining_tiles(rooted, blocks_for))
+    return stars if remaining.isEmpty() else connected_components(stars.unionByName(links_in(remaining)), scratch)
+
+
+def _exact_homes(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The ``home``, ``node`` and ``weight`` of each place where one of the sets may meet a similar one.
+
+    With all values ordered from the rarest, two sets meet at the first that they share. They share no more than what
+    either has left from there on, and that says how large the other may be at most: the set's ``reach`` at that value.
+    """
+    part, whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
+    postings = sets.select("node", "size", F.explode("values").alias("value"))
+    lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
+    shared = postings.join(scratch.table(lengths), "value").groupBy("node", "size")
+    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("length", "value")))["value"].alias("values"))
+    ranked = ranked.selectExpr("node", "size", "bigint(size(values)) as n_shared", "posexplode(values) as (at, value)")
+    prefixes = ranked.where(f"(n_shared - at) * {whole} >= size * {part}")
+    reach = f"(n_shared - at) * {part + whole} div {part} - size as reach"
+    prefixes = scratch.table(prefixes.selectExpr("value", "node", "size", reach))
+
+    lists = prefixes.groupBy("value").agg(F.expr("min(struct(size, node)) as least"), F.expr("max(reach) as widest"))
+    hopeful = prefixes.join(splittable(lists), "value").where("reach >= least.size and size <= widest")
+    return hopeful.selectExpr("least.node as home", "node", _WEIGHT).distinct()
 
 
 def _remaining_tiles(members: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFrame:
