@@ -1,7 +1,8 @@
 """Resharding a Parquet corpus so that as few bytes as possible move, and as few files as possible are rewritten.
 
-A *layout* says which shard each file belongs to. Resharding measures the old shards, solves a minimum-cost flow
-from them to the new capacities, and carries each transfer out as one block: a shard's rows are lined up file by
+A *layout* says which shard each file belongs to. A *unit* is a row, or a group of rows that must end in one shard, and
+units whose bytes lie in the old shards in about the same way are of one *kind*. Resharding solves a minimum-cost flow
+from the kinds to the new capacities, and carries each transfer out as one block: a kind's units are lined up file by
 file, and the line is cut where the flow says. So a transfer takes whole files but for its two ends. Only files
 that lose rows are rewritten, into a new folder. The new layout refers to all others where they are, and no old
 file is changed or removed.
@@ -27,6 +28,10 @@ from macrotide.session import materialize, small_table
 MAX_SHARDS = 2048
 # A unit is heavy from this part of a mean shard, so there are at most so many heavy units for each shard.
 _HEAVY_PER_SHARD = 200
+# Heavy units and kinds are both made coarser where either would give the network more edges than this.
+_MAX_EDGES = 1 << 22
+# Kinds tell the share of a unit's bytes that lie in its main shard in at most so many steps.
+_SHARE_STEPS = 16
 
 
 def row_bytes() -> Column:
@@ -87,7 +92,8 @@ def reshard(
     Rows with the same ``group``, nulls included, end in one shard, unless together they exceed the largest.
     ``costs[old][new]`` is the whole-numbered price of moving a byte; by default staying is free and all else costs 1.
     Every row is kept, repeated or not. A shard misses its share by about half a percent at most, unless single
-    rows or groups are too large for that. An empty table stays empty.
+    rows or groups are too large for that. An empty table stays empty, and a text of any length is one row. The flow is
+    the cheapest for the kinds. Making units whole again can cost up to one more unit for each cut.
     """
     if not 0 < len(capacities) <= MAX_SHARDS or min(capacities) < 0 or sum(capacities) <= 0:
         raise ValueError(f"give 1 to {MAX_SHARDS} capacities, none of them negative and not all zero")
@@ -114,9 +120,7 @@ def reshard(
         oversized = sizes.groupBy("unit").agg(F.sum("bytes").alias("bytes")).where(f"bytes > {targets.max()}")
         is_oversized = F.col("unit").isin([unit for unit, _ in oversized.collect()])
         sizes = sizes.withColumn("unit", F.when(is_oversized, F.col("by_itself")).otherwise(F.col("unit")))
-        home = F.min(F.struct("old_shard", "file")).alias("home")
-        units = sizes.groupBy("unit").agg(home, F.sum("bytes").alias("bytes"))
-        destinations = _destinations(scratch.table(units.select("unit", "home.*", "bytes")), targets, np.asarray(costs))
+        destinations = _destinations(scratch.table(_units(sizes, targets, old_shards)), targets, np.asarray(costs))
         moves = scratch.table(sizes.join(destinations, "unit").where("shard != old_shard"))
 
         files = scratch.result(_rewrite(layout, moves, folder))
@@ -124,35 +128,58 @@ def reshard(
         return Resharded(Layout(layout.schema, files), scratch.result(moves.groupBy("old_shard", "shard").agg(*totals)))
 
 
-def _destinations(units: DataFrame, targets: np.ndarray, costs: np.ndarray) -> DataFrame:
-    """The new ``shard`` of each ``unit``, a row or a group that moves as one.
+def _units(sizes: DataFrame, targets: np.ndarray, old_shards: int) -> DataFrame:
+    """Each ``unit`` with its ``shares`` of bytes by old shard, a ``file`` in its main shard, and its ``kind``.
 
-    The few heavy units are placed first, each where it fits most cheaply. The flow shares out the light ones, and
-    one that a cut runs through goes with its larger part.
+    A heavy unit is a kind of its own. Others are alike if they agree in their two main shards and the first's share.
     """
-    spark = units.sparkSession
-    is_heavy = F.col("bytes") > int(targets.mean()) // _HEAVY_PER_SHARD
-    room, placed = targets.copy(), []
-    for unit in units.where(is_heavy).orderBy(F.desc("bytes"), "unit").select("unit", "old_shard", "bytes").collect():
-        overflow = np.maximum(unit.bytes - room, 0)
-        shard = int(np.lexsort((-room, costs[unit.old_shard], overflow))[0])
-        room[shard] -= unit.bytes
-        placed.append((unit.unit, shard))
-
-    light = units.where(~is_heavy)
-    supplies = np.zeros(len(costs), np.int64)
-    for old_shard, size in light.groupBy("old_shard").sum("bytes").collect():
-        supplies[old_shard] = size
-    flow = cheapest_transfers(supplies, np.maximum(room, 0), costs)
+    variety = max(_MAX_EDGES // max(old_shards, len(targets)) ** 2, 1)
+    steps, seconds = min(variety, _SHARE_STEPS), max(variety // (_SHARE_STEPS * len(targets)), 1)
+    shares = sizes.groupBy("unit", "old_shard").agg(F.sum("bytes").alias("bytes"), F.min("file").alias("file"))
+    listed = F.sort_array(F.collect_list(F.struct("bytes", "old_shard", "file")), asc=False)
+    units = shares.groupBy("unit").agg(F.sum("bytes").alias("bytes"), listed.alias("shares"))
+    is_heavy = f"bytes > {int(targets.mean()) // min(variety, _HEAVY_PER_SHARD)}"
+    alike = f"xxhash64(shares[0].old_shard, {steps} * shares[0].bytes div bytes, get(shares, 1).old_shard % {seconds})"
+    return units.selectExpr(
+        "*", "shares[0].file as file", f"{is_heavy} as is_heavy", f"if({is_heavy}, unit, {alike}) as kind"
+    )
+
+
+def _destinations(units: DataFrame, targets: np.ndarray, costs: np.ndarray) -> DataFrame:
+    """The new ``shard`` of each ``unit``. One that a cut runs through goes with its larger part."""
+    held = units.select("kind", "is_heavy", F.inline("shares")).groupBy("kind", "is_heavy", "old_shard").sum("bytes")
+    kind, is_heavy, old_shard, size = (column.to_numpy() for column in held.toArrow().columns)
+    kinds, rows = np.unique(kind, return_inverse=True)
+    holdings = np.zeros((len(kinds), len(costs)), np.int64)
+    holdings[rows, old_shard] = size
+    flow = _whole_flow(holdings, np.unique(rows[is_heavy]), targets, costs)
     stops = flow.cumsum(axis=1)
-    blocks = [(old, new, stops[old, new] - flow[old, new], stops[old, new]) for old, new in np.argwhere(flow).tolist()]
-    blocks = small_table(spark, blocks, "old_shard int, shard int, start long, stop long")
-
-    files = light.groupBy("old_shard", "file").agg(F.sum("bytes").alias("bytes"))
-    files = files.selectExpr("file", "sum(bytes) over (partition by old_shard order by file) - bytes as file_start")
-    lined_up = light.selectExpr("*", "sum(bytes) over (partition by file order by unit) - (bytes + 1) div 2 as middle")
-    cut = lined_up.join(files, "file").join(blocks, "old_shard").where("file_start + middle between start and stop - 1")
-    return cut.select("unit", "shard").unionByName(small_table(spark, placed, "unit long, shard int"))
+    blocks = [(kinds[one], new, stops[one, new] - flow[one, new], stops[one, new]) for one, new in np.argwhere(flow)]
+    blocks = small_table(units.sparkSession, blocks, "kind long, shard int, start long, stop long")
+
+    files = units.groupBy("kind", "file").agg(F.sum("bytes").alias("bytes"))
+    files = files.selectExpr("kind", "file", "sum(bytes) over (partition by kind order by file) - bytes as file_start")
+    middle = "sum(bytes) over (partition by kind, file order by unit) - (bytes + 1) div 2 as middle"
+    lined_up = units.selectExpr("unit", "kind", "file", middle).join(files, ["kind", "file"]).join(blocks, "kind")
+    return lined_up.where("file_start + middle between start and stop - 1").select("unit", "shard")
+
+
+def _whole_flow(holdings: np.ndarray, heavy: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The bytes from each kind to each new shard, given each kind's bytes by old shard, with no heavy unit split.
+
+    Each of these goes, largest first, where it fits and the flow sends most of it. The flow then shares out the rest.
+    """
+    supplies, room = holdings.sum(axis=1), targets.copy()
+    prices = np.rint(holdings / supplies[:, None] @ costs * 2**16).astype(np.int64)
+    prices -= prices.min(axis=1, keepdims=True)
+    whole = np.zeros(prices.shape, np.int64)
+    if len(heavy):
+        advice = cheapest_transfers(supplies, room, prices)
+        for unit in heavy[np.argsort(-supplies[heavy], kind="stable")]:
+            shard = np.lexsort((-room, prices[unit], -advice[unit], np.maximum(supplies[unit] - room, 0)))[0]
+            whole[unit, shard] = supplies[unit]
+            room[shard] -= supplies[unit]
+    return whole + cheapest_transfers(supplies - whole.sum(axis=1), np.maximum(room, 0), prices)
 
 
 def _rewrite(layout: Layout, moves: DataFrame, folder: str) -> DataFrame:

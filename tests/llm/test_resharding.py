@@ -80,6 +80,25 @@ def test_groups_stay_together_unless_they_exceed_a_shard(spark, table, tmp_path)
     assert rows(split, "text") == [(prose("hot", 200),)]
 
 
+def test_groups_gather_where_most_of_their_bytes_are(spark, table, tmp_path):
+    def file(heavy_side):
+        return [f"{group:09}" for group in range(1000) for _ in range(9 if group % 2 == heavy_side else 1)]
+
+    before = Layout.adopt(spark, table(file(0), file(1)), 2)
+    transfers = reshard(before, [1, 1], str(tmp_path / "new"), group=F.col("text")).transfers
+    assert rows(transfers) == [(0, 1, 500, 5000), (1, 0, 500, 5000)]
+
+
+def test_the_bytes_moved_are_those_of_the_best_balanced_assignment_of_very_long_texts(spark, table, tmp_path):
+    copies = np.random.default_rng(3).multinomial(6, [0.5, 0.3, 0.2], size=9)
+    files = ([str(group) * 99_999 for group in range(9) for _ in range(copies[group, shard])] for shard in range(3))
+    after, transfers = reshard(Layout.adopt(spark, table(*files), 3), [1] * 3, str(tmp_path / "new"), F.col("text"))
+    balanced = (to for to in product(range(3), repeat=9) if (np.bincount(to, minlength=3) == 3).all())
+    fewest = min(copies.sum() - copies[range(9), to].sum() for to in balanced)
+    assert rows(transfers.agg(F.sum("n_bytes"))) == [(100_000 * fewest,)]
+    assert set(shard_bytes(after).values()) == {1_800_000}
+
+
 def test_empty_and_balanced_tables_move_nothing(spark, table, tmp_path):
     path = table([], ["a"] * 10)
     assert rows(reshard(Layout.adopt(spark, path, 1), [1], str(tmp_path / "same")).transfers) == []
