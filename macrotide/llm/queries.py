@@ -18,7 +18,7 @@ from macrotide.llm.repeats import mark_repeats
 from macrotide.llm.reputation import Rule, judge_urls, url_path
 from macrotide.llm.resharding import Layout, reshard, row_bytes
 from macrotide.llm.search import top_matches
-from macrotide.llm.vectors import fixed_point, is_finite
+from macrotide.llm.vectors import fixed_point
 from macrotide.llm.whitening import fit_whitening, identity_error, whiten
 from macrotide.session import materialize, scratch_folder
 
@@ -165,8 +165,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(x)), total))
     deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda sofar, x: F.try_add(sofar, F.try_multiply(x, x)))
 
-    rows = whiten(vectors.where(is_finite("embedding")), model)
-    rows = materialize(rows.select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    rows = materialize(whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
         "vec_id",
         (F.col("axis") + 1).alias("component"),

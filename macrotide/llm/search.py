@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 from macrotide.llm.batches import bound_batches
 from macrotide.llm.cover_tree import CoverTree, DualTreeSearch
 from macrotide.llm.scratch import Scratch
-from macrotide.llm.vectors import as_matrix, in_blocks, is_finite
+from macrotide.llm.vectors import as_matrix, in_blocks
 from macrotide.session import small_table
 
 
@@ -56,25 +56,24 @@ def top_matches(
     is_exact = all(isinstance(side.schema[vector].dataType.elementType, IntegralType) for side in (queries, data))
     score_type = "long" if is_exact else "double"
 
-    def usable(rows: DataFrame) -> DataFrame:
+    def identified(rows: DataFrame) -> DataFrame:
         named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
-        return named.where(F.isnotnull("id") & is_finite("vector"))
+        return named.where("id is not null")
 
     with Scratch(spark, "search") as scratch:
-        asked = scratch.table(usable(queries).withColumn("vector", F.col("vector").cast(f"array<{score_type}>")))
+        asked = scratch.table(identified(queries).withColumn("vector", F.col("vector").cast(f"array<{score_type}>")))
         # Entries beyond the longest query add nothing to any score.
         n_queries, width = asked.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-        if not n_queries:
-            return small_table(spark, [], f"query_id long, rank int, vec_id long, score {score_type}")
-
         index = partial(_index, width, block_values, leaf_size)
-        data_trees = scratch.table(usable(data).mapInArrow(index, "tree binary"))
         # Dealing rows in turn is not quite even, so the blocks are filled to nine tenths.
         dealt = asked.repartition(n_queries * width * 10 // (9 * block_values) + 1)
         query_trees = scratch.table(dealt.mapInArrow(index, "tree binary").withColumn("wave", F.spark_partition_id()))
+        if not (filled := query_trees.select("wave").distinct().collect()):
+            return small_table(spark, [], f"query_id long, rank int, vec_id long, score {score_type}")
+        data_trees = scratch.table(identified(data).mapInArrow(index, "tree binary"))
 
         def waves() -> Iterator[DataFrame]:
-            for (wave,) in query_trees.select("wave").distinct().collect():
+            for (wave,) in filled:
                 for (tree,) in query_trees.where(F.col("wave") == wave).select("tree").collect():
                     shared = spark.sparkContext.broadcast(bytes(tree))
                     walk = partial(_search, shared, k, skip_own_id)

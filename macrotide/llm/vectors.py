@@ -1,6 +1,5 @@
 """Columns of vectors, and the bounded matrices in which tasks see them."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import flat_lists
+from macrotide.llm.batches import flat_lists, list_sums, offsets_of
 
 
-def is_finite(vector: Column | str) -> Column:
-    """Whether a vector is there and all its components are finite numbers. Never null."""
-    return F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf).eqNullSafe(True)
+def is_finite(vectors: pa.Array) -> np.ndarray:
+    """Whether each vector is there and all its components are finite numbers."""
+    faults = ~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False))
+    offsets = offsets_of(vectors.value_lengths().fill_null(0).to_numpy())
+    return vectors.is_valid().to_numpy(zero_copy_only=False) & (list_sums(faults, offsets) == 0)
 
 
 def fixed_point(vector: Column | str, scale: int, offset: int = 0) -> Column:
@@ -36,12 +37,12 @@ def as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch], max_values: int, width: int = 1) -> Iterator[pa.RecordBatch]:
-    """The rows again, in blocks whose ``vector`` column makes a matrix of at most ``max_values``, or of one row.
+    """The rows with a finite ``vector``, in blocks that make a matrix of at most ``max_values``, or of one row.
 
     Every vector counts as being ``width`` long at least.
     """
     waiting, rows = [], 0
-    for batch in batches:
+    for batch in (given.filter(is_finite(given["vector"])) for given in batches):
         waiting.append(batch)
         rows, width = rows + len(batch), batch["vector"].value_lengths().to_numpy().max(initial=width)
         block_rows = max(max_values // int(width), 1)

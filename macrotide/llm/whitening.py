@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import bound_batches
+from macrotide.llm.batches import bound_batches, offsets_of
 from macrotide.llm.spectrum import Spectrum
 from macrotide.llm.vectors import as_matrix, in_blocks, is_finite
 
@@ -62,14 +62,14 @@ def fit_whitening(
     if components is not None and components < 1:
         raise ValueError("components must be at least 1")
     bound_batches(rows.sparkSession)
-    vectors = rows.select(F.col(vector).alias("vector")).where(is_finite("vector"))
+    vectors = rows.select(F.col(vector).alias("vector"))
     spectrum = _combined(vectors.mapInArrow(partial(_fold_partition, block_values), _SPECTRUM))
     if not spectrum.values.any():
         return Whitening(spectrum.n, spectrum.sums, np.zeros(0), spectrum.axes[:, :0], 0.0)
 
     mean, total_variance = spectrum.sums / spectrum.n, spectrum.values.sum() / spectrum.n
     basis, _ = np.linalg.qr(spectrum.axes[:, ::-1][:, : components and components + _SPARE_AXES])
-    variances, rotation = np.linalg.eigh(_projected_scatter(vectors, mean, basis) / spectrum.n)
+    variances, rotation = np.linalg.eigh(_projected_scatter(vectors, mean, basis, block_values) / spectrum.n)
     kept = np.flatnonzero(variances > _NOISE * total_variance + _NOISE**2 * (mean @ mean))[::-1][:components]
     axes = basis @ rotation[:, kept]
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(kept))])
@@ -85,11 +85,12 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> Data
     mean, projection = model.sums / max(model.n, 1), model.axes / np.sqrt(model.variances)
 
     def project(vectors: pa.Array) -> pa.Array:
-        whitened = (as_matrix(vectors, len(mean)) - mean) @ projection
-        offsets = pa.array(np.arange(len(vectors) + 1) * projection.shape[1], pa.int32())
-        return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
+        usable = is_finite(vectors)
+        whitened = (as_matrix(vectors.filter(usable), len(mean)) - mean) @ projection
+        offsets = pa.array(offsets_of(usable * projection.shape[1]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=pa.array(~usable))
 
-    return rows.withColumn("whitened", F.arrow_udf(project, "array<double>")(F.when(is_finite(vector), F.col(vector))))
+    return rows.withColumn("whitened", F.arrow_udf(project, "array<double>")(vector))
 
 
 def identity_error(whitened: DataFrame, components: int) -> float:
@@ -135,14 +136,14 @@ def _merge_all(spectra: pa.Table) -> Spectrum:
     return reduce(Spectrum.merged, map(spectrum_in, np.argsort(spectra["part"].to_numpy())), Spectrum.empty())
 
 
-def _projected_scatter(vectors: DataFrame, mean: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _projected_scatter(vectors: DataFrame, mean: np.ndarray, basis: np.ndarray, block_values: int) -> np.ndarray:
     """The scatter of all centred vectors within the span of the basis."""
     size = basis.shape[1]
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scatter = np.zeros((size, size))
-        for batch in batches:
-            projected = (as_matrix(batch["vector"], len(mean)) - mean) @ basis
+        for block in in_blocks(batches, block_values, len(mean)):
+            projected = (as_matrix(block["vector"], len(mean)) - mean) @ basis
             scatter += projected.T @ projected
         yield pa.record_batch({"cell": np.arange(scatter.size), "share": scatter.ravel()})
 
