@@ -1,13 +1,14 @@
 """From raw documents to token ids: language filter, near duplicates, repeated passages, benchmarks, tokenizer.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but the last
-return the columns that they were given. Empty tables pass through, and extra columns are carried along.
+return the columns that they were given. Empty tables pass through, and extra columns are carried along. No stage
+cuts a text short, so a task needs memory for some tens of times its longest text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.llm.columns import whole_text
+from macrotide.llm.columns import unused_name, whole_text
 from macrotide.llm.decontamination import drop_contaminated
 from macrotide.llm.language import keep_languages
 from macrotide.llm.minhash import drop_near_duplicates
@@ -18,7 +19,7 @@ from macrotide.session import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not more likely than not in one of the labelled languages."""
+    """Drop texts that are null, have no letter, or fit none of the labelled languages clearly and well."""
     return keep_languages(docs, corpus_language_model(docs))
 
 
@@ -41,10 +42,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ``ids`` with the end id, ``n_tokens``, and whether they decode to the text (``lossless``).
 
-    A null text is empty. The ``decoded`` text itself is not kept.
+    A null text is empty. The decoded text itself is not kept.
     """
     summaries = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == whole_text()}
-    return round_trip(docs, PieceModel.load(PIECE_MODEL)).withColumns(summaries).drop("decoded")
+    aside = {name: unused_name(docs, "given") for name in docs.columns if name.lower() == "decoded"}
+    encoded = round_trip(docs.withColumnsRenamed(aside), PieceModel.load(PIECE_MODEL)).withColumns(summaries)
+    return encoded.drop("decoded").withColumnsRenamed({other: name for name, other in aside.items()})
 
 
 STAGES = [
