@@ -48,6 +48,13 @@ def test_each_stage_removes_its_cases_and_leaves_clean_documents_alone(spark, fr
         assert ids == piece_model.processor().encode(text, add_eos=True)
 
 
+def test_a_very_long_text_and_a_column_named_decoded_come_through(spark, frame, folder):
+    long = prose("long", 150_000)
+    docs = frame(f"{DOCUMENTS}, decoded string", [(0, long, "xx", None, len(long), "mine")])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    assert rows(corpus_pipeline.run(spark, folder), "text", "decoded", "lossless") == [(long, "mine", True)]
+
+
 def test_an_empty_corpus_passes_through(spark, frame, folder):
     frame(DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, folder)) == []
