@@ -143,12 +143,11 @@ def _fact_failures(facts: DataFrame, dimension: DataFrame, run_date: date) -> Da
 
     A repeated key is reported by its first copy, and a series with future dates by its last row.
     """
-    listed = dimension.select(*named({f"listed_{key}": key for key in SERIES}))
-    for key in SERIES:
-        listed = listed.where(F.col(f"listed_{key}") == F.col(key).outer())
+    same_series = " and ".join(f"d.{key} = f.{key}" for key in SERIES)
+    with_listing = f"select *, exists (select 1 from {{dimension}} d where {same_series}) as is_listed from {{facts}} f"
     order = in_order(SERIES, "observation_date")
     marked = derive(
-        derive(facts, is_listed=listed.exists()),
+        facts.sparkSession.sql(with_listing, facts=facts, dimension=dimension),
         n_rows=F.count("*").over(order.rangeBetween(Window.currentRow, Window.currentRow)),
         is_first_copy=F.row_number().over(order) == F.rank().over(order),
         next_date=F.lead("observation_date").over(order),
