@@ -156,10 +156,12 @@ class ChangeSet:
             retested = derive(_with_another_future(base, run_date).distinct(), source="'run_date'")
             lines = lines.unionByName(retested, allowMissingColumns=True)
         self._lines = materialize(lines, "changes")
-        counts = self._lines.groupBy("source").agg(*named(n_lines="count(*)", restages="any(restaged)")).collect()
-        self.sources = {row.source for row in counts}
-        self._restaging = {row.source for row in counts if row.restages}
-        self._n_lines = sum(row.n_lines for row in counts)
+        ranges = {key: f"struct(min(if(restaged, {key}, null)), max(if(restaged, {key}, null)))" for key in SERIES}
+        summaries = named(ranges, n_lines="count(*)", restages="any(restaged)")
+        by_source = self._lines.groupBy("source").agg(*summaries).collect()
+        self.sources = {row.source for row in by_source}
+        self._restaging = {row.source: row for row in by_source if row.restages}
+        self._n_lines = sum(row.n_lines for row in by_source)
 
     def economies(self, how: str = "left_semi") -> Selection:
         """The economies that have any change."""
@@ -170,12 +172,16 @@ class ChangeSet:
         return self._selection("is_present and file_path is not null", (*ECONOMY, "file_path"))
 
     def to_restage(self, source: str, rows: DataFrame) -> DataFrame:
-        """The rows of an input table that are staged afresh. If there are none, the table is not read."""
-        return self._restaged(source, "left_semi").of(rows) if source in self._restaging else rows.limit(0)
+        """The rows of an input table that are staged afresh. The range of their keys reaches the scan."""
+        if source not in self._restaging:
+            return rows.limit(0)
+        for key in SERIES:
+            rows = rows.where(F.col(key).between(*self._restaging[source][key]))
+        return self._restaged(source, "left_semi").of(rows)
 
     def still_valid(self, table: str, rows: DataFrame) -> DataFrame:
         """The stored rows of one of the ``MERGED_TABLES`` whose series is not staged afresh."""
-        if not self._restaging.intersection(SOURCES[table]):
+        if self._restaging.keys().isdisjoint(SOURCES[table]):
             return rows
         if "series_id" in rows.columns:
             return self._restaged(*SOURCES[table], "left_anti").of(rows)
@@ -207,20 +213,18 @@ class _Update(Build):
         # By table: the files that hold a changed economy, and whether each holds others as well.
         self._touched = self._find_touched() if changes else {}
 
-        tables = [name for name in self._stale if name not in TEST_TABLES]
-        start = partial(super().__init__, store=holdings.store, settings=record.settings, timeline=record.timeline)
-        if not changes:
-            start(holdings.tables(), tables={*tables, *LOOKUP_TABLES}, files=holdings.files(), earlier={})
-            return
-        opened = changes.documents()
-        restaged = Overlay(holdings.tables(opened), DATED_INPUTS, changes.to_restage)
-        start(
-            Overlay(restaged, ["series_entries"], lambda _, entries: changes.economies().of(entries)),
-            tables=tables,
-            files=holdings.files(opened),
-            given=LazyTables({*SOURCES, *RULE_FIELDS} - {*tables}, cache(self._before)),
-            earlier=LazyTables(MERGED_TABLES, lambda name: changes.still_valid(name, self._before(name))),
-        )
+        tables = {name for name in self._stale if name not in TEST_TABLES}
+        opened = changes and changes.documents()
+        inputs, files = holdings.tables(opened), holdings.files(opened)
+        if changes:
+            inputs = Overlay(inputs, DATED_INPUTS, changes.to_restage)
+            inputs = Overlay(inputs, ["series_entries"], lambda _, entries: changes.economies().of(entries))
+            given = LazyTables({*SOURCES, *RULE_FIELDS} - tables, cache(self._before))
+            earlier = LazyTables(MERGED_TABLES, lambda name: changes.still_valid(name, self._before(name)))
+        else:
+            tables, given, earlier = {*tables, *LOOKUP_TABLES}, {}, {}
+        parts = {"tables": tables, "files": files, "given": given, "earlier": earlier}
+        super().__init__(inputs, holdings.store, record.settings, record.timeline, **parts)
 
     def write(self, logged_as: date | None) -> dict[str, StoredTable]:
         """Write all that has to be written, and return the files of every table."""
