@@ -2,7 +2,8 @@
 
 Conventions that all of them follow:
 
-- Documents have an integer ``doc_id`` and a ``text``; pages have a ``url`` and an ``html``.
+- Documents have an integer ``doc_id`` and a ``text``; pages have a ``url`` and an ``html``. Embeddings have a
+  ``vec_id`` and an ``embedding``, and conversations a row of ``conv_id``, ``turn``, ``role`` and ``text`` per turn.
 - Other columns pass through untouched, whatever they are called. Only a column that has the name of a
   documented output is replaced by that output.
 - Ids may be null or repeated. Rows with the same id and text are one document stored twice, and each of

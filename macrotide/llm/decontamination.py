@@ -56,7 +56,11 @@ DEFAULT_RULE = ContaminationRule()
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = DEFAULT_RULE) -> DataFrame:
-    """Add ``n_words``, ``hit_spans`` (ranges of word positions), ``n_hit``, ``item_ids`` and ``contaminated``."""
+    """Add ``n_words``, ``hit_spans`` (ranges of word positions), ``n_hit``, ``item_ids`` and ``contaminated``.
+
+    An empty table stays empty, and an empty benchmark hits nothing. A text of any length is scanned whole, as one row
+    that holds its words and a hash for each of its windows.
+    """
     hits = find_hits(docs, benchmark, rule)
     joined, found = look_up(docs, document_key(), hits)
     spans = F.coalesce(F.col(found)["spans"], F.array().cast(SPANS))

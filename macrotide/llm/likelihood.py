@@ -91,7 +91,8 @@ def score_documents(
 
     Adds ``n_tokens`` (words and the end), ``n_known`` (those seen in training), ``train_tokens``, ``base_score``
     and ``score``, the latter two as log10 probabilities. A null text is empty and has just its end. A row that is
-    stored twice is learned from twice. Without training rows, the vocabulary's own scores apply.
+    stored twice is learned from twice. Without training rows, the vocabulary's own scores apply. An empty table stays
+    empty. A text of any length is scored whole, in log space, and its words must fit into one task's memory.
     """
     spark = docs.sparkSession
     trie = spark.sparkContext.broadcast(piece_trie(vocabulary.pieces))

@@ -101,7 +101,8 @@ def mark_near_duplicates(docs: DataFrame, matcher: BottomKMatcher = DEFAULT_MATC
     """Add ``n_shingles``, ``component_id``, the least id that links reach, and ``kept``, true for that document.
 
     Null, empty and blank texts are linked with nothing. A group of documents without ids has a null
-    ``component_id``. Of different texts under the least id, only the first in document order is kept.
+    ``component_id``. Of different texts under the least id, only the first in document order is kept. An empty table
+    stays empty. A text of any length is compared whole; its set takes eight bytes for each shingle in one row.
     """
     return label_groups(docs, matcher, "n_shingles")
 

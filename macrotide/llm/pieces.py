@@ -74,7 +74,8 @@ def encode(
     """Add ``ids``, exactly as the library encodes the whole ``text``, and then the end id if asked for.
 
     A null text is empty. ``table_rows`` bounds the broadcast part of the chunk table and changes no result.
-    A vocabulary whose pieces cross words is refused.
+    A vocabulary whose pieces cross words is refused. An empty table stays empty. A text of any length is encoded
+    whole, and it must fit into one task's memory together with its chunks and ids.
     """
     encoder = text_function(_encoder(docs, model, add_end, table_rows), "array<int>", WORD_SLICE_BYTES)
     return docs.withColumn("ids", encoder("text"))

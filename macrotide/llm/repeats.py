@@ -69,7 +69,8 @@ def mark_repeats(docs: DataFrame, settings: RepeatSettings = DEFAULT_REPEATS) ->
 
     Texts are UTF-8, null is empty, and no window crosses documents. The first occurrence of a window, in document
     order and then by position, is no repeat. Overlaps count, and all windows are judged on the input.
-    A row that is stored twice is not a repeat of itself.
+    A row that is stored twice is not a repeat of itself, and an empty table stays empty. A text of any length is
+    searched whole; its positions are 32-bit, and one task holds some tens of bytes for each of them.
     """
     joined, found = look_up(docs, document_key(), repeated_spans(docs, settings))
     spans = F.coalesce(F.col(found)["spans"], F.array().cast(SPANS))

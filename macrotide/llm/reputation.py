@@ -70,7 +70,8 @@ def judge_urls(
 
     The longest rule that fits decides; of two equally long ones, the one with the longer host, then ``block``.
     Where none fits, ``rule`` is null and reputation decides. Null and malformed URLs share the empty host, which is
-    judged like any other. ``outcomes`` are as for ``host_reputation``.
+    judged like any other. ``outcomes`` are as for ``host_reputation``. An empty table stays empty, and a URL of any
+    length is read whole.
     """
     reputation = host_reputation(pages, outcomes, settings).withColumnRenamed("host", "key")
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})

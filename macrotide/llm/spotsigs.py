@@ -148,7 +148,8 @@ def mark_matches(docs: DataFrame, method: SpotSigs = DEFAULT_SPOTSIGS) -> DataFr
     """Match all documents: add ``n_signatures``, ``component_id``, the least id that matches reach, and ``kept``.
 
     The search is exact. It prunes by length partition and by the rarest signatures (see ``linking``).
-    An empty fingerprint matches nothing.
+    An empty fingerprint matches nothing, and an empty table stays empty. A text of any length is read whole; its
+    fingerprint takes eight bytes for each signature.
     """
     return label_groups(docs, method, "n_signatures")
 

@@ -1,6 +1,7 @@
 """Fixtures of the corpus operators' tests."""
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -32,6 +33,22 @@ def carries_extra_columns() -> Callable[[DataFrame, Callable], bool]:
     return check
 
 
+@pytest.fixture
+def runs_no_python(spark) -> Iterator[None]:
+    """Fail the test if any step that it runs, stored ones included, has Python in its plan."""
+
+    def plans() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100).toList()
+        runs = map(latest.apply, range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    earlier = max(plans(), default=-1)
+    yield
+    own = [plan for number, plan in plans().items() if number > earlier]
+    assert len(own) > 1 and not any(re.search("Python|Arrow|Pandas|ExistingRDD", plan) for plan in own)
+
+
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
     return sample_dir("sf0.001")

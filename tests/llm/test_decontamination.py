@@ -1,6 +1,5 @@
 """Benchmark contamination, against a scan of every window at every position."""
 
-import re
 
 import pytest
 
@@ -70,7 +69,6 @@ def test_empty_tables_and_extra_columns(frame, numbered, carries_extra_columns):
     assert carries_extra_columns(numbered(["a", "b"]), lambda docs: mark_contamination(docs, items))
 
 
-def test_query_matches_its_sql_and_runs_no_python(spark, corpus_dir):
+def test_query_matches_its_sql_and_runs_no_python(spark, corpus_dir, runs_no_python):
     result = benchmark_contamination(spark, corpus_dir)
     assert assert_matches_sql(result, connect_corpus(corpus_dir), BENCHMARK_CONTAMINATION)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())

@@ -1,6 +1,7 @@
 """Lattice likelihoods, against the enumeration of all segmentations."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -107,3 +108,15 @@ def test_fitting_makes_held_out_documents_likelier(spark, corpus_dir, piece_mode
     fitted = document_likelihoods(spark, corpus_dir)
     before, after = (scored.where(held_out).agg(F.sum("score")).first()[0] for scored in (given, fitted))
     assert 0.9 * before < after < 0
+
+
+def test_the_querys_fold_counts_and_base_score(spark, corpus_dir):
+    docs = rows(read_table(spark, corpus_dir, "documents"), "doc_id", "text")
+    tokens = {doc_id: [*words_of(text), None] for doc_id, text in docs}
+    held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 5 == 1}
+    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
+    total, expected = counts.total(), []
+    for doc_id, own in tokens.items():
+        base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own)
+        expected.append((doc_id, doc_id in held_out, len(own), sum(token in counts for token in own), total, base))
+    assert_same_rows(rows(document_likelihoods(spark, corpus_dir).drop("score")), expected)
