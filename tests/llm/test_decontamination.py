@@ -1,6 +1,5 @@
 """Benchmark contamination, against a scan of every window at every position."""
 
-
 import pytest
 
 from macrotide.llm.decontamination import ContaminationRule, drop_contaminated, mark_contamination, remove_hits
