@@ -1,8 +1,18 @@
 """The cheapest way to move bytes between shards: a minimum-cost flow on a network of one node per shard."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 
+class Edges(NamedTuple):
+    """A flow, as the list of its edges that carry bytes."""
+
+    sources: np.ndarray
+    sinks: np.ndarray
+    amounts: np.ndarray
+
+
 def cheapest_transfers(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How many bytes go from each old shard to each new one, at whole, non-negative ``costs`` per byte.
 
@@ -10,8 +20,7 @@ def cheapest_transfers(supplies: np.ndarray, capacities: np.ndarray, costs: np.n
     left to a new one with room is filled, again and again. A path may take back bytes that were sent before.
     """
     left, room = np.array(supplies, np.int64), np.array(capacities, np.int64)
-    if left.sum() > room.sum():
-        raise ValueError(f"{left.sum()} bytes do not fit into a capacity of {room.sum()}")
+    _require_room(left, room)
     flow = np.zeros(costs.shape, np.int64)
 
     def fill(sent: list[tuple[int, int]], taken_back: list[tuple[int, int]]) -> None:
@@ -30,6 +39,46 @@ def cheapest_transfers(supplies: np.ndarray, capacities: np.ndarray, costs: np.n
     return flow
 
 
+def pooled_transfers(supplies: np.ndarray, capacities: np.ndarray, homes: np.ndarray, savings: np.ndarray) -> Edges:
+    """The cheapest flow where all routes of a source cost the same, but for one to its home that ``savings`` lower.
+
+    The other routes can then pass through one pool, so the network has two edges for each source and needs no search.
+    Every home keeps the bytes that save most, and the pool is cut into the room that is left. A home may be gone.
+    """
+    _require_room(supplies, capacities)
+    kept, room = kept_at_home(supplies, capacities, homes, savings)
+    sent, taken = np.cumsum(supplies - kept), np.cumsum(room)
+    cuts = np.unique(np.concatenate(([0], sent, taken[taken < sent.max(initial=0)])))
+    sources, sinks = (np.searchsorted(stops, cuts[:-1], "right") for stops in (sent, taken))
+    stay = np.flatnonzero(kept)
+    return Edges(np.append(stay, sources), np.append(homes[stay], sinks), np.append(kept[stay], np.diff(cuts)))
+
+
+def kept_at_home(
+    supplies: np.ndarray, capacities: np.ndarray, homes: np.ndarray, savings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each source that stay in the pooled flow, and the room that they leave in each shard."""
+    room = np.append(capacities, 0)
+    homes = np.minimum(homes, len(capacities))
+    kept = np.clip(room[homes] - bytes_ahead(supplies, homes, -savings), 0, supplies)
+    np.subtract.at(room, homes, kept)
+    return kept, room[:-1]
+
+
+def bytes_ahead(sizes: np.ndarray, queues: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each entry, the summed sizes of those before it in its queue, where the lowest rank goes first."""
+    order = np.lexsort((ranks, queues))
+    starts = np.cumsum(sizes[order]) - sizes[order]
+    ahead = np.empty_like(starts)
+    ahead[order] = starts - starts[np.searchsorted(queues[order], queues[order])]
+    return ahead
+
+
+def _require_room(supplies: np.ndarray, capacities: np.ndarray) -> None:
+    if supplies.sum() > capacities.sum():
+        raise ValueError(f"{supplies.sum()} bytes do not fit into a capacity of {capacities.sum()}")
+
+
 def _cheapest_path(
     has_bytes: np.ndarray, has_room: np.ndarray, is_used: np.ndarray, costs: np.ndarray
 ) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:

@@ -10,28 +10,32 @@ file is changed or removed.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide.llm.columns import look_up, unused_name, whole_text
-from macrotide.llm.flow import cheapest_transfers
+from macrotide.llm.flow import Edges, bytes_ahead, cheapest_transfers, kept_at_home, pooled_transfers
 from macrotide.llm.scratch import Scratch
 from macrotide.operators.selection import MAX_BROADCAST_ROWS
-from macrotide.session import materialize, small_table
+from macrotide.session import materialize
 
-# The flow network is solved in one process and has the square of this many edges.
-MAX_SHARDS = 2048
+# Up to this many shards, the network has an edge from every kind to every shard.
+DENSE_SHARDS = 256
 # A unit is heavy from this part of a mean shard, so there are at most so many heavy units for each shard.
 _HEAVY_PER_SHARD = 200
 # Heavy units and kinds are both made coarser where either would give the network more edges than this.
 _MAX_EDGES = 1 << 22
 # Kinds tell the share of a unit's bytes that lie in its main shard in at most so many steps.
 _SHARE_STEPS = 16
+# A file that loses at most so many runs of rows takes their ends along to the task that reads it.
+_MAX_RUNS = 8
 
 
 def row_bytes() -> Column:
@@ -62,6 +66,11 @@ class Layout:
         at = F.col(place)
         return rows.withColumns({"shard": at["shard"], "slot": at["first_slot"] + at["row"]}).drop(place)
 
+    def relative(self, file: Column) -> Column:
+        """A file's path below the folder that holds them all. Names alone repeat from one subfolder to the next."""
+        shared = commonprefix([end or "" for end in self.files.agg(F.min("file"), F.max("file")).first()])
+        return F.substr(file, F.lit(shared.rfind("/") + 2))
+
     def placed(self, files: DataFrame) -> tuple[DataFrame, str]:
         """The rows of some files, and the name of an added struct: the file's columns and the ``row`` within it."""
         paths = [unquote(row.file) for row in files.select("file").collect()]
@@ -86,6 +95,7 @@ def reshard(
     folder: str,
     group: Column | None = None,
     costs: np.ndarray | None = None,
+    dense_shards: int = DENSE_SHARDS,
 ) -> Resharded:
     """Fill new shards with bytes in proportion to their ``capacities``, writing changed files to a new ``folder``.
 
@@ -94,13 +104,17 @@ def reshard(
     Every row is kept, repeated or not. A shard misses its share by about half a percent at most, unless single
     rows or groups are too large for that. An empty table stays empty, and a text of any length is one row. The flow is
     the cheapest for the kinds. Making units whole again can cost up to one more unit for each cut.
+
+    There may be any number of shards. Beyond ``dense_shards``, and without ``costs``, all that moves passes through one
+    pool, so the network grows only linearly. That is as cheap for units that lie in one shard. A group that has to
+    leave its main shard is then not steered to another one that holds some of it.
     """
-    if not 0 < len(capacities) <= MAX_SHARDS or min(capacities) < 0 or sum(capacities) <= 0:
-        raise ValueError(f"give 1 to {MAX_SHARDS} capacities, none of them negative and not all zero")
+    if sum(capacities) <= 0 or min(capacities) < 0:
+        raise ValueError("give capacities, none of them negative and not all zero")
     spark = layout.files.sparkSession
     rows, place = layout.placed(layout.files)
     at = F.col(place)
-    by_itself = F.xxhash64(F.substring_index(at["file"], "/", -1), at["row"])
+    by_itself = F.xxhash64(layout.relative(at["file"]), at["row"])
 
     with Scratch(spark, "reshard") as scratch:
         sizes = rows.select(
@@ -113,55 +127,91 @@ def reshard(
         )
         sizes = scratch.table(sizes)
         total, old_shards = sizes.selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(old_shard), 0) + 1").first()
-        targets = np.floor(total * np.asarray(capacities, float) / sum(capacities)).astype(np.int64) + 1
-        if costs is None:
-            costs = 1 - np.eye(old_shards, len(targets), dtype=np.int64)
+        weights = np.asarray(capacities, float)
+        targets = np.floor(total * weights / weights.sum()).astype(np.int64) + (weights > 0)
+        shards = max(old_shards, len(targets))
+        is_pooled = costs is None and shards > dense_shards
 
         oversized = sizes.groupBy("unit").agg(F.sum("bytes").alias("bytes")).where(f"bytes > {targets.max()}")
         is_oversized = F.col("unit").isin([unit for unit, _ in oversized.collect()])
         sizes = sizes.withColumn("unit", F.when(is_oversized, F.col("by_itself")).otherwise(F.col("unit")))
-        destinations = _destinations(scratch.table(_units(sizes, targets, old_shards)), targets, np.asarray(costs))
-        moves = scratch.table(sizes.join(destinations, "unit").where("shard != old_shard"))
+        units = scratch.table(_units(sizes, targets, max(_MAX_EDGES // (shards if is_pooled else shards**2), 1)))
+        kinds, flow = _pooled_flow(units, targets) if is_pooled else _dense_flow(units, targets, old_shards, costs)
+        moves = scratch.table(sizes.join(_destinations(units, kinds, flow), "unit").where("shard != old_shard"))
 
-        files = scratch.result(_rewrite(layout, moves, folder))
+        files = scratch.result(_rewrite(layout, moves, folder, scratch))
         totals = [F.count("*").alias("n_rows"), F.sum("bytes").alias("n_bytes")]
         return Resharded(Layout(layout.schema, files), scratch.result(moves.groupBy("old_shard", "shard").agg(*totals)))
 
 
-def _units(sizes: DataFrame, targets: np.ndarray, old_shards: int) -> DataFrame:
-    """Each ``unit`` with its ``shares`` of bytes by old shard, a ``file`` in its main shard, and its ``kind``.
+def _units(sizes: DataFrame, targets: np.ndarray, variety: int) -> DataFrame:
+    """Each ``unit`` with its ``shares`` of bytes by old shard, its first place in its main shard, and its ``kind``.
 
     A heavy unit is a kind of its own. Others are alike if they agree in their two main shards and the first's share.
+    There are at most about ``variety`` kinds of either sort for each shard.
     """
-    variety = max(_MAX_EDGES // max(old_shards, len(targets)) ** 2, 1)
     steps, seconds = min(variety, _SHARE_STEPS), max(variety // (_SHARE_STEPS * len(targets)), 1)
-    shares = sizes.groupBy("unit", "old_shard").agg(F.sum("bytes").alias("bytes"), F.min("file").alias("file"))
-    listed = F.sort_array(F.collect_list(F.struct("bytes", "old_shard", "file")), asc=False)
+    first = F.min(F.struct("file", "row")).alias("place")
+    shares = sizes.groupBy("unit", "old_shard").agg(F.sum("bytes").alias("bytes"), first)
+    listed = F.sort_array(F.collect_list(F.struct("bytes", "old_shard", "place")), asc=False)
     units = shares.groupBy("unit").agg(F.sum("bytes").alias("bytes"), listed.alias("shares"))
-    is_heavy = f"bytes > {int(targets.mean()) // min(variety, _HEAVY_PER_SHARD)}"
+    is_heavy = f"bytes > {int(targets[targets > 0].mean()) // min(variety, _HEAVY_PER_SHARD)}"
     alike = f"xxhash64(shares[0].old_shard, {steps} * shares[0].bytes div bytes, get(shares, 1).old_shard % {seconds})"
-    return units.selectExpr(
-        "*", "shares[0].file as file", f"{is_heavy} as is_heavy", f"if({is_heavy}, unit, {alike}) as kind"
+    kind = f"if({is_heavy}, unit, {alike})"
+    return units.selectExpr("*", "shares[0].place.file as file", "shares[0].place.row as row").withColumns(
+        {"is_heavy": F.expr(is_heavy), "kind": F.expr(kind)}
     )
 
 
-def _destinations(units: DataFrame, targets: np.ndarray, costs: np.ndarray) -> DataFrame:
+def _destinations(units: DataFrame, kinds: np.ndarray, flow: Edges) -> DataFrame:
     """The new ``shard`` of each ``unit``. One that a cut runs through goes with its larger part."""
+    starts = bytes_ahead(flow.amounts, flow.sources, flow.sinks)
+    columns = [kinds[flow.sources], flow.sinks.astype(np.int32), starts, starts + flow.amounts]
+    blocks = units.sparkSession.createDataFrame(pa.table(columns, names=["kind", "shard", "start", "stop"]))
+
+    files = units.groupBy("kind", "file").agg(F.sum("bytes").alias("bytes"))
+    files = files.selectExpr("kind", "file", "sum(bytes) over (partition by kind order by file) - bytes as file_start")
+    middle = "sum(bytes) over (partition by kind, file order by row) - (bytes + 1) div 2 as middle"
+    lined_up = units.selectExpr("unit", "kind", "file", middle).join(files, ["kind", "file"]).join(blocks, "kind")
+    return lined_up.where("file_start + middle between start and stop - 1").select("unit", "shard")
+
+
+def _pooled_flow(units: DataFrame, targets: np.ndarray) -> tuple[np.ndarray, Edges]:
+    """The kinds and their flow, when each stays in its main shard or goes into the pool, with no heavy unit split.
+
+    Of these, largest first, one stays if it fits and most of it would. Otherwise it goes where it displaces least.
+    """
+    totals = map(F.expr, ("sum(bytes)", "min(shares[0].old_shard)", "sum(shares[0].bytes) / sum(bytes)"))
+    summaries = units.groupBy("kind", "is_heavy").agg(*totals).toArrow().sort_by("kind")
+    kinds, is_heavy, supplies, homes, savings = (column.to_numpy() for column in summaries.columns)
+    heavy = np.flatnonzero(is_heavy)
+    heavy = heavy[np.argsort(-supplies[heavy], kind="stable")]
+    kept, spare = kept_at_home(supplies, targets, homes, savings)
+    room, places = targets.copy(), homes.copy()
+    for unit in heavy:
+        if kept[unit]:
+            spare[homes[unit]] += kept[unit]
+        if 2 * kept[unit] < supplies[unit] or room[homes[unit]] < supplies[unit]:
+            fitting = np.flatnonzero(room >= min(supplies[unit], room.max()))
+            places[unit] = fitting[spare[fitting].argmax()]
+        room[places[unit]] -= supplies[unit]
+        spare[places[unit]] -= supplies[unit]
+    rest = pooled_transfers(np.where(is_heavy, 0, supplies), np.maximum(room, 0), homes, savings)
+    return kinds, Edges(*map(np.append, (heavy, places[heavy], supplies[heavy]), rest))
+
+
+def _dense_flow(
+    units: DataFrame, targets: np.ndarray, old_shards: int, costs: np.ndarray | None
+) -> tuple[np.ndarray, Edges]:
+    """The kinds and their flow, when each has its own price for every new shard."""
+    costs = 1 - np.eye(old_shards, len(targets), dtype=np.int64) if costs is None else np.asarray(costs)
     held = units.select("kind", "is_heavy", F.inline("shares")).groupBy("kind", "is_heavy", "old_shard").sum("bytes")
     kind, is_heavy, old_shard, size = (column.to_numpy() for column in held.toArrow().columns)
     kinds, rows = np.unique(kind, return_inverse=True)
     holdings = np.zeros((len(kinds), len(costs)), np.int64)
     holdings[rows, old_shard] = size
     flow = _whole_flow(holdings, np.unique(rows[is_heavy]), targets, costs)
-    stops = flow.cumsum(axis=1)
-    blocks = [(kinds[one], new, stops[one, new] - flow[one, new], stops[one, new]) for one, new in np.argwhere(flow)]
-    blocks = small_table(units.sparkSession, blocks, "kind long, shard int, start long, stop long")
-
-    files = units.groupBy("kind", "file").agg(F.sum("bytes").alias("bytes"))
-    files = files.selectExpr("kind", "file", "sum(bytes) over (partition by kind order by file) - bytes as file_start")
-    middle = "sum(bytes) over (partition by kind, file order by unit) - (bytes + 1) div 2 as middle"
-    lined_up = units.selectExpr("unit", "kind", "file", middle).join(files, ["kind", "file"]).join(blocks, "kind")
-    return lined_up.where("file_start + middle between start and stop - 1").select("unit", "shard")
+    return kinds, Edges(*np.nonzero(flow), flow[flow > 0])
 
 
 def _whole_flow(holdings: np.ndarray, heavy: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -182,20 +232,43 @@ def _whole_flow(holdings: np.ndarray, heavy: np.ndarray, targets: np.ndarray, co
     return whole + cheapest_transfers(supplies - whole.sum(axis=1), np.maximum(room, 0), prices)
 
 
-def _rewrite(layout: Layout, moves: DataFrame, folder: str) -> DataFrame:
-    """Write the rows of the files that lose any to their shards, and return the new table of files."""
-    spark = moves.sparkSession
-    affected = moves.select("file").distinct()
-    rows, place = layout.placed(layout.files.join(affected, "file", "left_semi"))
-    at = F.col(place)
+def routed_rows(layout: Layout, moves: DataFrame, scratch: Scratch) -> tuple[DataFrame, str]:
+    """All rows of the files with ``moves`` (``file``, ``row``, ``shard``), and the name of their new shard's column.
+
+    A file that is cut in a few places is routed as it is read, and its rows are never shuffled. Only one whose rows
+    scatter, because they follow their groups, is joined with its moves.
+    """
+    island = "row - row_number() over (partition by file, shard order by row) as island"
+    runs = moves.selectExpr("file", "shard", "row", island).groupBy("file", "shard", "island")
+    runs = runs.agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    listed = runs.groupBy("file").agg(F.collect_list(F.struct("first", "last", "shard")).alias("runs"))
+    few = listed.selectExpr("file", f"if(size(runs) <= {_MAX_RUNS}, runs, null) as runs")
+    affected = scratch.table(layout.files.join(few, "file"))
+
+    rows, place = layout.placed(affected.where("runs is not null"))
+    at, shard = F.col(place), unused_name(rows, "shard")
+
+    def in_order(rows: DataFrame, move: Column) -> DataFrame:
+        routed = rows.withColumn(shard, F.coalesce(move["shard"], at["shard"]))
+        return routed.sortWithinPartitions(shard, at["file"], at["row"]).drop(place)
+
+    cut = in_order(rows, F.get(F.filter(at["runs"], lambda run: at["row"].between(run["first"], run["last"])), 0))
+    scattered = affected.where("runs is null").drop("runs")
+    if scattered.isEmpty():
+        return cut, shard
     address = F.struct(at["file"].alias("file"), at["row"].alias("row"))
     # The moves grow with the table, and are far larger in memory than on disk, so they are never broadcast.
-    rows, move = look_up(rows, address, moves.select(F.struct("file", "row").alias("key"), "shard").hint("merge"))
-    shard = unused_name(rows, "shard")
-    routed = rows.withColumn(shard, F.coalesce(F.col(move)["shard"], at["shard"]))
-    routed = routed.sortWithinPartitions(shard, at["file"], at["row"]).drop(place, move)
+    keyed = moves.select(F.struct("file", "row").alias("key"), "shard").hint("merge")
+    joined, move = look_up(layout.placed(scattered)[0], address, keyed)
+    return cut.union(in_order(joined, F.col(move)).drop(move)), shard
+
+
+def _rewrite(layout: Layout, moves: DataFrame, folder: str, scratch: Scratch) -> DataFrame:
+    """Write the rows of the files that lose any to their shards, and return the new table of files."""
+    routed, shard = routed_rows(layout, moves, scratch)
     routed.write.partitionBy(shard).parquet(folder)
 
-    written = spark.read.schema(routed.schema).parquet(folder)
+    written = moves.sparkSession.read.schema(routed.schema).parquet(folder)
     fresh = written.groupBy(written.metadataColumn("_metadata")["file_path"], shard).count()
-    return layout.files.join(affected, "file", "left_anti").unionByName(fresh.toDF("file", "shard", "n_rows"))
+    untouched = layout.files.join(moves.select("file").distinct(), "file", "left_anti")
+    return untouched.unionByName(fresh.toDF("file", "shard", "n_rows"))

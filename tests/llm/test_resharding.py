@@ -10,12 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from macrotide.llm.flow import cheapest_transfers
+from macrotide.llm.flow import cheapest_transfers, pooled_transfers
 from macrotide.llm.queries import balanced_shards, read_table
-from macrotide.llm.resharding import Layout, reshard, row_bytes
+from macrotide.llm.resharding import DENSE_SHARDS, Layout, reshard, routed_rows, row_bytes
+from macrotide.llm.scratch import Scratch
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import in_order, rows
 
+both_networks = pytest.mark.parametrize("dense_shards", [DENSE_SHARDS, 0], ids=["dense", "pooled"])
+
 
 @pytest.fixture
 def table(tmp_path):
@@ -55,6 +58,37 @@ def test_flow_is_as_cheap_as_the_best_assignment_of_single_bytes(seed):
     assert (flow * costs).sum() == min(costs[sources, to].sum() for to in fitting)
 
 
+@pytest.mark.parametrize("seed", range(25))
+def test_the_pooled_flow_is_as_cheap_as_that_of_the_full_network(seed):
+    draw = np.random.default_rng(seed)
+    supplies, capacities = draw.multinomial(40, [1 / 15] * 15), draw.multinomial(40 + seed % 3, draw.dirichlet([1] * 5))
+    homes, savings = draw.integers(0, 7, 15), draw.integers(0, 10, 15)
+    costs = 9 - savings[:, None] * (homes[:, None] == np.arange(5))
+    sources, sinks, amounts = pooled_transfers(supplies, capacities, homes, savings)
+    assert (amounts > 0).all() and (np.bincount(sources, amounts, 15) == supplies).all()
+    assert (np.bincount(sinks, amounts, 5) <= capacities).all()
+    assert costs[sources, sinks] @ amounts == (cheapest_transfers(supplies, capacities, costs) * costs).sum()
+
+
+def test_the_pooled_flow_of_a_million_shards_moves_only_their_surplus():
+    supplies, capacities = np.random.default_rng(1).integers(1, 2 * 10**8, 10**6), np.full(1_100_000, 10**8)
+    sources, sinks, amounts = pooled_transfers(supplies, capacities, np.arange(10**6), np.ones(10**6))
+    assert amounts[sources != sinks].sum() == np.maximum(supplies - 10**8, 0).sum()
+    assert np.bincount(sinks, amounts).max() == 10**8
+
+
+def test_thousands_of_shards_are_filled_and_emptied_and_those_without_capacity_get_nothing(spark, table, tmp_path):
+    before = Layout.adopt(spark, table(*[["x" * 9] * 500] * 6), 2)
+    in_use = (0, 1, 700, 2048, 3000, 4999)
+    grown, transfers = reshard(before, [shard in in_use for shard in range(5000)], str(tmp_path / "grown"))
+    assert shard_bytes(grown) == dict.fromkeys(in_use, 5000)
+    assert rows(transfers.agg(F.sum("n_bytes"))) == [(20_000,)]
+
+    shrunk, transfers = reshard(grown, [1, 1], str(tmp_path / "shrunk"))
+    assert rows(transfers, "old_shard", "n_bytes") == [(shard, 5000) for shard in in_use[2:]]
+    assert rows(shrunk.rows(), "doc_id", "text") == rows(before.rows(), "doc_id", "text")
+
+
 def test_growing_moves_only_the_new_shards_share_and_shrinking_moves_it_back(spark, table, tmp_path):
     before = Layout.adopt(spark, table(*[["x" * 9] * 100] * 12), 3)
     grown, transfers = reshard(before, [1, 1, 1, 1], str(tmp_path / "grown"))
@@ -68,11 +102,26 @@ def test_growing_moves_only_the_new_shards_share_and_shrinking_moves_it_back(spa
     assert_gapless(shrunk.rows())
 
 
-def test_groups_stay_together_unless_they_exceed_a_shard(spark, table, tmp_path):
+@pytest.mark.parametrize("scatters", [False, True])
+def test_only_files_whose_rows_scatter_are_shuffled(spark, frame, table, scatters):
+    layout = Layout.adopt(spark, table(*([name] * 40 for name in "abc")), 1)
+    files = dict(zip("abc", (file for (file,) in rows(layout.files, "file")), strict=True))
+    moves = {("a", row): 1 + row // 30 for row in range(10, 40)}
+    moves |= {("b", row): 3 for row in range(0, 30, 2 if scatters else 1)}
+    listed = frame("file string, row long, shard int", [(files[name], row, to) for (name, row), to in moves.items()])
+    with Scratch(spark, "routing") as scratch:
+        routed, shard = routed_rows(layout, listed, scratch)
+        assert ("Exchange hashpartitioning" in routed._jdf.queryExecution().executedPlan().toString()) == scatters
+        expected = [(*place, moves.get(place, 0)) for place in product("ab", range(40))]
+        assert rows(routed, "text", "doc_id", shard) == expected
+
+
+@both_networks
+def test_groups_stay_together_unless_they_exceed_a_shard(spark, table, tmp_path, dense_shards):
     texts = [prose(seed % 400, 20 + seed % 400) for seed in range(1000)] + [prose("hot", 200)] * 500 + ODD_TEXTS
     path = table(texts[::3], texts[1::3], texts[2::3], shard="mine", found=1, origin=2, file=3)
     before = Layout.adopt(spark, path, 2)
-    after = reshard(before, [1] * 6, str(tmp_path / "new"), group=F.col("text")).layout
+    after = reshard(before, [1] * 6, str(tmp_path / "new"), F.col("text"), dense_shards=dense_shards).layout
     sizes, placed = shard_bytes(after).values(), after.rows()
     assert len(sizes) == 6 and max(sizes) < 1.02 * min(sizes)
     assert rows(placed, "text", "found", "origin", "file") == in_order((text, 1, 2, 3) for text in texts)
@@ -80,12 +129,13 @@ def test_groups_stay_together_unless_they_exceed_a_shard(spark, table, tmp_path)
     assert rows(split, "text") == [(prose("hot", 200),)]
 
 
-def test_groups_gather_where_most_of_their_bytes_are(spark, table, tmp_path):
+@both_networks
+def test_groups_gather_where_most_of_their_bytes_are(spark, table, tmp_path, dense_shards):
     def file(heavy_side):
         return [f"{group:09}" for group in range(1000) for _ in range(9 if group % 2 == heavy_side else 1)]
 
     before = Layout.adopt(spark, table(file(0), file(1)), 2)
-    transfers = reshard(before, [1, 1], str(tmp_path / "new"), group=F.col("text")).transfers
+    transfers = reshard(before, [1, 1], str(tmp_path / "new"), F.col("text"), dense_shards=dense_shards).transfers
     assert rows(transfers) == [(0, 1, 500, 5000), (1, 0, 500, 5000)]
 
 
@@ -99,11 +149,13 @@ def test_the_bytes_moved_are_those_of_the_best_balanced_assignment_of_very_long_
     assert set(shard_bytes(after).values()) == {1_800_000}
 
 
-def test_empty_and_balanced_tables_move_nothing(spark, table, tmp_path):
+@both_networks
+def test_empty_and_balanced_tables_move_nothing(spark, table, tmp_path, dense_shards):
     path = table([], ["a"] * 10)
-    assert rows(reshard(Layout.adopt(spark, path, 1), [1], str(tmp_path / "same")).transfers) == []
+    balanced = Layout.adopt(spark, path, 1)
+    assert rows(reshard(balanced, [1], str(tmp_path / "same"), dense_shards=dense_shards).transfers) == []
     empty = Layout.adopt(spark, f"{path}/00.parquet", 2)
-    assert rows(reshard(empty, [1, 1], str(tmp_path / "none")).layout.rows()) == []
+    assert rows(reshard(empty, [1, 1], str(tmp_path / "none"), dense_shards=dense_shards).layout.rows()) == []
 
 
 def test_query_on_the_sample(spark, corpus_dir):
