@@ -18,6 +18,7 @@ from macrotide.llm.repeats import mark_repeats
 from macrotide.llm.reputation import Rule, judge_urls, url_path
 from macrotide.llm.resharding import Layout, reshard, row_bytes
 from macrotide.llm.search import top_matches
+from macrotide.llm.spotsigs import mark_matches
 from macrotide.llm.vectors import fixed_point
 from macrotide.llm.whitening import fit_whitening, identity_error, whiten
 from macrotide.session import materialize, scratch_folder
@@ -124,6 +125,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts with the same running prose: their SpotSigs have a likeness of 0.75 or more."""
+    matched = mark_matches(read_table(spark, data_dir, "documents"))
+    return matched.select("doc_id", "n_signatures", "component_id", "kept")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of the documents are held out, to measure accuracy on."""
     docs = read_table(spark, data_dir, "documents")

@@ -1,6 +1,7 @@
 """SpotSigs, against signatures that are spelled out."""
 
 import re
+from bisect import bisect
 from collections import Counter
 from fractions import Fraction
 
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from macrotide.llm.queries import fingerprint_groups, read_table
 from macrotide.llm.spotsigs import ANCHORS, SpotSigs, fingerprint, fingerprint_text, likeness, mark_matches
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, groups_by_brute_force, prose
 from tests.support import rows
@@ -20,9 +22,9 @@ TEXTS = st.lists(st.sampled_from(["The", "a", "of", "cat,", "Élan", "dog", "Д
 def signatures(text, distance=1, chain_length=3):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
     spots = [at for at, word in enumerate(words) if word in ANCHORS or re.match("[^\0-\u033f\u2000-\u2fff]", word)]
-    content = [(at, word) for at, word in enumerate(words) if word not in ANCHORS]
-    following = {spot: [word for at, word in content if at > spot][distance - 1 :: distance] for spot in spots}
-    chains = Counter((words[spot], *rest[:chain_length]) for spot, rest in following.items() if rest)
+    content = [at for at, word in enumerate(words) if word not in ANCHORS]
+    following = {spot: content[bisect(content, spot) + distance - 1 :: distance][:chain_length] for spot in spots}
+    chains = Counter(tuple(words[at] for at in (spot, *rest)) for spot, rest in following.items() if rest)
     found = {(chain, repeat) for chain, count in chains.items() for repeat in range(count)}
     return found or ({" ".join(words)} if words else set())
 
@@ -71,6 +73,15 @@ def test_matching_finds_the_groups_of_all_pairs(numbered):
     assert dict(rows(matched, "doc_id", "component_id")) == expected
 
 
+def test_query_on_the_sample_finds_the_groups_of_all_pairs(spark, corpus_dir):
+    docs = rows(read_table(spark, corpus_dir, "documents"), "doc_id", "text")
+    sets = {doc_id: signatures(text) for doc_id, text in docs}
+    groups = groups_by_brute_force(sets, 3, 4)
+    expected = [(doc_id, len(found), groups[doc_id], groups[doc_id] == doc_id) for doc_id, found in sets.items()]
+    assert rows(fingerprint_groups(spark, corpus_dir)) == expected
+    assert 1 < len(set(groups.values())) < len(docs)
+
+
 def test_repeated_rows_empty_table_and_extra_columns(frame, numbered, carries_extra_columns):
     docs = frame(DOCS, [(2, "the end"), (2, "the end"), (None, "The end.")])
     assert rows(mark_matches(docs), "doc_id", "component_id", "kept") == [(None, 2, False), *[(2, 2, True)] * 2]
