@@ -58,6 +58,7 @@ def update_warehouse(
     timeline: Timeline | None = None,
     *,
     reuse_view: bool = False,
+    from_scratch: bool = False,
 ) -> Snapshot:
     """Commit a snapshot with all tables and test results, equal to a build of the holdings from nothing.
 
@@ -67,8 +68,10 @@ def update_warehouse(
     Args:
         reuse_view: Trust that the given ``raw_observations`` are as the last build saw them. They are then read only
             if a series must be staged afresh.
+        from_scratch: Build everything anew and read no file of an earlier build. That mends a damaged snapshot.
     """
-    return prepare_update(holdings, holdings.record(settings, timeline, run_date), reuse_view)()
+    record = holdings.record(settings, timeline, run_date)
+    return (_prepare_whole(holdings, record) if from_scratch else prepare_update(holdings, record, reuse_view))()
 
 
 def prepare_update(
@@ -81,7 +84,7 @@ def prepare_update(
     """
     base = holdings.snapshot
     if not (base and base.is_whole):
-        return partial(_commit, holdings, record, _Update(holdings, record, holdings.ledger(), None).write(None))
+        return _prepare_whole(holdings, record)
 
     is_trusted = reuse_view and base.record.as_of is None
     ledger = materialize(holdings.ledger(base[LEDGER] if is_trusted else None), "ledger")
@@ -94,6 +97,10 @@ def prepare_update(
     return partial(_commit, holdings, record, tables)
 
 
+def _prepare_whole(holdings: Holdings, record: BuildRecord) -> Callable[[], Snapshot]:
+    return partial(_commit, holdings, record, _Update(holdings, record, holdings.ledger(), None).write(None))
+
+
 def _commit(holdings: Holdings, record: BuildRecord, tables: Mapping[str, StoredTable]) -> Snapshot:
     snapshot = holdings.snapshot
     if not snapshot or (snapshot.record, snapshot.tables) != (record, tables):

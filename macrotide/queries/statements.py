@@ -10,6 +10,7 @@ from pathlib import Path
 _FOLDER = Path(__file__).with_name("sql")
 _TABLE_NAME = re.compile(r"\b(?:from|join)\s+(\w+)")
 _SUBSTITUTE = re.compile(r"^-- Reads (\w+) in place of (\w+)\.$", re.MULTILINE)
+_NESTED = re.compile(r"(?<=from )\{(\w+)\}")
 
 
 def statement_names() -> list[str]:
@@ -21,6 +22,8 @@ def statement(name: str, **substitutes: str) -> str:
     """The named statement, made self-contained by putting those that it reads in front of it.
 
     A comment such as ``-- Reads b in place of a.`` swaps one of them for another throughout, and so does ``a="b"``.
+    A name in braces is spelled out where it stands. It then reads the input tables as the SQL around it redefines
+    them, which is how one statement compares two builds.
     """
     known = set(statement_names())
     substitutes |= {usual: other for other, usual in _SUBSTITUTE.findall(_text(name))}
@@ -31,7 +34,7 @@ def statement(name: str, **substitutes: str) -> str:
         for table in _TABLE_NAME.findall(body):
             if table in known and table not in bodies:
                 include(table)
-        bodies[part] = body
+        bodies[part] = _NESTED.sub(lambda nested: f"({statement(nested[1])})", body)
 
     include(name)
     definitions = ",\n".join(f"{part} as (\n{body})" for part, body in bodies.items())

@@ -79,11 +79,11 @@ class Snapshot(Mapping[str, DataFrame]):
         """Whether it has every table, tested, and so can be brought up to date in parts."""
         return FILE_INDEX in self.tables
 
-    def read(self, table: str, files: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its files."""
+    def read(self, table: str, files: Iterable[str] | None = None, **options: object) -> DataFrame:
+        """The rows of a table, or of some of its files. Any ``options`` go to Spark's reader."""
         schema, all_files = self.tables[table]
         if paths := [f"{self._root}/{path}" for path in (all_files if files is None else files)]:
-            return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            return self._spark.read.schema(schema).options(**options).parquet(*paths, recursiveFileLookup=True)
         return empty_table(self._spark, schema)
 
     def files(self) -> dict[str, int]:

@@ -137,6 +137,13 @@ class TableStore:
             raise TableNotBuiltError(f"snapshot {number} is not kept in {self.root}")
         return Snapshot(self.spark, self.root, number, self.read_document(Version(number, kept[number])))
 
+    def whole_snapshot(self, number: int | None = None) -> Snapshot:
+        """The snapshot with that number, or the current one. It must be that of a whole, tested warehouse."""
+        snapshot = self.snapshot(number)
+        if not (snapshot and snapshot.is_whole):
+            raise TableNotBuiltError(f"the whole warehouse has not been built in {self.root}")
+        return snapshot
+
     def snapshot_numbers(self) -> list[int]:
         """The numbers of all snapshots that are kept, oldest first."""
         return [version.number for version in self.versions(_SNAPSHOTS)]
@@ -190,17 +197,30 @@ class TableStore:
             self._rename(staged[-1].folder, folder)
         return folder
 
-    def publish_files(self, table: str, staged: Collection[str]) -> None:
+    def publish_files(self, table: str, staged: Mapping[str, int]) -> list[str]:
         """Make ``<root>/<table>`` hold just the files that were staged at these paths, some of which it may have.
 
         Others move to ``superseded/``. Calling this again finishes the work of a call that stopped.
+
+        Returns:
+            The staged paths of the files that are lost: they are in neither place, or not with their size.
         """
         wanted = {f"{table}/{path.rpartition('/')[2]}": path for path in staged}
         present = self.files_in(f"{self.root}/{table}")
         for path in present.keys() - wanted:
             self._rename(f"{self.root}/{path}", f"{self.root}/superseded/{path}")
-        for path in wanted.keys() - present:
-            self._rename(f"{self.root}/{wanted[path]}", f"{self.root}/{path}")
+        awaited = {wanted[path]: path for path in wanted.keys() - present}
+        for source in self.still_there({source: staged[source] for source in awaited}):
+            self._rename(f"{self.root}/{source}", f"{self.root}/{awaited[source]}")
+            present[awaited[source]] = staged[source]
+        return [source for path, source in wanted.items() if present.get(path) != staged[source]]
+
+    def still_there(self, files: Mapping[str, int]) -> list[str]:
+        """Those of some paths below the root whose file exists and has the given size. Each folder is listed once."""
+        sizes = {}
+        for folder in {path.rpartition("/")[0] for path in files}:
+            sizes |= self.files_in(f"{self.root}/{folder}")
+        return [path for path, size in files.items() if sizes.get(path) == size]
 
     def files_in(self, folder: str) -> dict[str, int]:
         """The bytes in each data file of one of the store's folders, by its path below the root."""

@@ -33,6 +33,14 @@ def store(spark: SparkSession, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from gathering these few rows in one file."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 class _DataDirs(dict):
     """Looks for the sample data only when a test asks for it, so that the hand-made cases run without it."""
 
@@ -55,8 +63,16 @@ def inputs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
     return lambda **tables: ParquetInputs(spark, write_inputs(tmp_path_factory.mktemp("inputs"), tables))
 
 
+@pytest.fixture(scope="session")
+def started_queries() -> dict[tuple, Future]:
+    """Every case that any module has started, so that a query which two of them check runs once."""
+    return {}
+
+
 @pytest.fixture(scope="module")
-def running_queries(request, spark: SparkSession, data_dirs: dict[str, str]) -> Iterator[dict[tuple, Future]]:
+def running_queries(
+    request, spark: SparkSession, data_dirs: dict[str, str], started_queries: dict[tuple, Future]
+) -> Iterator[dict[tuple, Future]]:
     """The queries of a module's selected cases. Planning dominates on small data, so several run at a time."""
 
     def run(query: str, data: str) -> pa.Table:
@@ -64,7 +80,10 @@ def running_queries(request, spark: SparkSession, data_dirs: dict[str, str]) ->
 
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["query"], case["data"]): pool.submit(run, case["query"], case["data"]) for case in cases}
+    for case in ((params["query"], params["data"]) for params in cases):
+        if case not in started_queries or started_queries[case].cancelled():
+            started_queries[case] = pool.submit(run, *case)
+    yield started_queries
     pool.shutdown(cancel_futures=True)
 
 

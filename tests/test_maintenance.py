@@ -33,14 +33,6 @@ WAREHOUSE = {
 }
 
 
-@pytest.fixture
-def small_files(spark):
-    """Keep Spark from gathering these few rows in one file."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def arriving(day: int, economy: int, text: str, *name: str, series: str = "DFF", **more) -> dict:
     arrival = datetime(2026, 6, day)
     return landed(series, arrival.date(), text, *name, economy_id=economy, modified_at=arrival, **more)
