@@ -90,6 +90,15 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, turns_p
     return _completed(found)
 
 
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, taken from the rows that the trie was built from.
+
+    Both are null at the root only. With the endings, this holds all conversations and every shared turn just once.
+    A node takes the turn of its least member alone, so the join has no hot key however many share an opening.
+    """
+    return trie.nodes.join(_in_order(turns).hint("merge"), ["conv_id", "depth"], "left")
+
+
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with ``ends_sha256``: the digest of the ids that end there, ascending and joined by commas.
 
@@ -102,14 +111,19 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests.hint("merge"), node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
+def _in_order(turns: DataFrame) -> DataFrame:
+    """Each turn's ``role`` and ``text`` at its ``depth`` in its conversation, from 1."""
+    known = turns.selectExpr("bigint(conv_id) as conv_id", "turn", "nvl(role, '') as role", "nvl(text, '') as text")
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    return known.where("conv_id is not null").select("conv_id", depth.alias("depth"), "role", "text")
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each conversation's ``path``. Texts settle ties in the sort, and only steps are gathered after it."""
-    known = turns.selectExpr("bigint(conv_id) as conv_id", "turn", "nvl(role, '') as role", "nvl(text, '') as text")
     digest = F.expr("left(sha2(concat(length(role), ':', role, text), 256), 32)")
     words = F.lpad(F.hex(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))), 8, "0")
-    position = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    step = F.struct(position.alias("position"), F.concat(digest, words).alias("digits"))
-    steps = known.select("conv_id", step.alias("step"))
+    step = F.struct("depth", F.concat(digest, words).alias("digits"))
+    steps = _in_order(turns).select("conv_id", step.alias("step"))
     if conversations is not None:
         steps = steps.unionByName(conversations.selectExpr("bigint(conv_id) as conv_id"), allowMissingColumns=True)
     path = "unhex(array_join(sort_array(collect_list(step)).digits, '')) as path"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macrotide.llm import trie
 from macrotide.llm.queries import read_table
-from macrotide.llm.trie import build_trie, with_ending_digests
+from macrotide.llm.trie import build_trie, with_ending_digests, with_turns
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.llm.tries import TURNS, conversations_in, trie_by_brute_force
 from tests.support import rows
@@ -63,6 +63,25 @@ def test_odd_rows_have_their_defined_place(frame):
     assert rows(with_ending_digests(built)) == trie_by_brute_force(conversations_in(turns) | {-7: []})
 
 
+def test_the_nodes_with_their_turns_give_every_conversation_back(frame):
+    turns = branching_turns(3, 200) + [(None, 0, "user", "nobody's"), *[(9000, None, None, "twice")] * 2]
+    turns += [(5000 + number, 0, "user", text) for number, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])]
+    table = frame(TURNS, turns).withColumns({"depth": F.lit(7), "n_convs": F.lit(7)})
+    built = build_trie(table, frame("conv_id long", [(9001,)]), turns_per_shard=50)
+    stored = rows(with_turns(built, table), "conv_id", "depth", "parent_conv_id", "role", "text")
+    nodes = {(conv_id, depth): rest for conv_id, depth, *rest in stored}
+
+    def turns_up_to(conv_id: int, depth: int) -> list[tuple]:
+        parent, role, text = nodes[conv_id, depth]
+        assert (role is None) == (text is None) == (depth == 0)
+        return [*turns_up_to(parent, depth - 1), (role, text)] if depth else []
+
+    restored = {member: turns_up_to(conv_id, depth) for conv_id, depth, ids in rows(built.endings) for member in ids}
+    assert restored == conversations_in(turns) | {9001: []}
+    assert len(stored) == len(nodes) < len(turns) / 2
+    assert with_turns(build_trie(frame(TURNS)), frame(TURNS)).isEmpty()
+
+
 def test_no_conversation_gives_no_node_and_one_without_turns_the_root(frame):
     assert with_ending_digests(build_trie(frame(TURNS))).isEmpty()
     alone = build_trie(frame(TURNS), frame("conv_id long", [(4,)]))
