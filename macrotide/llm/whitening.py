@@ -11,7 +11,6 @@ No vector is shuffled. A task holds one block of vectors and a few matrices of t
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from macrotide.llm.spectrum import Spectrum
 from macrotide.llm.vectors import as_matrix, in_blocks, is_finite
 
 _SPECTRUM = "n long, sums array<double>, values array<double>, axes array<double>"
+_BLOCK_VALUES = 1 << 21
 # So many spectra meet in one task.
 _FAN_IN = 16
 # Refined beside the wanted axes, so that an eigenvalue close to the last wanted one is told from it.
@@ -50,7 +50,7 @@ class Whitening:
 
 
 def fit_whitening(
-    rows: DataFrame, components: int | None = None, vector: str = "embedding", block_values: int = 1 << 21
+    rows: DataFrame, components: int | None = None, vector: str = "embedding", block_values: int = _BLOCK_VALUES
 ) -> Whitening:
     """Find up to ``components`` principal axes, by default all, from every vector of a table.
 
@@ -94,12 +94,19 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> Data
 
 
 def identity_error(whitened: DataFrame, components: int) -> float:
-    """The largest absolute entry of the ``whitened`` column's covariance minus the identity; 0 without any."""
-    errors = [
-        f"abs(covar_pop(whitened[{row}], whitened[{column}]) - {int(row == column)})"
-        for row, column in combinations_with_replacement(range(components), 2)
-    ]
-    return whitened.selectExpr(f"greatest(0d, {', '.join(errors)})").first()[0] if errors else 0.0
+    """The largest absolute entry of the ``whitened`` column's covariance minus the identity; 0 without any.
+
+    The table is read twice, for the mean and for the centred products. The plan is the same for any ``components``.
+    """
+    bound_batches(whitened.sparkSession)
+    vectors = whitened.select(F.slice("whitened", 1, components).alias("vector"))
+    entries = vectors.select(F.posexplode("vector").alias("axis", "entry"))
+    axes = entries.groupBy("axis").agg(F.avg("entry").alias("mean"), F.count("*").alias("n")).toArrow().sort_by("axis")
+    if not axes:
+        return 0.0
+    identity = np.eye(len(axes))
+    scatter = _projected_scatter(vectors, axes["mean"].to_numpy(), identity, _BLOCK_VALUES)
+    return float(np.abs(scatter / axes["n"][0].as_py() - identity).max())
 
 
 def _fold_partition(block_values: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

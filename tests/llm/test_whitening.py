@@ -90,6 +90,13 @@ def test_equal_variances_are_still_whitened(frame):
     assert identity_error(whiten(table, fit_whitening(table)), 5) < 1e-12
 
 
+def test_the_identity_error_of_wide_vectors_far_from_the_origin(frame):
+    points = np.random.default_rng(3).normal(size=(300, 384)) + 1e6
+    table = frame("whitened array<double>", [(None,), *((point,) for point in points.tolist())]).repartition(3)
+    expected = np.abs(np.cov(points.T, bias=True) - np.eye(384)).max()
+    assert identity_error(table, 384) == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_query_on_the_sample_embeddings(spark, corpus_dir):
     ids, vectors = zip(*rows(read_table(spark, corpus_dir, "embeddings"), "vec_id", "embedding"), strict=True)
     points = np.floor(1024 * np.array(vectors)).astype(np.int64) + 100_000
