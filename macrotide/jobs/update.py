@@ -20,7 +20,7 @@ from macrotide.jobs.holdings import Holdings
 from macrotide.operators.selection import Selection
 from macrotide.plans.changes import DOCUMENT_SOURCE, ledger_changes, mart_changes
 from macrotide.plans.rules import RULE_FIELDS
-from macrotide.plans.warehouse import DATED_INPUTS, MARTS, MERGED_TABLES, SOURCES
+from macrotide.plans.warehouse import DATED_INPUTS, MARTS, MERGED_TABLES, SERIES_READ, SOURCES
 from macrotide.quality import suite
 from macrotide.session import concurrently, materialize
 from macrotide.settings import SignalSettings, Timeline
@@ -42,6 +42,7 @@ _DEPENDS_ON = {
     "test_failures/observations": SOURCES["stage_observations"],
     _FACT_TESTS: ("raw_observations", "series_entries", "run_date"),
 }
+INDEXED_TABLES = tuple(_DEPENDS_ON)
 # These come out of their plans with each economy in one task.
 _CLUSTERED = ("monthly_panel", "regime", "indicator_monitor", "monitor_caps", "stance_episodes")
 _FACTS_PER_BUCKET = 250_000
@@ -104,7 +105,7 @@ def _prepare_whole(holdings: Holdings, record: BuildRecord) -> Callable[[], Snap
 def _commit(holdings: Holdings, record: BuildRecord, tables: Mapping[str, StoredTable]) -> Snapshot:
     snapshot = holdings.snapshot
     if not snapshot or (snapshot.record, snapshot.tables) != (record, tables):
-        snapshot = holdings.store.commit_snapshot(record, tables)
+        snapshot = holdings.store.commit_snapshot(snapshot, record, tables)
     for test, table, n_rows in sorted(failures_of(snapshot).groupBy("test_name", "table_name").count().collect()):
         _log.warning("data test %s failed on %s: %d offending rows", test, table, n_rows)
     return snapshot
@@ -116,7 +117,7 @@ def build_tables(holdings: Holdings, tables: Collection[str], settings: SignalSe
     if base and base.is_whole:
         return update_warehouse(holdings, None, settings)
     record = holdings.record(settings, None, None)
-    return holdings.store.commit_snapshot(record, _stored_whole(holdings, {*tables, *(base or ())}, record))
+    return holdings.store.commit_snapshot(base, record, _stored_whole(holdings, {*tables, *(base or ())}, record))
 
 
 def ensure_tables(holdings: Holdings, tables: Collection[str]) -> Snapshot:
@@ -126,7 +127,8 @@ def ensure_tables(holdings: Holdings, tables: Collection[str]) -> Snapshot:
     if not base or lacking - {*RULE_FIELDS}:
         return build_tables(holdings, lacking)
     if lacking:
-        return holdings.store.commit_snapshot(base.record, base.tables | _stored_whole(holdings, lacking, base.record))
+        added = _stored_whole(holdings, lacking, base.record)
+        return holdings.store.commit_snapshot(base, base.record, base.tables | added)
     return base
 
 
@@ -150,6 +152,11 @@ def verdicts_of(snapshot: Snapshot) -> DataFrame:
     return suite.verdicts(known.select(*ECONOMY).distinct(), failures_of(snapshot))
 
 
+def file_order(rows: DataFrame) -> list[str]:
+    """The order within a file. With the series first, a reader of a few series skips the pages of all others."""
+    return [key for key in ("series_id", *ECONOMY, "observation_date") if key in rows.columns]
+
+
 class ChangeSet:
     """How a ledger and a run date differ from those of a snapshot.
 
@@ -164,11 +171,19 @@ class ChangeSet:
             lines = lines.unionByName(retested, allowMissingColumns=True)
         self._lines = materialize(lines, "changes")
         ranges = {key: f"struct(min(if(restaged, {key}, null)), max(if(restaged, {key}, null)))" for key in SERIES}
-        summaries = named(ranges, n_lines="count(*)", restages="any(restaged)")
+        watched = F.when(F.col("series_id").isin(sorted(frozenset().union(*SERIES_READ.values()))), F.col("series_id"))
+        summaries = named(ranges, n_lines="count(*)", restages="any(restaged)", watched=F.collect_set(watched))
         by_source = self._lines.groupBy("source").agg(*summaries).collect()
         self.sources = {row.source for row in by_source}
         self._restaging = {row.source: row for row in by_source if row.restages}
         self._n_lines = sum(row.n_lines for row in by_source)
+        self._watched = {code for row in by_source if row.source == "raw_observations" for code in row.watched}
+
+    def reaches(self, table: str) -> bool:
+        """Whether one of the ``INDEXED_TABLES`` reads anything that has changed, down to the series."""
+        sources = self.sources.intersection(_DEPENDS_ON[table])
+        read = SERIES_READ.get(table.removeprefix("test_failures/"))
+        return bool(sources - {"raw_observations"} if read and read.isdisjoint(self._watched) else sources)
 
     def economies(self, how: str = "left_semi") -> Selection:
         """The economies that have any change."""
@@ -215,7 +230,7 @@ class _Update(Build):
     def __init__(self, holdings: Holdings, record: BuildRecord, ledger: DataFrame, changes: ChangeSet | None):
         self._base, self._record, self._ledger, self._changes = holdings.snapshot, record, ledger, changes
         self._number = self._base.number + 1 if self._base else 1
-        self._stale = [name for name, sources in _DEPENDS_ON.items() if not changes or changes.sources & {*sources}]
+        self._stale = [name for name in INDEXED_TABLES if not changes or changes.reaches(name)]
         self._written: list[tuple[str, StructType, str]] = []
         # By table: the files that hold a changed economy, and whether each holds others as well.
         self._touched = self._find_touched() if changes else {}
@@ -243,7 +258,7 @@ class _Update(Build):
         )
         tables = dict(self._base.tables) if self._base and self._base.is_whole else {}
         for name, schema, folder in self._written:
-            files = indexed.get(name, {}) if name in _DEPENDS_ON else self.store.files_in(folder)
+            files = indexed.get(name, {}) if name in INDEXED_TABLES else self.store.files_in(folder)
             logged = tables[name].files if name == CHANGE_LOG and name in tables else {}
             tables[name] = StoredTable(schema, {**logged, **files})
         return tables
@@ -261,7 +276,7 @@ class _Update(Build):
     def _find_touched(self) -> dict[str, dict[str, bool]]:
         entries = derive(self._base[FILE_INDEX], n_economies=F.count("*").over(Window.partitionBy(*FILE)))
         files = self._changes.economies().of(entries).groupBy(*FILE).agg(F.expr("count(*) < max(n_economies)"))
-        touched = {name: {} for name in _DEPENDS_ON}
+        touched = {name: {} for name in INDEXED_TABLES}
         for table, file, is_shared in files.collect():
             touched[table][file] = is_shared
         return touched
@@ -299,9 +314,7 @@ class _Update(Build):
         if name == "observation_facts":
             return self._save_facts(rows)
         if name in SOURCES and name not in _CLUSTERED:
-            # With the series first, a reader of a few series skips the Parquet pages of all others.
-            order = [key for key in ("series_id", *ECONOMY, "observation_date") if key in rows.columns]
-            rows = rows.hint("rebalance", *ECONOMY).sortWithinPartitions(*order)
+            rows = rows.hint("rebalance", *ECONOMY).sortWithinPartitions(*file_order(rows))
         return super()._write(name, rows.sortWithinPartitions(*STORED_ORDER[name]) if name in STORED_ORDER else rows)
 
     def _save_facts(self, facts: DataFrame) -> DataFrame:

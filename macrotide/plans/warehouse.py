@@ -66,6 +66,15 @@ SOURCES = {
     "series_catalog": ("series_entries",),
     "series_dimension": ("series_entries", "series_metadata"),
 }
+# The tables that read only a few statistics series, and those series.
+SERIES_READ = {
+    "derived_series": frozenset().union(*derived.LIQUIDITY.values()),
+    "yield_curve": frozenset(tenor.series_id for tenor in curves.TENORS.values()),
+    **dict.fromkeys(
+        ("monthly_panel", "regime", "indicator_monitor", "monitor_caps", "stance_episodes"),
+        frozenset(levels.statistics_read()),
+    ),
+}
 
 
 def _table(define: Callable[["Warehouse"], DataFrame]) -> property:

@@ -37,6 +37,10 @@ class TableNotBuiltError(LookupError):
     """A table was asked for that has no complete version."""
 
 
+class OvertakenError(RuntimeError):
+    """Another run has committed a snapshot since this one started."""
+
+
 class Version(NamedTuple):
     """One complete write of a table."""
 
@@ -110,9 +114,9 @@ class TableStore:
         _log.info("stored %s in %s", table, version.folder)
         return version
 
-    def write_document(self, table: str, document: dict) -> Version:
-        """Save a JSON document as the next version. Dates become text."""
-        version = self._new_version(table)
+    def write_document(self, table: str, document: dict, number: int | None = None) -> Version:
+        """Save a JSON document as a new version, by default under the next number. Dates become text."""
+        version = self._new_version(table, number)
         for name, text in (("document.json", json.dumps(document, default=str)), ("_SUCCESS", "")):
             with closing(self._file_system.create(self._path(f"{version.folder}/{name}"), False)) as stream:
                 stream.write(text.encode())
@@ -123,9 +127,20 @@ class TableStore:
         with closing(self._file_system.open(self._path(f"{version.folder}/document.json"))) as stream:
             return json.loads(stream.readAllBytes())
 
-    def commit_snapshot(self, record: BuildRecord, tables: Mapping[str, StoredTable]) -> Snapshot:
-        """Put tables whose files are complete into force, all at once."""
-        return self.snapshot(self.write_document(_SNAPSHOTS, Snapshot.manifest(record, tables)).number)
+    def commit_snapshot(
+        self, base: Snapshot | None, record: BuildRecord, tables: Mapping[str, StoredTable]
+    ) -> Snapshot:
+        """Put tables whose files are complete into force, all at once, in place of the snapshot that the run began at.
+
+        This is no lock. Two commits within the same moment get the same number, and all readers take the same one.
+
+        Raises:
+            OvertakenError: If ``base`` is no longer current, so that the commit would undo another run's work.
+        """
+        current = max(self.snapshot_numbers(), default=0)
+        if current != (base.number if base else 0):
+            raise OvertakenError(f"another run has committed snapshot {current} in {self.root}; start this one again")
+        return self.snapshot(self.write_document(_SNAPSHOTS, Snapshot.manifest(record, tables), current + 1).number)
 
     def snapshot(self, number: int | None = None) -> Snapshot | None:
         """The snapshot with that number, or the current one if there is any."""
