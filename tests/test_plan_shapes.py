@@ -6,12 +6,13 @@ from dataclasses import asdict
 import pytest
 from pyspark.sql import DataFrame
 
-from macrotide.jobs import landed
+from macrotide.jobs import landed, update
 from macrotide.jobs.build import Build
 from macrotide.jobs.holdings import Holdings
 from macrotide.jobs.update import update_warehouse
 from macrotide.operators import selection
 from macrotide.operators.alignment import pair_on_grid
+from macrotide.plans import layout
 from macrotide.plans.provenance import merged_values
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
@@ -21,7 +22,7 @@ from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
 from macrotide.session import materialize
 from macrotide.settings import SignalSettings
-from tests.inputs import RUN_DATE, entry, record
+from tests.inputs import RUN_DATE, SECOND_FETCH, entry, record
 from tests.support import assert_matches_sql, connect, rows
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
@@ -41,6 +42,19 @@ def plan_of(spark, capsys, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def saved(monkeypatch) -> dict[str, DataFrame]:
+    """The frames that an update of the warehouse stores, by table."""
+    frames, save = {}, update._Update._save
+
+    def noting(build, name: str, df: DataFrame) -> DataFrame:
+        frames[name] = df
+        return save(build, name, df)
+
+    monkeypatch.setattr(update._Update, "_save", noting)
+    return frames
+
+
 def test_regime_reads_each_input_once_and_shares_one_shuffle_from_months_to_stance(spark, data_dirs, plan_of):
     plan = plan_of(warehouse_over(spark, data_dirs["sample"]).regime)
     assert plan.count("FileScan") == 2
@@ -167,3 +181,16 @@ def test_nothing_runs_in_one_task_and_only_rules_and_bloom_filters_are_broadcast
     plan = plan_of(all_queries()[name](spark, data_dirs["sample"]))
     assert not [operator for operator in NEVER if operator in plan]
     assert plan.count("BroadcastExchange") == plan.count("FileScan parquet [list_name") + plan.count("[bit_or(")
+
+
+def test_a_build_stages_in_one_shuffle_and_splits_only_large_economies(inputs, store, plan_of, saved, monkeypatch):
+    monkeypatch.setattr(layout, "_SERIES_PER_LANE", 4)
+    sizes = {1: 40, 2: 4}
+    records = [record(f"S{n}", "2020-01-01", 1, economy_id=one) for one, size in sizes.items() for n in range(size)]
+    tables = inputs(raw_observations=[*records, *(row | {"ingested_at": SECOND_FETCH} for row in records)])
+    built = update_warehouse(Holdings(tables, store), RUN_DATE)
+    assert plan_of(saved["stage_observations"]).count("Exchange hashpartitioning") == 1
+    assert "Exchange" not in plan_of(saved["all_observations"])
+    assert rows(built["stage_observations"]) == rows(Warehouse(tables).stage_observations)
+    files = dict(rows(built["file_index"].where("table_name = 'stage_observations'").groupBy("economy_id").count()))
+    assert files[1] > 1 and files[2] == 1
