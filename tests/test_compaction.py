@@ -89,3 +89,20 @@ def test_deliveries_become_one_index_and_one_batch_is_read_from_its_own_block(in
     assert rows(folder.batch(1, "S000", RUN_DATE), "file_text") == [(texts["S000"],)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         folder.batch(1, "S100", RUN_DATE).collect()
+
+
+def test_tasks_list_a_mounted_tree_and_it_equals_that_of_any_other_file_system(inputs, store, monkeypatch):
+    def layout(root: str) -> list[Path]:
+        return sorted(path.parent.relative_to(root) for path in Path(root).rglob("*.txt.gz"))
+
+    ids = ["../up", "%2A*", "A+B c%25", "ü=:", "^MAIN"]
+    given = [landed(series, RUN_DATE, text) for series, text in zip(ids, TEXTS, strict=True)]
+    files = inputs(landed_files=given)["landed_files"]
+    direct = write_tree(store, locate(files))
+    assert not read_tree(store, direct).inputFiles()
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "mounted", lambda _: None)
+        through_hadoop = write_tree(store, locate(files))
+        assert rows(read_tree(store, direct), *CONTENT) == rows(files, *CONTENT)
+    assert rows(read_tree(store, through_hadoop), *CONTENT) == rows(files, *CONTENT)
+    assert layout(direct) == layout(through_hadoop)
