@@ -12,7 +12,7 @@ from macrotide.jobs.holdings import Holdings
 from macrotide.jobs.update import update_warehouse
 from macrotide.operators import selection
 from macrotide.operators.alignment import pair_on_grid
-from macrotide.plans import layout
+from macrotide.plans import changes, layout
 from macrotide.plans.provenance import merged_values
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
@@ -194,3 +194,14 @@ def test_a_build_stages_in_one_shuffle_and_splits_only_large_economies(inputs, s
     assert rows(built["stage_observations"]) == rows(Warehouse(tables).stage_observations)
     files = dict(rows(built["file_index"].where("table_name = 'stage_observations'").groupBy("economy_id").count()))
     assert files[1] > 1 and files[2] == 1
+
+
+def test_only_the_years_that_differ_are_compared_row_by_row(spark, monkeypatch):
+    day = "date_add(date '1990-01-01', int(id)) as observation_date"
+    before = spark.range(10_000).selectExpr("1L as economy_id", "string(null) as series_id", day, "double(id) as value")
+    after = before.replace(9999.0, 0.5, "value").union(before.where("value = 9998"))
+    compared, compare = [], changes.unmatched_rows
+    monkeypatch.setattr(changes, "unmatched_rows", lambda old, *more: compared.append(old) or compare(old, *more))
+    found = changes.mart_changes({"observation_facts": before}, {"observation_facts": after})
+    assert rows(found, "row_key", "change") == [("2017-05-17", "updated"), ("2017-05-18", "updated")]
+    assert compared[0].count() < 366
