@@ -205,3 +205,9 @@ def test_only_the_years_that_differ_are_compared_row_by_row(spark, monkeypatch):
     found = changes.mart_changes({"observation_facts": before}, {"observation_facts": after})
     assert rows(found, "row_key", "change") == [("2017-05-17", "updated"), ("2017-05-18", "updated")]
     assert compared[0].count() < 366
+
+
+def test_few_keys_are_broadcast_however_loose_the_bound_on_their_number_is(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 10)
+    selected = selection.Selection(spark.range(3), ["id"], count=1000).of(spark.range(100))
+    assert "Exchange hashpartitioning" not in plan_of(selected) and selected.count() == 3
