@@ -211,3 +211,9 @@ def test_few_keys_are_broadcast_however_loose_the_bound_on_their_number_is(spark
     monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 10)
     selected = selection.Selection(spark.range(3), ["id"], count=1000).of(spark.range(100))
     assert "Exchange hashpartitioning" not in plan_of(selected) and selected.count() == 3
+
+
+def test_what_follows_from_the_stored_monthly_tables_needs_no_shuffle_of_them(inputs, store, plan_of, saved):
+    update_warehouse(Holdings(inputs(raw_observations=[record("DFF", "2020-01-01", 1)]), store), RUN_DATE)
+    for name in ("monitor_caps", "stance_episodes", "test_failures/regime", "test_failures/indicator_monitor"):
+        assert "Exchange hashpartitioning(economy_id" not in plan_of(saved[name]), name
