@@ -6,7 +6,7 @@ from dataclasses import asdict
 import pytest
 from pyspark.sql import DataFrame
 
-from macrotide.jobs import landed, update
+from macrotide.jobs import export, landed, update
 from macrotide.jobs.build import Build
 from macrotide.jobs.holdings import Holdings
 from macrotide.jobs.update import update_warehouse
@@ -217,3 +217,13 @@ def test_what_follows_from_the_stored_monthly_tables_needs_no_shuffle_of_them(in
     update_warehouse(Holdings(inputs(raw_observations=[record("DFF", "2020-01-01", 1)]), store), RUN_DATE)
     for name in ("monitor_caps", "stance_episodes", "test_failures/regime", "test_failures/indicator_monitor"):
         assert "Exchange hashpartitioning(economy_id" not in plan_of(saved[name]), name
+
+
+def test_an_economy_in_many_exported_files_is_renewed_without_a_shuffle_of_it(spark, store, plan_of, monkeypatch):
+    staged, stage = [], export.stage_csv
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(export, "stage_csv", lambda *arguments: staged.append(arguments[-1]) or stage(*arguments))
+    for first in (0, 1):
+        store.write("regime", spark.range(first, 8, numPartitions=4).selectExpr("1L as economy_id", "id"))
+        assert rows(export.export_marts(store, ["regime"]), "n_rows") == [(8 - first,)]
+    assert "SortMergeJoin" not in plan_of(staged[-1])
