@@ -6,7 +6,7 @@ from dataclasses import asdict
 import pytest
 from pyspark.sql import DataFrame
 
-from macrotide.jobs import export, landed, update
+from macrotide.jobs import backfill, export, landed, update
 from macrotide.jobs.build import Build
 from macrotide.jobs.holdings import Holdings
 from macrotide.jobs.update import update_warehouse
@@ -227,3 +227,14 @@ def test_an_economy_in_many_exported_files_is_renewed_without_a_shuffle_of_it(sp
         store.write("regime", spark.range(first, 8, numPartitions=4).selectExpr("1L as economy_id", "id"))
         assert rows(export.export_marts(store, ["regime"]), "n_rows") == [(8 - first,)]
     assert "SortMergeJoin" not in plan_of(staged[-1])
+
+
+def test_a_backfill_counts_all_rows_but_compares_only_the_years_that_differ(spark, monkeypatch):
+    day = "date_add(date '1990-01-01', int(id)) as observation_date"
+    facts = spark.range(9000).selectExpr("id div 3000 as economy_id", "'A' as series_id", day, "double(id) as value")
+    before, after = facts.where("value between 5 and 6001"), facts.where("value < 6000").replace(9.0, 0.5, "value")
+    compared, compare = [], backfill.count_differences
+    monkeypatch.setattr(backfill, "count_differences", lambda old, *more: compared.append(old) or compare(old, *more))
+    found = backfill.mart_differences({"observation_facts": before}, {"observation_facts": after})
+    assert rows(found.drop("table_name")) == [(0, 2995, 3000, 6, 1), (1, 3000, 3000, 0, 0), (2, 2, 0, 0, 2)]
+    assert compared[0].count() < 366
