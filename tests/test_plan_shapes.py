@@ -3,6 +3,7 @@
 import re
 from dataclasses import asdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -238,3 +239,10 @@ def test_a_backfill_counts_all_rows_but_compares_only_the_years_that_differ(spar
     found = backfill.mart_differences({"observation_facts": before}, {"observation_facts": after})
     assert rows(found.drop("table_name")) == [(0, 2995, 3000, 6, 1), (1, 3000, 3000, 0, 0), (2, 2, 0, 0, 2)]
     assert compared[0].count() < 366
+
+
+def test_stored_and_intermediate_tables_are_compressed_with_zstandard(spark, store):
+    numbers = spark.range(9, numPartitions=1)
+    for table in (store.write("numbers", numbers), materialize(numbers, "numbers")):
+        [file] = table.inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
