@@ -246,3 +246,10 @@ def test_stored_and_intermediate_tables_are_compressed_with_zstandard(spark, sto
     for table in (store.write("numbers", numbers), materialize(numbers, "numbers")):
         [file] = table.inputFiles()
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_build_stores_the_dates_of_a_series_as_differences(inputs, store):
+    built = update_warehouse(Holdings(inputs(raw_observations=[record("A", "2020-01-01", 1)]), store), RUN_DATE)
+    for name in ("stage_observations", "all_observations", "observation_facts"):
+        [file], column = built[name].inputFiles(), built[name].columns.index("observation_date")
+        assert "DELTA_BINARY_PACKED" in pq.read_metadata(file).row_group(0).column(column).encodings
