@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from macrotide.jobs import backfill, export, landed, update
+from macrotide.jobs import archive, backfill, export, landed, update
 from macrotide.jobs.build import Build
 from macrotide.jobs.holdings import Holdings
 from macrotide.jobs.update import update_warehouse
@@ -253,3 +253,14 @@ def test_a_build_stores_the_dates_of_a_series_as_differences(inputs, store):
     for name in ("stage_observations", "all_observations", "observation_facts"):
         [file], column = built[name].inputFiles(), built[name].columns.index("observation_date")
         assert "DELTA_BINARY_PACKED" in pq.read_metadata(file).row_group(0).column(column).encodings
+
+
+def test_a_first_archive_copies_the_given_records_without_shuffling_or_sorting(inputs, store, plan_of, monkeypatch):
+    tables = inputs(raw_observations=[record(f"S{number}", "2020-01-01", 1) for number in range(5)])
+    written, kind = [], type(tables["raw_observations"])
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(kind, "write", property(lambda df, write=kind.write.fget: written.append(df) or write(df)))
+    archive.take_in(tables, store)
+    copies = [plan_of(df) for df in written if "obs_date" in df.columns]
+    assert copies and not [plan for plan in copies if "Sort" in plan or "Exchange hashpartitioning" in plan]
+    assert rows(archive.read_archive(store, "raw_observations")) == rows(tables["raw_observations"])
