@@ -14,6 +14,7 @@ from macrotide.jobs.update import update_warehouse
 from macrotide.operators import selection
 from macrotide.operators.alignment import pair_on_grid
 from macrotide.plans import changes, layout
+from macrotide.plans.facts import monthly_summaries
 from macrotide.plans.provenance import merged_values
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
@@ -23,6 +24,7 @@ from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
 from macrotide.session import materialize
 from macrotide.settings import SignalSettings
+from macrotide.streaming.observations import MonthlyMeans
 from tests.inputs import RUN_DATE, SECOND_FETCH, entry, record
 from tests.support import assert_matches_sql, connect, rows
 
@@ -264,3 +266,9 @@ def test_a_first_archive_copies_the_given_records_without_shuffling_or_sorting(i
     copies = [plan_of(df) for df in written if "obs_date" in df.columns]
     assert copies and not [plan for plan in copies if "Sort" in plan or "Exchange hashpartitioning" in plan]
     assert rows(archive.read_archive(store, "raw_observations")) == rows(tables["raw_observations"])
+
+
+def test_streamed_values_are_merged_and_summarised_in_one_shuffle(inputs, store, plan_of):
+    job, tables = MonthlyMeans(store), inputs(raw_observations=[record("A", "2020-01-01", 1)])
+    job.apply(job.prepare(tables["raw_observations"]), 0)
+    assert plan_of(monthly_summaries(job.values.read())).count("Exchange") == 1
