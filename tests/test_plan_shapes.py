@@ -272,3 +272,11 @@ def test_streamed_values_are_merged_and_summarised_in_one_shuffle(inputs, store,
     job, tables = MonthlyMeans(store), inputs(raw_observations=[record("A", "2020-01-01", 1)])
     job.apply(job.prepare(tables["raw_observations"]), 0)
     assert plan_of(monthly_summaries(job.values.read())).count("Exchange") == 1
+
+
+def test_the_tasks_that_add_up_formulas_grow_with_the_values(spark, inputs, monkeypatch):
+    monkeypatch.setattr("macrotide.plans.derived._VALUES_PER_TASK", 2)
+    records = [record(series, f"2020-01-{day}", 1) for series in "AB" for day in range(10, 22)]
+    tables = inputs(raw_observations=records, series_entries=[entry("derived", 0, "SUM", formula="A + B")])
+    sums = all_queries()["formula_series"](spark, tables.folder)
+    assert sums.rdd.getNumPartitions() == 12 and rows(sums, "value") == [(2,)] * 12
