@@ -14,7 +14,7 @@ from macrotide.jobs.update import update_warehouse
 from macrotide.operators import selection
 from macrotide.operators.alignment import pair_on_grid
 from macrotide.plans import changes, layout
-from macrotide.plans.facts import monthly_summaries
+from macrotide.plans.facts import monthly_summaries, observation_facts
 from macrotide.plans.provenance import merged_values
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
@@ -280,3 +280,16 @@ def test_the_tasks_that_add_up_formulas_grow_with_the_values(spark, inputs, monk
     tables = inputs(raw_observations=records, series_entries=[entry("derived", 0, "SUM", formula="A + B")])
     sums = all_queries()["formula_series"](spark, tables.folder)
     assert sums.rdd.getNumPartitions() == 12 and rows(sums, "value") == [(2,)] * 12
+
+
+def test_facts_get_their_recession_months_without_being_shuffled(spark, plan_of, monkeypatch):
+    def months(series: str, first: str) -> DataFrame:
+        day = f"add_months(date '{first}', int(id)) as observation_date"
+        return spark.range(400).selectExpr("id div 200 as economy_id", f"'{series}' as series_id", day, "id as value")
+
+    flags = months("USREC", "1960-01-01").where("value % 3 = 0 and economy_id = 0").union(months("USREC", "1960-01-02"))
+    for limit, join in ((10, "BroadcastHashJoin"), (-1, "SortMergeJoin")):
+        monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", limit)
+        facts = observation_facts(months("A", "1960-01-15"), flags.drop("value").selectExpr("*", "1 as value"))
+        assert join in plan_of(facts)
+        assert rows(facts, "value", "is_recession") == [(n, n < 200 and n % 3 == 0) for n in range(400)]
