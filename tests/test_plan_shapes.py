@@ -16,6 +16,7 @@ from macrotide.operators.alignment import pair_on_grid
 from macrotide.plans import changes, layout
 from macrotide.plans.facts import monthly_summaries, observation_facts
 from macrotide.plans.provenance import merged_values
+from macrotide.plans.vintages import revisions
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
 from macrotide.quality.suite import failures_in
@@ -24,7 +25,7 @@ from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
 from macrotide.session import materialize
 from macrotide.settings import SignalSettings
-from macrotide.streaming.observations import MonthlyMeans
+from macrotide.streaming.observations import MonthlyMeans, RevisionLog
 from tests.inputs import RUN_DATE, SECOND_FETCH, entry, record
 from tests.support import assert_matches_sql, connect, rows
 
@@ -293,3 +294,10 @@ def test_facts_get_their_recession_months_without_being_shuffled(spark, plan_of,
         facts = observation_facts(months("A", "1960-01-15"), flags.drop("value").selectExpr("*", "1 as value"))
         assert join in plan_of(facts)
         assert rows(facts, "value", "is_recession") == [(n, n < 200 and n % 3 == 0) for n in range(400)]
+
+
+def test_streamed_fetches_are_merged_and_compared_in_one_shuffle_and_one_sort(inputs, store, plan_of):
+    job, tables = RevisionLog(store), inputs(raw_observations=[record("A", "2020-01-01", 1)])
+    job.apply(job.prepare(tables["raw_observations"]), 0)
+    plan = plan_of(revisions(job.fetched.read()))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
