@@ -301,3 +301,8 @@ def test_streamed_fetches_are_merged_and_compared_in_one_shuffle_and_one_sort(in
     job.apply(job.prepare(tables["raw_observations"]), 0)
     plan = plan_of(revisions(job.fetched.read()))
     assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_change_rates_take_one_shuffle_and_one_sort(spark, data_dirs, plan_of):
+    plan = plan_of(all_queries()["fetch_change_rates"](spark, data_dirs["awkward"]))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
