@@ -16,7 +16,7 @@ from macrotide.operators.alignment import pair_on_grid
 from macrotide.plans import changes, layout
 from macrotide.plans.facts import monthly_summaries, observation_facts
 from macrotide.plans.provenance import merged_values
-from macrotide.plans.vintages import revisions
+from macrotide.plans.vintages import fetched_values, revisions, vintage_history
 from macrotide.plans.warehouse import Warehouse
 from macrotide.quality import suite
 from macrotide.quality.suite import failures_in
@@ -306,3 +306,8 @@ def test_streamed_fetches_are_merged_and_compared_in_one_shuffle_and_one_sort(in
 def test_change_rates_take_one_shuffle_and_one_sort(spark, data_dirs, plan_of):
     plan = plan_of(all_queries()["fetch_change_rates"](spark, data_dirs["awkward"]))
     assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_versions_take_one_shuffle_and_one_sort_and_no_hash_table(spark, data_dirs, plan_of):
+    plan = plan_of(vintage_history(fetched_values(warehouse_over(spark, data_dirs["awkward"]).records)))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
