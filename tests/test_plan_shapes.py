@@ -311,3 +311,7 @@ def test_change_rates_take_one_shuffle_and_one_sort(spark, data_dirs, plan_of):
 def test_versions_take_one_shuffle_and_one_sort_and_no_hash_table(spark, data_dirs, plan_of):
     plan = plan_of(vintage_history(fetched_values(warehouse_over(spark, data_dirs["awkward"]).records)))
     assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_repeated_dates_are_found_in_one_shuffle(spark, data_dirs, plan_of):
+    assert plan_of(all_queries()["check_repeated_keys"](spark, data_dirs["awkward"])).count("Exchange") == 1
