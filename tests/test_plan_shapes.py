@@ -25,7 +25,7 @@ from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
 from macrotide.session import materialize
 from macrotide.settings import SignalSettings
-from macrotide.streaming.observations import MonthlyMeans, RevisionLog
+from macrotide.streaming.observations import CurrentView, MonthlyMeans, RevisionLog
 from tests.inputs import RUN_DATE, SECOND_FETCH, entry, record
 from tests.support import assert_matches_sql, connect, rows
 
@@ -315,3 +315,10 @@ def test_versions_take_one_shuffle_and_one_sort_and_no_hash_table(spark, data_di
 
 def test_repeated_dates_are_found_in_one_shuffle(spark, data_dirs, plan_of):
     assert plan_of(all_queries()["check_repeated_keys"](spark, data_dirs["awkward"])).count("Exchange") == 1
+
+
+def test_the_streamed_view_ranks_its_records_in_one_sort(inputs, store, plan_of):
+    records = [record("A", "2020-01-01", 2, SECOND_FETCH), record("A", "2020-01-01", 3)]
+    job = CurrentView(store)
+    job.apply(inputs(raw_observations=records)["raw_observations"], 0)
+    assert plan_of(job.result()).count("Sort [") == 1 and rows(job.result(), "value") == [(2,)]
