@@ -322,3 +322,10 @@ def test_the_streamed_view_ranks_its_records_in_one_sort(inputs, store, plan_of)
     job = CurrentView(store)
     job.apply(inputs(raw_observations=records)["raw_observations"], 0)
     assert plan_of(job.result()).count("Sort [") == 1 and rows(job.result(), "value") == [(2,)]
+
+
+def test_the_tasks_that_replay_the_signals_grow_with_the_records(spark, inputs, plan_of, monkeypatch):
+    monkeypatch.setattr("macrotide.studies.real_time._RECORDS_PER_TASK", 1)
+    tables = inputs(raw_observations=[record("DFF", f"2020-01-{day}", 1) for day in range(10, 22)])
+    plan = plan_of(all_queries()["stance_real_time"](spark, tables.folder))
+    assert re.search(r"Exchange hashpartitioning\(economy_id#\d+L, 12\)", plan) and ", Partial" not in plan
