@@ -23,7 +23,7 @@ from macrotide.quality.suite import failures_in
 from macrotide.queries.common import warehouse_over
 from macrotide.queries.registry import all_queries
 from macrotide.queries.statements import statement
-from macrotide.session import materialize
+from macrotide.session import apply_defaults, materialize
 from macrotide.settings import SignalSettings
 from macrotide.streaming.observations import CurrentView, MonthlyMeans, RevisionLog
 from tests.inputs import RUN_DATE, SECOND_FETCH, entry, record
@@ -329,3 +329,10 @@ def test_the_tasks_that_replay_the_signals_grow_with_the_records(spark, inputs,
     tables = inputs(raw_observations=[record("DFF", f"2020-01-{day}", 1) for day in range(10, 22)])
     plan = plan_of(all_queries()["stance_real_time"](spark, tables.folder))
     assert re.search(r"Exchange hashpartitioning\(economy_id#\d+L, 12\)", plan) and ", Partial" not in plan
+
+
+def test_a_scan_task_stays_small_however_few_the_cores_are(spark, tmp_path):
+    session, file = apply_defaults(spark.newSession()), tmp_path / "lines.txt"
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    file.write_bytes(b"line\n" * (4 << 20))
+    assert session.read.text(str(file)).rdd.getNumPartitions() == 3
