@@ -6,9 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrame
 
-from macrotide.jobs import share_prices
+from macrotide.jobs import share_prices, update
+from macrotide.jobs.holdings import Holdings
+from macrotide.plans import curves
+from macrotide.plans.layout import Layout
+from macrotide.plans.warehouse import Warehouse
 from macrotide.settings import RunOptions
-from tests.inputs import RUN_DATE, bar, entry
+from tests.inputs import RUN_DATE, bar, entry, record
 from tests.support import rows
 from tests.test_maintenance import RECENT
 
@@ -40,3 +44,30 @@ def test_a_share_price_run_never_scatters_closes_by_date(inputs, store, plan_of,
     assert len(plans) == 2 and not re.search(r"hashpartitioning\([^)]*observation_date|REBALANCE", "".join(plans))
     earlier_signals = plan_of(compared[0].regime)
     assert "REPARTITION_BY_NUM" in earlier_signals and "bar_time" not in earlier_signals
+
+
+def test_a_curve_needs_the_values_of_few_days(spark):
+    codes = ", ".join(f"'{tenor.series_id}'" for tenor in curves.TENORS.values())
+    day = "date_add(date '1966-01-01', int(id div 8 + id % 8 * 90)) as observation_date"
+    days = spark.range(8000).selectExpr("nullif(id % 8, 0) as economy_id", day, f"explode(array({codes})) as series_id")
+    values = days.selectExpr("*", "double(nullif(abs(hash(economy_id, observation_date, series_id)) % 3, 0)) as value")
+    candidates = curves.on_snapshot_days(values, 8)
+    expected = rows(curves.curve_snapshots(curves.complete_days(values)))
+    assert len(expected) == 8 * 3 * 6 and rows(curves.curve_snapshots(curves.complete_days(candidates))) == expected
+    assert candidates.count() < values.count() / 50
+
+
+def test_a_build_derives_its_series_in_one_shuffle(frame, plan_of):
+    stocks = [(1, code, date(2020, 1, day), float(day)) for code in ("BOGMBASE", "WMTSECL1") for day in (1, 2)]
+    values = frame("economy_id bigint, series_id string, observation_date date, value double", stocks)
+    derived = Warehouse({}, given={"observations": values}, layout=Layout(values)).derived_series
+    assert plan_of(derived).count("Exchange") == 1 and rows(derived, "value") == [(2,), (4,)]
+
+
+def test_buckets_of_facts_outnumber_the_shuffle_partitions_rather_than_grow(inputs, store, monkeypatch):
+    monkeypatch.setattr(update, "_FACTS_PER_BUCKET", 1)
+    monkeypatch.setattr(update, "_MOST_FACTS_PER_BUCKET", 2)
+    tables = inputs(raw_observations=[record(f"S{n}", "2020-01-01", 1) for n in range(11)])
+    built = update.update_warehouse(Holdings(tables, store), RUN_DATE)
+    assert built["observation_facts"].count() == 11
+    assert all("-buckets6/" in path for path in built.tables["observation_facts"].files)
