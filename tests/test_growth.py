@@ -3,6 +3,7 @@
 import re
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from macrotide.plans import curves
 from macrotide.plans.layout import Layout
 from macrotide.plans.warehouse import Warehouse
 from macrotide.settings import RunOptions
-from tests.inputs import RUN_DATE, bar, entry, record
+from tests.inputs import RUN_DATE, SECOND_FETCH, bar, entry, record
 from tests.support import rows
 from tests.test_maintenance import RECENT
 
@@ -71,3 +72,12 @@ def test_buckets_of_facts_outnumber_the_shuffle_partitions_rather_than_grow(inpu
     built = update.update_warehouse(Holdings(tables, store), RUN_DATE)
     assert built["observation_facts"].count() == 11
     assert all("-buckets6/" in path for path in built.tables["observation_facts"].files)
+
+
+def test_a_build_of_some_marts_keeps_each_series_together(inputs, store, plan_of, written):
+    tables = inputs(raw_observations=[record("A", "2020-01-01", 1), record("A", "2020-01-01", 2, SECOND_FETCH)])
+    built = update.build_tables(Holdings(tables, store), ["observations", "observation_facts"])
+    assert rows(built["observation_facts"], "value") == [(2,)]
+    assert not re.search(r"hashpartitioning\([^)]*observation_date", "".join(map(plan_of, written)))
+    file = max(built["observations"].inputFiles(), key=lambda path: pq.read_metadata(path).num_rows)
+    assert "DELTA_BINARY_PACKED" in pq.read_metadata(file).row_group(0).column(2).encodings
