@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 
 from macrotide.jobs import share_prices, update
 from macrotide.jobs.holdings import Holdings
+from macrotide.jobs.repacking import repack
 from macrotide.plans import curves
 from macrotide.plans.layout import Layout
 from macrotide.plans.warehouse import Warehouse
 from macrotide.settings import RunOptions
+from macrotide.sources.file_index import index_files
+from macrotide.sources.snapshots import FILE_INDEX, StoredTable
+from macrotide.sources.store import SNAPSHOT_FILES
 from tests.inputs import RUN_DATE, SECOND_FETCH, bar, entry, record
 from tests.support import rows
 from tests.test_maintenance import RECENT
+from tests.test_repacking import RECORD
 
 
 @pytest.fixture
@@ -81,3 +86,20 @@ def test_a_build_of_some_marts_keeps_each_series_together(inputs, store, plan_of
     assert not re.search(r"hashpartitioning\([^)]*observation_date", "".join(map(plan_of, written)))
     file = max(built["observations"].inputFiles(), key=lambda path: pq.read_metadata(path).num_rows)
     assert "DELTA_BINARY_PACKED" in pq.read_metadata(file).row_group(0).column(2).encodings
+
+
+@pytest.mark.parametrize(("n_rows", "is_sorted_again"), [(300, True), (60_000, False)])
+def test_repacking_sorts_only_tiny_files_again(spark, store, plan_of, written, n_rows, is_sorted_again):
+    def listed(name: str, df: DataFrame) -> StoredTable:
+        return StoredTable(df.schema, store.files_in(store.current(f"{SNAPSHOT_FILES}/{name}").folder))
+
+    name, day = "all_observations", "date_add(date '1990-01-01', int(id % 9000)) as observation_date"
+    values = spark.range(n_rows, numPartitions=3).selectExpr("id div 9000 as economy_id", day, "xxhash64(id) as value")
+    scan = store.write(f"{SNAPSHOT_FILES}/{name}", values)
+    index = store.write(f"{SNAPSHOT_FILES}/{FILE_INDEX}", index_files({name: scan}, SNAPSHOT_FILES))
+    store.commit_snapshot(None, RECORD, {name: listed(name, scan), FILE_INDEX: listed(FILE_INDEX, index)})
+    written.clear()
+    merged = repack(store)[name]
+    assert ("Sort [" in plan_of(written[0])) == is_sorted_again and rows(merged) == rows(values)
+    [file] = merged.inputFiles()
+    assert "DELTA_BINARY_PACKED" in pq.read_metadata(file).row_group(0).column(1).encodings
