@@ -103,3 +103,17 @@ def test_repacking_sorts_only_tiny_files_again(spark, store, plan_of, written, n
     assert ("Sort [" in plan_of(written[0])) == is_sorted_again and rows(merged) == rows(values)
     [file] = merged.inputFiles()
     assert "DELTA_BINARY_PACKED" in pq.read_metadata(file).row_group(0).column(1).encodings
+
+
+def test_one_row_of_each_file_brings_its_path_to_the_index(spark, tmp_path, plan_of):
+    session, folder = spark.newSession(), tmp_path / SNAPSHOT_FILES / "t"
+    values = session.range(6000, numPartitions=1).selectExpr("id div 2000 as economy_id", "xxhash64(id) as x")
+    twins = values.selectExpr("*", "explode(array(0, 1)) as part").write.partitionBy("part")
+    twins.option("parquet.block.size", 4096).parquet(str(folder))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 16384)
+    scan = session.read.parquet(str(folder), recursiveFileLookup=True)
+    index, files = index_files({"t": scan}, SNAPSHOT_FILES, ["t"]), sorted(folder.glob("*/*.parquet"))
+    assert scan.rdd.getNumPartitions() > len(files) == 2 and "row_index" in plan_of(index)
+    expected = [(one, str(file.relative_to(tmp_path)), file.stat().st_size, 2000) for one in range(3) for file in files]
+    assert rows(index, "economy_id", "file", "n_bytes", "n_rows") == expected
+    assert len(set(rows(index, "digest"))) == 3
