@@ -13,6 +13,7 @@ from macrotide.jobs.repacking import repack
 from macrotide.plans import curves
 from macrotide.plans.layout import Layout
 from macrotide.plans.warehouse import Warehouse
+from macrotide.queries.registry import all_queries
 from macrotide.settings import RunOptions
 from macrotide.sources.file_index import index_files
 from macrotide.sources.snapshots import FILE_INDEX, StoredTable
@@ -117,3 +118,11 @@ def test_one_row_of_each_file_brings_its_path_to_the_index(spark, tmp_path, plan
     expected = [(one, str(file.relative_to(tmp_path)), file.stat().st_size, 2000) for one in range(3) for file in files]
     assert rows(index, "economy_id", "file", "n_bytes", "n_rows") == expected
     assert len(set(rows(index, "digest"))) == 3
+
+
+@pytest.mark.parametrize("name", ["fetch_change_rates", "revision_age_profile", "vintage_history"])
+def test_the_tasks_that_compare_fetches_grow_with_the_records(spark, inputs, plan_of, written, monkeypatch, name):
+    monkeypatch.setattr("macrotide.plans.vintages._RECORDS_PER_TASK", 1)
+    tables = inputs(raw_observations=[record("A", f"2020-01-{day}", 1) for day in range(10, 22)])
+    plan = "".join(map(plan_of, [all_queries()[name](spark, tables.folder), *written]))
+    assert re.search(r"Exchange hashpartitioning\(economy_id#\d+L, series_id#\d+, 12\)", plan)
